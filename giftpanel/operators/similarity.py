@@ -1,8 +1,8 @@
-"""Find the texts of a block that lie within two edits of each other, exactly, however large the block."""
+"""Link the texts of a block that lie within two edits of each other, exactly, however large the block."""
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from giftpanel.operators.joins import look_up
@@ -16,23 +16,23 @@ _LONGEST_SHORT_TEXT = 40
 _N_SEGMENTS = 8
 
 
-def near_pairs(rows: DataFrame, block: str, text: str, small_block: int = SMALL_BLOCK) -> DataFrame:
-    """The pairs ``(block, text, other)`` at Levenshtein distance 1 or 2, with ``text`` the lesser.
+def near_links(rows: DataFrame, block: str, text: str, small_block: int = SMALL_BLOCK) -> DataFrame:
+    """Links ``(block, text, other)`` that chain up exactly the texts which chains of near texts connect.
 
-    ``rows`` must be distinct and is read several times; a pair may be reported more than once. In a
-    crowded block, texts meet only if they share a signature. Every near pair does share one, and the
-    distance is then checked on the whole texts, so the result is the same as comparing everything.
+    Two texts of a block are near if their Levenshtein distance is at most two. ``rows`` must be distinct
+    and is read several times; a link may be reported more than once. ``small_block`` only chooses between
+    exact methods and does not affect what is connected.
     """
     texts = rows.select(F.col(block).alias("block"), F.col(text).alias("text"))
     sizes = texts.groupBy("block").count()
     crowded, n_crowded = materialise_counted(sizes.where(F.col("count") > small_block).select("block"))
-    pairs = _compare_directly(look_up(texts, crowded, ["block"], "left_anti"))
+    links = _compare_directly(look_up(texts, crowded, ["block"], "left_anti"))
     if n_crowded:
         # Signatures multiply the rows a hundredfold, so a crowd is spread over all tasks beforehand.
         n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         crowd = look_up(texts, crowded, ["block"], "left_semi").repartition(n_tasks, "text")
-        pairs = pairs.union(_match_by_deletions(crowd)).union(_match_by_segments(crowd))
-    return pairs.toDF(block, text, "other")
+        links = links.union(_link_by_deletions(crowd)).union(_link_by_segments(crowd))
+    return links.toDF(block, text, "other")
 
 
 def _is_near() -> Column:
@@ -48,35 +48,62 @@ def _compare_directly(texts: DataFrame) -> DataFrame:
     )
 
 
-def _match_by_deletions(texts: DataFrame) -> DataFrame:
-    """Short texts: two that are near become equal when at most two characters are deleted from each."""
+def _link_by_deletions(texts: DataFrame) -> DataFrame:
+    """Short texts, with work that follows their number even if all of them are near each other.
+
+    Two texts are near if deleting characters leaves the same rest, with at most two gaps between them.
+    Among the texts with one rest, those with the same gaps are all near each other, and so are those
+    with fewer than two gaps. Each such group is linked to its least text, and so is any text that has
+    a gap in common with the second kind of group.
+    """
+    text, gaps, has_few = F.col("text"), F.col("gaps"), F.col("has_few_gaps")
+    same_gaps, same_rest = Window.partitionBy("block", "rest", "gaps"), Window.partitionBy("block", "rest")
+    shares_a_gap = gaps.bitwiseAND(F.bit_or(F.when(has_few, gaps)).over(same_rest)) != 0
+    return (
+        _deletions(texts.where(F.length(text) <= _LONGEST_SHORT_TEXT + MAX_EDITS))
+        .repartition("block", "rest")
+        .withColumn("least_alike", F.min(text).over(same_gaps))
+        .withColumn("least_with_few", F.when(shares_a_gap, F.min(F.when(has_few, text)).over(same_rest)))
+        .select("block", "text", F.explode(F.array("least_alike", "least_with_few")).alias("other"))
+        .where(text != F.col("other"))
+    )
+
+
+def _deletions(texts: DataFrame) -> DataFrame:
+    """Each way to delete up to two characters: the ``rest``, and a bit in ``gaps`` for each gap in it."""
     text, length, i, j = F.col("text"), F.length("text"), F.col("i"), F.col("j")
-    # Positions past the end delete nothing, which gives the variants with one deletion and with none.
-    variant = F.concat(F.left(text, i - 1), F.substr(text, i + 1, j - i - 1), F.substr(text, j + 1))
-    signed = (
-        texts.where(length <= _LONGEST_SHORT_TEXT + MAX_EDITS)
-        .withColumn("i", F.explode(F.sequence(F.lit(1), length + 1)))
+
+    def bit(position: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+
+    # Positions past the end delete nothing. A text without gaps suits any gap, so it has every bit set.
+    rest = F.concat(F.left(text, i - 1), F.substr(text, i + 1, j - i - 1), F.substr(text, j + 1))
+    gaps = F.when(j <= length, bit(i).bitwiseOR(bit(j - 1))).when(i <= length, bit(i)).otherwise(-1)
+    return (
+        texts.withColumn("i", F.explode(F.sequence(F.lit(1), length + 1)))
         .withColumn("j", F.explode(F.sequence(i + 1, F.greatest(length, i) + 1)))
-        .select("block", "text", F.xxhash64(variant).alias("signature"))
+        .select("block", "text", rest.alias("rest"), gaps.alias("gaps"), (j > length).alias("has_few_gaps"))
     )
-    return _sharing_a_signature(signed, signed, F.col("text") < F.col("other"))
 
 
-def _match_by_segments(texts: DataFrame) -> DataFrame:
+def _link_by_segments(texts: DataFrame) -> DataFrame:
     """Long texts: two edits touch at most two segments of the shorter one, and the rest is found unchanged.
 
-    A signature is a text without two of its segments. The longer text tries each way in which those two
-    can have changed in length.
+    A signature is a text without two of its segments, and the longer text tries each way in which those
+    two can have changed in length. Texts that share a signature are then compared in full.
     """
     growths = [(a, b) for a in range(-1, 3) for b in range(-1, 3) if a + b >= 0 and abs(a) + abs(b) <= MAX_EDITS]
     long_texts = texts.where(F.length("text") > _LONGEST_SHORT_TEXT)
-    probes, index = _segment_signatures(long_texts, growths), _segment_signatures(long_texts, [(0, 0)])
-    return _sharing_a_signature(probes, index, F.col("text") != F.col("other"))
+    # The optimiser does not see how far the signatures multiply the rows, so it must not pick a broadcast.
+    index = _segment_signatures(long_texts, [(0, 0)]).withColumnRenamed("text", "other").hint("merge")
+    candidates = _segment_signatures(long_texts, growths).join(index, ["signature", "block"])
+    return candidates.where((F.col("text") != F.col("other")) & _is_near()).select("block", "text", "other")
 
 
 def _segment_signatures(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
-    cuts = F.lit([[*pair, *growth] for pair in combinations(range(_N_SEGMENTS), 2) for growth in growths])
-    first, second, first_growth, second_growth = (F.col("cut")[position] for position in range(4))
+    segment_pairs = F.lit([list(pair) for pair in combinations(range(_N_SEGMENTS), 2)])
+    first, second = F.col("segments")[0], F.col("segments")[1]
+    first_growth, second_growth = F.col("growth")[0], F.col("growth")[1]
     length = F.length("text") - first_growth - second_growth
 
     def stretch(start_segment: Column, end_segment: Column, shift: Column) -> Column:
@@ -86,12 +113,8 @@ def _segment_signatures(texts: DataFrame, growths: list[tuple[int, int]]) -> Dat
     before = stretch(F.lit(0), first, F.lit(0))
     between = stretch(first + 1, second, first_growth)
     after = stretch(second + 1, F.lit(_N_SEGMENTS), first_growth + second_growth)
-    signature = F.xxhash64(length, first, second, before, between, after)
-    return texts.withColumn("cut", F.explode(cuts)).select("block", "text", signature.alias("signature"))
-
-
-def _sharing_a_signature(probes: DataFrame, index: DataFrame, is_wanted: Column) -> DataFrame:
-    # The optimiser does not see how far the signatures multiply the rows, so it must not pick a broadcast.
-    others = index.withColumnRenamed("text", "other").hint("merge")
-    pairs = probes.join(others, ["signature", "block"]).where(is_wanted & _is_near())
-    return pairs.select("block", F.least("text", "other"), F.greatest("text", "other"))
+    return (
+        texts.withColumn("segments", F.explode(segment_pairs))
+        .withColumn("growth", F.explode(F.lit([list(growth) for growth in growths])))
+        .select("block", "text", F.xxhash64(length, first, second, before, between, after).alias("signature"))
+    )

@@ -7,7 +7,7 @@ from giftpanel.functions.text import postal_area
 from giftpanel.operators.components import connected_components
 from giftpanel.operators.joins import look_up
 from giftpanel.operators.overlap import most_similar_sets
-from giftpanel.operators.similarity import near_pairs
+from giftpanel.operators.similarity import near_links
 from giftpanel.plans.cleaning import CONTRIBUTOR, complete_gifts
 from giftpanel.runtime.workspace import materialise
 from giftpanel.sources.inputs import Inputs
@@ -23,7 +23,7 @@ def link_contributors(records: DataFrame) -> DataFrame:
     contributors = materialise(complete_gifts(records, CONTRIBUTOR).distinct())
     area = postal_area(F.col("postal_code"))
     node = _address_and_name(area, "contributor_name")
-    typos = near_pairs(contributors, "postal_code", "contributor_name")
+    typos = near_links(contributors, "postal_code", "contributor_name")
     components = materialise(connected_components(typos.select(node, _address_and_name(area, "other"))))
 
     members = look_up(contributors.withColumn("node", node), components, ["node"], "left").select(

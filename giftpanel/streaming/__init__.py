@@ -3,5 +3,5 @@
 Gifts are filed years late and amended later still, so no stream here has a watermark: a row always
 counts, however late. Each stream is offered as a function from a streaming DataFrame to a
 :class:`~giftpanel.streaming.feeds.LiveTable`, to be started with any trigger, and as a job of
-``(spark, data_dir)`` that replays a stored input through it.
+``(spark, data_dir)`` that takes in whatever is new in the input and then stops.
 """

@@ -15,7 +15,7 @@ from giftpanel.runtime.workspace import materialise, project_folder
 from giftpanel.schemas import PANEL_KEYS, RECORDS, TOWN_ESTIMATES
 from giftpanel.sinks.tables import KeyedTable
 from giftpanel.sources.inputs import Inputs
-from giftpanel.streaming.feeds import LiveTable, each_batch, mirror, replay
+from giftpanel.streaming.feeds import LiveTable, each_batch, follow, mirror
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +59,8 @@ def live_weekly_checks(records: DataFrame, folder: str) -> LiveTable:
 
     def store_and_warn(changed: DataFrame, _: int) -> None:
         future = Observation()
-        table.upsert(changed.observe(future, F.count_if("warned").alias("weeks"), F.sum("n_future_years").alias("records")))
+        counts = [F.count_if("warned").alias("weeks"), F.sum("n_future_years").alias("records")]
+        table.upsert(changed.observe(future, *counts))
         if future.get["weeks"]:
             log.warning("%(weeks)d updated weeks hold %(records)d records dated in a future year", future.get)
 
@@ -68,25 +69,25 @@ def live_weekly_checks(records: DataFrame, folder: str) -> LiveTable:
 
 def stream_panel(spark: SparkSession, data_dir: str, project_dir: str | None = None) -> DataFrame:
     """Stream the records into a stored panel that follows every arrival, however late."""
-    folder = f"{project_folder(spark, project_dir)}/live_panel"
-    return replay(Inputs(spark, data_dir).records(), RECORDS, folder, live_panel)
+    inputs, folder = Inputs(spark, data_dir), f"{project_folder(spark, project_dir)}/live_panel"
+    return follow(spark, inputs.path("contribution_records"), RECORDS, folder, live_panel)
 
 
 def stream_per_resident(spark: SparkSession, data_dir: str, project_dir: str | None = None) -> DataFrame:
     """Stream the records into a stored report of money per 1,000 residents by province and year."""
-    inputs = Inputs(spark, data_dir)
+    inputs, folder = Inputs(spark, data_dir), f"{project_folder(spark, project_dir)}/live_rates"
     keep = partial(live_rates, estimates=inputs.population_estimates(), province_codes=inputs.province_codes())
-    return replay(inputs.records(), RECORDS, f"{project_folder(spark, project_dir)}/live_rates", keep)
+    return follow(spark, inputs.path("contribution_records"), RECORDS, folder, keep)
 
 
 def stream_town_population(spark: SparkSession, data_dir: str, project_dir: str | None = None) -> DataFrame:
     """Stream town releases and revisions, in any order, into a stored table of yearly populations."""
     inputs, folder = Inputs(spark, data_dir), f"{project_folder(spark, project_dir)}/live_town_population"
     keep = partial(live_town_population, town_codes=inputs.town_codes())
-    return replay(inputs.town_estimates(), TOWN_ESTIMATES, folder, keep)
+    return follow(spark, inputs.path("town_estimates"), TOWN_ESTIMATES, folder, keep)
 
 
 def stream_weekly_checks(spark: SparkSession, data_dir: str, project_dir: str | None = None) -> DataFrame:
     """Stream the records into weekly counts of future years and of unreadable dates and amounts."""
-    folder = f"{project_folder(spark, project_dir)}/live_weekly_checks"
-    return replay(Inputs(spark, data_dir).records(), RECORDS, folder, live_weekly_checks)
+    inputs, folder = Inputs(spark, data_dir), f"{project_folder(spark, project_dir)}/live_weekly_checks"
+    return follow(spark, inputs.path("contribution_records"), RECORDS, folder, live_weekly_checks)

@@ -1,4 +1,4 @@
-"""Read a landing folder as a stream, keep a table from it, and replay stored rows through it."""
+"""Read an input as a stream, and keep a table from it."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -13,8 +13,9 @@ from giftpanel.runtime.paths import SharedPath
 from giftpanel.schemas import conform
 from giftpanel.sinks.tables import KeyedTable
 
-DELIVERIES = 3
-MAX_BATCH_BYTES = 64 << 30
+# A backlog is taken in several portions, so that a stop loses only part of the work.
+PORTIONS = 3
+MAX_BATCH_BYTES = 256 << 30
 
 
 @dataclass(frozen=True)
@@ -30,8 +31,13 @@ class LiveTable:
         return self.read()
 
 
-def read_feed(spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-    """The Parquet files that appear anywhere below a folder, as a stream; a backlog is taken in portions."""
+Keeper = Callable[[DataFrame, str], LiveTable]
+
+
+def read_feed(
+    spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """The Parquet files that appear anywhere below a folder, as a stream."""
     # By default Spark skips a file that was written a week before the newest one it has seen.
     options = {"recursiveFileLookup": True, "maxBytesPerTrigger": max_batch_bytes, "maxFileAge": "36500d"}
     return spark.readStream.schema(schema).options(**options).parquet(folder)
@@ -42,7 +48,8 @@ def each_batch(rows: DataFrame, folder: str, apply: Callable[[DataFrame, int], N
 
     After a crash Spark repeats the last batch under the same number, so ``apply`` must be idempotent.
     """
-    return rows.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/_checkpoint").foreachBatch(apply)
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/_checkpoint")
+    return writer.foreachBatch(apply)
 
 
 def mirror(aggregate: DataFrame, folder: str, keys: list[str]) -> LiveTable:
@@ -51,27 +58,36 @@ def mirror(aggregate: DataFrame, folder: str, keys: list[str]) -> LiveTable:
     return LiveTable(each_batch(aggregate, folder, lambda changed, _: table.upsert(changed)), table.read)
 
 
-def replay(
-    rows: DataFrame, schema: StructType, folder: str, keep: Callable[[DataFrame, str], LiveTable], deliveries: int = DELIVERIES
-) -> DataFrame:
-    """Feed all stored ``rows`` through the stream that ``keep(feed, folder)`` builds, and return its table.
+def follow(spark: SparkSession, source: str, schema: StructType, folder: str, keep: Keeper) -> DataFrame:
+    """Bring the table that ``keep(feed, folder)`` maintains up to date with ``source``, and return it.
+
+    A folder is read where it lies. Given the same ``folder`` again, the stream resumes from its checkpoint
+    and takes in only the files that are new or were left over. A single file is taken in once.
+    """
+    location = SharedPath(spark, source)
+    if location.is_file():
+        return _take_in_file(spark.read.parquet(source), schema, folder, keep)
+    portion = min(location.size() // PORTIONS + 1, MAX_BATCH_BYTES)
+    return keep(read_feed(spark, source, schema, portion), folder).catch_up()
+
+
+def _take_in_file(rows: DataFrame, schema: StructType, folder: str, keep: Keeper) -> DataFrame:
+    """A stream cannot stop inside a file, so the rows are divided into portions that land one at a time.
 
-    The rows are dealt into deliveries by hash, and so arrive out of order. Each delivery is moved into the
-    landing folder and taken in by a fresh start from the checkpoint, as a scheduled stream would be. Given
-    the same ``folder`` again, a replay continues with the deliveries that are left and feeds none twice.
+    The stream is resumed for each portion, and a later call continues with those that are left.
     """
     spark = rows.sparkSession
     feed = SharedPath(spark, f"{folder}/feed")
     waiting, landed = feed / "waiting", feed / "landed"
     if not waiting.exists():
         draft = feed / f"draft-{uuid4().hex}"
-        dealt = conform(rows, schema).withColumn("delivery", F.pmod(F.xxhash64(*schema.names), deliveries))
-        dealt.write.partitionBy("delivery").parquet(str(draft))
+        divided = conform(rows, schema).withColumn("portion", F.pmod(F.xxhash64(*schema.names), PORTIONS))
+        divided.write.partitionBy("portion").parquet(str(draft))
         draft.move_to(waiting)
     landed.make_folder()
     live = keep(read_feed(spark, str(landed), schema), folder)
-    for number in range(deliveries):
-        if (delivery := waiting / f"delivery={number}").exists():
-            delivery.move_to(landed / f"delivery-{number}")
-        live.catch_up()
-    return live.read()
+    for number in range(PORTIONS):
+        if (portion := waiting / f"portion={number}").exists():
+            portion.move_to(landed / f"portion-{number}")
+        table = live.catch_up()
+    return table

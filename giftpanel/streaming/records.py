@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from giftpanel.functions.money import total
 from giftpanel.operators.joins import look_up
 from giftpanel.plans.amendments.incremental import AmendedTotals
-from giftpanel.plans.cleaning import field
+from giftpanel.plans.curated import totals_by
 from giftpanel.plans.ingest.downloads import (
     PROBLEMS,
     RAW_CONTRIBUTIONS,
@@ -28,7 +27,7 @@ from giftpanel.runtime.workspace import materialise, project_folder
 from giftpanel.schemas import AMENDMENTS, ARCHIVES, LONG, RECORDS, TEXT, no_rows, schema_of
 from giftpanel.sinks.tables import KeyedTable, Table
 from giftpanel.sources.inputs import Inputs
-from giftpanel.streaming.feeds import LiveTable, each_batch, replay
+from giftpanel.streaming.feeds import LiveTable, each_batch, follow
 
 DISTINCT_RECORDS = StructType([column for column in RECORDS if column.name != "filed_at"])
 CURRENT_DOWNLOADS = schema_of(file_name=TEXT, archive_id=LONG)
@@ -88,26 +87,26 @@ def live_raw_records(archives: DataFrame, folder: str) -> LiveTable:
         downloads.upsert(newer, position=number)
 
     def summarise() -> DataFrame:
-        sums = raw.read().groupBy("file_name").agg(F.count("*").alias("n_records"), total(field("amount")).alias("amount"))
-        return downloads.read().join(sums, "file_name", "left").fillna({"n_records": 0})
+        return downloads.read().join(totals_by(raw.read(), "file_name"), "file_name", "left").fillna({"n_records": 0})
 
     return LiveTable(each_batch(archives, folder, take_in), summarise)
 
 
 def stream_dedup(spark: SparkSession, data_dir: str, project_dir: str | None = None) -> DataFrame:
     """Stream the records into a table that holds each of them once, however often it is delivered."""
-    folder = f"{project_folder(spark, project_dir)}/live_distinct_records"
-    distinct = replay(Inputs(spark, data_dir).records(), RECORDS, folder, live_distinct_records)
+    inputs, folder = Inputs(spark, data_dir), f"{project_folder(spark, project_dir)}/live_distinct_records"
+    distinct = follow(spark, inputs.path("contribution_records"), RECORDS, folder, live_distinct_records)
     return distinct.select("record_id", *CONTRIBUTION_HEADERS)
 
 
 def stream_amended_trend(spark: SparkSession, data_dir: str, project_dir: str | None = None) -> DataFrame:
     """Stream the amendments into stored party totals, taking back whatever each one replaces."""
     inputs, folder = Inputs(spark, data_dir), f"{project_folder(spark, project_dir)}/live_amended_trend"
-    return replay(inputs.amendments(), AMENDMENTS, folder, partial(live_amended_trend, records=inputs.records()))
+    keep = partial(live_amended_trend, records=inputs.records())
+    return follow(spark, inputs.path("contribution_amendments"), AMENDMENTS, folder, keep)
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str, project_dir: str | None = None) -> DataFrame:
     """Stream the archives into a raw table in which a newer intact download replaces an older one."""
-    folder = f"{project_folder(spark, project_dir)}/live_raw_records"
-    return replay(Inputs(spark, data_dir).contribution_archives(), ARCHIVES, folder, live_raw_records)
+    inputs, folder = Inputs(spark, data_dir), f"{project_folder(spark, project_dir)}/live_raw_records"
+    return follow(spark, inputs.path("contribution_archives"), ARCHIVES, folder, live_raw_records)

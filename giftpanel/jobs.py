@@ -10,6 +10,7 @@ from giftpanel.plans.contributors.large_givers import (
 )
 from giftpanel.plans.contributors.loyalty import contributor_retention, monthly_giving_runs, party_switching
 from giftpanel.plans.contributors.networks import contributor_linkage, recipient_overlap
+from giftpanel.plans.ingest.changes import download_changes
 from giftpanel.plans.ingest.downloads import archive_records, archive_unpack
 from giftpanel.plans.ingest.extracts import csv_ingest, csv_validation
 from giftpanel.plans.models.effects import panel_effects
@@ -21,9 +22,9 @@ from giftpanel.plans.models.segments import district_segments
 from giftpanel.plans.population.consistency import population_grain_check, population_total_check
 from giftpanel.plans.population.revisions import estimates_upsert
 from giftpanel.plans.population.towns import estimate_gap_fill, town_population, town_recode
-from giftpanel.plans.quality.amounts import amount_outliers, duplicate_records
+from giftpanel.plans.quality.amounts import amount_outliers, duplicate_records, unbacked_refunds
 from giftpanel.plans.quality.faults import join_loss_audit, record_quarantine
-from giftpanel.plans.quality.spellings import district_spellings, province_repair
+from giftpanel.plans.quality.spellings import district_spellings, province_repair, repaired_panel
 from giftpanel.plans.quality.tables import profile_curated, profile_raw, table_checks
 from giftpanel.plans.quality.timeliness import party_trend_vintages, reporting_lag
 from giftpanel.plans.refresh.detail import clean_records
@@ -100,14 +101,17 @@ __all__ = [
     "party_province_crosstab",
     "archive_records",
     "archive_unpack",
+    "download_changes",
     "csv_validation",
     "csv_ingest",
     "duplicate_records",
     "amount_outliers",
+    "unbacked_refunds",
     "record_quarantine",
     "join_loss_audit",
     "province_repair",
     "district_spellings",
+    "repaired_panel",
     "table_checks",
     "profile_raw",
     "profile_curated",

@@ -1,10 +1,11 @@
-"""Gifts that probably overstate the totals: those entered twice, and those with a slipped decimal point."""
+"""Amounts that probably distort the totals: double entries, slipped decimal points and stray refunds."""
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from giftpanel.functions.money import total
 from giftpanel.operators.joins import look_up
 from giftpanel.operators.ordered import exact_quantiles
 from giftpanel.plans.cleaning import CONTRIBUTOR, complete_gifts, positive_gifts
@@ -41,6 +42,25 @@ def find_outliers(records: DataFrame, min_gifts: int, factor: int) -> DataFrame:
     )
 
 
+def find_unbacked_refunds(records: DataFrame) -> DataFrame:
+    """The contributors to whom a recipient had, at the end of some day, paid back more than they had given.
+
+    Refunds are rare, so only the accounts that have one are followed, and those as one sum per day.
+    """
+    account, day, balance = [*CONTRIBUTOR, "recipient_id"], "contribution_date", F.col("balance")
+    gifts = complete_gifts(records, [*account, day, "amount"])
+    refunded = materialise(gifts.where(F.col("amount") < 0).select(*account).distinct())
+    return (
+        look_up(gifts, refunded, account, "left_semi")
+        .groupBy(*account, day)
+        .agg(total("amount").alias("amount"))
+        .withColumn("balance", F.sum("amount").over(Window.partitionBy(*account).orderBy(day)))
+        .where(balance < 0)
+        .groupBy(*account)
+        .agg(F.min(day).alias("overdrawn_on"), (-F.min(balance)).cast(TOTAL).alias("shortfall"))
+    )
+
+
 def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the gifts that seem to have been entered more than once, and what that adds to the totals."""
     return find_double_entries(Inputs(spark, data_dir).records())
@@ -49,3 +69,8 @@ def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_outliers(spark: SparkSession, data_dir: str, min_gifts: int = 10, factor: int = 20) -> DataFrame:
     """List the amounts that are far above what their recipient usually gets."""
     return find_outliers(Inputs(spark, data_dir).records(), min_gifts, factor)
+
+
+def unbacked_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the refunds that exceed the gifts before them, which points to a missing or misfiled gift."""
+    return find_unbacked_refunds(Inputs(spark, data_dir).records())

@@ -1,4 +1,4 @@
-"""Bring the hand-typed spellings of provinces and districts back together.
+"""Bring the hand-typed spellings of provinces, districts and parties back together.
 
 Records are counted per spelling first, so all matching works on distinct spellings.
 """
@@ -6,11 +6,14 @@ Records are counted per spelling first, so all matching works on distinct spelli
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from giftpanel.functions.money import total
 from giftpanel.functions.text import fold_label, without_white_space
-from giftpanel.operators.joins import look_up
+from giftpanel.operators.joins import look_up, recode
 from giftpanel.operators.ranking import top_rows
 from giftpanel.plans.cleaning import clean
+from giftpanel.plans.curated import totals_by
 from giftpanel.runtime.workspace import materialise
+from giftpanel.schemas import PANEL_KEYS
 from giftpanel.sources.inputs import Inputs
 
 MAX_TYPOS = 2
@@ -57,15 +60,37 @@ def _each_number(first: Column, last: Column) -> Column:
     return F.explode(F.when(first <= last, F.sequence(first, last)))
 
 
-def unite_spellings(records: DataFrame, label: str, into: str) -> DataFrame:
-    """Map each spelling of a label to the most used one that differs only in case, accents or punctuation."""
-    counted = _count_spellings(records, label).withColumn("folded", fold_label(F.col(label)))
-    spellings = materialise(counted).where(F.col("folded") != "")
+def unite_spellings(counted: DataFrame, label: str, into: str) -> DataFrame:
+    """Map each spelling of a label to the most used one that differs only in case, accents or punctuation.
+
+    ``counted`` has one row per spelling, with its ``n_records``.
+    """
+    spellings = materialise(counted.withColumn("folded", fold_label(F.col(label)))).where(F.col("folded") != "")
     most_used = top_rows(spellings, ["folded"], [F.desc("n_records"), label], 1)
     united = look_up(spellings, most_used.select("folded", F.col(label).alias(into)), ["folded"])
     return united.select(label, into, "n_records")
 
 
+def repair_panel(records: DataFrame, province_codes: DataFrame) -> DataFrame:
+    """The panel with official province codes where they can be found, and one spelling per district and party.
+
+    Records are read once and the repairs apply to cells, so the counts and sums stay those of the input.
+    """
+    cells = materialise(totals_by(records, *PANEL_KEYS))
+
+    def spellings_of(key: str) -> DataFrame:
+        return cells.dropna(subset=[key]).groupBy(key).agg(F.sum("n_records").alias("n_records"))
+
+    code = "contributor_province_code"
+    provinces = match_provinces(spellings_of(code), province_codes).select(code, "province_code")
+    repaired = recode(cells, code, provinces, into=code)
+    for label in ("electoral_district", "recipient_party"):
+        united = unite_spellings(spellings_of(label), label, "united").select(label, "united")
+        repaired = recode(repaired, label, united, into=label)
+    sums = [F.sum("n_records").alias("n_records"), total("amount").alias("monetary_amount")]
+    return repaired.groupBy(*PANEL_KEYS).agg(*sums)
+
+
 def _count_spellings(records: DataFrame, name: str) -> DataFrame:
     counts = clean(records, name).groupBy(name).agg(F.count(name).alias("n_records"))
     return counts.where(F.col("n_records") > 0)
@@ -81,4 +106,11 @@ def province_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every spelling of a district to the one most used, so that its panel rows can be put together."""
-    return unite_spellings(Inputs(spark, data_dir).records(), "electoral_district", "canonical_district")
+    spellings = _count_spellings(Inputs(spark, data_dir).records(), "electoral_district")
+    return unite_spellings(spellings, "electoral_district", "canonical_district")
+
+
+def repaired_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the panel with all spellings repaired, so that less money is split up or misses a join."""
+    inputs = Inputs(spark, data_dir)
+    return repair_panel(inputs.records(), inputs.province_codes())

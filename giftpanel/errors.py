@@ -17,5 +17,9 @@ class EmptyTableError(DataError):
     """A table that must hold rows has none."""
 
 
+class NotPublishedError(DataError):
+    """A table is asked for that no refresh has published yet."""
+
+
 class ConcurrentRunError(RuntimeError):
     """Another run is working on the same table."""

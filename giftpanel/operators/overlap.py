@@ -83,7 +83,8 @@ def _add_shared_hubs(shared: DataFrame, trails: DataFrame, n: int, hub_degree: i
         F.when(has_fewer, F.col("other")).otherwise(F.col("set")).alias("other"),
     )
     hubs_of = trails.select("set", "member")
-    in_both = look_up(look_up(walks, hubs_of, ["set"]), hubs_of.toDF("other", "member"), ["other", "member"], "left_semi")
+    walked = look_up(walks, hubs_of, ["set"])
+    in_both = look_up(walked, hubs_of.toDF("other", "member"), ["other", "member"], "left_semi")
     return _summed(pairs.union(_lesser_first(in_both).withColumn("n_shared", F.lit(1))))
 
 
@@ -93,7 +94,8 @@ def _hub_candidates(trails: DataFrame, n: int, hub_degree: int) -> DataFrame:
     # A hub's sets are dealt into lots that each meet a copy of its partners, so no task gets a whole hub.
     n_lots = F.ceil(F.col("degree") / hub_degree)
     dealt = seekers.select("member", "set", F.pmod(F.xxhash64("set"), n_lots).alias("lot"))
-    copied = partners.select("member", F.col("set").alias("other"), F.explode(F.sequence(F.lit(0), n_lots - 1)).alias("lot"))
+    every_lot = F.explode(F.sequence(F.lit(0), n_lots - 1))
+    copied = partners.select("member", F.col("set").alias("other"), every_lot.alias("lot"))
     return _lesser_first(dealt.join(copied.hint("merge"), ["member", "lot"]).where(F.col("set") != F.col("other")))
 
 

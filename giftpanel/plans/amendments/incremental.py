@@ -76,7 +76,8 @@ class AmendedTotals:
         offered = deciding_amendments(clean(amendments, "record_id", *columns), self._fields)
         touched = amendments.select("record_id").distinct()
         standing = look_up(self._decided.read(), touched, ["record_id"], "left_semi")
-        contested = offered.join(standing.select("record_id", F.struct(*columns).alias("overrules")), "record_id", "left")
+        rivals = standing.select("record_id", F.struct(*columns).alias("overrules"))
+        contested = offered.join(rivals, "record_id", "left")
         is_later = F.struct("amended_at", "amendment_id") > F.struct("overrules.amended_at", "overrules.amendment_id")
         return contested.where(F.col("overrules").isNull() | is_later)
 

@@ -31,7 +31,8 @@ def cohort_retention(records: DataFrame, first_year: int, last_year: int) -> Dat
     span = F.sequence(F.lit(first_year), F.lit(last_year))
     years = F.filter(span, lambda year: F.getbit("history", year - first_year) == 1)
     cohorts = (
-        histories.select("recipient_party", "n", F.array_min(years).alias("cohort_year"), F.explode(years).alias("year"))
+        histories.withColumn("cohort_year", F.array_min(years))
+        .withColumn("year", F.explode(years))
         .groupBy("recipient_party", "cohort_year", "year")
         .agg(F.sum("n").alias("n_contributors"))
     )

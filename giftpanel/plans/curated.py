@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from giftpanel.errors import NotPublishedError
 from giftpanel.functions.money import total
 from giftpanel.functions.parsing import read_integer
 from giftpanel.functions.periods import is_quarter, period_month, period_year, quarter_number
@@ -97,3 +98,12 @@ def curated_tables(inputs: Inputs) -> dict[str, DataFrame]:
 def published_table(spark: SparkSession, project_dir: str, name: str) -> Table:
     """The stored ``contributions`` or ``population`` table of a project folder."""
     return Table(spark, f"{project_dir}/{name}", CURATED_SCHEMAS[name])
+
+
+def published_tables(spark: SparkSession, project_dir: str) -> dict[str, DataFrame]:
+    """Both curated tables by name, as they are published in a project folder at this moment."""
+    tables = {name: published_table(spark, project_dir, name) for name in CURATED_SCHEMAS}
+    for name, table in tables.items():
+        if not table.exists():
+            raise NotPublishedError(f"table {name} has not been published in {project_dir}")
+    return {name: table.read() for name, table in tables.items()}

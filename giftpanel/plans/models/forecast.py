@@ -56,14 +56,15 @@ def choose_blends(examples: DataFrame, target_years: Sequence[int]) -> DataFrame
         .groupBy(F.col("target_year").alias("tried_on"), "blend")
         .agg(F.sum(F.abs(guess - actual)).alias("error"), F.sum(guess).alias("guessed"), F.sum(actual).alias("actual"))
     )
-    records = (
+    too_low = F.sum("guessed") < F.sum("actual") * _LEAST_SHARE_FORECAST
+    standings = (
         trials.withColumn("target_year", F.explode(F.lit(list(target_years))))
         .where((F.col("target_year") - F.col("tried_on")).between(1, _TRAINING_YEARS))
         .groupBy("target_year", "blend")
-        .agg((F.sum("guessed") < F.sum("actual") * _LEAST_SHARE_FORECAST).alias("too_low"), F.sum("error").alias("error"))
+        .agg(too_low.alias("too_low"), F.sum("error").alias("error"))
     )
     best = F.min(F.struct("too_low", "error", "blend"))["blend"]
-    return records.groupBy("target_year").agg(F.get(F.lit(_BLENDS), best).alias("weights"))
+    return standings.groupBy("target_year").agg(F.get(F.lit(_BLENDS), best).alias("weights"))
 
 
 def forecast_districts(records: DataFrame, backtest_year: int) -> DataFrame:
@@ -73,7 +74,8 @@ def forecast_districts(records: DataFrame, backtest_year: int) -> DataFrame:
     """
     targets = [backtest_year, backtest_year + 1]
     examples = materialise(lagged_totals(records, backtest_year - _TRAINING_YEARS, backtest_year + 1))
-    blended = look_up(examples.where(F.col("target_year").isin(targets)), choose_blends(examples, targets), ["target_year"], "left")
+    wanted = examples.where(F.col("target_year").isin(targets))
+    blended = look_up(wanted, choose_blends(examples, targets), ["target_year"], "left")
     forecasts = blended.select(
         "target_year",
         *_SERIES,

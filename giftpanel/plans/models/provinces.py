@@ -43,7 +43,8 @@ def learn_votes(labelled: DataFrame) -> DataFrame:
     )
     confidence = F.max("n") / (F.sum("n") + _DOUBT)
     commonest = F.min_by("known_code", F.struct(-F.col("n"), "known_code"))
-    return counts.groupBy("clue", "value").agg(F.struct(confidence.alias("confidence"), commonest.alias("code")).alias("vote"))
+    vote = F.struct(confidence.alias("confidence"), commonest.alias("code"))
+    return counts.groupBy("clue", "value").agg(vote.alias("vote"))
 
 
 def impute_provinces(records: DataFrame, province_codes: DataFrame, train_before: date) -> DataFrame:
@@ -61,7 +62,7 @@ def impute_provinces(records: DataFrame, province_codes: DataFrame, train_before
 
     asked = rows.where(~is_training)
     for clue in _clues():
-        ballot = votes.where(F.col("clue") == clue).select(F.col("value").alias(clue), F.col("vote").alias(f"by_{clue}"))
+        ballot = votes.where(F.col("clue") == clue).select("value", "vote").toDF(clue, f"by_{clue}")
         asked = look_up(asked, ballot, [clue], "left")
     any_code = province_codes.agg(F.min("province_code")).scalar()
     winner = F.coalesce(F.greatest(*(f"by_{clue}" for clue in _clues()))["code"], any_code)

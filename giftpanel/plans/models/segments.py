@@ -81,7 +81,8 @@ def _distances(shares: DataFrame, segments: DataFrame) -> DataFrame:
     summed = members.groupBy(*group, _PARTY).agg(F.sum("share").alias("summed"))
     mean = F.col("summed") / F.col("n_districts")
     # Squares are subtracted from their own sum below, which only exact arithmetic brings to zero.
-    means = look_up(summed, sizes, group).select(*group, _PARTY, mean.alias("mean"), (mean**2).cast("decimal(28,26)").alias("square"))
+    square = (mean**2).cast("decimal(28,26)")
+    means = look_up(summed, sizes, group).select(*group, _PARTY, mean.alias("mean"), square.alias("square"))
     lengths = means.groupBy(*group).agg(F.sum("square").alias("all_squares"))
     compared = (
         look_up(members, means, [*group, _PARTY])

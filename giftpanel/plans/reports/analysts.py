@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftpanel.plans.curated import CURATED_SCHEMAS, curated_tables, published_table
+from giftpanel.plans.curated import curated_tables, published_tables
 from giftpanel.plans.refresh.publishing import publish_tables
 from giftpanel.register import AS_OF
 from giftpanel.runtime.session import side_by_side
@@ -59,11 +59,8 @@ class AnalystSession:
 
     def refresh(self) -> None:
         """Move on to what is published now."""
-        for name in CURATED_SCHEMAS:
-            table = published_table(self._session, self._project_dir, name)
-            if not table.exists():
-                raise FileNotFoundError(f"table {name} has not been published in {self._project_dir}")
-            table.read().createOrReplaceTempView(name)
+        for name, rows in published_tables(self._session, self._project_dir).items():
+            rows.createOrReplaceTempView(name)
 
     def query(self, statement: str, **parameters: object) -> DataFrame:
         """Answer one query, with ``:as_of_year`` and any other named parameters bound as values.

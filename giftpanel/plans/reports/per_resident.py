@@ -15,7 +15,7 @@ from giftpanel.operators.joins import as_of_join, look_up
 from giftpanel.operators.ranking import greatest_row
 from giftpanel.plans.cleaning import complete_gifts, in_provinces
 from giftpanel.plans.curated import listed_estimates, quarterly_figures, residents, totals_by
-from giftpanel.plans.reports.standard import rates_by_province, rates_by_year
+from giftpanel.plans.reports.standard import TREND_YEARS, rates_by_province, rates_by_year
 from giftpanel.register import AS_OF
 from giftpanel.sources.inputs import Inputs
 
@@ -79,7 +79,7 @@ def per_resident_by_province(spark: SparkSession, data_dir: str, year: int = 201
     return rates_by_province(totals, year)
 
 
-def per_resident_trend(spark: SparkSession, data_dir: str, as_of: date = AS_OF, years: int = 5) -> DataFrame:
+def per_resident_trend(spark: SparkSession, data_dir: str, as_of: date = AS_OF, years: int = TREND_YEARS) -> DataFrame:
     """Follow money per 1,000 residents over recent years, across the provinces with a known population."""
     inputs = Inputs(spark, data_dir)
     totals = province_totals(inputs.records(), inputs.population_estimates(), inputs.province_codes())

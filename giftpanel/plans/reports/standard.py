@@ -14,6 +14,22 @@ from giftpanel.plans.curated import curated_tables
 from giftpanel.register import AS_OF
 from giftpanel.sources.inputs import Inputs
 
+TOP_DISTRICTS = 10
+TREND_YEARS = 5
+
+
+def standing_reports(
+    contributions: DataFrame, population: DataFrame, as_of: date, year: int | None = None
+) -> dict[str, DataFrame]:
+    """All four reports by name. The two that cover one ``year`` default to the last complete one."""
+    year, totals = year or as_of.year - 1, paired_totals(contributions, population)
+    return {
+        "party_trend": yearly_party_totals(contributions),
+        "top_districts": best_funded_districts(contributions, year, TOP_DISTRICTS),
+        "per_capita_by_province": rates_by_province(totals, year),
+        "per_capita_trend": rates_by_year(totals, as_of.year - TREND_YEARS + 1),
+    }
+
 
 def yearly_party_totals(contributions: DataFrame) -> DataFrame:
     """Each party's money per year in whole dollars, ordered by party and year."""
@@ -89,7 +105,7 @@ def party_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly_party_totals(_unsummed_panel(Inputs(spark, data_dir).records(), "year", "recipient_party"))
 
 
-def top_districts(spark: SparkSession, data_dir: str, as_of: date = AS_OF, n: int = 10) -> DataFrame:
+def top_districts(spark: SparkSession, data_dir: str, as_of: date = AS_OF, n: int = TOP_DISTRICTS) -> DataFrame:
     """List the districts that received the most money in the last complete year."""
     gifts = _unsummed_panel(Inputs(spark, data_dir).records(), "year", "electoral_district")
     return best_funded_districts(gifts, as_of.year - 1, n)
@@ -100,6 +116,6 @@ def per_capita_by_province(spark: SparkSession, data_dir: str, year: int = 2016)
     return rates_by_province(paired_totals(**curated_tables(Inputs(spark, data_dir))), year)
 
 
-def per_capita_trend(spark: SparkSession, data_dir: str, as_of: date = AS_OF, years: int = 5) -> DataFrame:
+def per_capita_trend(spark: SparkSession, data_dir: str, as_of: date = AS_OF, years: int = TREND_YEARS) -> DataFrame:
     """Follow money per 1,000 people over recent years, as a plain join of the two tables gives it."""
     return rates_by_year(paired_totals(**curated_tables(Inputs(spark, data_dir))), as_of.year - years + 1)

@@ -1,29 +1,56 @@
-"""Write plain files from the executors: the members of archives, and texts held in a column."""
+"""Write plain files from the executors: downloads, the members of archives, and texts held in a column."""
 
 import hashlib
 import io
 import zipfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import PurePosixPath
+from urllib.parse import urlsplit
+from urllib.request import urlopen
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from giftpanel.operators.flat_map import flat_map
 from giftpanel.runtime.paths import SharedPath
 from giftpanel.runtime.session import ship_with_tasks
 from giftpanel.runtime.task_files import FolderWriter
+from giftpanel.runtime.workspace import materialise
 from giftpanel.schemas import LONG, TEXT, schema_of
 from giftpanel.sources.archives import file_entries, find_damage
 
 UNPACKED = schema_of(
     archive_id=LONG, member_name=TEXT, status=TEXT, n_bytes=LONG, sha256=TEXT, path=TEXT, damage=TEXT
 )
+_WRITTEN = schema_of(path=TEXT, n_bytes=LONG, sha256=TEXT)
 
+_TIMEOUT_SECONDS = 120
 _RENAMED = "_renamed"
 _MAX_NAME_BYTES = 255
 _MAX_PATH_BYTES = 768
 
 
+def download(spark: SparkSession, urls: Sequence[str], folder: str) -> DataFrame:
+    """Stream each URL into a new subfolder of ``folder``, one task each, and list the files that arrived.
+
+    Earlier downloads stay, so a refresh can fall back on them if a new one turns out to be damaged.
+    """
+    names = [PurePosixPath(urlsplit(url).path).name for url in urls]
+    if "" in names or len(set(names)) < len(names):
+        raise ValueError("every URL must end in a file name of its own")
+    paths = dict(zip(urls, safe_paths(names).values()))
+    own_url = F.get(F.lit(list(urls)), F.col("id").cast("int"))
+    wanted = spark.range(len(urls), numPartitions=len(urls)).select(own_url.alias("url"))
+    writer, batch = _writer(wanted, folder), uuid4().hex
+
+    def expand(url: str) -> Iterator[tuple]:
+        with urlopen(url, timeout=_TIMEOUT_SECONDS) as response:
+            yield writer.write(f"{batch}/{paths[url]}", response)
+
+    return materialise(flat_map(wanted, expand, _WRITTEN))
+
+
 def extract_archives(archives: DataFrame, folder: str) -> DataFrame:
     """A listing which, as it is computed, unpacks each intact archive into ``folder/<archive_id>/``.
 
@@ -53,8 +80,7 @@ def write_texts(rows: DataFrame, name: Column, text: Column, folder: str) -> Non
         yield writer.write(safe_paths([file_name])[file_name], io.BytesIO(content.encode()))
 
     files = rows.select(name.alias("name"), text.alias("text"))
-    written = flat_map(files, expand, schema_of(path=TEXT, n_bytes=LONG, sha256=TEXT))
-    written.write.format("noop").mode("append").save()
+    flat_map(files, expand, _WRITTEN).write.format("noop").mode("append").save()
 
 
 def safe_paths(names: Iterable[str]) -> dict[str, str]:

@@ -7,15 +7,23 @@ from pyspark.sql import functions as F
 
 from giftpanel.register import PROVINCE_CODES
 from giftpanel.runtime.paths import SharedPath
+from giftpanel.sources.archives import read_zip_folder
 
 
 class Inputs:
-    """A folder that holds each input as ``NAME.parquet``, either one file or a folder of files."""
+    """A folder that holds each input as ``NAME.parquet``, either one file or a folder of files.
+
+    The two sets of downloads may instead be plain ``.zip`` files anywhere below a folder ``NAME``.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
         self._data_dir = str(data_dir).rstrip("/")
 
+    def path(self, name: str) -> str:
+        """Where an input lies."""
+        return f"{self._data_dir}/{name}.parquet"
+
     def records(self) -> DataFrame:
         """The register's extract: one row per delivered record, its fields still raw text."""
         return self._read("contribution_records")
@@ -26,11 +34,11 @@ class Inputs:
 
     def contribution_archives(self) -> DataFrame:
         """Zipped CSV extracts as they were downloaded, damaged and repeated downloads included."""
-        return self._read("contribution_archives")
+        return self._read_downloads("contribution_archives")
 
     def population_archives(self) -> DataFrame:
         """Zipped releases of the whole population series, as they were downloaded."""
-        return self._read("population_archives")
+        return self._read_downloads("population_archives")
 
     def extract_files(self) -> DataFrame:
         """Unzipped CSV extracts, one whole file per row."""
@@ -50,13 +58,16 @@ class Inputs:
 
     def province_codes(self) -> DataFrame:
         """The code of each province name. A folder without this table gets the standard codes."""
-        if SharedPath(self._spark, self._path("province_codes")).exists():
+        if self._has("province_codes"):
             return self._read("province_codes")
         standard = F.create_map(*map(F.lit, chain.from_iterable(PROVINCE_CODES.items())))
         return self._spark.range(1).select(F.explode(standard).alias("province_name", "province_code"))
 
-    def _path(self, name: str) -> str:
-        return f"{self._data_dir}/{name}.parquet"
+    def _has(self, name: str) -> bool:
+        return SharedPath(self._spark, self.path(name)).exists()
 
     def _read(self, name: str) -> DataFrame:
-        return self._spark.read.parquet(self._path(name))
+        return self._spark.read.parquet(self.path(name))
+
+    def _read_downloads(self, name: str) -> DataFrame:
+        return self._read(name) if self._has(name) else read_zip_folder(self._spark, f"{self._data_dir}/{name}")

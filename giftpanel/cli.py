@@ -17,6 +17,7 @@ from giftpanel.plans.reports.analysts import AnalystSession
 from giftpanel.plans.reports.standard import standing_reports
 from giftpanel.runtime.session import build_session
 from giftpanel.sinks.files import download
+from giftpanel.sinks.tables import unused_folders
 from giftpanel.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -66,6 +67,12 @@ def _load_warehouse(spark: SparkSession, arguments: argparse.Namespace) -> None:
     publish_to_warehouse(Warehouse.from_session(spark), tables, arguments.as_of)
 
 
+def _unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    for table in arguments.tables:
+        for folder in unused_folders(spark, table):
+            print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", metavar="FOLDER", help="write the whole result to this new Parquet folder")
@@ -100,6 +107,10 @@ def _parser() -> argparse.ArgumentParser:
 
     load = commands.add_parser("load-warehouse", parents=[project], help="copy the published tables to a database")
     load.set_defaults(command=_load_warehouse)
+
+    unused = commands.add_parser("unused", help="list the folders that stored tables no longer use")
+    unused.add_argument("tables", nargs="+", metavar="TABLE_FOLDER")
+    unused.set_defaults(command=_unused)
     return parser
 
 

@@ -13,8 +13,7 @@ from giftpanel.functions.periods import within
 from giftpanel.operators.joins import look_up
 from giftpanel.plans.amendments.merge import DECISION, deciding_amendments, is_withdrawal
 from giftpanel.plans.cleaning import clean
-from giftpanel.runtime.session import side_by_side
-from giftpanel.runtime.workspace import materialise, project_folder
+from giftpanel.runtime.workspace import materialise, project_folder, scratch_scope
 from giftpanel.schemas import AMOUNT, LONG, PANEL_KEY_TYPES, PANEL_KEYS, TOTAL, schema_of
 from giftpanel.sinks.tables import KeyedTable, Position, Table
 from giftpanel.sources.inputs import Inputs
@@ -29,8 +28,8 @@ class AmendedTotals:
     """Stored counts and sums of the amended records by some of the panel's keys.
 
     To take back what an amendment replaces, two narrow tables are kept beside the totals: what each
-    filed row added, and each record's deciding amendment. The totals are committed first and all three
-    remember their position, so an increment that is interrupted or repeated counts exactly once.
+    filed row added, and each record's deciding amendment. The three are committed in that order and
+    each remembers its position, so an increment that is interrupted or repeated counts exactly once.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
@@ -49,34 +48,29 @@ class AmendedTotals:
 
     def finished_position(self) -> Position | None:
         """The position of the last increment that was applied in full."""
-        positions = [self._filed.position(), self._decided.position()]
-        return None if None in positions else min(positions)
+        return self._decided.position()
 
     def started_position(self) -> Position | None:
         """The position of the last increment that reached the totals. It must be finished before the next."""
         return self._totals.position()
 
-    def apply(self, records: DataFrame, amendments: DataFrame, position: Position) -> None:
-        """Add one increment of raw records and amendments, rewriting only the cells that it touches."""
-        if self._filed.has_applied(position) and self._decided.has_applied(position):
+    @scratch_scope()
+    def apply(self, amendments: DataFrame, position: Position, records: DataFrame | None = None) -> None:
+        """Add one increment of raw amendments and perhaps records, rewriting only the cells that it touches."""
+        if self._decided.has_applied(position):
             return
-        arrivals = clean(records, "record_id", *self._fields)
+        staged = [] if records is None else [self._filed.stage(clean(records, "record_id", *self._fields))]
         verdicts = materialise(self._new_verdicts(amendments))
-        cells = self._updated_cells(self._movements(arrivals, verdicts))
+        cells = self._updated_cells(self._movements(self._filed.read_staged(*staged), verdicts))
         self._totals.upsert(cells, position, delete_where=F.col("n_records") == 0)
-        side_by_side(
-            self._totals.spark,
-            lambda: self._filed.append(arrivals, position),
-            lambda: self._decided.upsert(verdicts, position),
-        )
+        self._filed.append_staged(staged, position)
+        self._decided.upsert(verdicts, position)
 
     def _new_verdicts(self, amendments: DataFrame) -> DataFrame:
         """The amendments that now decide a record, each with the one it ``overrules``, if any."""
         columns = [*DECISION.names, *self._fields]
         offered = deciding_amendments(clean(amendments, "record_id", *columns), self._fields)
-        touched = amendments.select("record_id").distinct()
-        standing = look_up(self._decided.read(), touched, ["record_id"], "left_semi")
-        rivals = standing.select("record_id", F.struct(*columns).alias("overrules"))
+        rivals = self._decided.read_matching(amendments).select("record_id", F.struct(*columns).alias("overrules"))
         contested = offered.join(rivals, "record_id", "left")
         is_later = F.struct("amended_at", "amendment_id") > F.struct("overrules.amended_at", "overrules.amendment_id")
         return contested.where(F.col("overrules").isNull() | is_later)
@@ -119,7 +113,7 @@ def catch_up(totals: AmendedTotals, records: DataFrame, amendments: DataFrame, u
         if end is not None and (start is None or start < end):
             span = [start and datetime.fromisoformat(start), datetime.fromisoformat(end)]
             new_records = records.where(within(F.col("filed_at"), *span))
-            totals.apply(new_records, amendments.where(within(F.col("amended_at"), *span)), end)
+            totals.apply(amendments.where(within(F.col("amended_at"), *span)), end, new_records)
 
 
 def panel_incremental_refresh(

@@ -11,9 +11,15 @@ from giftpanel.functions.parsing import read_amount, read_date
 from giftpanel.functions.text import normalise_code, normalise_name, normalise_postal_code
 from giftpanel.operators.joins import look_up
 from giftpanel.operators.projection import select_once
+from giftpanel.register import PROVINCE_CODES
 
 # The register has no contributor id, so a cleaned name and postal code stand for one.
 CONTRIBUTOR = ("contributor_name", "postal_code")
+# The raw columns from which a record's date, year and amount are read.
+DATE_AND_AMOUNT = ("received_date", "fiscal_date", "monetary_amount")
+
+# Most records carry an official code in capitals, and for those lower-casing is all the cleaning there is.
+_USUAL_CODES = sorted({code.upper() for code in PROVINCE_CODES.values()})
 
 
 def _contribution_date() -> Column:
@@ -27,7 +33,8 @@ def _date_source() -> Column:
 
 
 def _code() -> Column:
-    return normalise_code(F.col("contributor_province"))
+    province = F.col("contributor_province")
+    return F.when(province.isin(_USUAL_CODES), F.lower(province)).otherwise(normalise_code(province))
 
 
 _FIELDS: dict[str, Callable[[], Column]] = {

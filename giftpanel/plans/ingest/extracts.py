@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftpanel.register import CONTRIBUTION_HEADERS
-from giftpanel.runtime.workspace import project_folder, scratch_folder
+from giftpanel.runtime.workspace import project_folder, scratch_folder, scratch_scope
 from giftpanel.schemas import LONG, TEXT, schema_of
 from giftpanel.sinks.files import write_texts
 from giftpanel.sinks.tables import Table, replace_split
@@ -76,6 +76,7 @@ def csv_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_ingest(spark: SparkSession, data_dir: str, project_dir: str | None = None) -> DataFrame:
     """Land the CSV extracts in a folder and load it by header name, quarantining what is malformed."""
-    landing = str(scratch_folder(spark))
-    land_extracts(Inputs(spark, data_dir).extract_files(), landing)
-    return load_extract_folder(spark, landing, project_folder(spark, project_dir))
+    with scratch_scope():
+        landing = str(scratch_folder(spark))
+        land_extracts(Inputs(spark, data_dir).extract_files(), landing)
+        return load_extract_folder(spark, landing, project_folder(spark, project_dir))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from giftpanel.functions.parsing import read_integer
 from giftpanel.functions.periods import within
-from giftpanel.operators.joins import look_up
 from giftpanel.runtime.workspace import project_folder
 from giftpanel.schemas import LONG, TEXT, TIMESTAMP, schema_of
 from giftpanel.sinks.tables import KeyedTable
@@ -23,11 +22,12 @@ CURRENT_ESTIMATES = schema_of(
     first_population=LONG,
 )
 RELEASE_CUTS = (date(2019, 1, 1), date(2019, 7, 1))
+_KEYS = ["geo", "ref_date"]
 
 
 def current_estimates(spark: SparkSession, project_dir: str) -> KeyedTable:
     """The table with the latest and the first figure for each place and period."""
-    return KeyedTable(spark, f"{project_dir}/current_estimates", CURRENT_ESTIMATES, ["geo", "ref_date"])
+    return KeyedTable(spark, f"{project_dir}/current_estimates", CURRENT_ESTIMATES, _KEYS)
 
 
 def fold_in_releases(table: KeyedTable, estimates: DataFrame) -> None:
@@ -37,20 +37,22 @@ def fold_in_releases(table: KeyedTable, estimates: DataFrame) -> None:
     """
     figure = read_integer(F.col("estimate"))
     incoming = (
-        estimates.dropna(subset=table.keys)
-        .select(*table.keys, "released_at", figure.alias("population"))
+        estimates.dropna(subset=_KEYS)
+        .select(*_KEYS, "released_at", figure.alias("population"))
         .withColumns({"first_released_at": F.col("released_at"), "first_population": F.col("population")})
     )
-    stored = look_up(table.read(), incoming.select(*table.keys).distinct(), table.keys, "left_semi")
+    table.merge(incoming, _latest_and_first)
+
+
+def _latest_and_first(releases: DataFrame) -> DataFrame:
     # The bitwise complement reverses the order of figures, so the least of these is the earliest and greatest.
     first = F.col("first_population")
     earliest = F.struct("first_released_at", first.isNull(), F.bitwise_not(first), first)
-    merged = (
-        stored.unionByName(incoming)
-        .groupBy(*table.keys)
+    return (
+        releases.groupBy(*_KEYS)
         .agg(F.max(F.struct("released_at", "population")).alias("latest"), F.min(earliest).alias("earliest"))
+        .select(*_KEYS, "latest.*", "earliest.first_released_at", "earliest.first_population")
     )
-    table.upsert(merged.select(*table.keys, "latest.*", "earliest.first_released_at", "earliest.first_population"))
 
 
 def estimates_upsert(

@@ -40,6 +40,10 @@ class SharedPath:
         """How many entries of this folder match a glob pattern."""
         return len(self._fs.globStatus((self / pattern)._path) or [])
 
+    def entry_names(self) -> list[str]:
+        """The names in this folder, which should hold few; none if it does not exist."""
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path)) if self.exists() else []
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -68,9 +72,18 @@ class SharedPath:
             stream.close()
         draft.move_to(self / name)
 
-    def add_temporary_folder(self, label: str) -> SharedPath:
-        """Make a folder with a new random name in this one. It is removed when the application ends."""
-        folder = self / f"{label}-{uuid4().hex}"
-        folder.make_folder()
-        self._fs.deleteOnExit(folder._path)
-        return folder
+
+class ScratchFolder(SharedPath):
+    """A folder that is made here under a new random name, and the only kind of path that can be removed.
+
+    It is removed when the application ends, if not before.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/scratch-{uuid4().hex}")
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -20,6 +21,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Recording the Python call site of every column expression makes building a plan several times slower.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # No job adds jars to a session, and without isolation streams and analysts reuse compiled stages.
+        "spark.sql.artifact.isolation.enabled": "false",
+        # This is also the least size of a split, and a few packed megabytes are already seconds of parsing.
+        "spark.sql.files.openCostInBytes": "1m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -39,7 +44,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     Every action runs to its end even if another fails; the first failure is raised afterwards.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 

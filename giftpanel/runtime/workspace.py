@@ -1,14 +1,22 @@
 """Working folders on the storage that the cluster shares, and intermediate results kept there."""
 
+import logging
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from giftpanel.runtime.paths import SharedPath
+from giftpanel.runtime.paths import ScratchFolder
 from giftpanel.runtime.session import is_single_process
 
+log = logging.getLogger(__name__)
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-process session may leave it unset."""
@@ -24,12 +32,31 @@ def shared_root(spark: SparkSession) -> str:
 
 def project_folder(spark: SparkSession, project_dir: str | None) -> str:
     """Where a job keeps its tables: the caller's folder, or else a new one on the shared storage."""
-    return str(project_dir).rstrip("/") if project_dir else f"{shared_root(spark)}/project-{uuid4().hex}"
+    if project_dir:
+        return str(project_dir).rstrip("/")
+    folder = f"{shared_root(spark)}/project-{uuid4().hex}"
+    log.info("no project folder was given, so tables go to %s", folder)
+    return folder
+
 
+def scratch_folder(spark: SparkSession) -> ScratchFolder:
+    """A new folder on the shared storage that lasts to the end of the :func:`scratch_scope` or application."""
+    folder = ScratchFolder(spark, shared_root(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder
 
-def scratch_folder(spark: SparkSession) -> SharedPath:
-    """A new folder on the shared storage that lasts as long as the application."""
-    return SharedPath(spark, shared_root(spark)).add_temporary_folder("scratch")
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the intermediate results that are stored inside the block as soon as it ends.
+
+    This is for work that is repeated without end, such as a stream's batches, and that leaves its results
+    in tables. A DataFrame that was materialised inside the block cannot be read after it.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialise(rows: DataFrame) -> DataFrame:

@@ -31,6 +31,11 @@ def schema_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
+def columns_of(schema: StructType, *names: str) -> StructType:
+    """The part of a schema that has the named columns."""
+    return StructType([schema[name] for name in names])
+
+
 RECORD_FIELDS = {
     "recipient_id": LONG,
     "political_entity": TEXT,

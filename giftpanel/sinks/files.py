@@ -26,6 +26,7 @@ UNPACKED = schema_of(
 _WRITTEN = schema_of(path=TEXT, n_bytes=LONG, sha256=TEXT)
 
 _TIMEOUT_SECONDS = 120
+_DIGEST_CHARACTERS = 16
 _RENAMED = "_renamed"
 _MAX_NAME_BYTES = 255
 _MAX_PATH_BYTES = 768
@@ -52,9 +53,11 @@ def download(spark: SparkSession, urls: Sequence[str], folder: str) -> DataFrame
 
 
 def extract_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """A listing which, as it is computed, unpacks each intact archive into ``folder/<archive_id>/``.
+    """A listing which, as it is computed, unpacks each intact archive into ``folder/<archive_id>/<digest>/``.
 
-    It has a row per file, and one row for each damaged archive, of which nothing is written.
+    It has a row per file, and one row for each damaged archive, of which nothing is written. Each file
+    takes the place of the one from an earlier run. The digest is that of the archive, so if an id ever
+    comes to stand for other bytes, no old member lingers among the new ones.
     """
     writer = _writer(archives, folder)
 
@@ -64,9 +67,10 @@ def extract_archives(archives: DataFrame, folder: str) -> DataFrame:
             return
         with zipfile.ZipFile(io.BytesIO(zip_bytes)) as archive:
             entries = file_entries(archive)
+            own_folder = f"{archive_id}/{hashlib.sha256(zip_bytes).hexdigest()[:_DIGEST_CHARACTERS]}"
             for name, path in safe_paths(entries).items():
                 with archive.open(entries[name]) as stream:
-                    url, n_bytes, sha256 = writer.write(f"{archive_id}/{path}", stream)
+                    url, n_bytes, sha256 = writer.write(f"{own_folder}/{path}", stream)
                 yield archive_id, name, "ok", n_bytes, sha256, url, None
 
     return flat_map(archives.select("archive_id", "zip_bytes"), expand, UNPACKED)

@@ -8,14 +8,16 @@ keeps showing what the table held then.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from giftpanel.errors import NotPublishedError
 from giftpanel.operators.joins import look_up
+from giftpanel.operators.ranking import latest_rows
 from giftpanel.runtime.journal import Journal
 from giftpanel.runtime.paths import SharedPath
 from giftpanel.schemas import LONG, conform, no_rows
@@ -61,8 +63,9 @@ class Table:
         """Write rows where no reader looks yet, and return the name under which to publish them."""
         return self._write(conform(rows, self.schema), self._partition_by)
 
-    def read_staged(self, name: str) -> DataFrame:
-        return self._scan([name], self.schema)
+    def read_staged(self, *names: str) -> DataFrame:
+        """The rows that were staged under these names, whether published since or not."""
+        return self._scan(names, self.schema)
 
     def publish(self, name: str, position: Position | None = None) -> None:
         """Make staged rows the table's whole content."""
@@ -75,11 +78,16 @@ class Table:
 
     def append(self, rows: DataFrame, position: Position | None = None) -> None:
         """Add rows to a table that is not partitioned."""
+        if not self.has_applied(position):
+            self.append_staged([self.stage(rows)], position)
+
+    def append_staged(self, names: Sequence[str], position: Position | None = None) -> None:
+        """Like :meth:`append`, for rows that are staged already."""
         if self._partition_by:
             raise ValueError("a partitioned table can only be replaced")
         base = self._commits.latest()
         if not self.has_applied(position):
-            self._commit(base, data=[*base[1].get("data", []), self.stage(rows)], position=position)
+            self._commit(base, data=[*base[1].get("data", []), *names], position=position)
 
     def _folder(self, name: str) -> str:
         return f"{self.path}/data/{name}"
@@ -118,13 +126,16 @@ class KeyedTable(Table):
         )
 
     def read(self) -> DataFrame:
-        entry = self._commits.latest()[1]
-        stored = self._scan(entry.get("data", []), self.schema)
-        if not entry.get("changes"):
-            return stored
-        changed_keys, changes = self._newest_changes(entry["changes"])
-        untouched = look_up(stored, changed_keys, self.keys, "left_anti")
-        return untouched.unionByName(changes.where(~F.col("_deleted")).select(*self.schema.names))
+        return self._resolve(lambda rows: rows)
+
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows whose key occurs in ``rows``. All others are dropped as they are scanned."""
+        wanted = rows.select(*self.keys).distinct()
+        return self._resolve(lambda stored: look_up(stored, wanted, self.keys, "left_semi"))
+
+    def merge(self, rows: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> None:
+        """Let ``rows`` compete with the stored rows of their keys, and upsert what ``settle`` makes of both."""
+        self.upsert(settle(conform(rows, self.schema).unionByName(self.read_matching(rows))))
 
     def upsert(
         self, rows: DataFrame, position: Position | None = None, delete_where: Column | None = None
@@ -146,13 +157,20 @@ class KeyedTable(Table):
         if len(changes) >= self.MAX_CHANGE_SETS:
             self._compact()
 
-    def _newest_changes(self, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """The changed keys, and for each the rows of its last change."""
-        changes = self._scan(names, self._change_schema)
-        newest = changes.groupBy(*self.keys).agg(F.max("_commit").alias("_commit"))
-        if len(names) > 1:
-            changes = look_up(changes, newest, [*self.keys, "_commit"], "left_semi")
-        return newest, changes
+    def _resolve(self, restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows of the keys that ``restrict`` lets through."""
+        entry = self._commits.latest()[1]
+        stored = restrict(self._scan(entry.get("data", []), self.schema))
+        if not entry.get("changes"):
+            return stored
+        changes = restrict(self._scan(entry["changes"], self._change_schema))
+        untouched = look_up(stored, changes.select(*self.keys).distinct(), self.keys, "left_anti")
+        newest = self._newest(changes) if len(entry["changes"]) > 1 else changes
+        return untouched.unionByName(newest.where(~F.col("_deleted")).select(*self.schema.names))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        """For each changed key, the rows of its last change."""
+        return latest_rows(changes, self.keys, "_commit")
 
     def _compact(self) -> None:
         """Keep reads quick: merge the changes, and rewrite the table once they are a good part of it."""
@@ -160,7 +178,8 @@ class KeyedTable(Table):
         if self._size(entry["changes"]) >= self.REWRITE_AT_SHARE * self._size(entry["data"]):
             self._commit(base, data=[self.stage(self.read())], changes=[])
         else:
-            self._commit(base, changes=[self._write(self._newest_changes(entry["changes"])[1])])
+            changes = self._scan(entry["changes"], self._change_schema)
+            self._commit(base, changes=[self._write(self._newest(changes))])
 
     def _size(self, names: Sequence[str]) -> int:
         return sum(SharedPath(self.spark, self._folder(name)).size() for name in names)
@@ -176,3 +195,16 @@ def replace_split(rows: DataFrame, is_rejected: Column, accepted: Table, rejecte
         written.make_folder()
         written.move_to(SharedPath(table.spark, table._folder(f"{name}-part")))
         table.publish(f"{name}-part")
+
+
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """The data folders of a table that are not part of it now: earlier versions, and writes never published.
+
+    Only an operator knows when no reader or unfinished run needs them any more, so they are just listed.
+    """
+    table = SharedPath(spark, path)
+    number, entry = Journal(table / "_commits").latest()
+    if not number:
+        raise NotPublishedError(f"{path} is not a published table")
+    in_use = {*entry.get("data", []), *entry.get("changes", [])}
+    return [f"{table}/data/{name}" for name in (table / "data").entry_names() if name not in in_use]

@@ -1,4 +1,4 @@
-"""Streams that keep an aggregate. Spark holds one state row per group, and only changed groups are written."""
+"""Streams that keep an aggregate: one row is remembered per group, and only changed groups are written."""
 
 import logging
 from functools import partial
@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 
 from giftpanel.functions.periods import week_start
 from giftpanel.operators.ranking import greatest_row
-from giftpanel.plans.cleaning import complete_gifts
+from giftpanel.plans.cleaning import DATE_AND_AMOUNT, complete_gifts
 from giftpanel.plans.curated import code_estimates, residents, totals_by
 from giftpanel.plans.reports.per_resident import with_rate
+from giftpanel.register import CONTRIBUTION_HEADERS
 from giftpanel.runtime.workspace import materialise, project_folder
-from giftpanel.schemas import PANEL_KEYS, RECORDS, TOWN_ESTIMATES
+from giftpanel.schemas import INT, LONG, PANEL_KEYS, RECORDS, TEXT, TIMESTAMP, TOWN_ESTIMATES, columns_of, schema_of
 from giftpanel.sinks.tables import KeyedTable
 from giftpanel.sources.inputs import Inputs
 from giftpanel.streaming.feeds import LiveTable, each_batch, follow, mirror
 
 log = logging.getLogger(__name__)
 
+TOWN_POPULATION = schema_of(year=INT, town_code=TEXT, month=TEXT, released_at=TIMESTAMP, population=LONG)
+
 
 def live_panel(records: DataFrame, folder: str) -> LiveTable:
     """The panel with a count of records, kept from a stream of raw records."""
@@ -35,10 +38,19 @@ def live_rates(records: DataFrame, folder: str, estimates: DataFrame, province_c
 
 
 def live_town_population(estimates: DataFrame, folder: str, town_codes: DataFrame) -> LiveTable:
-    """Each town's figure per year: that of the last month, then the last release, then the greatest."""
-    coded = code_estimates(estimates, town_codes, "town").where(F.col("year").isNotNull())
-    keys = ["year", "town_code"]
-    return mirror(greatest_row(coded, keys, ["month", "released_at", "population"]), folder, keys)
+    """Each town's figure per year: that of the last month, then the last release, then the greatest.
+
+    Spark does not split hot keys in a stream that has state, and the dictionary may be too large to
+    broadcast. So each batch is coded as a batch job, and its rows compete with the stored winners.
+    """
+    table = KeyedTable(estimates.sparkSession, folder, TOWN_POPULATION, ["year", "town_code"])
+    winners = partial(greatest_row, keys=table.keys, order=["month", "released_at", "population"])
+
+    def keep_winners(batch: DataFrame, _: int) -> None:
+        coded = code_estimates(batch, town_codes, "town").where(F.col("year").isNotNull())
+        table.merge(materialise(winners(coded)), winners)
+
+    return LiveTable(each_batch(estimates, folder, keep_winners), table.read)
 
 
 def live_weekly_checks(records: DataFrame, folder: str) -> LiveTable:
@@ -70,14 +82,16 @@ def live_weekly_checks(records: DataFrame, folder: str) -> LiveTable:
 def stream_panel(spark: SparkSession, data_dir: str, project_dir: str | None = None) -> DataFrame:
     """Stream the records into a stored panel that follows every arrival, however late."""
     inputs, folder = Inputs(spark, data_dir), f"{project_folder(spark, project_dir)}/live_panel"
-    return follow(spark, inputs.path("contribution_records"), RECORDS, folder, live_panel)
+    schema = columns_of(RECORDS, *CONTRIBUTION_HEADERS)
+    return follow(spark, inputs.path("contribution_records"), schema, folder, live_panel)
 
 
 def stream_per_resident(spark: SparkSession, data_dir: str, project_dir: str | None = None) -> DataFrame:
     """Stream the records into a stored report of money per 1,000 residents by province and year."""
     inputs, folder = Inputs(spark, data_dir), f"{project_folder(spark, project_dir)}/live_rates"
     keep = partial(live_rates, estimates=inputs.population_estimates(), province_codes=inputs.province_codes())
-    return follow(spark, inputs.path("contribution_records"), RECORDS, folder, keep)
+    schema = columns_of(RECORDS, "contributor_province", *DATE_AND_AMOUNT)
+    return follow(spark, inputs.path("contribution_records"), schema, folder, keep)
 
 
 def stream_town_population(spark: SparkSession, data_dir: str, project_dir: str | None = None) -> DataFrame:
@@ -90,4 +104,5 @@ def stream_town_population(spark: SparkSession, data_dir: str, project_dir: str
 def stream_weekly_checks(spark: SparkSession, data_dir: str, project_dir: str | None = None) -> DataFrame:
     """Stream the records into weekly counts of future years and of unreadable dates and amounts."""
     inputs, folder = Inputs(spark, data_dir), f"{project_folder(spark, project_dir)}/live_weekly_checks"
-    return follow(spark, inputs.path("contribution_records"), RECORDS, folder, live_weekly_checks)
+    schema = columns_of(RECORDS, "filed_at", *DATE_AND_AMOUNT)
+    return follow(spark, inputs.path("contribution_records"), schema, folder, live_weekly_checks)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from giftpanel.runtime.paths import SharedPath
+from giftpanel.runtime.workspace import scratch_scope
 from giftpanel.schemas import conform
 from giftpanel.sinks.tables import KeyedTable
 
@@ -49,7 +50,7 @@ def each_batch(rows: DataFrame, folder: str, apply: Callable[[DataFrame, int], N
     After a crash Spark repeats the last batch under the same number, so ``apply`` must be idempotent.
     """
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/_checkpoint")
-    return writer.foreachBatch(apply)
+    return writer.foreachBatch(scratch_scope()(apply))
 
 
 def mirror(aggregate: DataFrame, folder: str, keys: list[str]) -> LiveTable:
@@ -62,7 +63,8 @@ def follow(spark: SparkSession, source: str, schema: StructType, folder: str, ke
     """Bring the table that ``keep(feed, folder)`` maintains up to date with ``source``, and return it.
 
     A folder is read where it lies. Given the same ``folder`` again, the stream resumes from its checkpoint
-    and takes in only the files that are new or were left over. A single file is taken in once.
+    and takes in only the files that are new or were left over. A single file is taken in once. ``schema``
+    need only have the columns that the stream uses.
     """
     location = SharedPath(spark, source)
     if location.is_file():
@@ -72,7 +74,7 @@ def follow(spark: SparkSession, source: str, schema: StructType, folder: str, ke
 
 
 def _take_in_file(rows: DataFrame, schema: StructType, folder: str, keep: Keeper) -> DataFrame:
-    """A stream cannot stop inside a file, so the rows are divided into portions that land one at a time.
+    """A stream cannot stop inside a file, so its rows are cut into consecutive portions that land one at a time.
 
     The stream is resumed for each portion, and a later call continues with those that are left.
     """
@@ -81,8 +83,8 @@ def _take_in_file(rows: DataFrame, schema: StructType, folder: str, keep: Keeper
     waiting, landed = feed / "waiting", feed / "landed"
     if not waiting.exists():
         draft = feed / f"draft-{uuid4().hex}"
-        divided = conform(rows, schema).withColumn("portion", F.pmod(F.xxhash64(*schema.names), PORTIONS))
-        divided.write.partitionBy("portion").parquet(str(draft))
+        portion_of_row = F.floor(rows.metadataColumn("_metadata")["row_index"] * PORTIONS / max(rows.count(), 1))
+        conform(rows, schema).withColumn("portion", portion_of_row).write.partitionBy("portion").parquet(str(draft))
         draft.move_to(waiting)
     landed.make_folder()
     live = keep(read_feed(spark, str(landed), schema), folder)

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from giftpanel.operators.joins import look_up
 from giftpanel.plans.amendments.incremental import AmendedTotals
+from giftpanel.plans.amendments.merge import DECISION
+from giftpanel.plans.cleaning import DATE_AND_AMOUNT
 from giftpanel.plans.curated import totals_by
 from giftpanel.plans.ingest.downloads import (
     PROBLEMS,
@@ -24,7 +26,7 @@ from giftpanel.plans.ingest.downloads import (
 )
 from giftpanel.register import CONTRIBUTION_HEADERS
 from giftpanel.runtime.workspace import materialise, project_folder
-from giftpanel.schemas import AMENDMENTS, ARCHIVES, LONG, RECORDS, TEXT, no_rows, schema_of
+from giftpanel.schemas import AMENDMENTS, ARCHIVES, LONG, RECORDS, TEXT, columns_of, no_rows, schema_of
 from giftpanel.sinks.tables import KeyedTable, Table
 from giftpanel.sources.inputs import Inputs
 from giftpanel.streaming.feeds import LiveTable, each_batch, follow
@@ -58,9 +60,8 @@ def live_amended_trend(amendments: DataFrame, folder: str, records: DataFrame) -
     """Totals per year and party that start from fixed ``records`` and follow a stream of amendments."""
     spark = records.sparkSession
     totals = AmendedTotals(spark, folder, ["year", "recipient_party"])
-    totals.apply(records, no_rows(spark, AMENDMENTS), position=-1)
-    apply_amendments = partial(totals.apply, no_rows(spark, RECORDS))
-    return LiveTable(each_batch(amendments, folder, apply_amendments), totals.read)
+    totals.apply(no_rows(spark, AMENDMENTS), position=-1, records=records)
+    return LiveTable(each_batch(amendments, folder, totals.apply), totals.read)
 
 
 def live_raw_records(archives: DataFrame, folder: str) -> LiveTable:
@@ -95,7 +96,7 @@ def live_raw_records(archives: DataFrame, folder: str) -> LiveTable:
 def stream_dedup(spark: SparkSession, data_dir: str, project_dir: str | None = None) -> DataFrame:
     """Stream the records into a table that holds each of them once, however often it is delivered."""
     inputs, folder = Inputs(spark, data_dir), f"{project_folder(spark, project_dir)}/live_distinct_records"
-    distinct = follow(spark, inputs.path("contribution_records"), RECORDS, folder, live_distinct_records)
+    distinct = follow(spark, inputs.path("contribution_records"), DISTINCT_RECORDS, folder, live_distinct_records)
     return distinct.select("record_id", *CONTRIBUTION_HEADERS)
 
 
@@ -103,7 +104,8 @@ def stream_amended_trend(spark: SparkSession, data_dir: str, project_dir: str |
     """Stream the amendments into stored party totals, taking back whatever each one replaces."""
     inputs, folder = Inputs(spark, data_dir), f"{project_folder(spark, project_dir)}/live_amended_trend"
     keep = partial(live_amended_trend, records=inputs.records())
-    return follow(spark, inputs.path("contribution_amendments"), AMENDMENTS, folder, keep)
+    schema = columns_of(AMENDMENTS, "record_id", *DECISION.names, "recipient_party", *DATE_AND_AMOUNT)
+    return follow(spark, inputs.path("contribution_amendments"), schema, folder, keep)
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str, project_dir: str | None = None) -> DataFrame:

@@ -92,8 +92,9 @@ def test_unpacking_writes_and_lists_every_member(spark, data_dir, archives, tmp_
     listing = Table(spark, str(tmp_path / "unpacked_files"), UNPACKED).read().where("status = 'ok'")
     for number, sha256, url in rows_of(listing.select("archive_id", "sha256", "path")):
         file = Path(url.removeprefix("file:")).resolve()
-        assert file.relative_to(tmp_path / "unpacked_files" / "files").parts[1] == str(number)
+        assert file.relative_to(tmp_path / "unpacked_files" / "files").parts[0] == str(number)
         assert hashlib.sha256(file.read_bytes()).hexdigest() == sha256
+    assert sum(file.is_file() for file in (tmp_path / "unpacked_files" / "files").rglob("*")) == listing.count()
 
 
 def test_records_come_from_each_files_newest_intact_download(spark, data_dir, archives, tmp_path, caplog):

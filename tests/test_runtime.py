@@ -82,6 +82,18 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert named.removeprefix("file:") in file
 
 
+def test_a_scope_frees_its_own_intermediate_results_and_no_others(spark):
+    def stored() -> SharedPath:
+        return SharedPath(spark, workspace.materialise(spark.range(1, numPartitions=1)).inputFiles()[0])
+
+    before = stored()
+    with workspace.scratch_scope():
+        inside = [stored(), *side_by_side(spark, stored)]
+        assert all(file.exists() for file in inside)
+    assert not any(file.exists() for file in inside)
+    assert before.exists() and stored().exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

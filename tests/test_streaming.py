@@ -1,13 +1,14 @@
 """Streams over folders of made-up files: late arrivals, restarts, and crashes in the middle of a batch."""
 
 from contextlib import contextmanager
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from giftpanel import jobs
-from giftpanel.schemas import AMENDMENTS, ARCHIVES, RECORDS
+from giftpanel.schemas import AMENDMENTS, ARCHIVES, RECORDS, TEXT, TOWN_ESTIMATES, schema_of
 from giftpanel.sinks.tables import Table
 from giftpanel.streaming.records import DISTINCT_RECORDS
 from tests import brute_force
@@ -96,6 +97,21 @@ def test_streamed_archives_give_the_records_of_the_newest_downloads(spark, sampl
     assert_same_rows(jobs.stream_archive_ingest(spark, str(samples / "sf0.01")), expected)
 
 
+def test_a_revision_replaces_its_own_quarter_but_never_a_later_one(spark, tmp_path, monkeypatch):
+    folder, early, late = str(tmp_path), datetime(2018, 1, 1), datetime(2019, 1, 1)
+    codes = schema_of(town_name=TEXT, town_code=TEXT)
+    write_input(tmp_path, "town_codes", codes, [("Eastmere", "e"), ("Old Mere", "e")])
+    first = [("2016-10", "Eastmere", "50", early), ("2017-10", "Eastmere", "70", early), ("2017", "Isle", "1", late)]
+    second = [("2016-10", "Old Mere", "..", late), ("2017-07", "Eastmere", "99", late), (None, "Eastmere", "5", late)]
+    write_input(tmp_path, "town_estimates", TOWN_ESTIMATES, first, part="a")
+    jobs.stream_town_population(spark, folder, folder)
+    write_input(tmp_path, "town_estimates", TOWN_ESTIMATES, second, part="b")
+    with crash_after_commits(monkeypatch, 1):
+        jobs.stream_town_population(spark, folder, folder)
+    expected = [(2016, "e", "10", late, None), (2017, "e", "10", early, 70), (2017, "Isle", "", late, 1)]
+    assert_same_rows(jobs.stream_town_population(spark, folder, folder), expected)
+
+
 def test_future_years_warn_without_stopping_the_stream(spark, tmp_path, caplog):
     write_input(tmp_path, "contribution_records", RECORDS, [gift(1, received_date="2018")], part="a")
     write_input(tmp_path, "contribution_records", RECORDS, [gift(2, monetary_amount="?")], part="b")

@@ -6,9 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from giftpanel.errors import MissingColumnsError, SchemaMismatchError
+from giftpanel.errors import MissingColumnsError, NotPublishedError, SchemaMismatchError
 from giftpanel.schemas import INT, TEXT, schema_of
-from giftpanel.sinks.tables import KeyedTable, Table, replace_split
+from giftpanel.sinks.tables import KeyedTable, Table, replace_split, unused_folders
 from tests.support import assert_same_rows, frame
 
 SCHEMA = schema_of(key=INT, value=TEXT)
@@ -52,6 +52,21 @@ def test_upserts_act_like_a_dictionary_of_lists(spark, tmp_path, rewrite_at_shar
         model |= change
     table.upsert(frame(spark, SCHEMA, [(1, "replayed")]), 5)
     assert_same_rows(table.read(), [row for rows in model.values() for row in rows])
+    asked = frame(spark, SCHEMA, [(key, "") for key in (None, 1, 1, 2, 3, 99)])
+    assert_same_rows(table.read_matching(asked), [row for key in (None, 1, 2, 3) for row in model.get(key, [])])
+
+
+def test_a_table_does_not_need_the_folders_listed_as_unused(spark, tmp_path):
+    with pytest.raises(NotPublishedError):
+        unused_folders(spark, str(tmp_path))
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    replaced, current, abandoned = (table.stage(frame(spark, SCHEMA, [(1, value)])) for value in "abc")
+    for name in (replaced, current):
+        table.publish(name)
+    table.upsert(frame(spark, SCHEMA, [(2, "d")]))
+    unused = unused_folders(spark, str(tmp_path))
+    assert set(unused) == {f"{tmp_path}/data/{name}" for name in (replaced, abandoned)}
+    assert not any(folder in file for folder in unused for file in table.read().inputFiles())
 
 
 def test_splitting_fills_two_tables_even_if_one_gets_no_rows(spark, tmp_path):

@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from giftpanel.operators.checks import enforce, run_checks
+from giftpanel.operators.checks import enforce, log_outcomes, run_checks
 from giftpanel.operators.profile import profile
 from giftpanel.plans.curated import curated_tables
 from giftpanel.register import AS_OF
@@ -17,13 +17,15 @@ from giftpanel.sources.inputs import Inputs
 def table_checks(spark: SparkSession, data_dir: str, as_of: date = AS_OF, gate: bool = False) -> DataFrame:
     """Check that both curated tables have rows and count their rows in future years.
 
-    With ``gate`` the outcomes are acted on too: an empty table raises, and future years log a warning.
+    Future years log a warning. An empty table logs an error, and with ``gate`` it raises one too.
     """
     tables = curated_tables(Inputs(spark, data_dir))
-    outcomes = reduce(DataFrame.unionByName, (run_checks(rows, name, as_of) for name, rows in tables.items()))
+    checks = (run_checks(rows, name, as_of) for name, rows in tables.items())
+    outcomes = materialise(reduce(DataFrame.unionByName, checks))
     if gate:
-        outcomes = materialise(outcomes)
         enforce(outcomes)
+    else:
+        log_outcomes(outcomes)
     return outcomes
 
 

@@ -68,8 +68,9 @@ class AnalystSession:
         Statements that are not queries (``DROP``, ``INSERT``, ``SET``) raise ``ParseException`` before
         they run. That guards against accidents; what an analyst may read is up to the storage's rights.
         """
-        self._session._jsparkSession.sessionState().sqlParser().parseQuery(statement)
-        return self._session.sql(statement, args={"as_of_year": self._as_of.year} | parameters)
+        # Nothing but a query may stand in parentheses.
+        query = f"({statement.rstrip().rstrip(';')}\n)"
+        return self._session.sql(query, args={"as_of_year": self._as_of.year} | parameters)
 
 
 def answer_all(spark: SparkSession, project_dir: str, statements: Mapping[str, str], as_of: date) -> DataFrame:

@@ -23,6 +23,17 @@ BLOCK = schema_of(header=TEXT, block=TEXT)
 _FIELD_AND_COMMA = rf"((?:{QUOTED_FIELD})?[^,]*+),"
 
 
+def read_csv(spark: SparkSession, location: str, headers: Mapping[str, str]) -> DataFrame:
+    """A text column for each entry of ``headers``, from a ``.csv`` file or a folder of them.
+
+    A short record gets nulls and surplus fields are ignored. The job fails on a file that lacks a header.
+    """
+    lacking = missing_headers(F.col("header"), headers.values())
+    complaint = F.concat("path", F.lit(" lacks the headers "), F.array_join(lacking, ", "))
+    checked = folder_blocks(spark, location).where(F.assert_true(F.size(lacking) == 0, complaint).isNull())
+    return parse_blocks(checked, headers).where(F.col("record").isNotNull()).select(*headers)
+
+
 def folder_blocks(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The blocks of a folder's ``.csv`` files, with their ``path``. Files are streamed and may be any size."""
 

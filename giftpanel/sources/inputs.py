@@ -1,19 +1,23 @@
 """The input tables of a data folder."""
 
+from collections.abc import Mapping
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftpanel.register import PROVINCE_CODES
+from giftpanel.register import CONTRIBUTION_HEADERS, ESTIMATE_HEADERS, PROVINCE_CODES
 from giftpanel.runtime.paths import SharedPath
 from giftpanel.sources.archives import read_zip_folder
+from giftpanel.sources.csv_files import read_csv
 
 
 class Inputs:
     """A folder that holds each input as ``NAME.parquet``, either one file or a folder of files.
 
-    The two sets of downloads may instead be plain ``.zip`` files anywhere below a folder ``NAME``.
+    The two sets of downloads may instead be plain ``.zip`` files anywhere below a folder ``NAME``. The
+    records and the provincial estimates may be ``NAME.csv``, a file or folder as published, which
+    supplies the columns that the two curated tables are built from.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -26,7 +30,7 @@ class Inputs:
 
     def records(self) -> DataFrame:
         """The register's extract: one row per delivered record, its fields still raw text."""
-        return self._read("contribution_records")
+        return self._read_extract("contribution_records", CONTRIBUTION_HEADERS)
 
     def amendments(self) -> DataFrame:
         """Later additions, corrections and withdrawals, each carrying the whole new record."""
@@ -46,7 +50,7 @@ class Inputs:
 
     def population_estimates(self) -> DataFrame:
         """Quarterly population by province, as raw text."""
-        return self._read("population_estimates")
+        return self._read_extract("population_estimates", ESTIMATE_HEADERS)
 
     def town_estimates(self) -> DataFrame:
         """Quarterly population by town, as raw text, with the time of each release."""
@@ -69,5 +73,11 @@ class Inputs:
     def _read(self, name: str) -> DataFrame:
         return self._spark.read.parquet(self.path(name))
 
+    def _read_extract(self, name: str, headers: Mapping[str, str]) -> DataFrame:
+        as_text = f"{self._data_dir}/{name}.csv"
+        if not self._has(name) and SharedPath(self._spark, as_text).exists():
+            return read_csv(self._spark, as_text, headers)
+        return self._read(name)
+
     def _read_downloads(self, name: str) -> DataFrame:
         return self._read(name) if self._has(name) else read_zip_folder(self._spark, f"{self._data_dir}/{name}")

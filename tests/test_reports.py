@@ -3,18 +3,21 @@
 import json
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
-from pyspark.errors import ParseException
+from pyspark.errors import ParseException, PySparkException
 
 from giftpanel import jobs
 from giftpanel.errors import EmptyTableError, MissingColumnsError, NotPublishedError
 from giftpanel.plans.curated import build_panel, curated_tables, published_table
+from giftpanel.plans.refresh.publishing import publish_tables
 from giftpanel.plans.reports.analysts import AnalystSession
 from giftpanel.plans.reports.standard import standing_reports
+from giftpanel.register import CONTRIBUTION_HEADERS, ESTIMATE_HEADERS
 from giftpanel.schemas import CONTRIBUTIONS, POPULATION, RECORDS
 from giftpanel.sources.inputs import Inputs
-from tests.support import ESTIMATES, assert_same_rows, frame, gift, rows_of, write_input
+from tests.support import ESTIMATES, assert_same_rows, csv_text, frame, gift, read_input, rows_of, write_input
 
 AS_OF = date(2017, 6, 30)
 COLUMNS = ("received_date", "contributor_province", "electoral_district", "recipient_party", "monetary_amount")
@@ -104,6 +107,10 @@ def test_the_gate_raises_for_an_empty_table_and_warns_of_future_years(spark, tmp
         jobs.table_checks(spark, str(tmp_path), AS_OF, gate=True)
     assert "table contributions has 1 rows dated in a future year" in caplog.text
 
+    caplog.clear()
+    assert jobs.table_checks(spark, str(tmp_path), AS_OF).where("NOT passed").count() == 2
+    assert "contributions has 1 rows dated in a future year" in caplog.text and "population has no rows" in caplog.text
+
 
 def test_each_analyst_gets_the_answer_to_their_own_statement(spark, data_dir):
     statements = {
@@ -135,6 +142,33 @@ def test_an_analyst_sees_one_version_until_refreshing_and_cannot_change_it(spark
     assert rows_of(analyst.query(statement, code="on")) == [(1,)]
     analyst.refresh()
     assert rows_of(analyst.query(statement, code="on")) == [(2,)]
-    for harmful in ("DROP VIEW population", "WITH t AS (SELECT 1, 'x', 1) INSERT INTO population SELECT * FROM t"):
+    harmful = [
+        "DROP VIEW population",
+        "SELECT 1; DROP VIEW population",
+        "WITH t AS (SELECT 1, 'x', 1) INSERT INTO population SELECT * FROM t",
+        "FROM population INSERT INTO population SELECT *",
+    ]
+    for statement in harmful:
         with pytest.raises(ParseException):
-            analyst.query(harmful)
+            analyst.query(statement)
+
+
+def test_a_statement_keeps_its_order_and_may_end_in_a_semicolon_or_comment(spark, data_dir, tmp_path):
+    publish_tables(spark, str(tmp_path), curated_tables(Inputs(spark, data_dir)), AS_OF)
+    analyst = AnalystSession(spark, str(tmp_path))
+    statement = "SELECT population FROM population WHERE year < date_part('year', current_date) ORDER BY 1 DESC"
+    for ending in (";\n", " -- largest first"):
+        assert rows_of(analyst.query(statement + ending)) == [(1000,), (20,), (10,), (3,), (0,)]
+
+
+def test_the_curated_tables_are_the_same_from_published_csv_files(spark, data_dir, tmp_path):
+    for name, headers in (("contribution_records", CONTRIBUTION_HEADERS), ("population_estimates", ESTIMATE_HEADERS)):
+        records = [["unused", *map(row.get, headers)] for row in read_input(Path(data_dir), name)]
+        (tmp_path / f"{name}.csv").write_bytes(csv_text([["Extra", *headers.values()], *records]).encode("utf-8-sig"))
+    from_parquet = curated_tables(Inputs(spark, data_dir))
+    for name, rows in curated_tables(Inputs(spark, str(tmp_path))).items():
+        assert_same_rows(rows, rows_of(from_parquet[name]))
+
+    (tmp_path / "population_estimates.csv").write_text("REF_DATE,Geo,VALUE\n2016-10,Yukon,1\n")
+    with pytest.raises(PySparkException, match="population_estimates.csv lacks the headers GEO"):
+        Inputs(spark, str(tmp_path)).population_estimates().count()

@@ -3,13 +3,9 @@
 from giftpanel.plans.amendments.history import record_history
 from giftpanel.plans.amendments.incremental import panel_incremental_refresh
 from giftpanel.plans.amendments.merge import amendments_merge, panel_refresh_diff
-from giftpanel.plans.contributors.large_givers import (
-    contributor_limit_check,
-    giving_concentration,
-    top_contributors,
-)
+from giftpanel.plans.contributors.large_givers import contributor_limit_check, giving_concentration, top_contributors
 from giftpanel.plans.contributors.loyalty import contributor_retention, monthly_giving_runs, party_switching
-from giftpanel.plans.contributors.networks import contributor_linkage, recipient_overlap
+from giftpanel.plans.contributors.networks import contributor_linkage, linked_limit_check, recipient_overlap
 from giftpanel.plans.ingest.changes import download_changes
 from giftpanel.plans.ingest.downloads import archive_records, archive_unpack
 from giftpanel.plans.ingest.extracts import csv_ingest, csv_validation
@@ -39,6 +35,7 @@ from giftpanel.plans.refresh.restart import refresh_restart
 from giftpanel.plans.refresh.warehouse import warehouse_publish
 from giftpanel.plans.refresh.weekly import contributions_refresh, population_refresh, weekly_refresh
 from giftpanel.plans.reports.analysts import analyst_sql
+from giftpanel.plans.reports.districts import district_outside_money
 from giftpanel.plans.reports.parties import (
     contribution_size_bands,
     district_leaders,
@@ -51,19 +48,10 @@ from giftpanel.plans.reports.per_resident import (
     per_resident_by_town,
     per_resident_trend,
 )
-from giftpanel.plans.reports.standard import (
-    party_trend,
-    per_capita_by_province,
-    per_capita_trend,
-    top_districts,
-)
+from giftpanel.plans.reports.standard import party_trend, per_capita_by_province, per_capita_trend, top_districts
 from giftpanel.plans.reports.subtotals import panel_cube, party_province_crosstab
 from giftpanel.plans.summaries.sampling import audit_sample
-from giftpanel.plans.summaries.sketches import (
-    approx_amount_quantiles,
-    approx_contributor_counts,
-    frequent_values,
-)
+from giftpanel.plans.summaries.sketches import approx_amount_quantiles, approx_contributor_counts, frequent_values
 from giftpanel.streaming.aggregates import (
     stream_panel,
     stream_per_resident,
@@ -73,60 +61,68 @@ from giftpanel.streaming.aggregates import (
 from giftpanel.streaming.records import stream_amended_trend, stream_archive_ingest, stream_dedup
 
 __all__ = [
-    "clean_records",
+    # Refreshing the published tables
+    "contributions_refresh",
+    "population_refresh",
+    "weekly_refresh",
     "contributions_transform",
     "population_transform",
     "contributions_load",
     "population_load",
     "panel_sorted_export",
-    "refresh_restart",
     "warehouse_publish",
-    "contributions_refresh",
-    "population_refresh",
-    "weekly_refresh",
-    "analyst_sql",
-    "party_share_growth",
-    "district_leaders",
-    "party_daily_pace",
-    "contribution_size_bands",
-    "per_resident_by_province",
-    "per_resident_trend",
-    "per_resident_by_town",
-    "per_resident_by_month",
+    "refresh_restart",
+    "clean_records",
+    # Reports
     "party_trend",
     "top_districts",
     "per_capita_by_province",
     "per_capita_trend",
+    "per_resident_by_province",
+    "per_resident_trend",
+    "per_resident_by_town",
+    "per_resident_by_month",
+    "analyst_sql",
     "panel_cube",
     "party_province_crosstab",
+    "party_share_growth",
+    "district_leaders",
+    "party_daily_pace",
+    "contribution_size_bands",
+    "district_outside_money",
+    # Downloads and extracts
     "archive_records",
     "archive_unpack",
     "download_changes",
     "csv_validation",
     "csv_ingest",
-    "duplicate_records",
-    "amount_outliers",
-    "unbacked_refunds",
+    # Data quality
+    "table_checks",
+    "profile_raw",
+    "profile_curated",
     "record_quarantine",
     "join_loss_audit",
     "province_repair",
     "district_spellings",
     "repaired_panel",
-    "table_checks",
-    "profile_raw",
-    "profile_curated",
+    "duplicate_records",
+    "amount_outliers",
+    "unbacked_refunds",
     "reporting_lag",
     "party_trend_vintages",
-    "population_grain_check",
-    "population_total_check",
-    "estimates_upsert",
+    # Population series
     "town_recode",
     "town_population",
     "estimate_gap_fill",
-    "record_history",
-    "panel_incremental_refresh",
+    "population_grain_check",
+    "population_total_check",
+    "estimates_upsert",
+    # Amendments
     "amendments_merge",
     "panel_refresh_diff",
+    "panel_incremental_refresh",
+    "record_history",
+    # Contributors
     "top_contributors",
     "contributor_limit_check",
     "giving_concentration",
@@ -134,17 +130,21 @@ __all__ = [
     "party_switching",
     "monthly_giving_runs",
     "contributor_linkage",
+    "linked_limit_check",
     "recipient_overlap",
-    "audit_sample",
+    # Sketches and samples
     "approx_contributor_counts",
     "approx_amount_quantiles",
     "frequent_values",
+    "audit_sample",
+    # Models
     "panel_effects",
-    "district_forecast",
-    "unusual_giving_scores",
     "province_imputation",
+    "district_forecast",
     "contributor_return_model",
     "district_segments",
+    "unusual_giving_scores",
+    # Streams
     "stream_panel",
     "stream_per_resident",
     "stream_town_population",

@@ -1,14 +1,18 @@
 """Which contributors are one person, and which recipients draw on the same people."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from giftpanel.functions.money import total
 from giftpanel.functions.text import postal_area
 from giftpanel.operators.components import connected_components
 from giftpanel.operators.joins import look_up
 from giftpanel.operators.overlap import most_similar_sets
 from giftpanel.operators.similarity import near_links
 from giftpanel.plans.cleaning import CONTRIBUTOR, complete_gifts
+from giftpanel.register import YEARLY_LIMIT
 from giftpanel.runtime.workspace import materialise
 from giftpanel.sources.inputs import Inputs
 
@@ -40,6 +44,26 @@ def link_contributors(records: DataFrame) -> DataFrame:
     )
 
 
+def over_the_limit_together(records: DataFrame, limit: Decimal) -> DataFrame:
+    """The persons whose net gifts to a party in a year exceed ``limit`` only across names and addresses.
+
+    ``n_contributors`` counts the contributors under which they gave, and ``largest_amount`` is the most
+    under any one of them, which is within the limit.
+    """
+    account = ["year", "recipient_party"]
+    sums = (
+        complete_gifts(records, [*CONTRIBUTOR, *account, "amount"])
+        .groupBy(*CONTRIBUTOR, *account)
+        .agg(total("amount").alias("given"))
+    )
+    linked = link_contributors(records).where(F.col("n_members") > 1)
+    persons = look_up(sums, linked, CONTRIBUTOR).groupBy("person_name", "person_postal_code", *account)
+    together = persons.agg(
+        F.count("*").alias("n_contributors"), total("given").alias("amount"), F.max("given").alias("largest_amount")
+    )
+    return together.where((F.col("amount") > limit) & (F.col("largest_amount") <= limit))
+
+
 def similar_recipients(records: DataFrame, n: int) -> DataFrame:
     """For each recipient, the ``n`` others with the most similar contributors, sharing at least two."""
     gifts = complete_gifts(records, ["recipient_id", *CONTRIBUTOR])
@@ -57,6 +81,11 @@ def contributor_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_contributors(Inputs(spark, data_dir).records())
 
 
+def linked_limit_check(spark: SparkSession, data_dir: str, limit: Decimal = YEARLY_LIMIT) -> DataFrame:
+    """List the persons who pass the yearly limit only once their spellings and addresses are linked."""
+    return over_the_limit_together(Inputs(spark, data_dir).records(), limit)
+
+
 def recipient_overlap(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """For each recipient, find the others whose contributors overlap most with its own."""
     return similar_recipients(Inputs(spark, data_dir).records(), n)

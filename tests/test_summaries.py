@@ -4,6 +4,7 @@ import math
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from decimal import Decimal
 from itertools import combinations
 
 import pytest
@@ -103,3 +104,24 @@ def test_contributors_are_linked_by_typos_and_moves(spark, tmp_path):
     persons = brute_force.components(contributors, links)
     expected = [(*member, *min(person), len(person)) for person in persons for member in person]
     assert_same_rows(jobs.contributor_linkage(spark, str(tmp_path)), expected)
+
+
+def test_a_limit_that_is_passed_only_across_spellings_is_found(spark, tmp_path):
+    # Made-up givers: over the limit together, exactly at it, over it alone, across years, and after a refund.
+    given = [
+        ("Ada Example", "A1B2D3", "2016", "900"),
+        ("Ada Exampel", "A1B2D3", "2016", "500"),
+        ("ADA EXAMPLE", "a1b 9z9", "2016", "100.01"),
+        ("Ada Example", "C4E5F6", "2016", "1000"),
+        ("Ada Example", None, "2016", "1000"),
+        ("Ada Exampl", "A1B2D3", "2016", "junk"),
+        *(("Bo Sample", code, "2016", "750") for code in ("A1B2D3", "A1B2D4")),
+        *(("Cy Specimen", code, "2016", amount) for code, amount in [("A1B2D3", "1501"), ("A1B2D4", "5")]),
+        *(("Di Instance", code, year, "1000") for code, year in [("A1B2D3", "2016"), ("A1B2D4", "2017")]),
+        *(("Ed Placeholder", f"A1B2D{n}", "2016", amount) for n, amount in enumerate(["900", "900", "-400"])),
+    ]
+    columns = ["contributor_name", "postal_code", "received_date", "monetary_amount"]
+    records = [gift(number, **dict(zip(columns, row))) for number, row in enumerate(given)]
+    write_input(tmp_path, "contribution_records", RECORDS, records)
+    expected = [("ada exampel", "A1B2D3", 2016, "Lake Party", 3, Decimal("1500.01"), Decimal("900.00"))]
+    assert_same_rows(jobs.linked_limit_check(spark, str(tmp_path)), expected)

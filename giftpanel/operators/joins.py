@@ -21,6 +21,14 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows to all tasks by key, ahead of a step that multiplies them.
+
+    Adaptive execution goes by the size of a step's input, and would gather a small one into few tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def recode(rows: DataFrame, column: str, dictionary: DataFrame, into: str) -> DataFrame:
     """Add ``into``, the code that a two-column (name, code) dictionary lists for ``column``.
 

@@ -13,7 +13,7 @@ all, because one shared member is too few. All candidates are then counted in fu
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from giftpanel.operators.joins import look_up
+from giftpanel.operators.joins import look_up, spread
 from giftpanel.operators.ordered import accumulate
 from giftpanel.operators.ranking import top_rows
 from giftpanel.runtime.workspace import materialise, materialise_counted
@@ -96,7 +96,8 @@ def _hub_candidates(trails: DataFrame, n: int, hub_degree: int) -> DataFrame:
     dealt = seekers.select("member", "set", F.pmod(F.xxhash64("set"), n_lots).alias("lot"))
     every_lot = F.explode(F.sequence(F.lit(0), n_lots - 1))
     copied = partners.select("member", F.col("set").alias("other"), every_lot.alias("lot"))
-    return _lesser_first(dealt.join(copied.hint("merge"), ["member", "lot"]).where(F.col("set") != F.col("other")))
+    met = spread(dealt, "member", "lot").join(copied.hint("merge"), ["member", "lot"])
+    return _lesser_first(met.where(F.col("set") != F.col("other")))
 
 
 def _lesser_first(pairs: DataFrame) -> DataFrame:

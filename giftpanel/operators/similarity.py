@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from giftpanel.operators.joins import look_up
+from giftpanel.operators.joins import look_up, spread
 from giftpanel.runtime.workspace import materialise_counted
 
 MAX_EDITS = 2
@@ -28,9 +28,7 @@ def near_links(rows: DataFrame, block: str, text: str, small_block: int = SMALL_
     crowded, n_crowded = materialise_counted(sizes.where(F.col("count") > small_block).select("block"))
     links = _compare_directly(look_up(texts, crowded, ["block"], "left_anti"))
     if n_crowded:
-        # Signatures multiply the rows a hundredfold, so a crowd is spread over all tasks beforehand.
-        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        crowd = look_up(texts, crowded, ["block"], "left_semi").repartition(n_tasks, "text")
+        crowd = spread(look_up(texts, crowded, ["block"], "left_semi"), "text")
         links = links.union(_link_by_deletions(crowd)).union(_link_by_segments(crowd))
     return links.toDF(block, text, "other")
 
@@ -57,11 +55,11 @@ def _link_by_deletions(texts: DataFrame) -> DataFrame:
     a gap in common with the second kind of group.
     """
     text, gaps, has_few = F.col("text"), F.col("gaps"), F.col("has_few_gaps")
-    same_gaps, same_rest = Window.partitionBy("block", "rest", "gaps"), Window.partitionBy("block", "rest")
+    rest = ["signature", "block", "rest"]
+    same_gaps, same_rest = Window.partitionBy(*rest, "gaps"), Window.partitionBy(*rest)
     shares_a_gap = gaps.bitwiseAND(F.bit_or(F.when(has_few, gaps)).over(same_rest)) != 0
     return (
-        _deletions(texts.where(F.length(text) <= _LONGEST_SHORT_TEXT + MAX_EDITS))
-        .repartition("block", "rest")
+        _shared_deletions(texts.where(F.length(text) <= _LONGEST_SHORT_TEXT + MAX_EDITS))
         .withColumn("least_alike", F.min(text).over(same_gaps))
         .withColumn("least_with_few", F.when(shares_a_gap, F.min(F.when(has_few, text)).over(same_rest)))
         .select("block", "text", F.explode(F.array("least_alike", "least_with_few")).alias("other"))
@@ -69,8 +67,11 @@ def _link_by_deletions(texts: DataFrame) -> DataFrame:
     )
 
 
-def _deletions(texts: DataFrame) -> DataFrame:
-    """Each way to delete up to two characters: the ``rest``, and a bit in ``gaps`` for each gap in it."""
+def _shared_deletions(texts: DataFrame) -> DataFrame:
+    """Each way to delete up to two characters: the ``rest``, and a bit in ``gaps`` for each gap in it.
+
+    Most rests occur once and link nothing. They are weeded out by a ``signature`` that is cheap to sort.
+    """
     text, length, i, j = F.col("text"), F.length("text"), F.col("i"), F.col("j")
 
     def bit(position: Column) -> Column:
@@ -82,7 +83,10 @@ def _deletions(texts: DataFrame) -> DataFrame:
     return (
         texts.withColumn("i", F.explode(F.sequence(F.lit(1), length + 1)))
         .withColumn("j", F.explode(F.sequence(i + 1, F.greatest(length, i) + 1)))
-        .select("block", "text", rest.alias("rest"), gaps.alias("gaps"), (j > length).alias("has_few_gaps"))
+        .withColumn("signature", F.xxhash64("block", rest))
+        .withColumn("n_alike", F.count("*").over(Window.partitionBy("signature")))
+        .where(F.col("n_alike") > 1)
+        .withColumns({"rest": rest, "gaps": gaps, "has_few_gaps": j > length})
     )
 
 

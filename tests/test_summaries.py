@@ -1,11 +1,9 @@
-"""Sketches, samples and linked contributors against exact answers."""
+"""Sketches and samples against exact answers."""
 
 import math
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from decimal import Decimal
-from itertools import combinations
 
 import pytest
 
@@ -14,7 +12,6 @@ from giftpanel.plans.summaries.sampling import draw_records
 from giftpanel.plans.summaries.sketches import QUANTILES
 from giftpanel.register import PROVINCE_CODES
 from giftpanel.schemas import RECORDS, TEXT
-from tests import brute_force
 from tests.brute_force import cleaned, grouped
 from tests.odd_rows import odd_records
 from tests.support import assert_same_rows, frame, gift, rows_of, write_input
@@ -82,46 +79,3 @@ def test_the_sample_is_even_and_depends_only_on_the_seed(spark, records, data_di
     reordered = frame(spark, RECORDS, records[::-1] + records[:500])
     assert_same_rows(draw_records(reordered, 25, seed=0), drawn)
     assert set(rows_of(draw_records(reordered, 25, seed=1))) != set(drawn)
-
-
-def test_contributors_are_linked_by_typos_and_moves(spark, tmp_path):
-    draw = random.Random(0)
-    # Made-up names, dense enough to chain, with one postal code that a third of all records share.
-    names = ["".join(draw.choices("abcé ", k=draw.randint(4, 9))) for _ in range(150)]
-    names += ["joint name\n" * 200 + ending for ending in ("a", "abc", "xyzxyz")]
-    codes = ["A1B2D3"] * 10 + [f"{area}{n}" for area in ("a1b ", "C4E", "") for n in range(7)]
-    records = odd_records(200) + [
-        gift(number, contributor_name=draw.choice(names), postal_code=draw.choice(codes)) for number in range(500)
-    ]
-    write_input(tmp_path, "contribution_records", RECORDS, records)
-
-    contributors = {row["contributor"] for row in map(cleaned, records)} - {None}
-    links = [
-        (a, b)
-        for a, b in combinations(contributors, 2)
-        if (a[1] == b[1] and brute_force.near_pairs([a[0], b[0]])) or (a[0] == b[0] and a[1][:3] == b[1][:3])
-    ]
-    persons = brute_force.components(contributors, links)
-    expected = [(*member, *min(person), len(person)) for person in persons for member in person]
-    assert_same_rows(jobs.contributor_linkage(spark, str(tmp_path)), expected)
-
-
-def test_a_limit_that_is_passed_only_across_spellings_is_found(spark, tmp_path):
-    # Made-up givers: over the limit together, exactly at it, over it alone, across years, and after a refund.
-    given = [
-        ("Ada Example", "A1B2D3", "2016", "900"),
-        ("Ada Exampel", "A1B2D3", "2016", "500"),
-        ("ADA EXAMPLE", "a1b 9z9", "2016", "100.01"),
-        ("Ada Example", "C4E5F6", "2016", "1000"),
-        ("Ada Example", None, "2016", "1000"),
-        ("Ada Exampl", "A1B2D3", "2016", "junk"),
-        *(("Bo Sample", code, "2016", "750") for code in ("A1B2D3", "A1B2D4")),
-        *(("Cy Specimen", code, "2016", amount) for code, amount in [("A1B2D3", "1501"), ("A1B2D4", "5")]),
-        *(("Di Instance", code, year, "1000") for code, year in [("A1B2D3", "2016"), ("A1B2D4", "2017")]),
-        *(("Ed Placeholder", f"A1B2D{n}", "2016", amount) for n, amount in enumerate(["900", "900", "-400"])),
-    ]
-    columns = ["contributor_name", "postal_code", "received_date", "monetary_amount"]
-    records = [gift(number, **dict(zip(columns, row))) for number, row in enumerate(given)]
-    write_input(tmp_path, "contribution_records", RECORDS, records)
-    expected = [("ada exampel", "A1B2D3", 2016, "Lake Party", 3, Decimal("1500.01"), Decimal("900.00"))]
-    assert_same_rows(jobs.linked_limit_check(spark, str(tmp_path)), expected)

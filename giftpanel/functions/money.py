@@ -34,7 +34,7 @@ def per_thousand(amount: Column, people: Column) -> Column:
 def per_thousand_rounded(amount: Column, people: Column) -> Column:
     """Money per 1,000 people to one decimal, halves away from zero; null where there are no people.
 
-    Dividing first would round twice and can tip a near-half the wrong way, so this rounds in whole numbers.
+    Dividing first would round twice and can tip a near-half the wrong way, so this works in whole numbers.
     """
     heads = F.abs(people.cast("decimal(20,0)"))
     numerator = (F.abs(amount) * 20_000).cast("decimal(32,0)") + heads

@@ -32,6 +32,8 @@ class Table:
     table's own position was applied before and is ignored, which makes replays harmless.
     """
 
+    MAX_FOLDERS = 64
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
@@ -86,12 +88,21 @@ class Table:
         if self._partition_by:
             raise ValueError("a partitioned table can only be replaced")
         base = self._commits.latest()
-        if not self.has_applied(position):
-            self._commit(base, data=[*base[1].get("data", []), *names], position=position)
+        if self.has_applied(position):
+            return
+        names = [*base[1].get("data", []), *names]
+        if len(names) > self.MAX_FOLDERS:
+            # A stream appends for ever, so its smaller pieces are merged from time to time.
+            by_size, n_kept = sorted(names, key=self._size, reverse=True), self.MAX_FOLDERS // 2
+            names = [*by_size[:n_kept], self.stage(self.read_staged(*by_size[n_kept:]))]
+        self._commit(base, data=names, position=position)
 
     def _folder(self, name: str) -> str:
         return f"{self.path}/data/{name}"
 
+    def _size(self, *names: str) -> int:
+        return sum(SharedPath(self.spark, self._folder(name)).size() for name in names)
+
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         name = uuid4().hex
         rows.write.partitionBy(*partition_by).parquet(self._folder(name))
@@ -175,26 +186,25 @@ class KeyedTable(Table):
     def _compact(self) -> None:
         """Keep reads quick: merge the changes, and rewrite the table once they are a good part of it."""
         _, entry = base = self._commits.latest()
-        if self._size(entry["changes"]) >= self.REWRITE_AT_SHARE * self._size(entry["data"]):
+        if self._size(*entry["changes"]) >= self.REWRITE_AT_SHARE * self._size(*entry["data"]):
             self._commit(base, data=[self.stage(self.read())], changes=[])
         else:
             changes = self._scan(entry["changes"], self._change_schema)
             self._commit(base, changes=[self._write(self._newest(changes))])
 
-    def _size(self, names: Sequence[str]) -> int:
-        return sum(SharedPath(self.spark, self._folder(name)).size() for name in names)
-
 
 def replace_split(rows: DataFrame, is_rejected: Column, accepted: Table, rejected: Table) -> None:
     """Replace two tables from one pass over ``rows``, which must have the columns of both."""
     for table in (accepted, rejected):
         conform(rows, table.schema)
     name = accepted._write(rows.withColumn("rejected", is_rejected.eqNullSafe(True)), ["rejected"])
-    for table, flag in ((rejected, "true"), (accepted, "false")):
-        written = SharedPath(table.spark, f"{accepted._folder(name)}/rejected={flag}")
-        written.make_folder()
-        written.move_to(SharedPath(table.spark, table._folder(f"{name}-part")))
-        table.publish(f"{name}-part")
+    written = SharedPath(accepted.spark, accepted._folder(name))
+    for part in ("rejected=true", "rejected=false"):
+        (written / part).make_folder()
+    # An object store moves by copying, so the bulk of the rows stays where it was written.
+    (written / "rejected=true").move_to(SharedPath(rejected.spark, rejected._folder(name)))
+    rejected.publish(name)
+    accepted.publish(f"{name}/rejected=false")
 
 
 def unused_folders(spark: SparkSession, path: str) -> list[str]:
@@ -206,5 +216,5 @@ def unused_folders(spark: SparkSession, path: str) -> list[str]:
     number, entry = Journal(table / "_commits").latest()
     if not number:
         raise NotPublishedError(f"{path} is not a published table")
-    in_use = {*entry.get("data", []), *entry.get("changes", [])}
+    in_use = {name.partition("/")[0] for name in (*entry.get("data", []), *entry.get("changes", []))}
     return [f"{table}/data/{name}" for name in (table / "data").entry_names() if name not in in_use]

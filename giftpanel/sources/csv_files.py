@@ -58,7 +58,7 @@ def parse_blocks(blocks: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """One row per record, with the blocks' origin columns and a text column for each entry of ``headers``.
 
     An empty field is null, as is one that the record or the header lacks; of two equal headers the first
-    counts. To let callers judge what they got, each row also has the raw ``record``, its ``n_fields``,
+    counts. To let callers check what they got, each row also has the raw ``record``, its ``n_fields``,
     the header's ``n_columns`` and the ``missing_headers``. A block without records gives one row whose
     ``record`` is null, so that no file goes unnoticed.
     """

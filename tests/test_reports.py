@@ -10,6 +10,7 @@ from pyspark.errors import ParseException, PySparkException
 
 from giftpanel import jobs
 from giftpanel.errors import EmptyTableError, MissingColumnsError, NotPublishedError
+from giftpanel.operators.profile import profile
 from giftpanel.plans.curated import build_panel, curated_tables, published_table
 from giftpanel.plans.refresh.publishing import publish_tables
 from giftpanel.plans.reports.analysts import AnalystSession
@@ -172,3 +173,8 @@ def test_the_curated_tables_are_the_same_from_published_csv_files(spark, data_di
     (tmp_path / "population_estimates.csv").write_text("REF_DATE,Geo,VALUE\n2016-10,Yukon,1\n")
     with pytest.raises(PySparkException, match="population_estimates.csv lacks the headers GEO"):
         Inputs(spark, str(tmp_path)).population_estimates().count()
+
+
+def test_an_empty_table_still_has_a_profile_of_each_column(spark):
+    expected = [("population", name, 0, *[None] * 6) for name in POPULATION.names]
+    assert_same_rows(profile(frame(spark, POPULATION, []), "population"), expected)

@@ -8,9 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from giftpanel import jobs
+from giftpanel.runtime.paths import SharedPath
+from giftpanel.runtime.workspace import shared_root
 from giftpanel.schemas import AMENDMENTS, ARCHIVES, RECORDS, TEXT, TOWN_ESTIMATES, schema_of
 from giftpanel.sinks.tables import Table
-from giftpanel.streaming.records import DISTINCT_RECORDS
+from giftpanel.streaming.feeds import read_feed
+from giftpanel.streaming.records import DISTINCT_RECORDS, live_distinct_records
 from tests import brute_force
 from tests.odd_rows import odd_amendments, odd_records
 from tests.support import assert_same_rows, download_row, extract, gift, read_input, write_input, zipped
@@ -118,3 +121,22 @@ def test_future_years_warn_without_stopping_the_stream(spark, tmp_path, caplog):
     weeks = jobs.stream_weekly_checks(spark, str(tmp_path))
     assert_same_rows(weeks.drop("week_start"), [(2, 1, 0, 1, True)])
     assert "1 updated weeks hold 1 records dated in a future year" in caplog.text
+
+
+def test_a_stream_that_keeps_running_serves_each_arrival_and_leaves_no_scratch(spark, tmp_path):
+    write_input(tmp_path, "feed", RECORDS, [gift(1)], part="a")
+    live = live_distinct_records(read_feed(spark, str(tmp_path / "feed.parquet"), RECORDS), str(tmp_path / "table"))
+    shared = SharedPath(spark, shared_root(spark))
+    before, query = shared.entry_names(), live.writer.start()
+    try:
+        query.processAllAvailable()
+        assert live.read().count() == 1
+        write_input(tmp_path, "arriving", RECORDS, [gift(1), gift(2)])
+        (tmp_path / "arriving.parquet").rename(tmp_path / "feed.parquet" / "b.parquet")
+        # The first wait may end with a look at the folder that began before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert live.read().count() == 2
+    finally:
+        query.stop()
+    assert shared.entry_names() == before

@@ -40,6 +40,15 @@ def test_a_position_that_was_applied_is_ignored(spark, tmp_path):
     assert_same_rows(Table(spark, str(tmp_path), SCHEMA).read(), [(0, "a"), (1, "a")])
 
 
+def test_many_appends_keep_all_rows_in_few_folders(spark, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA)
+    table.MAX_FOLDERS = 3
+    for position in range(7):
+        table.append(frame(spark, SCHEMA, [(position, "a"), (None, None)]), position)
+    assert_same_rows(table.read(), [(position, "a") for position in range(7)] + [(None, None)] * 7)
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 3
+
+
 @pytest.mark.parametrize("rewrite_at_share", [0.0, 1e9], ids=["rewritten", "merged"])
 def test_upserts_act_like_a_dictionary_of_lists(spark, tmp_path, rewrite_at_share):
     table, model, draw = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]), {}, random.Random(0)
@@ -75,5 +84,6 @@ def test_splitting_fills_two_tables_even_if_one_gets_no_rows(spark, tmp_path):
     replace_split(rows, F.col("key") > 1, accepted, rejected)
     assert_same_rows(accepted.read(), [(1, "a"), (None, "c")])
     assert_same_rows(rejected.read(), [(2, "b")])
+    assert unused_folders(spark, accepted.path) == unused_folders(spark, rejected.path) == []
     replace_split(rows, F.col("key") > 2, accepted, rejected)
     assert (accepted.read().count(), rejected.read().count()) == (3, 0)

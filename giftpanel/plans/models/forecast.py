@@ -1,9 +1,14 @@
-"""Forecast each party's yearly money in each district from its three preceding years."""
+"""Forecast each party's yearly money in each district from its three preceding years.
+
+One series is too noisy to show growth or the election cycle, but the sum of all series does. So each
+series keeps its share of those three years, and only the year's grand total is predicted: as a mix of
+the three earlier totals, times a percentage.
+"""
 
 import logging
 from collections.abc import Sequence
 from datetime import date
-from itertools import product
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +18,6 @@ from giftpanel.operators.joins import look_up
 from giftpanel.plans.cleaning import positive_gifts
 from giftpanel.register import AS_OF
 from giftpanel.runtime.workspace import materialise, materialise_measured
-from giftpanel.schemas import TOTAL
 from giftpanel.sources.inputs import Inputs
 
 log = logging.getLogger(__name__)
@@ -22,9 +26,9 @@ _SERIES = ["electoral_district", "recipient_party"]
 _LAGS = (1, 2, 3)
 _TRAINING_YEARS = 6
 
-# The candidate weights of the three years: the plain mean, which is the baseline, then a grid in fifths.
-_PLAIN_MEAN = [1 / 3] * 3
-_BLENDS = [_PLAIN_MEAN, *([k / 5 for k in fifths] for fifths in product(range(5), repeat=3) if 2 <= sum(fifths) <= 6)]
+# The candidates: the mean of any of the three years, and from half to one and a half times that.
+_MIXES = [mix for size in (3, 2, 1) for mix in combinations(_LAGS, size)]
+_PERCENTS = list(range(50, 151, 5))
 # Where most series are mostly zero, forecasting almost nothing has the least error but is of no use.
 _LEAST_SHARE_FORECAST = 0.7
 
@@ -48,41 +52,51 @@ def lagged_totals(records: DataFrame, first_year: int, last_year: int) -> DataFr
     )
 
 
-def choose_blends(examples: DataFrame, target_years: Sequence[int]) -> DataFrame:
-    """For each target year, the ``weights`` that had the least absolute error in the years before it."""
-    actual, guess = F.col("lag_0"), _blend(F.col("weights")).cast(TOTAL)
+def with_levels(examples: DataFrame) -> DataFrame:
+    """Add a series' three-year mean as ``baseline``, and ``levels``: each mix of grand totals over their mean."""
+    grand_totals = examples.groupBy("target_year").agg(*(F.sum(f"lag_{lag}").alias(f"lag_{lag}") for lag in _LAGS))
+    levels = F.array(*(_mean_of(mix) / _mean_of(_LAGS) for mix in _MIXES)).alias("levels")
+    years = grand_totals.select("target_year", levels)
+    return look_up(examples.withColumn("baseline", _mean_of(_LAGS)), years, ["target_year"])
+
+
+def choose_rules(examples: DataFrame, target_years: Sequence[int]) -> DataFrame:
+    """For each target year, the ``mix`` and ``percent`` that had the least absolute error in the years before it."""
+    # Whole cents add up the same in any order, so a tie between two rules never depends on the partitioning.
+    actual, guess = F.col("cents"), F.rint(_guess() * 100)
     trials = (
-        examples.select("*", F.posexplode(F.lit(_BLENDS)).alias("blend", "weights"))
-        .groupBy(F.col("target_year").alias("tried_on"), "blend")
+        examples.withColumn("cents", (F.col("lag_0") * 100).cast("double"))
+        .withColumn("mix", F.explode(F.lit(list(range(len(_MIXES))))))
+        .withColumn("percent", F.explode(F.lit(_PERCENTS)))
+        .groupBy(F.col("target_year").alias("tried_on"), "mix", "percent")
         .agg(F.sum(F.abs(guess - actual)).alias("error"), F.sum(guess).alias("guessed"), F.sum(actual).alias("actual"))
     )
     too_low = F.sum("guessed") < F.sum("actual") * _LEAST_SHARE_FORECAST
     standings = (
         trials.withColumn("target_year", F.explode(F.lit(list(target_years))))
         .where((F.col("target_year") - F.col("tried_on")).between(1, _TRAINING_YEARS))
-        .groupBy("target_year", "blend")
+        .groupBy("target_year", "mix", "percent")
         .agg(too_low.alias("too_low"), F.sum("error").alias("error"))
     )
-    best = F.min(F.struct("too_low", "error", "blend"))["blend"]
-    return standings.groupBy("target_year").agg(F.get(F.lit(_BLENDS), best).alias("weights"))
+    best = F.min(F.struct("too_low", "error", "mix", "percent")).alias("best")
+    return standings.groupBy("target_year").agg(best).select("target_year", "best.mix", "best.percent")
 
 
 def forecast_districts(records: DataFrame, backtest_year: int) -> DataFrame:
     """Forecasts for ``backtest_year`` and the year after, each learned from earlier years only.
 
-    The weights are learned because elections make some earlier years better guides than others.
+    Without earlier years to learn from, the forecast is the plain three-year mean.
     """
     targets = [backtest_year, backtest_year + 1]
-    examples = materialise(lagged_totals(records, backtest_year - _TRAINING_YEARS, backtest_year + 1))
+    examples = with_levels(materialise(lagged_totals(records, backtest_year - _TRAINING_YEARS, backtest_year + 1)))
     wanted = examples.where(F.col("target_year").isin(targets))
-    blended = look_up(wanted, choose_blends(examples, targets), ["target_year"], "left")
-    forecasts = blended.select(
+    forecasts = look_up(wanted, choose_rules(examples, targets), ["target_year"], "left").select(
         "target_year",
         *_SERIES,
         F.col("lag_1").alias("previous_amount"),
         F.col("lag_0").alias("actual_amount"),
-        _blend(F.coalesce("weights", F.lit(_PLAIN_MEAN))).alias("forecast"),
-        _blend(F.lit(_PLAIN_MEAN)).alias("baseline"),
+        F.coalesce(_guess(), "baseline").alias("forecast"),
+        "baseline",
     )
 
     def mean_error(guess: str) -> Column:
@@ -93,8 +107,12 @@ def forecast_districts(records: DataFrame, backtest_year: int) -> DataFrame:
     return stored.drop("baseline")
 
 
-def _blend(weights: Column) -> Column:
-    return sum(weights[index] * F.col(f"lag_{lag}").cast("double") for index, lag in enumerate(_LAGS))
+def _guess() -> Column:
+    return F.col("baseline") * F.get("levels", "mix") * F.col("percent") / 100
+
+
+def _mean_of(lags: Sequence[int]) -> Column:
+    return sum(F.col(f"lag_{lag}") for lag in lags).cast("double") / len(lags)
 
 
 def district_forecast(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -102,6 +102,20 @@ def test_forecasts_beat_the_mean_and_never_see_their_own_year(spark, records, gi
     assert_same_rows(blind, [(*row[:4], row[5]) for row in backtest])
 
 
+def test_forecasts_of_dense_series_follow_growth_and_the_election_cycle(spark):
+    draw, years = np.random.default_rng(0), range(2006, 2019)
+    money = {
+        (district, year): round(1000 * 1.08 ** (year - 2006) * (1.6 if year % 3 == 0 else 1) * draw.uniform(0.9, 1.1))
+        for district in map(str, range(40))
+        for year in years
+    }
+    rows = [gift(1, electoral_district=d, received_date=str(y), monetary_amount=str(m)) for (d, y), m in money.items()]
+    backtest = forecast_districts(frame(spark, RECORDS, rows), 2018).where("target_year = 2018")
+    forecasts = dict(rows_of(backtest.select("electoral_district", "forecast")))
+    error = sum(abs(guess - money[district, 2018]) for district, guess in forecasts.items())
+    assert error < 0.07 * sum(money[district, 2018] for district in forecasts)
+
+
 def area_under_curve(scores: list, outcomes: list[bool]) -> float:
     positive, negative = (np.array(scores)[np.array(outcomes) == side] for side in (True, False))
     return float(np.mean(np.sign(positive[:, None] - negative[None, :])) / 2 + 0.5)

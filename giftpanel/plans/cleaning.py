@@ -1,7 +1,7 @@
 """What the raw text of a contribution record means. Every job reads records through these definitions."""
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from giftpanel.functions.text import normalise_code, normalise_name, normalise_p
 from giftpanel.operators.joins import look_up
 from giftpanel.operators.projection import select_once
 from giftpanel.register import PROVINCE_CODES
+from giftpanel.schemas import text_columns
 
 # The register has no contributor id, so a cleaned name and postal code stand for one.
 CONTRIBUTOR = ("contributor_name", "postal_code")
@@ -65,10 +66,15 @@ def clean(records: DataFrame, *names: str) -> DataFrame:
 
 def complete_gifts(records: DataFrame, needed: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
     """The named fields of the records in which no ``needed`` field is null, unreadable or empty."""
-    gifts = select_once(records, *map(field, [*needed, *optional]))
-    types = dict(gifts.dtypes)
-    present = (F.col(name) != "" if types[name] == "string" else F.col(name).isNotNull() for name in needed)
-    return gifts.where(reduce(operator.and_, present, F.lit(True)))
+    # Cleaning keeps nulls, so the scan can already drop the records that lack a raw value.
+    filled = _where_all(records, (F.col(name).isNotNull() for name in needed if name in records.columns))
+    gifts = select_once(filled, *map(field, [*needed, *optional]))
+    texts = text_columns(gifts)
+    return _where_all(gifts, (F.col(name) != "" if name in texts else F.col(name).isNotNull() for name in needed))
+
+
+def _where_all(rows: DataFrame, conditions: Iterable[Column]) -> DataFrame:
+    return rows.where(reduce(operator.and_, conditions, F.lit(True)))
 
 
 def positive_gifts(records: DataFrame, needed: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
@@ -76,6 +82,15 @@ def positive_gifts(records: DataFrame, needed: Sequence[str], optional: Sequence
     return complete_gifts(records, [*needed, "amount"], optional).where(F.col("amount") > 0)
 
 
+def possibly_of_year(records: DataFrame, year: int) -> DataFrame:
+    """The raw records with a year's digits in one of their dates, which include all records of that year.
+
+    Unlike a filter on the cleaned year, this one reaches the Parquet scan and needs no parsing.
+    """
+    digits = f"{year:04d}"
+    return records.where(F.col("received_date").contains(digits) | F.col("fiscal_date").contains(digits))
+
+
 def in_provinces(rows: DataFrame, province_codes: DataFrame) -> DataFrame:
     """The rows whose ``province_code`` is an official one."""
     return look_up(rows, province_codes.select("province_code"), ["province_code"], "left_semi")

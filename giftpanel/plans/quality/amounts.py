@@ -45,13 +45,12 @@ def find_outliers(records: DataFrame, min_gifts: int, factor: int) -> DataFrame:
 def find_unbacked_refunds(records: DataFrame) -> DataFrame:
     """The contributors to whom a recipient had, at the end of some day, paid back more than they had given.
 
-    Refunds are rare, so only the accounts that have one are followed, and those as one sum per day.
+    Refunds are rare, so only the accounts with a minus sign in an amount are followed, as one sum per day.
     """
     account, day, balance = [*CONTRIBUTOR, "recipient_id"], "contribution_date", F.col("balance")
-    gifts = complete_gifts(records, [*account, day, "amount"])
-    refunded = materialise(gifts.where(F.col("amount") < 0).select(*account).distinct())
+    refunded = materialise(complete_gifts(records.where(F.col("monetary_amount").contains("-")), account).distinct())
     return (
-        look_up(gifts, refunded, account, "left_semi")
+        look_up(complete_gifts(records, [*account, day, "amount"]), refunded, account, "left_semi")
         .groupBy(*account, day)
         .agg(total("amount").alias("amount"))
         .withColumn("balance", F.sum("amount").over(Window.partitionBy(*account).orderBy(day)))

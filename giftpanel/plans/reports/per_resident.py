@@ -13,7 +13,7 @@ from giftpanel.functions.money import per_thousand, total
 from giftpanel.functions.periods import month_number, month_start
 from giftpanel.operators.joins import as_of_join, look_up
 from giftpanel.operators.ranking import greatest_row
-from giftpanel.plans.cleaning import complete_gifts, in_provinces
+from giftpanel.plans.cleaning import complete_gifts, in_provinces, possibly_of_year
 from giftpanel.plans.curated import listed_estimates, quarterly_figures, residents, totals_by
 from giftpanel.plans.reports.standard import TREND_YEARS, rates_by_province, rates_by_year
 from giftpanel.register import AS_OF
@@ -75,8 +75,8 @@ def monthly_rates(records: DataFrame, estimates: DataFrame, province_codes: Data
 def per_resident_by_province(spark: SparkSession, data_dir: str, year: int = 2016) -> DataFrame:
     """Rank provinces by money per 1,000 residents in one year."""
     inputs = Inputs(spark, data_dir)
-    totals = province_totals(inputs.records(), inputs.population_estimates(), inputs.province_codes())
-    return rates_by_province(totals, year)
+    records = possibly_of_year(inputs.records(), year)
+    return rates_by_province(province_totals(records, inputs.population_estimates(), inputs.province_codes()), year)
 
 
 def per_resident_trend(spark: SparkSession, data_dir: str, as_of: date = AS_OF, years: int = TREND_YEARS) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftpanel.functions.money import per_thousand_rounded, total, whole_units
-from giftpanel.plans.cleaning import field
-from giftpanel.plans.curated import curated_tables
+from giftpanel.plans.cleaning import field, possibly_of_year
+from giftpanel.plans.curated import build_panel, build_population, curated_tables
 from giftpanel.register import AS_OF
 from giftpanel.sources.inputs import Inputs
 
@@ -107,13 +107,17 @@ def party_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_districts(spark: SparkSession, data_dir: str, as_of: date = AS_OF, n: int = TOP_DISTRICTS) -> DataFrame:
     """List the districts that received the most money in the last complete year."""
-    gifts = _unsummed_panel(Inputs(spark, data_dir).records(), "year", "electoral_district")
-    return best_funded_districts(gifts, as_of.year - 1, n)
+    year = as_of.year - 1
+    records = possibly_of_year(Inputs(spark, data_dir).records(), year)
+    return best_funded_districts(_unsummed_panel(records, "year", "electoral_district"), year, n)
 
 
 def per_capita_by_province(spark: SparkSession, data_dir: str, year: int = 2016) -> DataFrame:
     """Rank provinces by money per 1,000 people in one year, as a plain join of the two tables gives it."""
-    return rates_by_province(paired_totals(**curated_tables(Inputs(spark, data_dir))), year)
+    inputs = Inputs(spark, data_dir)
+    panel = build_panel(possibly_of_year(inputs.records(), year))
+    population = build_population(inputs.population_estimates(), inputs.province_codes())
+    return rates_by_province(paired_totals(panel, population), year)
 
 
 def per_capita_trend(spark: SparkSession, data_dir: str, as_of: date = AS_OF, years: int = TREND_YEARS) -> DataFrame:

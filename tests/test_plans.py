@@ -46,10 +46,11 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(at_scale, how):
     assert "skew=true" in plan_of(result)
 
 
-def test_a_report_scans_four_columns_once_and_sums_before_it_shuffles(at_scale, samples):
+def test_a_report_filters_four_columns_in_one_scan_and_sums_before_it_shuffles(at_scale, samples):
     plan = plan_of(jobs.top_districts(at_scale, str(samples / "sf0.001")))
     (scanned,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert re.findall(r"(\w+):", scanned) == ["electoral_district", "fiscal_date", "received_date", "monetary_amount"]
+    assert "PushedFilters: [Or(StringContains(received_date,2018),StringContains(fiscal_date,2018))]" in plan
     assert plan.count("Exchange") == 1 and "partial_sum" in plan and "TakeOrderedAndProject" in plan
 
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from giftpanel import jobs
@@ -28,7 +29,7 @@ _SHOWN_CHARACTERS = 60
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the input is at fault or another run holds the table."""
+    """Run one command. The exit status is 1 if an input or statement is at fault or the table is taken."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("giftpanel").setLevel(logging.INFO)
@@ -38,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             rows.write.parquet(arguments.output)
         elif rows is not None:
             rows.show(arguments.show, truncate=_SHOWN_CHARACTERS)
-    except (DataError, ConcurrentRunError) as error:
+    except (DataError, AnalysisException, ConcurrentRunError) as error:
         log.error("%s", error)
         return 1
     return 0

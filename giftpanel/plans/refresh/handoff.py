@@ -84,13 +84,17 @@ def population_transform(spark: SparkSession, data_dir: str, project_dir: str |
 
 
 def contributions_load(
-    spark: SparkSession, data_dir: str, project_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, project_dir: str | None = None, as_of: date = AS_OF, rehearse: bool = True
 ) -> DataFrame:
-    """Load the panel as filed by the last year end through hand-off files, then replace it with today's."""
+    """Load the panel into its typed table through hand-off files, replacing the load before it.
+
+    With ``rehearse``, the panel as filed by the last year end is loaded first, which proves that nothing
+    of one load survives the next. Turn that off for a table that has readers.
+    """
     records = Inputs(spark, data_dir).records()
     at_year_end = records.where(F.col("filed_at") < date(as_of.year, 1, 1))
-    versions = [build_panel(at_year_end), build_panel(records)]
-    return _load_in_turn("contributions", versions, project_folder(spark, project_dir))
+    versions = [at_year_end, records] if rehearse else [records]
+    return _load_in_turn("contributions", [build_panel(rows) for rows in versions], project_folder(spark, project_dir))
 
 
 def population_load(spark: SparkSession, data_dir: str, project_dir: str | None = None) -> DataFrame:

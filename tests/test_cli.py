@@ -32,6 +32,11 @@ def test_options_reach_the_job_and_the_result_is_written(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), expected)
 
 
+def test_a_missing_input_is_reported_without_a_traceback(tmp_path, caplog):
+    assert cli.main(["run", "party_trend", "--data-dir", str(tmp_path)]) == 1
+    assert "contribution_records.parquet" in caplog.text
+
+
 def test_a_week_from_fetching_to_the_warehouse(spark, tmp_path, capsys):
     data, project = tmp_path / "data", ["--project-dir", str(tmp_path / "project"), "--as-of", "2017-06-30"]
     assert cli.main(["report", "party_trend", *project]) == 1

@@ -12,7 +12,7 @@ from giftpanel import jobs
 from giftpanel.errors import ConcurrentRunError, DataError, EmptyTableError, MissingColumnsError
 from giftpanel.plans.curated import published_table, published_tables
 from giftpanel.plans.refresh import restart, weekly
-from giftpanel.plans.refresh.publishing import refreshing
+from giftpanel.plans.refresh.publishing import publish_tables, refreshing
 from giftpanel.plans.refresh.warehouse import publish_to_warehouse
 from giftpanel.register import AS_OF, ESTIMATE_HEADERS
 from giftpanel.schemas import ARCHIVES, CONTRIBUTIONS, POPULATION, RECORDS
@@ -108,6 +108,8 @@ def test_a_crash_in_the_load_is_restarted_without_transforming_again(spark, tmp_
 def test_a_second_refresh_of_the_same_table_is_refused(spark, tmp_path):
     with refreshing(spark, str(tmp_path), "contributions", "elsewhere", AS_OF), pytest.raises(ConcurrentRunError):
         jobs.contributions_refresh(spark, str(tmp_path), str(tmp_path))
+    with refreshing(spark, str(tmp_path), "population", "elsewhere", AS_OF), pytest.raises(ConcurrentRunError):
+        publish_tables(spark, str(tmp_path), {"population": frame(spark, POPULATION, [(2016, "on", 1)])}, AS_OF)
 
 
 def test_a_transform_logs_profiles_schema_and_rows(spark, tmp_path, caplog):

@@ -14,16 +14,17 @@ from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from giftpanel.operators.flat_map import flat_map
 from giftpanel.operators.ordered import number_rows
 from giftpanel.runtime.session import ship_with_tasks
 from giftpanel.schemas import LONG, TEXT, TIMESTAMP, schema_of
 from giftpanel.sources.csv_blocks import BLOCK_BYTES, cut_into_blocks
-from giftpanel.sources.csv_files import missing_headers, parse_blocks
+from giftpanel.sources.csv_files import BLOCK, missing_headers, parse_blocks
 
 _INSPECTION = schema_of(archive_id=LONG, file_name=TEXT, damage=TEXT, member_name=TEXT, header=TEXT)
-_MEMBER_BLOCKS = schema_of(archive_id=LONG, file_name=TEXT, member_name=TEXT, header=TEXT, block=TEXT)
+_MEMBER_BLOCKS = StructType([*schema_of(archive_id=LONG, file_name=TEXT, member_name=TEXT), *BLOCK])
 _HEADER_BYTES = 4096
 
 # What the zip reader and its decompressors raise for bytes that are cut off, garbled or encrypted.
@@ -62,9 +63,7 @@ def inspect_archives(archives: DataFrame, members: str, headers: Mapping[str, st
 
     def expand(archive_id: int, file_name: str, zip_bytes: bytes) -> Iterator[tuple]:
         damage = find_damage(zip_bytes)
-        found = []
-        if not damage:
-            found = [(n, next(cut_into_blocks(s, _HEADER_BYTES))[0]) for n, s in open_members(zip_bytes, members)]
+        found = [] if damage else [(name, _header_of(stream)) for name, stream in open_members(zip_bytes, members)]
         yield from ((archive_id, file_name, damage, *member) for member in found or [(None, None)])
 
     inspected = flat_map(archives.select("archive_id", "file_name", "zip_bytes"), expand, _INSPECTION)
@@ -72,6 +71,11 @@ def inspect_archives(archives: DataFrame, members: str, headers: Mapping[str, st
     return inspected.withColumn("missing_headers", lacking).drop("header")
 
 
+def _header_of(stream: io.BufferedIOBase) -> str | None:
+    _, header, _ = next(cut_into_blocks(stream, _HEADER_BYTES))
+    return header
+
+
 def read_members(
     archives: DataFrame, members: str, headers: Mapping[str, str], block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:

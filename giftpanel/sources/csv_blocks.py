@@ -22,34 +22,44 @@ RECORD = rf'(?:{_PIECE}|")++'
 
 _RECORD = re.compile(RECORD)
 _FINISHED_RECORDS = re.compile(rf"(?:(?:{_PIECE})*+\r?\n)*+".encode())
+# A quote that neither starts a field nor is doubled leaves no field open, whatever came before it.
+_CLOSING_QUOTE = re.compile(rb'[^,\n"]"(?=[^"])')
+_TAIL_SHARE = 32
 
 
-def cut_into_blocks(stream: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[str | None, str]]:
-    """Yield ``(header, records)`` texts. Every file yields at least once; an empty one has no header.
+def cut_into_blocks(stream: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, str | None, str]]:
+    """Yield ``(number, header, records)``. Every file yields at least once; an empty one has no header.
 
     Bytes that are not UTF-8 become replacement characters.
     """
     header = None
-    for chunk in _whole_records(stream, block_bytes):
+    for number, chunk in enumerate(_whole_records(stream, block_bytes)):
         text = chunk.decode(errors="replace")
         if header is None:
             first = _RECORD.search(text)
             if not first:
                 continue
             header, text = first.group(), text[first.end() :]
-        yield header, text
+        yield number, header, text
     if header is None:
-        yield None, ""
+        yield 0, None, ""
 
 
 def _whole_records(stream: BinaryIO, block_bytes: int) -> Iterator[bytes]:
     pending = stream.read(max(block_bytes, len(codecs.BOM_UTF8))).removeprefix(codecs.BOM_UTF8)
     while more := stream.read(max(block_bytes, len(pending) - block_bytes)):
-        end = _FINISHED_RECORDS.match(pending).end()
-        if end:
+        if end := _end_of_last_record(pending):
             yield pending[:end]
         pending = pending[end:] + more
     yield pending
 
 
+def _end_of_last_record(data: bytes) -> int:
+    """Scan from a closing quote near the end if a record ends after one, and otherwise from the start."""
+    quote = _CLOSING_QUOTE.search(data, len(data) - len(data) // _TAIL_SHARE)
+    if quote and (records := _FINISHED_RECORDS.match(data, quote.end())).group():
+        return records.end()
+    return _FINISHED_RECORDS.match(data).end()
+
+
 ship_with_tasks(__name__)

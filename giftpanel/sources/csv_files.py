@@ -15,10 +15,10 @@ from pyspark.sql.types import StructType
 from giftpanel.operators.flat_map import flat_map
 from giftpanel.runtime.session import ship_with_tasks
 from giftpanel.runtime.task_files import open_file
-from giftpanel.schemas import TEXT, schema_of
+from giftpanel.schemas import LONG, TEXT, schema_of
 from giftpanel.sources.csv_blocks import BLOCK_BYTES, QUOTED_FIELD, RECORD, cut_into_blocks
 
-BLOCK = schema_of(header=TEXT, block=TEXT)
+BLOCK = schema_of(block_no=LONG, header=TEXT, block=TEXT)
 
 _FIELD_AND_COMMA = rf"((?:{QUOTED_FIELD})?[^,]*+),"
 
@@ -65,7 +65,8 @@ def parse_blocks(blocks: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     origin = [name for name in blocks.columns if name not in BLOCK.names]
     names = F.col("names")
     positions = [F.array_position(names, header).cast("int").alias(name) for name, header in headers.items()]
-    spread = blocks.hint("rebalance").withColumn("names", _header_names(F.col("header")))
+    # Without a key, Spark would first sort a whole file's blocks in the one task that cuts them.
+    spread = blocks.hint("rebalance", *origin, "block_no").withColumn("names", _header_names(F.col("header")))
     described = spread.select(
         *origin,
         "block",

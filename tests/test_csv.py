@@ -48,11 +48,21 @@ def data_dir(files, tmp_path_factory):
 @given(st.lists(st.lists(st.sampled_from(FIELDS), min_size=2, max_size=4), min_size=1), st.integers(1, 40))
 def test_blocks_hold_whole_records(records, block_bytes):
     blocks = list(cut_into_blocks(io.BytesIO(csv_text(records).encode()), block_bytes))
-    parsed = [csv_records(f"{header}\n{block}") for header, block in blocks]
+    parsed = [csv_records(f"{header}\n{block}") for _, header, block in blocks]
     assert all(header == records[0] for header, _ in parsed)
     assert [record for _, found in parsed for record in found] == records[1:]
 
 
+def test_large_blocks_are_cut_between_records_whatever_quotes_lie_near_the_cut():
+    draw = random.Random(0)
+    fields = ['"a,b"', '"a\n,b\n"', '"say ""no"",\nx"', '",\n"', '""', '""""', '5" nail', 'end"', "plain", ""]
+    text = "".join(",".join(draw.choices(fields, k=3)) + draw.choice(["\n", "\r\n"]) for _ in range(40_000))
+    blocks = list(cut_into_blocks(io.BytesIO(text.encode()), 2000))
+    assert len(blocks) >= len(text) // 2000
+    found = [record for _, header, block in blocks for record in csv_records(f"{header}\n{block}")[1]]
+    assert found == csv_records(text)[1]
+
+
 def test_fields_bind_by_header_however_a_file_is_cut(spark, files):
     blocks = text_blocks(frame(spark, FILES, [(n, "", text) for n, text in files.items()]), "file_id", "csv_text", 64)
     parsed = parse_blocks(blocks, CONTRIBUTION_HEADERS).where("record IS NOT NULL AND size(missing_headers) = 0")

@@ -28,7 +28,7 @@ Position = int | str
 class Table:
     """A table with a fixed schema that is replaced whole or appended to.
 
-    Writes may carry a ``position`` in the input, such as a batch number. One that is not beyond the
+    Changes may carry a ``position`` in the input, such as a batch number. One that is not beyond the
     table's own position was applied before and is ignored, which makes replays harmless.
     """
 
@@ -69,13 +69,13 @@ class Table:
         """The rows that were staged under these names, whether published since or not."""
         return self._scan(names, self.schema)
 
-    def publish(self, name: str, position: Position | None = None) -> None:
+    def publish(self, name: str) -> None:
         """Make staged rows the table's whole content."""
-        self._commit((self._commits.latest()[0], {}), data=[name], position=position)
+        self._commit((self._commits.latest()[0], {}), data=[name])
 
-    def replace(self, rows: DataFrame, position: Position | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole content, and return it as read from the table."""
-        self.publish(self.stage(rows), position)
+        self.publish(self.stage(rows))
         return self.read()
 
     def append(self, rows: DataFrame, position: Position | None = None) -> None:

@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, datetime
 
 import numpy as np
@@ -13,7 +13,7 @@ from giftpanel.plans.models.forecast import forecast_districts
 from giftpanel.plans.models.returning import score_returns
 from giftpanel.register import PROVINCE_CODES
 from giftpanel.schemas import RECORDS
-from tests.brute_force import cleaned, grouped, summed
+from tests.brute_force import cleaned, grouped, summed, to_date
 from tests.odd_rows import odd_records
 from tests.support import assert_same_rows, frame, gift, read_input, rows_of, write_input
 
@@ -163,6 +163,46 @@ def test_segments_are_tighter_than_grouping_by_leading_party(spark, gifts, data_
     assert (distances(segments) ** 2).sum() <= (distances(by_leader) ** 2).sum() + 1e-9
 
 
+def test_lead_scores_are_the_likelihood_ratios_of_the_signs(spark, records, tmp_path):
+    filed = records[-3000:]
+    write_input(tmp_path, "contribution_records", RECORDS, filed)
+    distinct = {
+        (
+            row["record_id"],
+            (row["contributor_name"] or "").strip(" ").lower() or None,
+            (row["postal_code"] or "").replace(" ", "").upper() or None,
+            row["recipient_id"],
+            row["year"],
+            to_date(row["received_date"]),
+            row["amount"],
+        )
+        for row in filed
+        if (row["amount"] or 0) > 0
+    }
+    n_names = Counter(giver[1:] for giver in {row[1:5] for row in distinct} if None not in giver)
+    counts = defaultdict(lambda: np.zeros(4, int))
+    for _, name, postal_code, recipient, year, day, amount in distinct:
+        around_new_year = day is not None and not (1, 7) < (day.month, day.day) < (12, 25)
+        signs = [1, around_new_year, amount >= 1350, n_names[postal_code, recipient, year] >= 3]
+        for subject in (("all",), ("contributor", name, postal_code), ("recipient", recipient)):
+            counts[subject] += signs
+    rates = counts["all",][1:] / counts.pop(("all",))[0]
+
+    def surprise(n: int, hits: int, rate: float) -> float:
+        outcomes = [(hits, n * rate), (n - hits, n * (1 - rate))]
+        return sum(seen * math.log(seen / usual) for seen, usual in outcomes if seen) if hits > n * rate else 0.0
+
+    expected = [
+        (subject, *map(int, (n, *hits)), float(sum(surprise(n, *sign) for sign in zip(hits, rates))))
+        for subject, (n, *hits) in counts.items()
+        if None not in subject
+    ]
+    columns = "kind contributor_name postal_code recipient_id n_gifts n_timing n_size n_address score".split()
+    leads = rows_of(jobs.unusual_giving_scores(spark, str(tmp_path)).select(columns))
+    assert rates.all()
+    assert_same_rows([(tuple(part for part in row[:4] if part is not None), *row[4:]) for row in leads], expected)
+
+
 def test_planted_patterns_lead_the_ranking(spark, tmp_path):
     ordinary = [gift(n, contributor_name=f"Giver {n}", postal_code=f"P{n}", recipient_id=n % 5) for n in range(300)]
     # Made-up patterns: gifts near the limit around New Year, and many names at one address.

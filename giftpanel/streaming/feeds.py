@@ -17,6 +17,7 @@ from giftpanel.sinks.tables import KeyedTable
 # A backlog is taken in several portions, so that a stop loses only part of the work.
 PORTIONS = 3
 MAX_BATCH_BYTES = 256 << 30
+_MIN_ROWS_PER_FILE = 25_000
 
 
 @dataclass(frozen=True)
@@ -83,8 +84,7 @@ def _take_in_file(rows: DataFrame, schema: StructType, folder: str, keep: Keeper
     waiting, landed = feed / "waiting", feed / "landed"
     if not waiting.exists():
         draft = feed / f"draft-{uuid4().hex}"
-        portion_of_row = F.floor(rows.metadataColumn("_metadata")["row_index"] * PORTIONS / max(rows.count(), 1))
-        conform(rows, schema).withColumn("portion", portion_of_row).write.partitionBy("portion").parquet(str(draft))
+        _write_portions(rows, schema, str(draft))
         draft.move_to(waiting)
     landed.make_folder()
     live = keep(read_feed(spark, str(landed), schema), folder)
@@ -93,3 +93,12 @@ def _take_in_file(rows: DataFrame, schema: StructType, folder: str, keep: Keeper
             portion.move_to(landed / f"portion-{number}")
         table = live.catch_up()
     return table
+
+
+def _write_portions(rows: DataFrame, schema: StructType, folder: str) -> None:
+    """Write each portion as enough files to keep all cores busy during its batch."""
+    n_rows = max(rows.count(), 1)
+    portion = F.floor(rows.metadataColumn("_metadata")["row_index"] * PORTIONS / n_rows)
+    per_file = max(n_rows // (PORTIONS * rows.sparkSession.sparkContext.defaultParallelism) + 1, _MIN_ROWS_PER_FILE)
+    writer = conform(rows, schema).withColumn("portion", portion).write.option("maxRecordsPerFile", per_file)
+    writer.partitionBy("portion").parquet(folder)

@@ -4,14 +4,16 @@ Its input is a histogram, so the work depends on the capacity alone and not on t
 """
 
 from collections.abc import Iterator, Mapping
+from functools import reduce
+from operator import or_
 
 import numpy as np
 
 Pattern = tuple[int, ...]
 
-RELATIVE_GAP = 1e-4
+RELATIVE_GAP = 5e-4
+MAX_PRICINGS = 100
 
-_MAX_PRICINGS = 1000
 _EPSILON = 1e-7
 
 
@@ -19,7 +21,7 @@ def plan_patterns(demand: Mapping[int, int], capacity: int) -> list[tuple[Patter
     """Patterns (sizes that fit one bin together) and how often to use each, to hold exactly the demanded items.
 
     The fractional optimum is rounded down, and then up wherever the items are still there. The few that
-    remain are placed first-fit, largest first.
+    remain are placed greedily, each bin as full as it can be.
     """
     if not demand:
         return []
@@ -41,7 +43,7 @@ def plan_patterns(demand: Mapping[int, int], capacity: int) -> list[tuple[Patter
     for at in np.argsort(-fraction, kind="stable")[: np.count_nonzero(fraction >= 0.5)]:
         use(patterns[at], 1)
     while left.any():
-        use(_first_fit(sizes, left, capacity), np.inf)
+        use(_fullest(sizes, left, capacity), np.inf)
     return list(plan.items())
 
 
@@ -49,13 +51,14 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tu
     """One pattern per size, as rows of counts, and their fractional use that meets the demand with fewest bins.
 
     This is the revised simplex method. The duals price the sizes, a knapsack finds the patterns that are worth more
-    than the one bin they cost, and these enter the basis. It ends within :data:`RELATIVE_GAP` of a lower bound.
+    than the one bin they cost, and these enter the basis. It ends within :data:`RELATIVE_GAP` of a lower bound,
+    or after :data:`MAX_PRICINGS` knapsacks with the best plan so far, which still meets the whole demand.
     """
-    basis = np.diag(capacity // sizes)
-    inverse = np.diag(1 / (capacity // sizes))
-    usage, prices = inverse @ demand, inverse.sum(axis=0)
+    basis, usage = _greedy_basis(sizes, demand, capacity)
+    inverse = np.linalg.inv(basis.T)
+    prices = inverse.sum(axis=0)
     bound = sizes @ demand / capacity
-    for _ in range(_MAX_PRICINGS):
+    for _ in range(MAX_PRICINGS):
         columns = np.array(list(best_patterns(sizes, prices, capacity)), float)
         bound = max(bound, usage.sum() / max((columns @ prices).max(), 1))
         if usage.sum() <= bound * (1 + RELATIVE_GAP):
@@ -94,9 +97,33 @@ def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> Itera
         yield pattern
 
 
-def _first_fit(sizes: np.ndarray, left: np.ndarray, room: int) -> np.ndarray:
+def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """A feasible start. Each pattern is used until one of its sizes runs out, which makes the basis triangular."""
+    left, allowed = demand.astype(float), capacity // sizes
+    basis, usage = np.zeros((len(sizes), len(sizes)), np.int64), np.zeros(len(sizes))
+    for row in range(len(sizes)):
+        basis[row] = _fullest(sizes, allowed, capacity)
+        held = np.flatnonzero(basis[row])
+        spent = held[np.argmin(left[held] / basis[row, held])]
+        usage[row], allowed[spent] = max(left[spent] / basis[row, spent], 0), 0
+        left -= usage[row] * basis[row]
+    return basis, usage
+
+
+def _fullest(sizes: np.ndarray, available: np.ndarray, capacity: int) -> np.ndarray:
+    """The fullest pattern that holds the largest available item, taking large items before small ones."""
     pattern = np.zeros(len(sizes), np.int64)
-    for at in np.flatnonzero(left)[::-1]:
-        pattern[at] = min(left[at], room // sizes[at])
-        room -= pattern[at] * sizes[at]
+    pattern[np.flatnonzero(available)[-1]] = 1
+    room = int(capacity - pattern @ sizes)
+    most = np.minimum(available - pattern, room // sizes)
+    offers = [(at, int(sizes[at]), int(most[at])) for at in np.flatnonzero(most)]
+    # Bit ``n`` of ``sums[k]`` tells whether items of the first ``k`` offers can add up to ``n``.
+    sums = [1]
+    for _, size, n_offered in offers:
+        sums.append(reduce(or_, (sums[-1] << n * size for n in range(n_offered + 1))) & (2 << room) - 1)
+    room = sums.pop().bit_length() - 1
+    for (at, size, n_offered), smaller in zip(reversed(offers), reversed(sums)):
+        taken = next(n for n in range(min(n_offered, room // size), -1, -1) if smaller >> room - n * size & 1)
+        pattern[at] += taken
+        room -= taken * size
     return pattern

@@ -20,7 +20,7 @@ _WHITE_SPACE = r"\x20\x09-\x0D"
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits for a document, and the shrunk failure rate above which its host is rejected."""
+    """The limits for a document, and the shrunk failure rate that its host must clearly exceed to be rejected."""
 
     min_words: int = 20
     max_repeat_percent: int = 30
@@ -28,6 +28,7 @@ class QualityRules:
     max_duplicate_line_share: float = 0.5
     mean_word_length: tuple[float, float] = (2.0, 20.0)
     max_host_failure_rate: float = 0.5
+    deviations_above: float = 2.0
 
 
 def judge_quality(docs: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
@@ -73,7 +74,7 @@ def text_measures(text: Column) -> Column:
 
 
 def host_failure_rates(outcomes: DataFrame) -> DataFrame:
-    """From rows of ``host`` and ``failed``, each host's ``host_failure_rate``: the mean of its beta posterior."""
+    """From rows of ``host`` and ``failed``, each host's beta posterior: ``host_failure_rate`` and its deviation."""
     n, n_failed = F.col("n").cast("double"), F.col("n_failed").cast("double")
     hosts, sums = materialise_measured(
         outcomes.groupBy("host").agg(F.count("*").alias("n"), F.count_if("failed").alias("n_failed")),
@@ -83,7 +84,9 @@ def host_failure_rates(outcomes: DataFrame) -> DataFrame:
         noise=F.sum(1 / n),
     )
     mean, weight = _beta_prior(**sums) if sums["n_hosts"] else (0.0, 1.0)
-    return hosts.select("host", F.round((n_failed + mean * weight) / (n + weight), 9).alias("host_failure_rate"))
+    rate = (n_failed + mean * weight) / (n + weight)
+    posterior = {"host_failure_rate": rate, "host_rate_deviation": F.sqrt(rate * (1 - rate) / (n + weight + 1))}
+    return hosts.select("host", *(F.round(value, 9).alias(name) for name, value in posterior.items()))
 
 
 def _beta_prior(n_hosts: int, rates: float, squares: float, noise: float) -> tuple[float, float]:
@@ -116,9 +119,10 @@ def _judged(docs: DataFrame, host: Column | str, rules: QualityRules, *carried:
     )
     ruled = measured.withColumns({"base_failed": base_failed, "failed": failed})
     rates = host_failure_rates(ruled.where(F.col("host").isNotNull()).select("host", "text_hash", "failed").distinct())
+    least_rate = F.col("host_failure_rate") - rules.deviations_above * F.col("host_rate_deviation")
     return (
         look_up(ruled.drop("text_hash"), rates, ["host"], "left")
-        .withColumn("host_rejected", F.coalesce(F.col("host_failure_rate") > rules.max_host_failure_rate, F.lit(False)))
+        .withColumn("host_rejected", F.coalesce(least_rate > rules.max_host_failure_rate, F.lit(False)))
         .withColumn("kept", ~F.col("failed") & ~F.col("host_rejected"))
     )
 

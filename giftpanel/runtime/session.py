@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+MAX_THREADS = 32
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for these jobs. Leave ``master`` unset under ``spark-submit``, which supplies its own."""
@@ -25,6 +27,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.artifact.isolation.enabled": "false",
         # This is also the least size of a split, and a few packed megabytes are already seconds of parsing.
         "spark.sql.files.openCostInBytes": "1m",
+        # Each analyst has a scheduler pool, and pools share the cluster only in this mode.
+        "spark.scheduler.mode": "FAIR",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -39,11 +43,11 @@ def is_single_process(spark: SparkSession) -> bool:
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Run independent actions at once and return their results in order.
+    """Run independent actions, up to :data:`MAX_THREADS` at once, and return their results in order.
 
     Every action runs to its end even if another fails; the first failure is raised afterwards.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(MAX_THREADS) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 

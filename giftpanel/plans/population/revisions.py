@@ -27,7 +27,7 @@ _KEYS = ["geo", "ref_date"]
 
 def current_estimates(spark: SparkSession, project_dir: str) -> KeyedTable:
     """The table with the latest and the first figure for each place and period."""
-    return KeyedTable(spark, f"{project_dir}/current_estimates", CURRENT_ESTIMATES, _KEYS)
+    return KeyedTable(spark, f"{project_dir}/current_estimates", CURRENT_ESTIMATES, _KEYS, is_sorted=True)
 
 
 def fold_in_releases(table: KeyedTable, estimates: DataFrame) -> None:

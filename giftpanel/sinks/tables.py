@@ -17,6 +17,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from giftpanel.errors import NotPublishedError
 from giftpanel.operators.joins import look_up
+from giftpanel.operators.key_ranges import near_keys
 from giftpanel.operators.ranking import latest_rows
 from giftpanel.runtime.journal import Journal
 from giftpanel.runtime.paths import SharedPath
@@ -30,15 +31,25 @@ class Table:
 
     Changes may carry a ``position`` in the input, such as a batch number. One that is not beyond the
     table's own position was applied before and is ignored, which makes replays harmless.
+
+    A table that batches look things up in is written in ranges of its ``sort_by`` columns; see :meth:`read_near`.
     """
 
     MAX_FOLDERS = 64
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self._partition_by = list(partition_by)
+        self._sort_by = list(sort_by)
         self._commits = Journal(SharedPath(spark, f"{path}/_commits"))
 
     def exists(self) -> bool:
@@ -61,6 +72,15 @@ class Table:
         """The rows as of now; none if nothing was written yet."""
         return self._scan(self._commits.latest()[1].get("data", []), self.schema)
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The parts of the table that can hold the first ``sort_by`` value of any of ``rows``. The rest is not read."""
+        return self.read().where(self._is_near(rows))
+
+    def clear(self, position: Position) -> None:
+        """Start again without rows."""
+        if not self.has_applied(position):
+            self._commit((self._commits.latest()[0], {}), data=[], position=position)
+
     def stage(self, rows: DataFrame) -> str:
         """Write rows where no reader looks yet, and return the name under which to publish them."""
         return self._write(conform(rows, self.schema), self._partition_by)
@@ -69,9 +89,9 @@ class Table:
         """The rows that were staged under these names, whether published since or not."""
         return self._scan(names, self.schema)
 
-    def publish(self, name: str) -> None:
-        """Make staged rows the table's whole content."""
-        self._commit((self._commits.latest()[0], {}), data=[name])
+    def publish(self, name: str, attached: Sequence[str] | None = None) -> None:
+        """Make staged rows the table's whole content, along with any ``attached`` folders that they point to."""
+        self._commit((self._commits.latest()[0], {}), data=[name], attached=attached)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole content, and return it as read from the table."""
@@ -97,6 +117,10 @@ class Table:
             names = [*by_size[:n_kept], self.stage(self.read_staged(*by_size[n_kept:]))]
         self._commit(base, data=names, position=position)
 
+    def _is_near(self, rows: DataFrame) -> Column:
+        can_skip = self._sort_by and self._commits.latest()[1].get("data")
+        return near_keys(rows, self._sort_by[0]) if can_skip else F.lit(True)
+
     def _folder(self, name: str) -> str:
         return f"{self.path}/data/{name}"
 
@@ -105,6 +129,10 @@ class Table:
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         name = uuid4().hex
+        if self._sort_by:
+            # The hash lets the rows of one hot key go on into further ranges.
+            rows = rows.repartitionByRange(*self._sort_by, F.xxhash64(*rows.columns))
+            rows = rows.sortWithinPartitions(*self._sort_by)
         rows.write.partitionBy(*partition_by).parquet(self._folder(name))
         return name
 
@@ -129,8 +157,10 @@ class KeyedTable(Table):
     MAX_CHANGE_SETS = 16
     REWRITE_AT_SHARE = 0.25
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], is_sorted: bool = False
+    ):
+        super().__init__(spark, path, schema, sort_by=keys if is_sorted else ())
         self.keys = list(keys)
         self._change_schema = StructType(
             [*schema, StructField("_commit", LONG), StructField("_deleted", BooleanType())]
@@ -140,9 +170,9 @@ class KeyedTable(Table):
         return self._resolve(lambda rows: rows)
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``rows``. All others are dropped as they are scanned."""
-        wanted = rows.select(*self.keys).distinct()
-        return self._resolve(lambda stored: look_up(stored, wanted, self.keys, "left_semi"))
+        """The stored rows whose key occurs in ``rows``. A sorted table reads only the parts near these keys."""
+        wanted, is_near = rows.select(*self.keys).distinct(), self._is_near(rows)
+        return self._resolve(lambda stored: look_up(stored.where(is_near), wanted, self.keys, "left_semi"))
 
     def merge(self, rows: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> None:
         """Let ``rows`` compete with the stored rows of their keys, and upsert what ``settle`` makes of both."""
@@ -216,5 +246,5 @@ def unused_folders(spark: SparkSession, path: str) -> list[str]:
     number, entry = Journal(table / "_commits").latest()
     if not number:
         raise NotPublishedError(f"{path} is not a published table")
-    in_use = {name.partition("/")[0] for name in (*entry.get("data", []), *entry.get("changes", []))}
+    in_use = {name.partition("/")[0] for kind in ("data", "changes", "attached") for name in entry.get(kind, [])}
     return [f"{table}/data/{name}" for name in (table / "data").entry_names() if name not in in_use]

@@ -4,7 +4,7 @@ import csv
 import io
 import math
 import zipfile
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
 
@@ -46,6 +46,19 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
 
+def plan_nodes(result: DataFrame) -> Iterator:
+    """Run a query and yield the nodes of the physical plan that it ended with."""
+    result.collect()
+    waiting = [result._jdf.queryExecution().executedPlan()]
+    while waiting:
+        yield (node := waiting.pop())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        waiting += (node.children().apply(at) for at in range(node.children().size()))
+
+
 def assert_same_rows(result: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal as multisets, with floating-point values allowed to differ in their last digits."""
 

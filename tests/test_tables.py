@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from giftpanel.errors import MissingColumnsError, NotPublishedError, SchemaMismatchError
 from giftpanel.schemas import INT, TEXT, schema_of
 from giftpanel.sinks.tables import KeyedTable, Table, replace_split, unused_folders
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, plan_nodes
 
 SCHEMA = schema_of(key=INT, value=TEXT)
 
@@ -65,6 +65,19 @@ def test_upserts_act_like_a_dictionary_of_lists(spark, tmp_path, rewrite_at_shar
     assert_same_rows(table.read_matching(asked), [row for key in (None, 1, 2, 3) for row in model.get(key, [])])
 
 
+@pytest.mark.parametrize("reader", [KeyedTable.read_near, KeyedTable.read_matching])
+def test_a_small_batch_reads_only_its_parts_of_a_sorted_table(spark, tmp_path, reader):
+    table, n_rows = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], is_sorted=True), 400_000
+    shuffled = (F.col("id") * 7919 % n_rows).cast("int")
+    table.upsert(spark.range(n_rows).select(shuffled.alias("key"), F.lit("old").alias("value")))
+    table.upsert(frame(spark, SCHEMA, [(5, "new"), (None, "new"), (200_000, "new")]))
+    expected = [(5, "new"), (None, "new"), (399_000, "old")]
+    found = reader(table, frame(spark, SCHEMA, expected))
+    scans = [node for node in plan_nodes(found) if node.nodeName().startswith("Scan parquet")]
+    assert 0 < sum(scan.metrics().apply("numOutputRows").value() for scan in scans) < n_rows / 8
+    assert_same_rows(found, expected)
+
+
 def test_a_table_does_not_need_the_folders_listed_as_unused(spark, tmp_path):
     with pytest.raises(NotPublishedError):
         unused_folders(spark, str(tmp_path))

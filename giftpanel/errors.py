@@ -17,6 +17,10 @@ class EmptyTableError(DataError):
     """A table that must hold rows has none."""
 
 
+class InputChangedError(DataError):
+    """What a stream has taken in is no longer part of its input, and a stream cannot take rows back."""
+
+
 class NotPublishedError(DataError):
     """A table is asked for that no refresh has published yet."""
 

@@ -36,6 +36,10 @@ class SharedPath:
         """The bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def modified_ms(self) -> int:
+        """When this file was last written, in milliseconds since 1970."""
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
     def count_entries(self, pattern: str = "*") -> int:
         """How many entries of this folder match a glob pattern."""
         return len(self._fs.globStatus((self / pattern)._path) or [])

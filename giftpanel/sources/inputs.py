@@ -10,6 +10,7 @@ from giftpanel.register import CONTRIBUTION_HEADERS, ESTIMATE_HEADERS, PROVINCE_
 from giftpanel.runtime.paths import SharedPath
 from giftpanel.sources.archives import read_zip_folder
 from giftpanel.sources.csv_files import read_csv
+from giftpanel.sources.listing import fingerprint
 
 
 class Inputs:
@@ -28,6 +29,11 @@ class Inputs:
         """Where an input lies."""
         return f"{self._data_dir}/{name}.parquet"
 
+    def fingerprint(self, *names: str) -> str:
+        """A text that changes whenever a file of these inputs is added, removed or rewritten."""
+        forms = (f"{self._data_dir}/{name}{suffix}" for name in names for suffix in (".parquet", ".csv", ""))
+        return ", ".join(filter(None, (fingerprint(self._spark, location) for location in forms)))
+
     def records(self) -> DataFrame:
         """The register's extract: one row per delivered record, its fields still raw text."""
         return self._read_extract("contribution_records", CONTRIBUTION_HEADERS)

@@ -43,7 +43,7 @@ def live_town_population(estimates: DataFrame, folder: str, town_codes: DataFram
     Spark does not split hot keys in a stream that has state, and the dictionary may be too large to
     broadcast. So each batch is coded as a batch job, and its rows compete with the stored winners.
     """
-    table = KeyedTable(estimates.sparkSession, folder, TOWN_POPULATION, ["year", "town_code"])
+    table = KeyedTable(estimates.sparkSession, folder, TOWN_POPULATION, ["town_code", "year"], is_sorted=True)
     winners = partial(greatest_row, keys=table.keys, order=["month", "released_at", "population"])
 
     def keep_winners(batch: DataFrame, _: int) -> None:
@@ -91,14 +91,15 @@ def stream_per_resident(spark: SparkSession, data_dir: str, project_dir: str | N
     inputs, folder = Inputs(spark, data_dir), f"{project_folder(spark, project_dir)}/live_rates"
     keep = partial(live_rates, estimates=inputs.population_estimates(), province_codes=inputs.province_codes())
     schema = columns_of(RECORDS, "contributor_province", *DATE_AND_AMOUNT)
-    return follow(spark, inputs.path("contribution_records"), schema, folder, keep)
+    fixed = inputs.fingerprint("population_estimates", "province_codes")
+    return follow(spark, inputs.path("contribution_records"), schema, folder, keep, fixed)
 
 
 def stream_town_population(spark: SparkSession, data_dir: str, project_dir: str | None = None) -> DataFrame:
     """Stream town releases and revisions, in any order, into a stored table of yearly populations."""
     inputs, folder = Inputs(spark, data_dir), f"{project_folder(spark, project_dir)}/live_town_population"
     keep = partial(live_town_population, town_codes=inputs.town_codes())
-    return follow(spark, inputs.path("town_estimates"), TOWN_ESTIMATES, folder, keep)
+    return follow(spark, inputs.path("town_estimates"), TOWN_ESTIMATES, folder, keep, inputs.fingerprint("town_codes"))
 
 
 def stream_weekly_checks(spark: SparkSession, data_dir: str, project_dir: str | None = None) -> DataFrame:

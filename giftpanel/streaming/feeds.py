@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from giftpanel.errors import InputChangedError
+from giftpanel.runtime.journal import Journal
 from giftpanel.runtime.paths import SharedPath
 from giftpanel.runtime.workspace import scratch_scope
 from giftpanel.schemas import conform
 from giftpanel.sinks.tables import KeyedTable
+from giftpanel.sources.listing import fingerprint
 
 # A backlog is taken in several portions, so that a stop loses only part of the work.
 PORTIONS = 3
@@ -60,45 +63,69 @@ def mirror(aggregate: DataFrame, folder: str, keys: list[str]) -> LiveTable:
     return LiveTable(each_batch(aggregate, folder, lambda changed, _: table.upsert(changed)), table.read)
 
 
-def follow(spark: SparkSession, source: str, schema: StructType, folder: str, keep: Keeper) -> DataFrame:
+def follow(
+    spark: SparkSession, source: str, schema: StructType, folder: str, keep: Keeper, fixed_inputs: str = ""
+) -> DataFrame:
     """Bring the table that ``keep(feed, folder)`` maintains up to date with ``source``, and return it.
 
-    A folder is read where it lies. Given the same ``folder`` again, the stream resumes from its checkpoint
-    and takes in only the files that are new or were left over. A single file is taken in once. ``schema``
-    need only have the columns that the stream uses.
+    Given the same ``folder`` again, the stream resumes from its checkpoint and takes in what is new or was left
+    over: the files added to a folder, or the rows added at the end of a single file. ``schema`` need only have
+    the columns that the stream uses.
+
+    A stream cannot take back what it has counted. It therefore raises :class:`InputChangedError` if a single file's
+    earlier rows have changed, or if ``fixed_inputs`` has, the fingerprint of the other tables that it builds on.
     """
     location = SharedPath(spark, source)
-    if location.is_file():
-        return _take_in_file(spark.read.parquet(source), schema, folder, keep)
-    portion = min(location.size() // PORTIONS + 1, MAX_BATCH_BYTES)
-    return keep(read_feed(spark, source, schema, portion), folder).catch_up()
+    origin, origins = {"is_file": location.is_file(), "fixed_inputs": fixed_inputs}, _journal(spark, folder, "_origin")
+    n_bytes = location.size()
+    if not origins.latest()[0] and not SharedPath(spark, f"{folder}/_checkpoint").exists():
+        origins.add(origin, after=0)
+    if origins.latest()[1] != origin:
+        raise InputChangedError(f"{folder} was built from other inputs; start again in a new project folder")
+    if origin["is_file"]:
+        return _take_in_file(spark, source, schema, folder, keep)
+    return keep(read_feed(spark, source, schema, min(n_bytes // PORTIONS + 1, MAX_BATCH_BYTES)), folder).catch_up()
+
+
+def _journal(spark: SparkSession, folder: str, name: str) -> Journal:
+    return Journal(SharedPath(spark, f"{folder}/feed/{name}"))
 
 
-def _take_in_file(rows: DataFrame, schema: StructType, folder: str, keep: Keeper) -> DataFrame:
-    """A stream cannot stop inside a file, so its rows are cut into consecutive portions that land one at a time.
+def _take_in_file(spark: SparkSession, source: str, schema: StructType, folder: str, keep: Keeper) -> DataFrame:
+    """A stream cannot stop inside a file, so its new rows are cut into consecutive portions that land one at a time.
 
     The stream is resumed for each portion, and a later call continues with those that are left.
     """
-    spark = rows.sparkSession
-    feed = SharedPath(spark, f"{folder}/feed")
-    waiting, landed = feed / "waiting", feed / "landed"
-    if not waiting.exists():
-        draft = feed / f"draft-{uuid4().hex}"
-        _write_portions(rows, schema, str(draft))
-        draft.move_to(waiting)
+    feed, versions = SharedPath(spark, f"{folder}/feed"), _journal(spark, folder, "_versions")
+    number, copied = versions.latest()
+    waiting = [name for name in copied.get("portions", []) if (feed / name).exists()]
+    if copied.get("fingerprint") != (current := fingerprint(spark, source)):
+        draft = uuid4().hex
+        extent = _copy_new_rows(spark.read.parquet(source), schema, copied, str(feed / draft))
+        waiting += [name for n in range(PORTIONS) if (feed / (name := f"{draft}/portion={n}")).exists()]
+        versions.add(extent | {"fingerprint": current, "portions": waiting}, after=number)
+
+    landed = feed / "landed"
     landed.make_folder()
     live = keep(read_feed(spark, str(landed), schema), folder)
-    for number in range(PORTIONS):
-        if (portion := waiting / f"portion={number}").exists():
-            portion.move_to(landed / f"portion-{number}")
-        table = live.catch_up()
-    return table
-
-
-def _write_portions(rows: DataFrame, schema: StructType, folder: str) -> None:
-    """Write each portion as enough files to keep all cores busy during its batch."""
-    n_rows = max(rows.count(), 1)
-    portion = F.floor(rows.metadataColumn("_metadata")["row_index"] * PORTIONS / n_rows)
-    per_file = max(n_rows // (PORTIONS * rows.sparkSession.sparkContext.defaultParallelism) + 1, _MIN_ROWS_PER_FILE)
-    writer = conform(rows, schema).withColumn("portion", portion).write.option("maxRecordsPerFile", per_file)
-    writer.partitionBy("portion").parquet(folder)
+    for name in waiting:
+        (feed / name).move_to(landed / name.replace("/portion=", "-"))
+        live.catch_up()
+    return live.read() if waiting else live.catch_up()
+
+
+def _copy_new_rows(rows: DataFrame, schema: StructType, copied: dict, folder: str) -> dict:
+    """Write the rows after those ``copied`` before as portions, and return the file's row count and checksum."""
+    position, n_copied = rows.metadataColumn("_metadata")["row_index"], copied.get("n_rows", 0)
+    mark = F.xxhash64(position, *schema.names, *map(F.isnull, schema.names))
+    marks = rows.select(mark.alias("all"), F.when(position < n_copied, mark).alias("earlier"))
+    n_rows, checksum, earlier = marks.agg(F.count("*"), F.bit_xor("all"), F.bit_xor("earlier")).first()
+    if earlier != copied.get("checksum"):
+        raise InputChangedError("rows that the stream has taken in have changed; start again in a new project folder")
+
+    n_new = max(n_rows - n_copied, 1)
+    # Each portion is enough files to keep all cores busy during its batch.
+    per_file = max(n_new // (PORTIONS * rows.sparkSession.sparkContext.defaultParallelism) + 1, _MIN_ROWS_PER_FILE)
+    portions = conform(rows, schema).withColumn("portion", F.floor((position - n_copied) * PORTIONS / n_new))
+    portions.where("portion >= 0").write.option("maxRecordsPerFile", per_file).partitionBy("portion").parquet(folder)
+    return {"n_rows": n_rows, "checksum": checksum}

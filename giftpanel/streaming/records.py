@@ -25,7 +25,7 @@ from giftpanel.plans.ingest.downloads import (
     problems_in,
 )
 from giftpanel.register import CONTRIBUTION_HEADERS
-from giftpanel.runtime.workspace import materialise, materialise_measured, project_folder
+from giftpanel.runtime.workspace import materialise, project_folder
 from giftpanel.schemas import AMENDMENTS, ARCHIVES, LONG, RECORDS, TEXT, columns_of, no_rows, schema_of
 from giftpanel.sinks.tables import KeyedTable, Table
 from giftpanel.sources.inputs import Inputs
@@ -37,12 +37,13 @@ CURRENT_DOWNLOADS = schema_of(file_name=TEXT, archive_id=LONG)
 
 def live_distinct_records(records: DataFrame, folder: str) -> LiveTable:
     """Each record once. Rows that differ only in ``filed_at`` are deliveries of the same record."""
-    table = Table(records.sparkSession, folder, DISTINCT_RECORDS)
+    table = Table(records.sparkSession, folder, DISTINCT_RECORDS, sort_by=["record_id"])
 
     def append_unseen(batch: DataFrame, number: int) -> None:
+        same_ids = look_up(table.read_near(batch), batch.select("record_id").distinct(), ["record_id"], "left_semi")
         unseen = (
             batch.withColumn("stored", F.lit(False))
-            .unionByName(_with_ids_of(table.read(), batch).withColumn("stored", F.lit(True)))
+            .unionByName(same_ids.withColumn("stored", F.lit(True)))
             .groupBy(*DISTINCT_RECORDS.names)
             .agg(F.bool_or("stored").alias("stored"))
             .where(~F.col("stored"))
@@ -52,20 +53,6 @@ def live_distinct_records(records: DataFrame, folder: str) -> LiveTable:
     return LiveTable(each_batch(records.select(*DISTINCT_RECORDS.names), folder, append_unseen), table.read)
 
 
-def _with_ids_of(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored records whose id occurs in a batch.
-
-    Few ids come again. They are found from the id column alone, so the history's other columns need no
-    shuffle, and their range lets Parquet skip whatever was filed long before.
-    """
-    stored_ids, batch_ids = (rows.select("record_id").distinct() for rows in (history, batch))
-    again, span = materialise_measured(
-        stored_ids.join(batch_ids, "record_id", "left_semi"), least=F.min("record_id"), greatest=F.max("record_id")
-    )
-    nearby = history.where(F.col("record_id").between(span["least"], span["greatest"]))
-    return look_up(nearby, again, ["record_id"], "left_semi")
-
-
 def live_amended_trend(amendments: DataFrame, folder: str, records: DataFrame) -> LiveTable:
     """Totals per year and party that start from fixed ``records`` and follow a stream of amendments."""
     spark = records.sparkSession
@@ -115,7 +102,8 @@ def stream_amended_trend(spark: SparkSession, data_dir: str, project_dir: str |
     inputs, folder = Inputs(spark, data_dir), f"{project_folder(spark, project_dir)}/live_amended_trend"
     keep = partial(live_amended_trend, records=inputs.records())
     schema = columns_of(AMENDMENTS, "record_id", *DECISION.names, "recipient_party", *DATE_AND_AMOUNT)
-    return follow(spark, inputs.path("contribution_amendments"), schema, folder, keep)
+    fixed = inputs.fingerprint("contribution_records")
+    return follow(spark, inputs.path("contribution_amendments"), schema, folder, keep, fixed)
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str, project_dir: str | None = None) -> DataFrame:

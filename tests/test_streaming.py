@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from giftpanel import jobs
+from giftpanel.errors import InputChangedError
 from giftpanel.runtime.paths import SharedPath
 from giftpanel.runtime.workspace import shared_root
 from giftpanel.schemas import AMENDMENTS, ARCHIVES, RECORDS, TEXT, TOWN_ESTIMATES, schema_of
@@ -16,7 +17,7 @@ from giftpanel.streaming.feeds import read_feed
 from giftpanel.streaming.records import DISTINCT_RECORDS, live_distinct_records
 from tests import brute_force
 from tests.odd_rows import odd_amendments, odd_records
-from tests.support import assert_same_rows, download_row, extract, gift, read_input, write_input, zipped
+from tests.support import ESTIMATES, assert_same_rows, download_row, extract, gift, read_input, write_input, zipped
 
 FILED = odd_records(300, seed=2)
 
@@ -49,6 +50,24 @@ def test_the_panel_takes_in_new_files_and_survives_a_crash(spark, tmp_path, monk
     assert len(list((tmp_path / "live_panel" / "_checkpoint" / "commits").glob("[0-9]"))) == 3
 
 
+def test_a_file_that_grows_is_followed_across_a_crash_and_other_changes_are_refused(spark, tmp_path, monkeypatch):
+    def run(records: list[dict]):
+        write_input(tmp_path, "contribution_records", RECORDS, records)
+        return jobs.stream_per_resident(spark, str(tmp_path), str(tmp_path))
+
+    records = [gift(n, monetary_amount=str(10**n)) for n in range(3)]
+    write_input(tmp_path, "population_estimates", ESTIMATES, [("2016-01", "Ontario", "1000")])
+    with crash_after_commits(monkeypatch, 1):
+        run(records[:2])
+    assert_same_rows(run(records), [(2016, "on", 111, 1000, 111.0)])
+    for changed in (records[:2], [gift(9), *records]):
+        with pytest.raises(InputChangedError, match="have changed"):
+            run(changed)
+    write_input(tmp_path, "population_estimates", ESTIMATES, [("2016-01", "Ontario", "2000")])
+    with pytest.raises(InputChangedError, match="other inputs"):
+        run(records)
+
+
 def test_each_record_is_appended_once_across_a_crash(spark, tmp_path, monkeypatch):
     folder = str(tmp_path)
     write_input(tmp_path, "contribution_records", RECORDS, FILED)

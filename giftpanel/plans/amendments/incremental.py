@@ -1,8 +1,9 @@
 """Keep stored totals current from new records and amendments, without summing everything again."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +14,19 @@ from giftpanel.functions.periods import within
 from giftpanel.operators.joins import look_up
 from giftpanel.plans.amendments.merge import DECISION, deciding_amendments, is_withdrawal
 from giftpanel.plans.cleaning import clean
+from giftpanel.runtime.journal import Journal
+from giftpanel.runtime.paths import SharedPath
 from giftpanel.runtime.workspace import materialise, project_folder, scratch_scope
-from giftpanel.schemas import AMOUNT, LONG, PANEL_KEY_TYPES, PANEL_KEYS, TOTAL, schema_of
+from giftpanel.schemas import AMENDMENTS, AMOUNT, LONG, PANEL_KEY_TYPES, PANEL_KEYS, RECORDS, TEXT, TOTAL, schema_of
 from giftpanel.sinks.tables import KeyedTable, Position, Table
 from giftpanel.sources.inputs import Inputs
+from giftpanel.sources.listing import FILES, list_files, read_listed
 
 INCREMENT_CUTS = (date(2019, 10, 1), date(2019, 11, 1))
 
 # ``n_amounts`` tells a cell whose readable amounts cancel out from one that has none left.
 _MEASURES = {"n_records": LONG, "n_amounts": LONG, "amount": TOTAL}
+_FEEDS = {"contribution_records": RECORDS, "contribution_amendments": AMENDMENTS}
 
 
 class AmendedTotals:
@@ -38,28 +43,38 @@ class AmendedTotals:
         key_types = {key: PANEL_KEY_TYPES[key] for key in keys}
         entry = schema_of(record_id=LONG, **key_types, amount=AMOUNT)
         self._totals = KeyedTable(spark, f"{folder}/totals", schema_of(**key_types, **_MEASURES), keys)
-        self._filed = Table(spark, f"{folder}/filed", entry)
-        self._decided = KeyedTable(spark, f"{folder}/decided", StructType([*entry, *DECISION]), ["record_id"])
+        self._filed = Table(spark, f"{folder}/filed", entry, sort_by=["record_id"])
+        verdict = StructType([*entry, *DECISION])
+        self._decided = KeyedTable(spark, f"{folder}/decided", verdict, ["record_id"], is_sorted=True)
 
     def read(self) -> DataFrame:
         """The keys, ``n_records`` and ``amount``, which is null for a cell without a readable amount."""
         amount = F.when(F.col("n_amounts") > 0, F.col("amount")).alias("amount")
         return self._totals.read().select(*self._keys, "n_records", amount)
 
-    def finished_position(self) -> Position | None:
-        """The position of the last increment that was applied in full."""
-        return self._decided.position()
+    def clear(self, position: Position) -> None:
+        """Forget all records and amendments."""
+        for table in (self._totals, self._filed, self._decided):
+            table.clear(position)
 
-    def started_position(self) -> Position | None:
-        """The position of the last increment that reached the totals. It must be finished before the next."""
-        return self._totals.position()
+    def rests_on(self, records: DataFrame, amendments: DataFrame) -> bool:
+        """Whether every row that the totals were built from is still among these."""
+        sources = ((self._filed, records), (self._decided, amendments))
+        return all(table.read().exceptAll(clean(rows, *table.schema.names)).isEmpty() for table, rows in sources)
 
-    @scratch_scope()
     def apply(self, amendments: DataFrame, position: Position, records: DataFrame | None = None) -> None:
         """Add one increment of raw amendments and perhaps records, rewriting only the cells that it touches."""
+        self._apply(amendments, position, None if records is None else clean(records, "record_id", *self._fields))
+
+    def apply_unseen(self, amendments: DataFrame, position: Position, records: DataFrame) -> None:
+        """Like :meth:`apply`, for rows that include all those applied before."""
+        self._apply(amendments, position, clean(records, "record_id", *self._fields).exceptAll(self._filed.read()))
+
+    @scratch_scope()
+    def _apply(self, amendments: DataFrame, position: Position, entries: DataFrame | None) -> None:
         if self._decided.has_applied(position):
             return
-        staged = [] if records is None else [self._filed.stage(clean(records, "record_id", *self._fields))]
+        staged = [] if entries is None else [self._filed.stage(entries)]
         verdicts = materialise(self._new_verdicts(amendments))
         cells = self._updated_cells(self._movements(self._filed.read_staged(*staged), verdicts))
         self._totals.upsert(cells, position, delete_where=F.col("n_records") == 0)
@@ -77,14 +92,14 @@ class AmendedTotals:
 
     def _movements(self, arrivals: DataFrame, verdicts: DataFrame) -> DataFrame:
         """The rows that enter the totals (``sign`` 1) and those that leave them (``sign`` -1)."""
-        amended = self._decided.read().select("record_id").union(verdicts.select("record_id"))
+        amended = self._decided.read_near(arrivals).select("record_id").union(verdicts.select("record_id"))
         newly_amended = verdicts.where(F.col("overrules").isNull()).select("record_id")
         overruled = verdicts.where(F.col("overrules").isNotNull()).select("overrules.*")
         counts = ~is_withdrawal(F.col("change_kind"))
         parts = [
             (look_up(arrivals, amended, ["record_id"], "left_anti"), 1),
             (verdicts.where(counts), 1),
-            (look_up(self._filed.read(), newly_amended, ["record_id"], "left_semi"), -1),
+            (look_up(self._filed.read_near(newly_amended), newly_amended, ["record_id"], "left_semi"), -1),
             (overruled.where(counts), -1),
         ]
         return reduce(DataFrame.union, (rows.select(*self._fields, F.lit(sign).alias("sign")) for rows, sign in parts))
@@ -103,17 +118,61 @@ class AmendedTotals:
         return look_up(changes, self._totals.read(), self._keys, "left").select(*self._keys, *updated)
 
 
-def catch_up(totals: AmendedTotals, records: DataFrame, amendments: DataFrame, until: date) -> None:
-    """Apply what was filed or amended before ``until`` and is not applied yet.
+class FollowedTotals:
+    """Amended totals that follow the files of the two inputs.
 
-    The input must be complete up to ``until``: a row that appears later with an earlier time is not seen.
+    Rows come months late and out of order, so progress is the list of the files applied, never a time in the data.
+    New files are simply added. If a file was rewritten, the input is compared with what was applied: rows that are
+    new are added, and if a row is gone the totals are built again.
     """
-    for end in (totals.started_position(), until.isoformat()):
-        start = totals.finished_position()
-        if end is not None and (start is None or start < end):
-            span = [start and datetime.fromisoformat(start), datetime.fromisoformat(end)]
-            new_records = records.where(within(F.col("filed_at"), *span))
-            totals.apply(amendments.where(within(F.col("amended_at"), *span)), end, new_records)
+
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
+        self._spark = spark
+        self._totals = AmendedTotals(spark, folder, keys)
+        self._listings = Table(spark, f"{folder}/applied_files", StructType([*FILES, *schema_of(feed=TEXT)]))
+        self._runs = Journal(SharedPath(spark, f"{folder}/_runs"))
+
+    def catch_up(self, inputs: Inputs, cuts: Sequence[date] = ()) -> DataFrame:
+        """Apply all that is not applied yet, and return the totals. A build from nothing is divided at ``cuts``."""
+        feeds = (list_files(self._spark, inputs.path(name)).withColumn("feed", F.lit(name)) for name in _FEEDS)
+        files, last = reduce(DataFrame.union, feeds), self._runs.latest()[1]
+        applied = self._listings.read_staged(*last.get("files", []))
+        if last and applied.exceptAll(files).isEmpty():
+            self._finish_run()
+            if files.exceptAll(applied).isEmpty():
+                return self._totals.read()
+            run = {"method": "add", "skipped_files": last["files"]}
+        elif last.get("finished") and self._totals.rests_on(*_read_feeds(files)):
+            run = {"method": "compare"}
+        else:
+            run = {"method": "build", "cuts": [cut.isoformat() for cut in sorted(cuts)]}
+        self._runs.add(run | {"files": [self._listings.stage(files)]}, after=self._runs.latest()[0])
+        self._finish_run()
+        return self._totals.read()
+
+    def _finish_run(self) -> None:
+        """Carry out the last recorded run. Its increments have fixed positions, so none of them counts twice."""
+        number, run = self._runs.latest()
+        if run.get("finished"):
+            return
+        listed, skipped = (self._listings.read_staged(*run.get(key, [])) for key in ("files", "skipped_files"))
+        records, amendments = _read_feeds(listed.exceptAll(skipped))
+        if run["method"] == "build":
+            self._totals.clear(f"run {number:010d}")
+        apply = self._totals.apply_unseen if run["method"] == "compare" else self._totals.apply
+        for step, span in enumerate(pairwise([None, *map(date.fromisoformat, run.get("cuts", [])), None])):
+            position = f"run {number:010d} step {step:05d}"
+            apply(_during(amendments, "amended_at", *span), position, _during(records, "filed_at", *span))
+        self._runs.add(run | {"finished": True}, after=number)
+
+
+def _read_feeds(files: DataFrame) -> list[DataFrame]:
+    return [read_listed(files.where(F.col("feed") == name), schema) for name, schema in _FEEDS.items()]
+
+
+def _during(rows: DataFrame, moment: str, start: date | None, end: date | None) -> DataFrame:
+    """The rows of a span of time. Those without a time belong to the last."""
+    return rows.where(within(F.col(moment), start, end) | (F.col(moment).isNull() & F.lit(end is None)))
 
 
 def panel_incremental_refresh(
@@ -121,13 +180,7 @@ def panel_incremental_refresh(
 ) -> DataFrame:
     """Bring a stored, amended panel up to date: to each of ``cuts`` in turn, then to the end of the input.
 
-    Run again on the same project folder, it applies only what has arrived since.
+    Run again on the same project folder, it applies only what has arrived since, however old that is.
     """
-    inputs = Inputs(spark, data_dir)
-    records, amendments = inputs.records(), inputs.amendments()
-    panel = AmendedTotals(spark, f"{project_folder(spark, project_dir)}/amended_panel", PANEL_KEYS)
-    (newest,) = records.select("filed_at").union(amendments.select("amended_at")).agg(F.max("filed_at")).first()
-    if newest is not None:
-        for until in [*(cut for cut in cuts if cut <= newest.date()), newest + timedelta(microseconds=1)]:
-            catch_up(panel, records, amendments, until)
-    return panel.read().withColumnRenamed("amount", "monetary_amount")
+    panel = FollowedTotals(spark, f"{project_folder(spark, project_dir)}/amended_panel", PANEL_KEYS)
+    return panel.catch_up(Inputs(spark, data_dir), cuts).withColumnRenamed("amount", "monetary_amount")

@@ -1,6 +1,7 @@
 """Read and write whole files from inside tasks, for the cases that Spark has no file format for."""
 
 import hashlib
+import io
 import posixpath
 from functools import cached_property
 from typing import BinaryIO
@@ -28,6 +29,45 @@ def open_file(url: str) -> BinaryIO:
     return store.open_input_stream(path, compression=None)
 
 
+def open_seekable(url: str) -> BinaryIO:
+    """Open a file for reading in any order. A read that fails raises :class:`StorageError`."""
+    return io.BufferedReader(_RandomAccessFile(url), _COPY_BYTES)
+
+
+class StorageError(Exception):
+    """The storage failed. Decompressors raise ``OSError`` for bad content, and this must not be taken for that."""
+
+
+class _RandomAccessFile(io.RawIOBase):
+    def __init__(self, url: str):
+        store, path = open_store(url)
+        self._file = store.open_input_file(path)
+        self._url, self._size, self._position = url, self._file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + {io.SEEK_SET: 0, io.SEEK_CUR: self._position, io.SEEK_END: self._size}[whence]
+        if position < 0:
+            raise OSError("a position before the start of the file")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        n_bytes = min(len(buffer), self._size - self._position)
+        try:
+            data = self._file.read_at(n_bytes, self._position) if n_bytes > 0 else b""
+        except OSError as error:
+            raise StorageError(f"cannot read {self._url}") from error
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+
 class FolderWriter:
     """Writes files below one folder so that a lost or repeated task never leaves half a file in place."""
 

@@ -18,7 +18,7 @@ from giftpanel.runtime.session import ship_with_tasks
 from giftpanel.runtime.task_files import FolderWriter
 from giftpanel.runtime.workspace import materialise
 from giftpanel.schemas import LONG, TEXT, schema_of
-from giftpanel.sources.archives import file_entries, find_damage
+from giftpanel.sources.archives import Packed, file_entries, find_damage, open_packed, packed_column
 
 UNPACKED = schema_of(
     archive_id=LONG, member_name=TEXT, status=TEXT, n_bytes=LONG, sha256=TEXT, path=TEXT, damage=TEXT
@@ -61,19 +61,20 @@ def extract_archives(archives: DataFrame, folder: str) -> DataFrame:
     """
     writer = _writer(archives, folder)
 
-    def expand(archive_id: int, zip_bytes: bytes) -> Iterator[tuple]:
-        if damage := find_damage(zip_bytes):
+    def expand(archive_id: int, packed: Packed) -> Iterator[tuple]:
+        if damage := find_damage(packed):
             yield archive_id, None, "damaged", None, None, None, damage
             return
-        with zipfile.ZipFile(io.BytesIO(zip_bytes)) as archive:
+        with open_packed(packed) as file, zipfile.ZipFile(file) as archive:
             entries = file_entries(archive)
-            own_folder = f"{archive_id}/{hashlib.sha256(zip_bytes).hexdigest()[:_DIGEST_CHARACTERS]}"
+            file.seek(0)
+            own_folder = f"{archive_id}/{hashlib.file_digest(file, 'sha256').hexdigest()[:_DIGEST_CHARACTERS]}"
             for name, path in safe_paths(entries).items():
                 with archive.open(entries[name]) as stream:
                     url, n_bytes, sha256 = writer.write(f"{own_folder}/{path}", stream)
                 yield archive_id, name, "ok", n_bytes, sha256, url, None
 
-    return flat_map(archives.select("archive_id", "zip_bytes"), expand, UNPACKED)
+    return flat_map(archives.select("archive_id", packed_column(archives)), expand, UNPACKED)
 
 
 def write_texts(rows: DataFrame, name: Column, text: Column, folder: str) -> None:

@@ -1,7 +1,7 @@
-"""Read zip archives that arrive as rows of ``archive_id``, ``file_name`` and ``zip_bytes``.
+"""Read zip archives that arrive as rows of ``archive_id``, ``file_name`` and ``zip_bytes`` or ``zip_path``.
 
 An archive is intact if it is a complete zip file whose members all pass their checksums. Members are
-streamed, so a task holds the packed archive but never an unpacked member.
+streamed, so a task never holds an unpacked member. An archive that is given by its path may have any size.
 """
 
 import io
@@ -11,17 +11,27 @@ import zipfile
 import zlib
 from collections.abc import Iterator, Mapping
 from fnmatch import fnmatchcase
+from functools import reduce
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from giftpanel.operators.flat_map import flat_map
+from giftpanel.operators.joins import spread
 from giftpanel.operators.ordered import number_rows
 from giftpanel.runtime.session import ship_with_tasks
+from giftpanel.runtime.task_files import open_seekable
 from giftpanel.schemas import LONG, TEXT, TIMESTAMP, schema_of
 from giftpanel.sources.csv_blocks import BLOCK_BYTES, cut_into_blocks
 from giftpanel.sources.csv_files import BLOCK, missing_headers, parse_blocks
+from giftpanel.sources.listing import list_files
+
+# The bytes of an archive, or where they lie.
+Packed = bytes | str
+
+MAX_BROADCAST_IDS = 4_000_000
 
 _INSPECTION = schema_of(archive_id=LONG, file_name=TEXT, damage=TEXT, member_name=TEXT, header=TEXT)
 _MEMBER_BLOCKS = StructType([*schema_of(archive_id=LONG, file_name=TEXT, member_name=TEXT), *BLOCK])
@@ -43,17 +53,37 @@ _DAMAGE = (
 
 def read_zip_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``.zip`` files below a folder as archive rows, numbered in the order they were saved."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.zip", recursiveFileLookup=True)
-    files = reader.load(folder)
-    numbers = number_rows(files.select("modificationTime", "path"), [], ["modificationTime", "path"], "number")
-    return files.join(numbers.select("path", "number"), "path").select(
-        F.col("number").alias("archive_id"),
+    numbered = number_rows(list_files(spark, folder, "*.zip"), [], ["modified_ms", "path"], "archive_id")
+    return spread(numbered, "archive_id").select(
+        "archive_id",
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast(TIMESTAMP).alias("fetched_at"),
-        F.col("content").alias("zip_bytes"),
+        F.timestamp_millis("modified_ms").cast(TIMESTAMP).alias("fetched_at"),
+        F.col("path").alias("zip_path"),
     )
 
 
+def packed_column(archives: DataFrame) -> str:
+    """The name of the column whose values :func:`open_packed` takes."""
+    return "zip_path" if "zip_path" in archives.columns else "zip_bytes"
+
+
+def open_packed(packed: Packed) -> BinaryIO:
+    """An archive as a file."""
+    return open_seekable(packed) if isinstance(packed, str) else io.BytesIO(packed)
+
+
+def select_archives(archives: DataFrame, chosen: DataFrame, max_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """The archives whose ``archive_id`` is in ``chosen``.
+
+    The ids travel to the archives and never the other way. They are counted and broadcast in parts of about
+    ``max_ids``, and each part takes one scan.
+    """
+    ids = chosen.select("archive_id")
+    n_parts = ids.count() // max_ids + 1
+    parts = (ids.where(F.pmod(F.xxhash64("archive_id"), F.lit(n_parts)) == part) for part in range(n_parts))
+    return reduce(DataFrame.union, (archives.join(F.broadcast(part), "archive_id", "left_semi") for part in parts))
+
+
 def inspect_archives(archives: DataFrame, members: str, headers: Mapping[str, str]) -> DataFrame:
     """Check every archive, and the header of each member whose name matches the glob ``members``.
 
@@ -61,12 +91,12 @@ def inspect_archives(archives: DataFrame, members: str, headers: Mapping[str, st
     damaged, gives one row without a ``member_name``; ``damage`` then says what is wrong with it.
     """
 
-    def expand(archive_id: int, file_name: str, zip_bytes: bytes) -> Iterator[tuple]:
-        damage = find_damage(zip_bytes)
-        found = [] if damage else [(name, _header_of(stream)) for name, stream in open_members(zip_bytes, members)]
+    def expand(archive_id: int, file_name: str, packed: Packed) -> Iterator[tuple]:
+        damage = find_damage(packed)
+        found = [] if damage else [(name, _header_of(stream)) for name, stream in open_members(packed, members)]
         yield from ((archive_id, file_name, damage, *member) for member in found or [(None, None)])
 
-    inspected = flat_map(archives.select("archive_id", "file_name", "zip_bytes"), expand, _INSPECTION)
+    inspected = flat_map(archives.select("archive_id", "file_name", packed_column(archives)), expand, _INSPECTION)
     lacking = F.when(F.col("member_name").isNotNull(), missing_headers(F.col("header"), headers.values()))
     return inspected.withColumn("missing_headers", lacking).drop("header")
 
@@ -84,11 +114,11 @@ def read_members(
     The archives must be intact. A short record gets nulls, and surplus fields are ignored.
     """
 
-    def expand(archive_id: int, file_name: str, zip_bytes: bytes) -> Iterator[tuple]:
-        for name, stream in open_members(zip_bytes, members):
+    def expand(archive_id: int, file_name: str, packed: Packed) -> Iterator[tuple]:
+        for name, stream in open_members(packed, members):
             yield from ((archive_id, file_name, name, *block) for block in cut_into_blocks(stream, block_bytes))
 
-    blocks = flat_map(archives.select("archive_id", "file_name", "zip_bytes"), expand, _MEMBER_BLOCKS)
+    blocks = flat_map(archives.select("archive_id", "file_name", packed_column(archives)), expand, _MEMBER_BLOCKS)
     return (
         parse_blocks(blocks, headers)
         .where((F.size("missing_headers") == 0) & F.col("record").isNotNull())
@@ -96,16 +126,17 @@ def read_members(
     )
 
 
-def find_damage(zip_bytes: bytes) -> str | None:
+def find_damage(packed: Packed) -> str | None:
     """Say why an archive is not intact, or return None if it is."""
-    try:
-        with zipfile.ZipFile(io.BytesIO(zip_bytes)) as archive:
-            for entry in archive.infolist():
-                with archive.open(entry) as stream:
-                    while stream.read(BLOCK_BYTES):
-                        pass
-    except _DAMAGE as error:
-        return str(error) or type(error).__name__
+    with open_packed(packed) as file:
+        try:
+            with zipfile.ZipFile(file) as archive:
+                for entry in archive.infolist():
+                    with archive.open(entry) as stream:
+                        while stream.read(BLOCK_BYTES):
+                            pass
+        except _DAMAGE as error:
+            return str(error) or type(error).__name__
     return None
 
 
@@ -114,9 +145,9 @@ def file_entries(archive: zipfile.ZipFile) -> dict[str, zipfile.ZipInfo]:
     return {entry.filename: entry for entry in archive.infolist() if not entry.filename.endswith("/")}
 
 
-def open_members(zip_bytes: bytes, members: str) -> Iterator[tuple[str, io.BufferedIOBase]]:
+def open_members(packed: Packed, members: str) -> Iterator[tuple[str, io.BufferedIOBase]]:
     """Yield the name and an open stream for each file whose name matches the glob ``members``."""
-    with zipfile.ZipFile(io.BytesIO(zip_bytes)) as archive:
+    with open_packed(packed) as file, zipfile.ZipFile(file) as archive:
         for name, entry in file_entries(archive).items():
             if fnmatchcase(name, members):
                 with archive.open(entry) as stream:

@@ -16,10 +16,10 @@ from giftpanel.plans.ingest.downloads import PROBLEMS
 from giftpanel.register import CONTRIBUTION_HEADERS
 from giftpanel.schemas import ARCHIVES
 from giftpanel.sinks.files import UNPACKED, download, safe_paths
-from giftpanel.sinks.tables import Table
-from giftpanel.sources.archives import find_damage
+from giftpanel.sinks.tables import Table, unused_folders
+from giftpanel.sources.archives import find_damage, read_zip_folder, select_archives
 from tests import brute_force
-from tests.support import assert_same_rows, download_row, extract, read_input, rows_of, write_input, zipped
+from tests.support import assert_same_rows, download_row, extract, plan_nodes, read_input, rows_of, write_input, zipped
 
 
 def with_bad_checksum() -> bytes:
@@ -90,11 +90,39 @@ def test_unpacking_writes_and_lists_every_member(spark, data_dir, archives, tmp_
     archive_unpack(spark, str(data_dir), str(tmp_path))
     assert_same_rows(archive_unpack(spark, str(data_dir), str(tmp_path)), expected)
     listing = Table(spark, str(tmp_path / "unpacked_files"), UNPACKED).read().where("status = 'ok'")
+    (folder,) = (tmp_path / "unpacked_files" / "data").glob("files-*")
     for number, sha256, url in rows_of(listing.select("archive_id", "sha256", "path")):
         file = Path(url.removeprefix("file:")).resolve()
-        assert file.relative_to(tmp_path / "unpacked_files" / "files").parts[0] == str(number)
+        assert file.relative_to(folder).parts[0] == str(number)
         assert hashlib.sha256(file.read_bytes()).hexdigest() == sha256
-    assert sum(file.is_file() for file in (tmp_path / "unpacked_files" / "files").rglob("*")) == listing.count()
+    assert sum(file.is_file() for file in folder.rglob("*")) == listing.count()
+
+
+def test_after_the_downloads_change_the_current_folder_holds_only_the_listed_files(spark, tmp_path):
+    before = [download_row(n, f"{n}.zip", zipped({"old.csv": "old"})) for n in range(3)]
+    after = [download_row(0, "0.zip", zipped({"new.csv": "new"})), download_row(1, "1.zip", b"cut off")]
+    for downloads in (before, after):
+        write_input(tmp_path, "contribution_archives", ARCHIVES, downloads)
+        archive_unpack(spark, str(tmp_path), str(tmp_path))
+    table = tmp_path / "unpacked_files"
+    (current,) = set((table / "data").glob("files-*")) - set(map(Path, unused_folders(spark, str(table))))
+    assert [file.name for file in current.rglob("*") if file.is_file()] == ["new.csv"]
+
+
+def test_chosen_archives_are_not_shuffled_even_in_several_parts(spark, data_dir, archives, no_broadcasts):
+    stored = spark.read.parquet(str(data_dir / "contribution_archives.parquet"))
+    chosen = select_archives(stored, stored.where("archive_id % 2 = 0"), max_ids=10)
+    assert_same_rows(chosen.select("archive_id"), [(n,) for row in archives if (n := row["archive_id"]) % 2 == 0])
+    exchanged = [node.output().toString() for node in plan_nodes(chosen) if node.nodeName().endswith("Exchange")]
+    assert len(exchanged) > 1 and not any("zip_bytes" in columns for columns in exchanged)
+
+
+def test_zip_files_are_opened_by_path_and_a_missing_one_is_not_taken_for_damaged(spark, tmp_path):
+    (tmp_path / "a b.zip").write_bytes(zipped({"a.csv": extract("1")}))
+    ((*_, path),) = rows_of(read_zip_folder(spark, str(tmp_path)))
+    assert path.endswith("/a b.zip") and find_damage(path) is None
+    with pytest.raises(FileNotFoundError):
+        find_damage(f"{path}.gone")
 
 
 def test_records_come_from_each_files_newest_intact_download(spark, data_dir, archives, tmp_path, caplog):

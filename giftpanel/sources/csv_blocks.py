@@ -13,6 +13,8 @@ from typing import BinaryIO
 from giftpanel.runtime.session import ship_with_tasks
 
 BLOCK_BYTES = 1 << 20
+# A quote that is not closed within this many bytes counts as never closed.
+MAX_RECORD_BYTES = 128 << 20
 
 # These patterns mean the same to Python and to Java. A quote opens a quoted field only at a field's start.
 QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -21,6 +23,7 @@ _PIECE = rf'[^"\r\n]++|(?<![^,\n]){QUOTED_FIELD}|(?<=[^,\n])"|\r(?!\n)'
 RECORD = rf'(?:{_PIECE}|")++'
 
 _RECORD = re.compile(RECORD)
+_FIRST_RECORD = re.compile(rf"{RECORD}(?:\r?\n)?".encode())
 _FINISHED_RECORDS = re.compile(rf"(?:(?:{_PIECE})*+\r?\n)*+".encode())
 # A quote that neither starts a field nor is doubled leaves no field open, whatever came before it.
 _CLOSING_QUOTE = re.compile(rb'[^,\n"]"(?=[^"])')
@@ -46,12 +49,22 @@ def cut_into_blocks(stream: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterato
 
 
 def _whole_records(stream: BinaryIO, block_bytes: int) -> Iterator[bytes]:
-    pending = stream.read(max(block_bytes, len(codecs.BOM_UTF8))).removeprefix(codecs.BOM_UTF8)
-    while more := stream.read(max(block_bytes, len(pending) - block_bytes)):
-        if end := _end_of_last_record(pending):
-            yield pending[:end]
-        pending = pending[end:] + more
-    yield pending
+    """The window in which a record must end doubles until one does, or until its open quote is given up on."""
+    pending = bytearray(stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8))
+    window = block_bytes
+    while True:
+        while len(pending) <= window and (more := stream.read(block_bytes)):
+            pending += more
+        if len(pending) <= block_bytes:
+            yield bytes(pending)
+            return
+        end = _end_of_last_record(pending[:window])
+        if not end and window < min(len(pending), MAX_RECORD_BYTES):
+            window *= 2
+            continue
+        end, window = end or _FIRST_RECORD.match(pending, 0, window).end(), block_bytes
+        yield bytes(pending[:end])
+        del pending[:end]
 
 
 def _end_of_last_record(data: bytes) -> int:

@@ -99,7 +99,17 @@ def _header_names(header: Column) -> Column:
 
 
 def _split_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    """Most records quote no field or every field, and a plain split is much quicker for them than the pattern."""
+    n_bytes = F.octet_length(record)
+    inside = F.substring(record.cast("binary"), 2, n_bytes - 2).cast("string")
+    # A record with only plain fields in quotes has no line break, so one can stand in for each separator.
+    lined = F.replace(inside, F.lit('","'), F.lit("\n"))
+    all_quoted = record.startswith('"') & record.endswith('"') & (n_bytes > 1) & ~record.contains("\n")
+    return (
+        F.when(~record.contains('"'), F.split(record, ","))
+        .when(all_quoted & ~lined.contains('"'), F.split(lined, "\n"))
+        .otherwise(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1))
+    )
 
 
 def _unquote(field: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import io
 import random
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -12,6 +13,7 @@ from giftpanel.plans.ingest.extracts import EXTRACT_QUARANTINE
 from giftpanel.register import CONTRIBUTION_HEADERS
 from giftpanel.schemas import LONG, TEXT, schema_of
 from giftpanel.sinks.tables import Table
+from giftpanel.sources import csv_blocks
 from giftpanel.sources.csv_blocks import cut_into_blocks
 from giftpanel.sources.csv_files import parse_blocks, text_blocks
 from tests.brute_force import bound, csv_records
@@ -63,6 +65,22 @@ def test_large_blocks_are_cut_between_records_whatever_quotes_lie_near_the_cut()
     assert found == csv_records(text)[1]
 
 
+@pytest.mark.parametrize("ending", ["", 'far too late"\n'], ids=["never closed", "closed beyond the limit"])
+def test_an_unclosed_quote_leaves_the_blocks_small(monkeypatch, ending):
+    monkeypatch.setattr(csv_blocks, "MAX_RECORD_BYTES", 16_000)
+    records = 'x,"open\n' + "x,y\n" * 50_000 + ending
+    blocks = [block for _, _, block in cut_into_blocks(io.BytesIO(f"a,b\n{records}".encode()), 1000)]
+    assert max(map(len, blocks)) <= 1000 and "".join(blocks) == f"\n{records}"
+
+
+def test_records_that_quote_every_field_are_split_like_any_other(spark):
+    records = list(product([*FIELDS, '","', ",", '",'], repeat=2))
+    text = "a,b\n" + "".join(",".join('"' + field.replace('"', '""') + '"' for field in row) + "\n" for row in records)
+    blocks = text_blocks(frame(spark, FILES, [(1, "", text)]), "file_id", "csv_text")
+    parsed = parse_blocks(blocks, {"a": "a", "b": "b"})
+    assert_same_rows(parsed.select("a", "b", "n_fields"), [(a or None, b or None, 2) for a, b in records])
+
+
 def test_fields_bind_by_header_however_a_file_is_cut(spark, files):
     blocks = text_blocks(frame(spark, FILES, [(n, "", text) for n, text in files.items()]), "file_id", "csv_text", 64)
     parsed = parse_blocks(blocks, CONTRIBUTION_HEADERS).where("record IS NOT NULL AND size(missing_headers) = 0")

@@ -1,19 +1,32 @@
-"""Link the texts of a block that lie within two edits of each other, exactly, however large the block."""
+"""Link the texts of a block that lie within two edits of each other, exactly, however large the block.
 
-from itertools import combinations
+Texts are compared only in small groups. In a crowded group, the beginning and end that all share are cut off, which
+changes no distance. What is then short is linked without comparing at all. What is still long is dealt into narrower
+groups, in which only a quarter of it can differ, and these are treated in the same way.
+"""
+
+from collections.abc import Callable
+from functools import reduce
+from itertools import combinations, count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from giftpanel.operators.joins import look_up, spread
-from giftpanel.runtime.workspace import materialise_counted
+from giftpanel.runtime.workspace import materialise, materialise_counted, materialise_measured
 
 MAX_EDITS = 2
 
-# Up to this many texts, comparing within a block costs less than making signatures for it.
+# Up to this many texts, comparing within a group costs less than making signatures for it.
 SMALL_BLOCK = 48
 _LONGEST_SHORT_TEXT = 40
 _N_SEGMENTS = 8
+# Three Unicode noncharacters, other ones at each depth, stand between two segments. Two edits cannot touch all of
+# them, so the segments are compared apart.
+_FIRST_FENCE = 0xFDD0
+
+# A row stands for the whole ``name``, and ``text`` is the part of it that can differ within its group.
+_GROUP = ["group", "block"]
 
 
 def near_links(rows: DataFrame, block: str, text: str, small_block: int = SMALL_BLOCK) -> DataFrame:
@@ -23,27 +36,51 @@ def near_links(rows: DataFrame, block: str, text: str, small_block: int = SMALL_
     and is read several times; a link may be reported more than once. ``small_block`` only chooses between
     exact methods and does not affect what is connected.
     """
-    texts = rows.select(F.col(block).alias("block"), F.col(text).alias("text"))
-    sizes = texts.groupBy("block").count()
-    crowded, n_crowded = materialise_counted(sizes.where(F.col("count") > small_block).select("block"))
-    links = _compare_directly(look_up(texts, crowded, ["block"], "left_anti"))
-    if n_crowded:
-        crowd = spread(look_up(texts, crowded, ["block"], "left_semi"), "text")
-        links = links.union(_link_by_deletions(crowd)).union(_link_by_segments(crowd))
-    return links.toDF(block, text, "other")
+    texts = rows.select(F.lit(0).cast("long"), block, text, text).toDF(*_GROUP, "name", "text")
+    links = []
+    for depth in count():
+        crowded, n_crowded = materialise_counted(_crowded_groups(texts, small_block))
+        links.append(_pairs_within(look_up(texts, crowded, _GROUP, "left_anti"), depth).where(_is_near()))
+        if not n_crowded:
+            break
+        middle = F.substr("text", F.col("n_before") + 1, F.length("text") - F.col("n_before") - F.col("n_after"))
+        trimmed = look_up(texts, crowded, _GROUP).select(*_GROUP, "name", middle.alias("text"))
+        crowd, measured = materialise_measured(trimmed, longest=F.max(F.length("text")))
+        links.append(_link_by_deletions(spread(crowd, "name")))
+        if measured["longest"] <= _LONGEST_SHORT_TEXT:
+            break
+        texts = materialise(_narrower_groups(spread(crowd, "name"), depth))
+    return reduce(DataFrame.union, links).toDF(block, text, "other")
 
 
 def _is_near() -> Column:
-    return F.levenshtein("text", "other", MAX_EDITS) > 0
+    return F.levenshtein("name", "other", MAX_EDITS) > 0
 
 
-def _compare_directly(texts: DataFrame) -> DataFrame:
-    blocks = texts.groupBy("block").agg(F.collect_list("text").alias("texts")).where(F.size("texts") > 1)
-    return (
-        blocks.withColumn("text", F.explode("texts"))
-        .select("block", "text", F.explode("texts").alias("other"))
-        .where((F.col("text") < F.col("other")) & _is_near())
+def _crowded_groups(texts: DataFrame, small_block: int) -> DataFrame:
+    """The large groups, with the lengths of the beginning and the end that all their texts share."""
+
+    def n_shared(key: Callable[[str], Column]) -> Column:
+        least, greatest = F.min(key("text")), F.max(key("text"))
+        lengths = F.sequence(F.lit(0), F.length(least))
+        return F.array_max(F.filter(lengths, lambda n: F.left(least, n) == F.left(greatest, n)))
+
+    large = texts.groupBy(*_GROUP).count().where(F.col("count") > small_block)
+    n_before = n_shared(F.col)
+    n_after = F.least(n_shared(F.reverse), F.min(F.length("text")) - n_before)
+    members = look_up(texts, large, _GROUP, "left_semi")
+    return members.groupBy(*_GROUP).agg(n_before.alias("n_before"), n_after.alias("n_after"))
+
+
+def _pairs_within(texts: DataFrame, depth: int) -> DataFrame:
+    """Each pair once, although below the top level two names can share several groups."""
+    groups = texts.groupBy(*_GROUP).agg(F.collect_list("name").alias("names")).where(F.size("names") > 1)
+    pairs = (
+        groups.withColumn("name", F.explode("names"))
+        .select("block", "name", F.explode("names").alias("other"))
+        .where(F.col("name") < F.col("other"))
     )
+    return pairs.distinct() if depth else pairs
 
 
 def _link_by_deletions(texts: DataFrame) -> DataFrame:
@@ -51,19 +88,19 @@ def _link_by_deletions(texts: DataFrame) -> DataFrame:
 
     Two texts are near if deleting characters leaves the same rest, with at most two gaps between them.
     Among the texts with one rest, those with the same gaps are all near each other, and so are those
-    with fewer than two gaps. Each such group is linked to its least text, and so is any text that has
+    with fewer than two gaps. Each such group is linked to its least name, and so is any text that has
     a gap in common with the second kind of group.
     """
-    text, gaps, has_few = F.col("text"), F.col("gaps"), F.col("has_few_gaps")
-    rest = ["signature", "block", "rest"]
+    name, gaps, has_few = F.col("name"), F.col("gaps"), F.col("has_few_gaps")
+    rest = ["signature", *_GROUP, "rest"]
     same_gaps, same_rest = Window.partitionBy(*rest, "gaps"), Window.partitionBy(*rest)
     shares_a_gap = gaps.bitwiseAND(F.bit_or(F.when(has_few, gaps)).over(same_rest)) != 0
     return (
-        _shared_deletions(texts.where(F.length(text) <= _LONGEST_SHORT_TEXT + MAX_EDITS))
-        .withColumn("least_alike", F.min(text).over(same_gaps))
-        .withColumn("least_with_few", F.when(shares_a_gap, F.min(F.when(has_few, text)).over(same_rest)))
-        .select("block", "text", F.explode(F.array("least_alike", "least_with_few")).alias("other"))
-        .where(text != F.col("other"))
+        _shared_deletions(texts.where(F.length("text") <= _LONGEST_SHORT_TEXT + MAX_EDITS))
+        .withColumn("least_alike", F.min(name).over(same_gaps))
+        .withColumn("least_with_few", F.when(shares_a_gap, F.min(F.when(has_few, name)).over(same_rest)))
+        .select("block", "name", F.explode(F.array("least_alike", "least_with_few")).alias("other"))
+        .where(name != F.col("other"))
     )
 
 
@@ -83,42 +120,39 @@ def _shared_deletions(texts: DataFrame) -> DataFrame:
     return (
         texts.withColumn("i", F.explode(F.sequence(F.lit(1), length + 1)))
         .withColumn("j", F.explode(F.sequence(i + 1, F.greatest(length, i) + 1)))
-        .withColumn("signature", F.xxhash64("block", rest))
+        .withColumn("signature", F.xxhash64(*_GROUP, rest))
         .withColumn("n_alike", F.count("*").over(Window.partitionBy("signature")))
         .where(F.col("n_alike") > 1)
         .withColumns({"rest": rest, "gaps": gaps, "has_few_gaps": j > length})
     )
 
 
-def _link_by_segments(texts: DataFrame) -> DataFrame:
+def _narrower_groups(texts: DataFrame, depth: int) -> DataFrame:
     """Long texts: two edits touch at most two segments of the shorter one, and the rest is found unchanged.
 
-    A signature is a text without two of its segments, and the longer text tries each way in which those
-    two can have changed in length. Texts that share a signature are then compared in full.
+    A group is a text without two of its segments, and the longer text tries each way in which those two can
+    have changed in length. A group matters only if it has a second member, and one that did not have to try.
     """
-    growths = [(a, b) for a in range(-1, 3) for b in range(-1, 3) if a + b >= 0 and abs(a) + abs(b) <= MAX_EDITS]
-    long_texts = texts.where(F.length("text") > _LONGEST_SHORT_TEXT)
-    # The optimiser does not see how far the signatures multiply the rows, so it must not pick a broadcast.
-    index = _segment_signatures(long_texts, [(0, 0)]).withColumnRenamed("text", "other").hint("merge")
-    candidates = _segment_signatures(long_texts, growths).join(index, ["signature", "block"])
-    return candidates.where((F.col("text") != F.col("other")) & _is_near()).select("block", "text", "other")
-
-
-def _segment_signatures(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
-    segment_pairs = F.lit([list(pair) for pair in combinations(range(_N_SEGMENTS), 2)])
+    growths = [[a, b] for a in range(-1, 3) for b in range(-1, 3) if a + b >= 0 and abs(a) + abs(b) <= MAX_EDITS]
+    segment_pairs = [list(pair) for pair in combinations(range(_N_SEGMENTS), 2)]
     first, second = F.col("segments")[0], F.col("segments")[1]
-    first_growth, second_growth = F.col("growth")[0], F.col("growth")[1]
-    length = F.length("text") - first_growth - second_growth
-
-    def stretch(start_segment: Column, end_segment: Column, shift: Column) -> Column:
-        start, end = (F.floor(length * segment / _N_SEGMENTS).cast("int") for segment in (start_segment, end_segment))
-        return F.substr("text", start + shift + 1, end - start)
-
-    before = stretch(F.lit(0), first, F.lit(0))
-    between = stretch(first + 1, second, first_growth)
-    after = stretch(second + 1, F.lit(_N_SEGMENTS), first_growth + second_growth)
-    return (
-        texts.withColumn("segments", F.explode(segment_pairs))
-        .withColumn("growth", F.explode(F.lit([list(growth) for growth in growths])))
-        .select("block", "text", F.xxhash64(length, first, second, before, between, after).alias("signature"))
+    first_growth, growth = F.col("growths")[0], F.col("growths")[0] + F.col("growths")[1]
+    length = F.length("text") - growth
+    borders = [(0, 0), (first, 0), (first + 1, first_growth), (second, first_growth), (second + 1, growth)]
+    cuts = [*(F.floor(length * n / _N_SEGMENTS).cast("int") + shift for n, shift in borders), F.length("text")]
+    before, one, between, other, after = (F.substr("text", a + 1, b - a) for a, b in zip(cuts, cuts[1:]))
+    fence = "".join(chr(_FIRST_FENCE + 3 * depth + n) for n in range(3))
+    entries = materialise(
+        texts.where(F.length("text") > _LONGEST_SHORT_TEXT)
+        .withColumn("segments", F.explode(F.lit(segment_pairs)))
+        .withColumn("growths", F.explode(F.lit(growths)))
+        .select(
+            F.xxhash64("group", length, first, second, before, between, after).alias("group"),
+            "block",
+            "name",
+            F.concat(one, F.lit(fence), other).alias("text"),
+            (F.col("growths") == F.lit([0, 0])).alias("is_own"),
+        )
     )
+    groups = entries.groupBy(*_GROUP).agg(((F.count("*") > 1) & F.bool_or("is_own")).alias("matters"))
+    return look_up(entries.drop("is_own"), groups.where("matters"), _GROUP, "left_semi")

@@ -8,18 +8,22 @@ shared one, and what they share is settled by their *trails*, their hubs up to t
 the same trail a smaller set is always at least as similar to any third set. So at each hub only the
 ``n + 1`` smallest sets of each trail can be anyone's partner, and a set's first hub needs no partners at
 all, because one shared member is too few. All candidates are then counted in full, hubs included.
+
+The pairs that share other members, and a few neighbours at each set's rarest hub, are counted first. They give
+every set a *floor*, the score of its ``n``-th best so far. The length of the shorter trail bounds what two sets can
+share, so a set seeks no partners at hubs, and takes none of sizes, with which it could not reach its floor.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from giftpanel.operators.joins import look_up, spread
-from giftpanel.operators.ordered import accumulate
+from giftpanel.operators.ordered import accumulate, number_rows
 from giftpanel.operators.ranking import top_rows
 from giftpanel.runtime.workspace import materialise, materialise_counted
 
 MIN_SHARED = 2
-HUB_DEGREE = 256
+HUB_DEGREE = 64
 
 
 def most_similar_sets(rows: DataFrame, n: int, hub_degree: int = HUB_DEGREE) -> DataFrame:
@@ -35,9 +39,18 @@ def most_similar_sets(rows: DataFrame, n: int, hub_degree: int = HUB_DEGREE) ->
 
     shared = _shared_members(look_up(memberships, hubs, ["member"], "left_anti"))
     if n_hubs:
-        hub_memberships = look_up(look_up(memberships, hubs, ["member"]), sizes, ["set"])
-        shared = _add_shared_hubs(shared, _with_trails(hub_memberships), n, hub_degree)
-
+        ranked = number_rows(hubs.withColumn("rarity", -F.col("degree")), [], ["rarity", "member"], "hub")
+        trails = _with_trails(look_up(look_up(memberships, ranked, ["member"]), sizes, ["set"]), hub_degree)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))
+        masks = materialise(trails.groupBy("set", "word").agg(F.bit_or(bit).alias("mask")))
+        shared = materialise(_add_shared_hubs(_summed(shared.union(_uncounted(_neighbours(trails, n)))), masks))
+        floors = _best(shared, sizes, n).where(F.col("place") == n).select("set", F.col("jaccard").alias("floor"))
+        further = _summed(_uncounted(_hub_candidates(trails, masks, floors, n)))
+        shared = shared.union(_add_shared_hubs(further.join(shared, ["set", "other"], "left_anti"), masks))
+    return _best(shared, sizes, n)
+
+
+def _best(shared: DataFrame, sizes: DataFrame, n: int) -> DataFrame:
     sized = look_up(shared.where(F.col("n_shared") >= MIN_SHARED), sizes, ["set"])
     sized = look_up(sized, sizes.toDF("other", "other_size"), ["other"])
     jaccard = F.col("n_shared") / (F.col("size") + F.col("other_size") - F.col("n_shared"))
@@ -59,49 +72,75 @@ def _shared_members(memberships: DataFrame) -> DataFrame:
     )
 
 
-def _with_trails(hub_memberships: DataFrame) -> DataFrame:
-    """Add each hub's ``depth`` in its set, the set's ``n_hubs``, and the ``trail`` as a 128-bit checksum."""
+def _with_trails(hub_memberships: DataFrame, lot_size: int) -> DataFrame:
+    """Add each hub's ``depth`` in its set, the set's ``n_hubs``, and the ``trail`` as a 128-bit checksum.
+
+    A hub is one ``bit`` in a ``word`` of 64, and its sets are dealt into lots, so that no task gets a whole hub.
+    """
     marks = {half: F.xxhash64(F.lit(half), "member").cast("decimal(20,0)") for half in ("high", "low")}
-    marked = hub_memberships.withColumns({"rarity": -F.col("degree"), "one": F.lit(1), **marks})
-    walked = accumulate(marked, ["set"], ["rarity", "member"], ["one", *marks])
-    trail = F.struct("running_high", "running_low").alias("trail")
-    counts = [F.col("running_one").alias("depth"), F.col("total_one").alias("n_hubs")]
-    return materialise(walked.select("set", "size", "member", "degree", trail, *counts))
-
-
-def _add_shared_hubs(shared: DataFrame, trails: DataFrame, n: int, hub_degree: int) -> DataFrame:
-    """Add the candidate pairs that share only hubs, and add every pair's shared hubs to its count."""
-    candidates = shared.union(_hub_candidates(trails, n, hub_degree).withColumn("n_shared", F.lit(0)))
-    pairs = materialise(_summed(candidates))
-
-    # Go through the hubs of whichever set has fewer, and keep those that the other set has too.
-    n_hubs = trails.where(F.col("depth") == 1).select("set", "n_hubs")
-    counted = look_up(look_up(pairs, n_hubs, ["set"]), n_hubs.toDF("other", "other_n_hubs"), ["other"])
-    has_fewer = F.col("n_hubs") <= F.col("other_n_hubs")
+    walked = accumulate(hub_memberships.withColumns({"one": F.lit(1), **marks}), ["set"], ["hub"], ["one", *marks])
+    n_lots = F.ceil(F.col("degree") / lot_size)
+    added = {
+        "trail": F.struct("running_high", "running_low"),
+        "depth": F.col("running_one"),
+        "n_hubs": F.col("total_one"),
+        "word": F.shiftright("hub", 6),
+        "bit": (F.col("hub") % 64).cast("int"),
+        "n_lots": n_lots,
+        "lot": F.pmod(F.xxhash64("set"), n_lots),
+    }
+    return materialise(walked.withColumns(added).select("set", "size", "hub", *added))
+
+
+def _neighbours(trails: DataFrame, n: int) -> DataFrame:
+    """Likely partners: the sets next in size among those with the same rarest hub."""
+    following = Window.partitionBy("hub", "lot").orderBy("size", "trail", "set").rowsBetween(1, n)
+    rarest = trails.where(F.col("depth") == F.col("n_hubs")).withColumn("others", F.collect_list("set").over(following))
+    return rarest.select("set", F.explode("others").alias("other"))
+
+
+def _hub_candidates(trails: DataFrame, masks: DataFrame, floors: DataFrame, n: int) -> DataFrame:
+    """The others that could reach a set's floor by hubs alone. Each is met at one hub per word, the rarest shared."""
+    deep = look_up(trails.where(F.col("depth") >= MIN_SHARED), masks, ["set", "word"])
+    seekers = look_up(deep, floors, ["set"], "left").where(_may_reach_floor(F.col("depth"), F.col("depth")))
+    partners = top_rows(deep, ["hub", "trail"], ["size", "set"], n + 1).select(
+        "hub",
+        F.col("set").alias("other"),
+        *(F.col(name).alias(f"other_{name}") for name in ("size", "depth", "mask")),
+        F.explode(F.sequence(F.lit(0), F.col("n_lots") - 1)).alias("lot"),
+    )
+    return (
+        spread(seekers, "hub", "lot")
+        .join(partners.hint("merge"), ["hub", "lot"])
+        .where(F.expr("(mask & other_mask) >>> bit = 1") & (F.col("set") != F.col("other")))
+        .where(_may_reach_floor(F.least("depth", "other_depth"), F.col("other_size")))
+        .select("set", "other")
+    )
+
+
+def _may_reach_floor(most_shared: Column, other_size: Column) -> Column:
+    return most_shared / (F.col("size") + other_size - most_shared) >= F.coalesce("floor", F.lit(0.0))
+
+
+def _add_shared_hubs(pairs: DataFrame, masks: DataFrame) -> DataFrame:
+    """Go through the words of whichever set has fewer, and add the hubs that the other has too to a pair's count."""
+    pairs, n_words = materialise(pairs), masks.groupBy("set").count()
+    counted = look_up(look_up(pairs, n_words, ["set"]), n_words.toDF("other", "other_count"), ["other"])
+    has_fewer = F.col("count") <= F.col("other_count")
     walks = counted.select(
         F.when(has_fewer, F.col("set")).otherwise(F.col("other")).alias("set"),
         F.when(has_fewer, F.col("other")).otherwise(F.col("set")).alias("other"),
     )
-    hubs_of = trails.select("set", "member")
-    walked = look_up(walks, hubs_of, ["set"])
-    in_both = look_up(walked, hubs_of.toDF("other", "member"), ["other", "member"], "left_semi")
-    return _summed(pairs.union(_lesser_first(in_both).withColumn("n_shared", F.lit(1))))
-
-
-def _hub_candidates(trails: DataFrame, n: int, hub_degree: int) -> DataFrame:
-    seekers = trails.where(F.col("depth") >= MIN_SHARED)
-    partners = top_rows(seekers, ["member", "trail"], ["size", "set"], n + 1)
-    # A hub's sets are dealt into lots that each meet a copy of its partners, so no task gets a whole hub.
-    n_lots = F.ceil(F.col("degree") / hub_degree)
-    dealt = seekers.select("member", "set", F.pmod(F.xxhash64("set"), n_lots).alias("lot"))
-    every_lot = F.explode(F.sequence(F.lit(0), n_lots - 1))
-    copied = partners.select("member", F.col("set").alias("other"), every_lot.alias("lot"))
-    met = spread(dealt, "member", "lot").join(copied.hint("merge"), ["member", "lot"])
-    return _lesser_first(met.where(F.col("set") != F.col("other")))
-
-
-def _lesser_first(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.least("set", "other").alias("set"), F.greatest("set", "other").alias("other"))
+    met = look_up(look_up(walks, masks, ["set"]), masks.toDF("other", "word", "other_mask"), ["other", "word"])
+    return _summed(pairs.union(_lesser_first(met, F.expr("bit_count(mask & other_mask)"))))
+
+
+def _uncounted(pairs: DataFrame) -> DataFrame:
+    return _lesser_first(pairs, F.lit(0))
+
+
+def _lesser_first(pairs: DataFrame, n_shared: Column) -> DataFrame:
+    return pairs.select(F.least("set", "other"), F.greatest("set", "other"), n_shared).toDF("set", "other", "n_shared")
 
 
 def _summed(pairs: DataFrame) -> DataFrame:

@@ -1,51 +1,46 @@
 """Ridge regression on categorical factors."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Sequence
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftpanel.operators.joins import look_up
-from giftpanel.runtime.workspace import materialise, materialise_counted
+from giftpanel.operators.ordered import number_rows
+from giftpanel.runtime.workspace import materialise, materialise_measured
 
-# Normal equations with up to this many entries (about 50 MB) are fetched; larger ones stay distributed.
-MAX_FETCHED_ENTRIES = 2_000_000
-_TOLERANCE = 1e-13
+# The preconditioner inverts the equations among this many of the commonest values, which takes 32 MB.
+DENSE_VALUES = 2000
+_TOLERANCE = 1e-11
 
 
 def fit_effects(
-    rows: DataFrame,
-    factors: Sequence[str],
-    response: str,
-    penalty: float,
-    max_fetched_entries: int = MAX_FETCHED_ENTRIES,
+    rows: DataFrame, factors: Sequence[str], response: str, penalty: float, dense_values: int = DENSE_VALUES
 ) -> DataFrame:
     """One ``effect`` per ``factor`` and ``value``, with its number ``n`` of rows.
 
     The effects minimise the squared error of the centred response plus ``penalty`` times their own
     squares. The rows are read once, to count how often values occur together; those counts are the
-    normal equations, which conjugate gradients solve with one number per value in memory.
+    normal equations. They and all vectors stay in DataFrames, so there may be any number of values.
+    ``dense_values`` only decides how many steps the solution takes.
     """
-    counts, n_entries = materialise_counted(_co_occurrences(rows, factors, response))
-    is_diagonal = F.col("b").isNull()
-    levels = materialise(counts.where(is_diagonal).withColumn("id", F.monotonically_increasing_id()))
-    links = counts.where(~is_diagonal)
+    counts = materialise(_co_occurrences(rows, factors, response))
+    alone = counts.where(F.col("b").isNull()).withColumn("rarity", -F.col("n"))
+    levels, sums = materialise_measured(
+        number_rows(alone, [], ["rarity", "a"], "id"), mean=F.try_divide(F.sum("response"), F.sum("n"))
+    )
+    links = counts.where(F.col("b").isNotNull())
     for end in ("a", "b"):
         links = look_up(links, levels.select(F.col("a").alias(end), F.col("id").alias(f"id_{end}")), [end])
-    links = links.select("id_a", "id_b", "n")
-
-    diagonal = levels.select("id", "n", "response").toArrow().sort_by("id")
-    ids, sizes, sums = (column.to_numpy() for column in diagonal.columns)
-    centred = sums - sizes * sums.sum() / max(sizes.sum(), 1)
-    fits_here = n_entries <= max_fetched_entries
-    off_diagonal = _fetched_product(links, ids) if fits_here else _distributed_product(materialise(links), ids)
-    effects = _solve(sizes + penalty, off_diagonal, centred)
+    diagonal = levels.select("id", F.col("id").alias("other"), (F.col("n") + float(penalty)).alias("weight"))
+    matrix = materialise(diagonal.union(links.select("id_a", "id_b", "n")).union(links.select("id_b", "id_a", "n")))
 
-    solved = rows.sparkSession.createDataFrame(pa.table({"id": ids, "effect": effects}))
-    return levels.join(solved, "id").select("a.factor", "a.value", "n", "effect")
+    centred = F.col("response") - F.col("n") * (sums["mean"] or 0.0)
+    start = levels.select("id", "a", "n", (F.col("n") + penalty).alias("diagonal"), centred.alias("residual"))
+    return _solve(matrix, start, dense_values).select("a.factor", "a.value", "n", "effect")
 
 
 def _co_occurrences(rows: DataFrame, factors: Sequence[str], response: str) -> DataFrame:
@@ -63,38 +58,42 @@ def _co_occurrences(rows: DataFrame, factors: Sequence[str], response: str) -> D
     )
 
 
-Product = Callable[[np.ndarray], np.ndarray]
-
-
-def _fetched_product(links: DataFrame, ids: np.ndarray) -> Product:
-    id_a, id_b, n = (column.to_numpy() for column in links.toArrow().columns)
-    a, b = np.searchsorted(ids, id_a), np.searchsorted(ids, id_b)
-    return lambda x: np.bincount(a, n * x[b], len(ids)) + np.bincount(b, n * x[a], len(ids))
-
-
-def _distributed_product(links: DataFrame, ids: np.ndarray) -> Product:
-    both_ways = links.union(links.select("id_b", "id_a", "n"))
-
-    def multiply(x: np.ndarray) -> np.ndarray:
-        vector = links.sparkSession.createDataFrame(pa.table({"id_b": ids, "x": x}))
-        terms = look_up(both_ways, vector, ["id_b"]).groupBy("id_a").agg(F.sum(F.col("n") * F.col("x")))
-        found, values = (column.to_numpy() for column in terms.toArrow().columns)
-        return np.bincount(np.searchsorted(ids, found), values, len(ids))
-
-    return multiply
-
-
-def _solve(diagonal: np.ndarray, off_diagonal: Product, target: np.ndarray) -> np.ndarray:
-    """Conjugate gradients, preconditioned with the diagonal."""
-    solution, residual = np.zeros_like(target), target.copy()
-    direction = residual / diagonal
-    error = residual @ direction
-    small_enough = error * _TOLERANCE**2
+def _solve(matrix: DataFrame, start: DataFrame, dense_values: int) -> DataFrame:
+    """Preconditioned conjugate gradients, in the form of Chronopoulos and Gear that takes one product per step."""
+    inverse = _inverse_of_corner(matrix, dense_values)
+    state = start.withColumns(dict.fromkeys(("effect", "direction", "image"), F.lit(0.0)))
+    guess, error = _preconditioned(state, inverse)
+    small_enough, carried, step = error * _TOLERANCE**2, 0.0, 1.0
     while error > small_enough:
-        image = diagonal * direction + off_diagonal(direction)
-        step = error / (direction @ image)
-        solution += step * direction
-        residual -= step * image
-        previous, error = error, residual @ (residual / diagonal)
-        direction = residual / diagonal + error / previous * direction
-    return solution
+        guessed = state.withColumn("guess", guess)
+        terms = look_up(matrix, guessed.select(F.col("id").alias("other"), "guess"), ["other"])
+        products = terms.groupBy("id").agg(F.sum(F.col("weight") * F.col("guess")).alias("product"))
+        state, sums = materialise_measured(guessed.join(products, "id"), curvature=F.expr("sum(guess * product)"))
+        step = error / (sums["curvature"] - carried * error / step)
+        direction, image = F.col("guess") + carried * F.col("direction"), F.col("product") + carried * F.col("image")
+        moved = {"effect": F.col("effect") + step * direction, "residual": F.col("residual") - step * image}
+        state = state.withColumns({"direction": direction, "image": image, **moved}).drop("guess", "product")
+        previous, (guess, error) = error, _preconditioned(state, inverse)
+        carried = error / previous
+    return state
+
+
+def _inverse_of_corner(matrix: DataFrame, size: int) -> np.ndarray:
+    entries = matrix.where(F.greatest("id", "other") <= size).toArrow()
+    rows, columns, weights = (column.to_numpy() for column in entries.columns)
+    corner = np.zeros((rows.max(initial=0),) * 2)
+    corner[rows - 1, columns - 1] = weights
+    return np.linalg.inv(corner)
+
+
+def _preconditioned(state: DataFrame, inverse: np.ndarray) -> tuple[Column, float]:
+    """The residual as solved by the corner and the other values' diagonal, and its product with the residual."""
+    residual, scaled = F.col("residual"), F.col("residual") / F.col("diagonal")
+    # One row for each value of the corner, and one for all others.
+    parts = state.groupBy(F.least("id", F.lit(len(inverse) + 1))).agg(F.sum(residual), F.sum(residual * scaled))
+    sums = np.array(sorted(parts.collect()), float).reshape(-1, 3)
+    in_corner, outside = sums[: len(inverse), 1], sums[len(inverse) :, 2]
+    solved = inverse @ in_corner
+    listed = F.from_json(F.lit(json.dumps(solved.tolist())), "array<double>")
+    guess = F.when(F.col("id") <= len(inverse), F.get(listed, F.col("id").cast("int") - 1)).otherwise(scaled)
+    return guess, float(in_corner @ solved + outside.sum())

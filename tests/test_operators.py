@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql.types import DoubleType
 
+from giftpanel.operators import overlap, similarity
 from giftpanel.operators.components import connected_components
 from giftpanel.operators.frequent import heavy_hitters
 from giftpanel.operators.joins import as_of_join, recode
@@ -110,11 +111,48 @@ def test_links_do_not_grow_with_the_square_of_a_crowd(spark):
     assert len(crowd) - 1 <= links.count() < 15 * len(crowd)
 
 
+def count_rows_of(monkeypatch, module, name: str) -> list[int]:
+    """Have a step of an operator note how many rows it returns."""
+    step, counts = getattr(module, name), []
+
+    def counted(*arguments):
+        counts.append((rows := step(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(module, name, counted)
+    return counts
+
+
+def test_long_names_that_share_most_of_their_text_are_not_all_compared(spark, monkeypatch):
+    draw, prefix = random.Random(0), "international brotherhood of electrical workers local "
+    numbers = {str(draw.randrange(10**7)) for _ in range(250)}
+    numbers |= {edited(number, 2, draw) for number in sorted(numbers)[:50]}
+    names = {prefix + number for number in numbers} | {f"x{prefix}{min(numbers)}", "z" * 70}
+    comparisons = count_rows_of(monkeypatch, similarity, "_pairs_within")
+    rows = frame(spark, schema_of(place=TEXT, name=TEXT), [("one place", name) for name in names])
+    links = rows_of(near_links(rows, "place", "name").drop("place"))
+    assert brute_force.components(names, links) == brute_force.components(names, brute_force.near_pairs(names))
+    assert sum(comparisons) < 5 * len(names)
+
+
 @pytest.mark.parametrize("hub_degree", [1, 12, 1000], ids=["all hubs", "some hubs", "no hubs"])
 def test_most_similar_sets(spark, hub_degree):
     draw = random.Random(0)
     popularity = [1 / (member + 1) for member in range(120)]
     sets = {number: set(draw.choices(range(120), popularity, k=draw.randint(1, 12))) for number in range(150)}
+    check_most_similar_sets(spark, sets, hub_degree)
+
+
+def test_a_set_meets_a_candidate_once_and_none_that_cannot_reach_its_floor(spark, monkeypatch):
+    draw = random.Random(0)
+    own_members = {n: range(1000 * n, 1000 * n + draw.choice([0, 0, 4, 16, 64, 256])) for n in range(1, 201)}
+    sets = {n: {*draw.sample(range(20), 10), *own} for n, own in own_members.items()}
+    candidates = count_rows_of(monkeypatch, overlap, "_hub_candidates")
+    check_most_similar_sets(spark, sets, overlap.HUB_DEGREE)
+    assert 0 < sum(candidates) < 0.7 * len(sets) ** 2
+
+
+def check_most_similar_sets(spark, sets: dict[int, set[int]], hub_degree: int) -> None:
     expected = []
     for number, members in sets.items():
         others = [(-len(members & m) / len(members | m), other, len(members & m)) for other, m in sets.items()]
@@ -124,8 +162,8 @@ def test_most_similar_sets(spark, hub_degree):
     assert_same_rows(most_similar_sets(rows, 3, hub_degree), expected)
 
 
-@pytest.mark.parametrize("max_fetched_entries", [0, 1000], ids=["distributed", "fetched"])
-def test_effects_solve_the_ridge_problem(spark, max_fetched_entries):
+@pytest.mark.parametrize("dense_values", [0, 3, 1000], ids=["diagonal", "corner", "whole inverse"])
+def test_effects_solve_the_ridge_problem(spark, dense_values):
     draw = random.Random(0)
     rows = [(draw.choice("aab"), draw.choice("axy"), draw.gauss(3, 1)) for _ in range(60)]
     levels = sorted({(factor, row[index]) for row in rows for index, factor in enumerate("fg")})
@@ -134,7 +172,7 @@ def test_effects_solve_the_ridge_problem(spark, max_fetched_entries):
     effects = np.linalg.solve(design.T @ design + 2 * np.eye(len(levels)), design.T @ (response - response.mean()))
     expected = [(*level, int(n), float(effect)) for level, n, effect in zip(levels, design.sum(0), effects)]
     data = frame(spark, schema_of(f=TEXT, g=TEXT, y=DoubleType()), rows)
-    assert_same_rows(fit_effects(data, ["f", "g"], "y", 2.0, max_fetched_entries), expected)
+    assert_same_rows(fit_effects(data, ["f", "g"], "y", 2.0, dense_values), expected)
 
 
 def test_heavy_hitters_keep_their_error_bound(spark):

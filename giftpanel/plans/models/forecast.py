@@ -24,7 +24,8 @@ log = logging.getLogger(__name__)
 
 _SERIES = ["electoral_district", "recipient_party"]
 _LAGS = (1, 2, 3)
-_TRAINING_YEARS = 6
+# Every earlier year is learned from, each with this share of the weight of the year after it.
+_YEARLY_DECAY = 0.8
 
 # The candidates: the mean of any of the three years, and from half to one and a half times that.
 _MIXES = [mix for size in (3, 2, 1) for mix in combinations(_LAGS, size)]
@@ -33,11 +34,11 @@ _PERCENTS = list(range(50, 151, 5))
 _LEAST_SHARE_FORECAST = 0.7
 
 
-def lagged_totals(records: DataFrame, first_year: int, last_year: int) -> DataFrame:
+def lagged_totals(records: DataFrame, last_year: int) -> DataFrame:
     """Per ``target_year`` and series that had money in the three years before it: ``lag_0`` to ``lag_3``."""
     yearly = (
         positive_gifts(records, [*_SERIES, "year"])
-        .where(F.col("year").between(first_year - max(_LAGS), last_year))
+        .where(F.col("year") <= last_year)
         .groupBy(*_SERIES, "year")
         .agg(total("amount").alias("amount"))
     )
@@ -45,7 +46,7 @@ def lagged_totals(records: DataFrame, first_year: int, last_year: int) -> DataFr
     return (
         yearly.withColumn("lag", F.explode(F.lit([0, *_LAGS])))
         .withColumn("target_year", F.col("year") + F.col("lag"))
-        .where(F.col("target_year").between(first_year, last_year))
+        .where(F.col("target_year") <= last_year)
         .groupBy("target_year", *_SERIES)
         .agg(*lags)
         .where(F.greatest(*(f"lag_{lag}" for lag in _LAGS)) > 0)
@@ -71,12 +72,17 @@ def choose_rules(examples: DataFrame, target_years: Sequence[int]) -> DataFrame:
         .groupBy(F.col("target_year").alias("tried_on"), "mix", "percent")
         .agg(F.sum(F.abs(guess - actual)).alias("error"), F.sum(guess).alias("guessed"), F.sum(actual).alias("actual"))
     )
-    too_low = F.sum("guessed") < F.sum("actual") * _LEAST_SHARE_FORECAST
+    age = F.col("target_year") - F.col("tried_on")
+
+    def weighted(name: str) -> Column:
+        return F.sum(F.rint(F.col(name) * F.pow(F.lit(_YEARLY_DECAY), age - 1)))
+
+    too_low = weighted("guessed") < weighted("actual") * _LEAST_SHARE_FORECAST
     standings = (
         trials.withColumn("target_year", F.explode(F.lit(list(target_years))))
-        .where((F.col("target_year") - F.col("tried_on")).between(1, _TRAINING_YEARS))
+        .where(age > 0)
         .groupBy("target_year", "mix", "percent")
-        .agg(too_low.alias("too_low"), F.sum("error").alias("error"))
+        .agg(too_low.alias("too_low"), weighted("error").alias("error"))
     )
     best = F.min(F.struct("too_low", "error", "mix", "percent")).alias("best")
     return standings.groupBy("target_year").agg(best).select("target_year", "best.mix", "best.percent")
@@ -88,7 +94,7 @@ def forecast_districts(records: DataFrame, backtest_year: int) -> DataFrame:
     Without earlier years to learn from, the forecast is the plain three-year mean.
     """
     targets = [backtest_year, backtest_year + 1]
-    examples = with_levels(materialise(lagged_totals(records, backtest_year - _TRAINING_YEARS, backtest_year + 1)))
+    examples = with_levels(materialise(lagged_totals(records, backtest_year + 1)))
     wanted = examples.where(F.col("target_year").isin(targets))
     forecasts = look_up(wanted, choose_rules(examples, targets), ["target_year"], "left").select(
         "target_year",

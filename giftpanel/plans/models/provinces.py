@@ -63,7 +63,10 @@ def impute_provinces(records: DataFrame, province_codes: DataFrame, train_before
     asked = rows.where(~is_training)
     for clue in _clues():
         ballot = votes.where(F.col("clue") == clue).select("value", "vote").toDF(clue, f"by_{clue}")
-        asked = look_up(asked, ballot, [clue], "left")
+        if clue == "anyone":
+            asked = asked.withColumn("by_anyone", ballot.select("by_anyone").scalar())
+        else:
+            asked = look_up(asked, ballot, [clue], "left")
     any_code = province_codes.agg(F.min("province_code")).scalar()
     winner = F.coalesce(F.greatest(*(f"by_{clue}" for clue in _clues()))["code"], any_code)
     baseline = F.coalesce("by_region.code", "by_anyone.code")

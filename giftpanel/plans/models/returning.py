@@ -17,8 +17,10 @@ from giftpanel.sources.inputs import Inputs
 
 log = logging.getLogger(__name__)
 
-_TRAINING_YEARS = 3
-_MEMORY_YEARS = 4
+TRAINING_YEARS = 3
+
+# Each of this many years back is a feature of its own, and all years before them are taken together.
+_RECENT_YEARS = 4
 
 
 def yearly_behaviour(records: DataFrame, first_year: int, last_year: int) -> DataFrame:
@@ -27,7 +29,7 @@ def yearly_behaviour(records: DataFrame, first_year: int, last_year: int) -> Dat
     yearly = (
         positive_gifts(records, [*CONTRIBUTOR, "contribution_date"], ["date_source"])
         .withColumn("year", F.year("contribution_date"))
-        .where(F.col("year").between(first_year - _MEMORY_YEARS, last_year + 1))
+        .where(F.col("year") <= last_year + 1)
         .groupBy(*CONTRIBUTOR, "year")
         .agg(
             F.count("*").alias("n_records"),
@@ -49,8 +51,9 @@ def yearly_behaviour(records: DataFrame, first_year: int, last_year: int) -> Dat
         F.log1p(n_late),
         n_late >= 2,
         F.log1p(records_between(-1, -1)),
-        F.log1p(records_between(-_MEMORY_YEARS, -2)),
-        *(records_between(-lag, -lag) > 0 for lag in range(1, _MEMORY_YEARS + 1)),
+        F.log1p(records_between(-_RECENT_YEARS, -2)),
+        F.log1p(records_between(Window.unboundedPreceding, -_RECENT_YEARS - 1)),
+        *(records_between(-lag, -lag) > 0 for lag in range(1, _RECENT_YEARS + 1)),
     ]
     return yearly.select(
         *CONTRIBUTOR,
@@ -61,15 +64,16 @@ def yearly_behaviour(records: DataFrame, first_year: int, last_year: int) -> Dat
     ).where(F.col("year").between(first_year, last_year))
 
 
-def score_returns(records: DataFrame, year: int) -> DataFrame:
+def score_returns(records: DataFrame, year: int, training_years: int = TRAINING_YEARS) -> DataFrame:
     """Give each contributor of ``year`` a ``probability`` of returning, and log how well it ranks them.
 
-    A logistic regression learns from the three years before, whose outcomes were known by the end of
-    ``year``. If those show only one outcome or none, everyone gets the same smoothed rate.
+    A logistic regression learns from the contributors of the ``training_years`` before, whose outcomes were known
+    by the end of ``year``. Their features cover their whole past. If they show only one outcome or none, everyone
+    gets the same smoothed rate.
     """
     is_past, returned = F.col("year") < year, F.col("returned")
     behaviour, seen = materialise_measured(
-        yearly_behaviour(records, year - _TRAINING_YEARS, year),
+        yearly_behaviour(records, year - training_years, year),
         n_past=F.count_if(is_past),
         n_returned=F.count_if(is_past & returned),
         n_scored=F.count_if(~is_past),
@@ -93,6 +97,11 @@ def _learn_probability(examples: DataFrame) -> Column:
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
-def contributor_return_model(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Score how likely contributors were to give again, tested against the last complete year."""
-    return score_returns(Inputs(spark, data_dir).records(), as_of.year - 2)
+def contributor_return_model(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, training_years: int = TRAINING_YEARS
+) -> DataFrame:
+    """Score how likely contributors were to give again, tested against the last complete year.
+
+    The classifier is fitted on the outcomes of the last ``training_years`` years.
+    """
+    return score_returns(Inputs(spark, data_dir).records(), as_of.year - 2, training_years)

@@ -1,21 +1,21 @@
 """Group the districts whose money is split among the parties in similar ways."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftpanel.functions.money import ratio, total
-from giftpanel.operators.joins import look_up
+from giftpanel.operators.joins import look_up, spread
+from giftpanel.operators.ordered import number_rows
 from giftpanel.plans.cleaning import positive_gifts
-from giftpanel.runtime.workspace import materialise, materialise_counted, materialise_measured
+from giftpanel.runtime.workspace import materialise, materialise_counted, materialise_measured, scratch_folder
+from giftpanel.schemas import INT, TEXT, schema_of
 from giftpanel.sources.inputs import Inputs
 
 _DISTRICT, _PARTY = "electoral_district", "recipient_party"
 _METHODS = ("k_means", "leading_party")
-
-# Clustering gives each of the largest parties an axis and pools the rest, so vectors have a fixed size.
-_OWN_AXES = 31
+_POINTS = schema_of(electoral_district=TEXT, features=VectorUDT(), leading_party=INT)
 
 
 def party_shares(records: DataFrame, min_gifts: int) -> DataFrame:
@@ -38,35 +38,34 @@ def segment_districts(records: DataFrame, n_segments: int, min_gifts: int, seed:
     """
     shares = materialise(party_shares(records, min_gifts))
     by_size = shares.groupBy(_PARTY).agg(F.sum("amount").alias("amount")).orderBy(F.desc("amount"), _PARTY)
-    largest = [row[_PARTY] for row in by_size.take(_OWN_AXES)]
+    largest = [row[_PARTY] for row in by_size.take(n_segments)]
     measured = _distances(shares, materialise(_candidate_segments(shares, largest, n_segments, seed)))
-    spread = {name: F.sum(F.when(F.col("method") == name, F.col("distance") ** 2)) for name in _METHODS}
-    candidates, spreads = materialise_measured(measured, **spread)
+    squares = {name: F.sum(F.when(F.col("method") == name, F.col("distance") ** 2)) for name in _METHODS}
+    candidates, spreads = materialise_measured(measured, **squares)
     best = min(_METHODS, key=lambda name: spreads[name] or 0.0)
     return candidates.where(F.col("method") == best).select(_DISTRICT, "n_records", "segment", "distance")
 
 
 def _candidate_segments(shares: DataFrame, largest: list[str], n_segments: int, seed: int) -> DataFrame:
     """Each district's ``segment`` under each ``method``."""
-    axes = sorted(largest[:n_segments]) + largest[n_segments:]
-    axis = F.array_position(F.lit(axes).cast("array<string>"), F.col(_PARTY))
-    along = [
-        F.coalesce(ratio(F.sum(F.when(F.col("axis") == number, F.col("amount"))), F.sum("amount")), F.lit(0.0))
-        for number in (*range(1, max(len(axes), n_segments) + 1), 0)
-    ]
-    profiles = shares.withColumn("axis", axis).groupBy(_DISTRICT).agg(F.array(*along).alias("profile"))
-    # A fixed layout makes the seeded start of k-means independent of how the input was split.
-    n_tasks = int(shares.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    stored, n_districts = materialise_counted(profiles)
-    points = stored.repartition(min(n_tasks, n_districts // 50_000 + 1), _DISTRICT).sortWithinPartitions(_DISTRICT)
-    leaders = F.slice("profile", 1, n_segments)
-    points = points.withColumns(
-        {
-            "features": array_to_vector("profile"),
-            "leading_party": (F.array_position(leaders, F.array_max(leaders)) - 1).cast("int"),
-        }
+    axes, n_axes = materialise_counted(number_rows(shares.select(_PARTY).distinct(), [], [_PARTY], "axis"))
+    place = F.array_position(F.lit(sorted(largest)).cast("array<string>"), F.col(_PARTY)).cast("int") - 1
+    leader = F.min(F.when(place >= 0, F.struct(-F.col("amount"), place.alias("place"))))["place"]
+    entries = F.sort_array(F.collect_list(F.struct((F.col("axis") - 1).cast("int").alias("axis"), "share")))
+    # No function builds a sparse vector, so the vectors are written in their stored form and read back as such.
+    vector = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(n_axes).alias("size"),
+        entries["axis"].alias("indices"),
+        entries["share"].alias("values"),
     )
-    if n_districts:
+    by_district, folder = look_up(shares, axes, [_PARTY]).groupBy(_DISTRICT), scratch_folder(shares.sparkSession)
+    profiles = by_district.agg(vector.alias("features"), F.coalesce(leader, F.lit(0)).alias("leading_party"))
+    profiles.write.parquet(f"{folder}/points")
+    stored = shares.sparkSession.read.schema(_POINTS).parquet(f"{folder}/points")
+    # A fixed layout makes the seeded start of k-means independent of how the input was split.
+    points = spread(stored, _DISTRICT).sortWithinPartitions(_DISTRICT)
+    if n_axes:
         points = KMeans(k=n_segments, seed=seed, predictionCol="k_means").fit(points).transform(points)
     else:
         points = points.withColumn("k_means", F.col("leading_party"))

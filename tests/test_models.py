@@ -10,7 +10,9 @@ import pytest
 
 from giftpanel import jobs
 from giftpanel.plans.models.forecast import forecast_districts
+from giftpanel.plans.models.projection import project_year_ends
 from giftpanel.plans.models.returning import score_returns
+from giftpanel.plans.models.segments import segment_districts
 from giftpanel.register import PROVINCE_CODES
 from giftpanel.schemas import RECORDS
 from tests.brute_force import cleaned, grouped, summed, to_date
@@ -116,6 +118,38 @@ def test_forecasts_of_dense_series_follow_growth_and_the_election_cycle(spark):
     assert error < 0.07 * sum(money[district, 2018] for district in forecasts)
 
 
+def test_forecasts_learn_from_years_long_past(spark):
+    years = [*range(1990, 2000), 2015, 2016, 2017]
+    rows = [gift(1, received_date=str(year), monetary_amount=str(2 ** (year % 1990 % 25))) for year in years]
+    recent, everything = (
+        dict(rows_of(forecast_districts(frame(spark, RECORDS, known), 2015).select("target_year", "forecast")))
+        for known in (rows[-3:], rows)
+    )
+    assert recent[2016] == pytest.approx(1 / 3) != everything[2016]
+
+
+def test_projections_are_close_to_common_growth_and_never_see_later_filings(spark, records, gifts, data_dir, caplog):
+    def money(rows: list[dict], year: int | None = None) -> float:
+        return float(summed(r for r in rows if r["filed_at"] < datetime(year or r["year"], 11, 21)) or 0)
+
+    usable = [row for row in gifts if row["party"] and 2004 <= (row["year"] or 0) <= 2019]
+    cells = {key: rows for key, rows in grouped(usable, "year", "party").items() if money(rows)}
+    found = [(*row[:2], *map(float, row[2:])) for row in rows_of(jobs.year_end_projection(spark, data_dir))]
+    expected = [(*key, money(rows), money(rows, 9999)) for key, rows in cells.items()]
+    assert_same_rows([row[:4] for row in found], expected)
+    assert all(row[4] >= row[2] for row in found) and "mean absolute error for past years" in caplog.text
+
+    earlier = {year: [row for row in usable if row["year"] < year] for year in range(2010, 2019)}
+    growth = {year: money(rows, year) / money(rows) for year, rows in earlier.items()}
+    backtest = [row for row in found if row[0] in growth]
+    baseline_error = sum(abs(known * growth[year] - actual) for year, _, known, actual, _ in backtest)
+    assert sum(abs(row[4] - row[3]) for row in backtest) <= 1.1 * baseline_error
+
+    filed = frame(spark, RECORDS, [row for row in records if row["filed_at"] < datetime(2016, 11, 21)])
+    blind = project_year_ends(filed, date(2019, 11, 20), 0.5).where("year = 2016")
+    assert_same_rows(blind["recipient_party", "projection"], [(row[1], row[4]) for row in found if row[0] == 2016])
+
+
 def area_under_curve(scores: list, outcomes: list[bool]) -> float:
     positive, negative = (np.array(scores)[np.array(outcomes) == side] for side in (True, False))
     return float(np.mean(np.sign(positive[:, None] - negative[None, :])) / 2 + 0.5)
@@ -163,6 +197,13 @@ def test_segments_are_tighter_than_grouping_by_leading_party(spark, gifts, data_
     assert (distances(segments) ** 2).sum() <= (distances(by_leader) ** 2).sum() + 1e-9
 
 
+def test_segments_tell_apart_districts_that_differ_only_in_the_smallest_parties(spark):
+    rows = [gift(1, electoral_district="big", recipient_party=f"party {n}", monetary_amount="999") for n in range(40)]
+    rows += [gift(1, electoral_district=f"{party} {n}", recipient_party=party) for party in "xy" for n in range(3)]
+    found = rows_of(segment_districts(frame(spark, RECORDS, rows), n_segments=3, min_gifts=1, seed=0))
+    assert len({(name[0], segment) for name, _, segment, _ in found}) == len({row[2] for row in found}) == 3
+
+
 def test_lead_scores_are_the_likelihood_ratios_of_the_signs(spark, records, tmp_path):
     filed = records[-3000:]
     write_input(tmp_path, "contribution_records", RECORDS, filed)

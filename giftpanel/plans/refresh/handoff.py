@@ -1,13 +1,12 @@
 """Hand the curated tables over as tab-separated files, and load such files back."""
 
-import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftpanel.operators.profile import log_profile, profiled
+from giftpanel.operators.profile import SAMPLE_ROWS, log_profile, log_sample, profiled
 from giftpanel.plans.curated import CURATED_SCHEMAS, build_panel, build_population, published_table
 from giftpanel.register import AS_OF
 from giftpanel.runtime.session import side_by_side
@@ -17,10 +16,7 @@ from giftpanel.sinks.tsv import write_tsv
 from giftpanel.sources.inputs import Inputs
 from giftpanel.sources.tsv import read_numbered_tsv, read_tsv
 
-log = logging.getLogger(__name__)
-
 EXPORT_ORDER = ("year", "electoral_district", "recipient_party", "contributor_province_code")
-PREVIEW_ROWS = 5
 
 
 def handoff_folder(project_dir: str, name: str) -> str:
@@ -29,7 +25,7 @@ def handoff_folder(project_dir: str, name: str) -> str:
 
 
 def write_handoff(
-    name: str, raw: DataFrame, transform: Callable[[DataFrame], DataFrame], project_dir: str
+    name: str, raw: DataFrame, transform: Callable[[DataFrame], DataFrame], project_dir: str, sample_rows: int
 ) -> DataFrame:
     """Transform raw rows into a table's hand-off files, and return what the files hold.
 
@@ -44,9 +40,7 @@ def write_handoff(
 
     side_by_side(spark, write, lambda: log_profile(raw, f"raw_{name}"))
     written = read_tsv(spark, folder, schema)
-    log.info("schema of %s: %s", name, schema.simpleString())
-    for row in written.take(PREVIEW_ROWS):
-        log.info("row of %s: %s", name, row.asDict())
+    log_sample(written, name, sample_rows)
     return written
 
 
@@ -66,13 +60,17 @@ def _load_in_turn(name: str, versions: Sequence[DataFrame], project_dir: str) ->
     return table.read()
 
 
-def contributions_transform(spark: SparkSession, data_dir: str, project_dir: str | None = None) -> DataFrame:
+def contributions_transform(
+    spark: SparkSession, data_dir: str, project_dir: str | None = None, sample_rows: int = SAMPLE_ROWS
+) -> DataFrame:
     """Clean and sum the raw records into the yearly panel, written as tab-separated files."""
     records = Inputs(spark, data_dir).records()
-    return write_handoff("contributions", records, build_panel, project_folder(spark, project_dir))
+    return write_handoff("contributions", records, build_panel, project_folder(spark, project_dir), sample_rows)
 
 
-def population_transform(spark: SparkSession, data_dir: str, project_dir: str | None = None) -> DataFrame:
+def population_transform(
+    spark: SparkSession, data_dir: str, project_dir: str | None = None, sample_rows: int = SAMPLE_ROWS
+) -> DataFrame:
     """Reduce the quarterly series to each year's last estimate per province, written as tab-separated files."""
     inputs = Inputs(spark, data_dir)
     return write_handoff(
@@ -80,6 +78,7 @@ def population_transform(spark: SparkSession, data_dir: str, project_dir: str |
         inputs.population_estimates(),
         lambda estimates: build_population(estimates, inputs.province_codes()),
         project_folder(spark, project_dir),
+        sample_rows,
     )
 
 

@@ -18,10 +18,13 @@ def refresh_from_records(
 ) -> DataFrame:
     """Refresh ``contributions`` from the raw records, and return the table as readers now see it.
 
-    A run that stopped before its load, on request or by accident, is continued without transforming again.
+    A run that stopped before its load, on request or by accident, is continued without transforming again,
+    unless the records have changed since.
     """
-    with refreshing(spark, project_dir, "contributions", f"the records in {data_dir}", as_of) as refresh:
-        staged = refresh.transform(lambda: build_panel(Inputs(spark, data_dir).records()))
+    inputs = Inputs(spark, data_dir)
+    source = f"the records in {data_dir} ({inputs.fingerprint('contribution_records')})"
+    with refreshing(spark, project_dir, "contributions", source, as_of) as refresh:
+        staged = refresh.transform(lambda: build_panel(inputs.records()))
         if not stop_before_load:
             refresh.load(staged)
     return published_table(spark, project_dir, "contributions").read()

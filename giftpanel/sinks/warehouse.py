@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -25,6 +26,8 @@ class Warehouse:
         self._login = dict(login or {})
         self._max_connections = max_connections
         self._dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(url)
+        # Loads from several threads take turns, which keeps the connections within their limit.
+        self.one_load = threading.Lock()
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Warehouse:
@@ -51,6 +54,11 @@ class Warehouse:
         """The rows of a statement that runs inside the database."""
         return self._spark.read.format("jdbc").options(url=self._url, query=statement, **self._login).load()
 
+    def read(self, name: str, split_by: str, low: int, high: int) -> DataFrame:
+        """All rows of a table, read in parallel by ranges of a column whose values are mostly within these bounds."""
+        column, n_ranges = self.quote(split_by), min(self._max_connections, high - low)
+        return self._spark.read.jdbc(self._url, name, column, low, high, n_ranges, properties=self._login)
+
     def stage(self, name: str, rows: DataFrame) -> str:
         """Drop, create and fill the staging table for ``name`` straight from the executors; return its name.
 

@@ -1,7 +1,7 @@
 """From downloads to published tables, with made-up archives and with failures along the way."""
 
 import logging
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from unittest.mock import Mock
 
@@ -15,11 +15,22 @@ from giftpanel.plans.refresh import restart, weekly
 from giftpanel.plans.refresh.publishing import publish_tables, refreshing
 from giftpanel.plans.refresh.warehouse import publish_to_warehouse
 from giftpanel.register import AS_OF, ESTIMATE_HEADERS
-from giftpanel.schemas import ARCHIVES, CONTRIBUTIONS, POPULATION, RECORDS
+from giftpanel.schemas import AMENDMENTS, ARCHIVES, CONTRIBUTIONS, LONG, POPULATION, RECORDS, TEXT, schema_of
 from giftpanel.sinks import warehouse
 from giftpanel.sinks.tables import Table
 from tests import brute_force
-from tests.support import assert_same_rows, download_row, extract, frame, gift, read_input, rows_of, write_input, zipped
+from tests.support import (
+    amendment,
+    assert_same_rows,
+    download_row,
+    extract,
+    frame,
+    gift,
+    read_input,
+    rows_of,
+    write_input,
+    zipped,
+)
 
 SERIES = "VALUE,GEO,REF_DATE\n5,Yukon,2016-01\n7,Yukon,2016-10,surplus\n9,Canada,2016-10\n8,Nunavut\n"
 
@@ -105,6 +116,61 @@ def test_a_crash_in_the_load_is_restarted_without_transforming_again(spark, tmp_
     assert build_panel.call_count == 1
 
 
+def test_a_refresh_that_is_resumed_after_the_input_grew_publishes_the_new_input(spark, tmp_path):
+    for records, stop in (([gift(1)], True), ([gift(1), gift(2, received_date="2017")], False)):
+        write_input(tmp_path, "contribution_records", RECORDS, records)
+        published = restart.refresh_from_records(spark, str(tmp_path), str(tmp_path), stop_before_load=stop)
+    assert_same_rows(published, brute_force.panel(records))
+
+
+def test_a_failed_database_load_is_resumed_unless_a_download_is_new(spark, tmp_path, monkeypatch, caplog):
+    def fetch(name: str, members: dict[str, str]) -> None:
+        (tmp_path / name).mkdir(parents=True)
+        (tmp_path / name / "a.zip").write_bytes(zipped(members))
+
+    fetch("population_archives", {"estimates.csv": SERIES})
+    build_panel = Mock(wraps=weekly.build_panel)
+    monkeypatch.setattr(weekly, "build_panel", build_panel)
+    caplog.set_level(logging.INFO, "giftpanel")
+    arguments, database = (spark, str(tmp_path), str(tmp_path)), warehouse.Warehouse.from_session(spark)
+    database.stage = Mock(side_effect=OSError("the database is away"))
+    for amount in ("1", "2"):
+        fetch(f"contribution_archives/{amount}", {"a.csv": extract(amount)})
+        with pytest.raises(OSError, match="is away"):
+            jobs.contributions_refresh(*arguments, warehouse=database)
+    expected = [
+        ("contributions", 2016, "on", "Eastmere", "Lake Party", 2),
+        ("population", 2016, "yt", None, None, 7),
+        ("population", None, "nu", None, None, 8),
+    ]
+    assert_same_rows(jobs.warehouse_refresh(*arguments, sample_rows=1), expected)
+    assert (build_panel.call_count, database.stage.call_count) == (2, 8)
+    assert caplog.text.count("row of population") == caplog.text.count("schema of population") == 1
+
+
+def test_curation_accounts_for_every_record_and_refuses_to_publish_nothing(spark, tmp_path):
+    day, undated = datetime(2019, 1, 1), {"received_date": None}
+    records = [gift(1), gift(1, filed_at=day), gift(2, monetary_amount="100", postal_code="a1b 2d3")]
+    records += [gift(3, **undated), gift(4, **undated), gift(5), gift(6, received_date="?"), gift(7)]
+    amendments = [amendment(1, 5, "withdraw", day), amendment(2, 7, "correct", day, received_date="2020")]
+    amendments.append(amendment(3, 8, "add", day, monetary_amount="-1"))
+    write_input(tmp_path, "contribution_records", RECORDS, records)
+    write_input(tmp_path, "contribution_amendments", AMENDMENTS, amendments)
+    expected = [("filed", 2016, 7, 700), ("distinct", 2016, 6, 600), ("reviewed", 2016, 5, 399)]
+    expected += [(stage, None, 1, 100) for stage in ("filed", "distinct", "reviewed")]
+    expected += [("reviewed", 2020, 1, 100), ("usable", 2016, 5, 399), ("final", 2016, 4, 299)]
+    assert_same_rows(jobs.register_curation(spark, str(tmp_path), str(tmp_path)), expected)
+
+    with pytest.raises(EmptyTableError):
+        jobs.register_curation(spark, str(tmp_path), str(tmp_path), date(2010, 1, 1))
+    folder = str(tmp_path / "vetted_register")
+    removed = Table(spark, f"{folder}/removed", schema_of(stage=TEXT, record_id=LONG)).read()
+    stages = {1: ["distinct"], 2: ["final"], 5: ["reviewed"], 6: ["usable"], 7: ["reviewed", "usable"]}
+    assert_same_rows(removed, [(stage, record_id) for record_id in stages for stage in stages[record_id]])
+    panel = published_table(spark, folder, "contributions").read()
+    assert_same_rows(panel, [(2016, "on", "Eastmere", "Lake Party", 299)])
+
+
 def test_a_second_refresh_of_the_same_table_is_refused(spark, tmp_path):
     with refreshing(spark, str(tmp_path), "contributions", "elsewhere", AS_OF), pytest.raises(ConcurrentRunError):
         jobs.contributions_refresh(spark, str(tmp_path), str(tmp_path))

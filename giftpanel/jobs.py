@@ -12,6 +12,7 @@ from giftpanel.plans.ingest.extracts import csv_ingest, csv_validation
 from giftpanel.plans.models.effects import panel_effects
 from giftpanel.plans.models.forecast import district_forecast
 from giftpanel.plans.models.leads import unusual_giving_scores
+from giftpanel.plans.models.projection import year_end_projection
 from giftpanel.plans.models.provinces import province_imputation
 from giftpanel.plans.models.returning import contributor_return_model
 from giftpanel.plans.models.segments import district_segments
@@ -23,6 +24,7 @@ from giftpanel.plans.quality.faults import join_loss_audit, record_quarantine
 from giftpanel.plans.quality.spellings import district_spellings, province_repair, repaired_panel
 from giftpanel.plans.quality.tables import profile_curated, profile_raw, table_checks
 from giftpanel.plans.quality.timeliness import party_trend_vintages, reporting_lag
+from giftpanel.plans.refresh.curation import register_curation
 from giftpanel.plans.refresh.detail import clean_records
 from giftpanel.plans.refresh.handoff import (
     contributions_load,
@@ -33,7 +35,7 @@ from giftpanel.plans.refresh.handoff import (
 )
 from giftpanel.plans.refresh.restart import refresh_restart
 from giftpanel.plans.refresh.warehouse import warehouse_publish
-from giftpanel.plans.refresh.weekly import contributions_refresh, population_refresh, weekly_refresh
+from giftpanel.plans.refresh.weekly import contributions_refresh, population_refresh, warehouse_refresh, weekly_refresh
 from giftpanel.plans.reports.analysts import analyst_sql
 from giftpanel.plans.reports.districts import district_outside_money
 from giftpanel.plans.reports.parties import (
@@ -48,6 +50,7 @@ from giftpanel.plans.reports.per_resident import (
     per_resident_by_town,
     per_resident_trend,
 )
+from giftpanel.plans.reports.recipients import recipient_directory
 from giftpanel.plans.reports.standard import party_trend, per_capita_by_province, per_capita_trend, top_districts
 from giftpanel.plans.reports.subtotals import panel_cube, party_province_crosstab
 from giftpanel.plans.summaries.sampling import audit_sample
@@ -65,6 +68,7 @@ __all__ = [
     "contributions_refresh",
     "population_refresh",
     "weekly_refresh",
+    "warehouse_refresh",
     "contributions_transform",
     "population_transform",
     "contributions_load",
@@ -73,6 +77,7 @@ __all__ = [
     "warehouse_publish",
     "refresh_restart",
     "clean_records",
+    "register_curation",
     # Reports
     "party_trend",
     "top_districts",
@@ -90,6 +95,7 @@ __all__ = [
     "party_daily_pace",
     "contribution_size_bands",
     "district_outside_money",
+    "recipient_directory",
     # Downloads and extracts
     "archive_records",
     "archive_unpack",
@@ -141,6 +147,7 @@ __all__ = [
     "panel_effects",
     "province_imputation",
     "district_forecast",
+    "year_end_projection",
     "contributor_return_model",
     "district_segments",
     "unusual_giving_scores",

@@ -82,21 +82,21 @@ def near_links(fingerprints: DataFrame, radius: int = RADIUS, bucket_size: int =
     """
     if bucket_size < 2 ** (2**radius):
         raise ValueError(f"a radius of {radius} needs buckets of at least {2 ** (2**radius)} members")
-    entries, masks, levels = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0], []
-    while masks:
-        finer = [{"mask": mask, "finer": covering_masks(radius, mask)} for mask in masks]
-        entries = (
-            entries.join(F.broadcast(entries.sparkSession.createDataFrame(pa.Table.from_pylist(finer))), "mask")
-            .select("fingerprint", F.explode("finer").alias("mask"))
-            .withColumn("masked", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        )
-        if levels:
-            entries = entries.distinct()
+    members, levels = fingerprints.select("fingerprint", F.lit(covering_masks(radius)).alias("finer")), []
+    while True:
+        entries = members.select("fingerprint", F.explode("finer").alias("mask"))
+        # Two crowded buckets may lead to the same finer mask.
+        entries = (entries.distinct() if levels else entries).withColumn("masked", F.expr("fingerprint & mask"))
         sizes = entries.groupBy(*_BUCKET).count()
         crowded, found = materialise_measured(sizes.where(F.col("count") > bucket_size), masks=F.collect_set("mask"))
         buckets = entries.join(crowded, _BUCKET, "left_anti").groupBy(*_BUCKET)
         levels.append(buckets.agg(F.collect_list("fingerprint").alias("members")).select("members"))
-        entries, masks = entries.join(crowded, _BUCKET, "left_semi"), found["masks"]
+        if not found["masks"]:
+            break
+        # The number of masks depends on the radius alone.
+        finer = pa.Table.from_pylist([{"mask": mask, "finer": covering_masks(radius, mask)} for mask in found["masks"]])
+        refinements = F.broadcast(fingerprints.sparkSession.createDataFrame(finer))
+        members = entries.join(crowded, _BUCKET, "left_semi").join(refinements, "mask")
     shared = reduce(DataFrame.union, levels).where(F.size("members") > 1)
     return shared.mapInArrow(partial(_link_buckets, radius=radius), "a long, b long")
 

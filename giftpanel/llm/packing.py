@@ -61,29 +61,25 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, n_classes:
     a class are ranked by id, nulls first, and start; repeated ones get a place each. Other columns are passed on.
     """
     n_classes = min(n_classes, capacity)
-    classed = materialise(
-        pieces.select(
-            whole_row(),
-            F.expr(f"(length * {n_classes} + {capacity - 1}) DIV {capacity}").alias("size"),
-            F.struct("doc_id", "start", "length", F.monotonically_increasing_id()).alias("order"),
-        ).withColumnRenamed("row", "piece")
-    )
+    size = F.expr(f"(length * {n_classes} + {capacity - 1}) DIV {capacity}").alias("size")
+    stored = materialise(pieces.select(whole_row(), size, F.monotonically_increasing_id().alias("id")))
+    classed = stored.select("id", "size", "row.doc_id", "row.start", "row.length")
     demand = dict(classed.groupBy("size").count().collect())
     if any(not 0 < size <= n_classes for size in demand):
         raise ValueError(f"pieces must have 1 to {capacity} ids")
 
     # The plan has a few patterns per class, whatever the number of pieces.
     places = F.broadcast(pieces.sparkSession.createDataFrame(_places(plan_patterns(demand, n_classes))))
-    ranked = number_rows(classed, ["size"], ["order"], "rank")
+    ranked = number_rows(classed, ["size"], ["doc_id", "start", "length", "id"], "rank")
     so_far = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
     placed = (
         ranked.join(places, "size")
         .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
         .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence"))
-        .withColumn("offset", F.sum("piece.length").over(so_far) - F.col("piece.length"))
+        .select("id", "sequence_id", (F.sum("length").over(so_far) - F.col("length")).alias("offset"))
     )
-    piece = F.col("piece").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
-    return placed.select(piece.alias("piece")).select("piece.*")
+    piece = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
+    return stored.join(placed, "id").select(piece.alias("row")).select("row.*")
 
 
 def padded_length(n_tokens: Column, capacity: int = SEQUENCE_TOKENS) -> Column:

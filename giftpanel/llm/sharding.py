@@ -1,7 +1,8 @@
 """Cut ordered rows into contiguous shards of near equal size, by global prefix sums. Built-in expressions only.
 
 The rows are divided into consecutive ranges. One total per range tells where each range begins, so the running sum
-inside a range is all that a task computes, and no task ever holds a whole shard.
+inside a range is all that a task computes, and no task ever holds a whole shard. Only keys and sizes take part in
+this; the rows themselves are joined to their places at the end.
 """
 
 from collections.abc import Sequence
@@ -48,13 +49,14 @@ def assign_shards(
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
+    order_keys = ((F.col(key) if isinstance(key, str) else key).alias(f"key_{n}") for n, key in enumerate(order))
     # The running number breaks ties, so that any number of repeated rows can be spread over several ranges.
     sized, sizes = materialise_measured(
         rows.select(
             (whole_row() if carried is None else carried).alias("row"),
             size.cast("long").alias("size"),
             F.struct(group).alias("group"),
-            F.struct(*order, F.monotonically_increasing_id()).alias("order"),
+            F.struct(*order_keys, F.monotonically_increasing_id().alias("id")).alias("order"),
         ),
         total=F.sum("size"),
         largest=F.max("size"),
@@ -64,7 +66,7 @@ def assign_shards(
         twice_middle = f"(2 * CAST({before} AS DECIMAL(20)) + {length})"
         return F.expr(f"CAST({twice_middle} * {n_shards} DIV {2 * (sizes['total'] or 1)} AS INT)")
 
-    laid_out = materialise(_with_prefix_sums(sized))
+    laid_out = materialise(_with_prefix_sums(sized.drop("row")))
     straddling = (
         laid_out.withColumn("shard", shard_at("size_before", "size"))
         .groupBy("group")
@@ -82,7 +84,8 @@ def assign_shards(
     )
     first_rows = placed.groupBy("shard").agg(F.min("rows_before").alias("first_row"))
     slot = F.col("rows_before") - F.col("first_row")
-    return placed.join(F.broadcast(first_rows), "shard").select("row", "size", "shard", slot.alias("slot"))
+    slotted = placed.join(F.broadcast(first_rows), "shard").select("id", "size", "shard", slot.alias("slot"))
+    return sized.select("row", "order.id").join(slotted, "id").drop("id")
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -106,7 +109,7 @@ def _with_prefix_sums(sized: DataFrame) -> DataFrame:
         "range", before(F.col("size"), across).alias("size_base"), before(F.col("n_rows"), across).alias("row_base")
     )
     return ranged.join(F.broadcast(bases), "range").select(
-        "row",
+        "order.id",
         "size",
         "group",
         (F.col("size_base") + before(F.col("size"), inside)).alias("size_before"),

@@ -43,6 +43,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_blocks(html: str) -> list[str]:
     """The blocks of text that make up a page's article."""
     page = PageTree(html)
+    if not page.blocks:
+        page = PageTree(html, trust_content=True)
     density = _link_densities(page)
     scores = {
         element: (points * _CONTENT_FACTOR + _CONTENT_BONUS if element.is_content else points) * (1 - density[element])
@@ -65,6 +67,8 @@ def main_blocks(html: str) -> list[str]:
         is_menu = element.tag in _MENUS and density[element] > _MENU_LINK_DENSITY
         if element.parent in kept and not is_menu:
             kept.add(element)
+    if kept and not any(element.tag == "h1" for element in kept):
+        kept.update(title for title in children[best.parent] if title.tag == "h1" and not density[title])
     return [block.text for block in page.blocks if block.element in kept]
 
 

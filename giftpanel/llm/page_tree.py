@@ -42,7 +42,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Digits stay inside a word, so that a generated name such as "c3ad9f" is not read as an advert.
+_NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+")
 
 
 @dataclass(eq=False)
@@ -65,9 +66,13 @@ class Block:
 
 
 class PageTree:
-    """A page's ``elements``, parents before their children, and its ``blocks`` outside furniture in page order."""
+    """A page's ``elements``, parents before their children, and its ``blocks`` outside furniture in page order.
 
-    def __init__(self, html: str):
+    With ``trust_content``, an element that is marked as content clears the furniture marks of those around it.
+    """
+
+    def __init__(self, html: str, trust_content: bool = False):
+        self._trust_content = trust_content
         self.elements = [Element("body", None)]
         self.blocks: list[Block] = []
         self._open = [(self.elements[0], self.elements[0])]
@@ -114,8 +119,8 @@ class PageTree:
             return
         parent, block = self._open[-1]
         element = Element(tag, block, *_marks(tag, attributes, self._n_open["article"] + self._n_open["main"] > 0))
-        if parent.is_furniture and (tag == "main" or (tag in ("article", "h1") and self._n_open["form"])):
-            self._unmask_wrappers(tag)
+        if parent.is_furniture and (element.is_content or tag == "h1"):
+            self._unmask_wrappers(element)
         element.is_furniture |= parent.is_furniture
         if tag in _BLOCKS:
             self.elements.append(block := element)
@@ -138,10 +143,12 @@ class PageTree:
             self._n_open[innermost] -= 1
             self._open.pop()
 
-    def _unmask_wrappers(self, tag: str) -> None:
+    def _unmask_wrappers(self, inner: Element) -> None:
         """Some sites put the whole page into a form, or into a layout named after its sidebar."""
         marked = [element for element, _ in self._open[-32:] if element.is_furniture]
-        if tag == "main" or marked[0].tag == "form":
+        wrapper = marked[0].tag
+        is_trusted = self._trust_content and inner.is_content and wrapper == "div"
+        if is_trusted or inner.tag == "main" or (wrapper == "form" and inner.tag in ("article", "h1")):
             for element in marked:
                 element.is_furniture = False
 
@@ -155,8 +162,10 @@ def _marks(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
         return True, False
     named_content = tag == "main"
-    for name in f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}".split():
-        words = {word.lower() for word in _NAME_WORD.findall(name)}
+    # A heading's id usually repeats its words, and says nothing about its role.
+    naming = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
+    for name in " ".join(values.get(attribute, "") for attribute in naming).split():
+        words = {word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(name)}
         if words & _LAYOUT_WORDS:
             continue
         if any(map(_FURNITURE_WORDS.fullmatch, words)):

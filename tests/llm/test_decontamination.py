@@ -38,7 +38,8 @@ def test_hits_match_brute_force(spark, monkeypatch, sieve_cells):
     monkeypatch.setattr(decontamination, "MAX_SIEVE_CELLS", sieve_cells)
     draw = random.Random(0)
     items = [(n, prose(length, 500 + n)) for n, length in enumerate([2, 4, 5, 6, 12, 13, 14, 30, 60])]
-    items += [(10, items[7][1]), (10, "ONE!"), (None, prose(20, 77)), (11, None), (12, "?!"), (13, "ha " * 15), items[8]]
+    items += [(10, items[7][1]), (10, "ONE!"), (None, prose(20, 77)), (11, None), (12, "?!")]
+    items += [(13, "ha " * 15), items[8]]
     rows = odd_texts() + [(200, "ha " * 40), (201, "ha " * 12), (202, "ha"), (203, "one" + " x" * 19)]
     rows.append((204, "one" + " x" * 20))
     for n in range(150):

@@ -26,8 +26,11 @@ LAYOUTS = {
     "sections": f"<article><header><h1>Flood</h1></header><section><p>{A}</section><blockquote>{B}</article>",
     "breaks": f"<div>Flood<br> <br>{A.replace(', and', ',<br>and')}<br><br>{B}</div>",
     "in a form": f"<form><nav>{MENU}</nav><div>{STORY}</div></form>",
-    "layout names": f"<div class='layout-sidebar'><main class='has-comments'>{STORY}</main><aside>{OTHER}</aside></div>",
-    "tagged post": f"<article class='post tag-social'>{STORY}</article><div id=comments><article>{OTHER}</article></div>",
+    "layout names": f"<div class='layout-sidebar'><main class='has-comments'>{STORY}</main><aside>{OTHER}</aside>",
+    "tagged post": f"<article class='post tag-social'>{STORY}</article><div id=comments><article>{OTHER}</article>",
+    "title beside": f"<div><h1>Flood</h1><article><p>{A}<p>{B}</article><p>Filed under weather</div>",
+    "generated names": f"<div class='c3ad9f'><h1 id=side-effects>Flood</h1><p>{A}<p>{B}</div><div id=ad2>{OTHER}</div>",
+    "named wrapper": f"<div class='page sidebar-left'><div id=content>{STORY}</div><div class=ad>{OTHER}</div></div>",
     "inner furniture": (
         f"<article>{STORY}<form><p>{OTHER}</form><p hidden>{OTHER}<p style='display: none'>{OTHER}</p>{MENU}"
         f"<span class=share-bar>{OTHER}</span><script>'</p><p>{OTHER}'</script><!-- <p>{OTHER} --></article>"
@@ -41,7 +44,8 @@ def test_the_article_is_found_whole_and_alone(layout):
 
 
 def test_blocks_are_decoded_and_nothing_in_the_article_is_dropped():
-    html = "<article><p title='a > b'> 1 < 2 &amp;amp;\n\t&#x1D49C;<i>b</i>&eacute; <p>x<p>x<p><a href=/>Source</a><li>y"
+    html = "<article><p title='a > b'> 1 < 2 &amp;amp;\n\t&#x1D49C;<i>b</i>&eacute; "
+    html += "<p>x<p>x<p><a href=/>Source</a><li>y"
     assert main_blocks(html) == ["1 < 2 &amp; 𝒜bé", "x", "x", "Source", "y"]
 
 

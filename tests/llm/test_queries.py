@@ -29,7 +29,8 @@ LEADING_COLUMNS = {
     ),
 } | dict.fromkeys(
     (queries.packing_plan, corpus_pipeline.run),
-    "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint",
+    "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
+    "sequence_id bigint, offset bigint",
 )
 
 

@@ -36,13 +36,13 @@ _COUNTING_SLICE_BYTES = 4 << 20
 class DisclosurePolicy:
     """When a term counts as revealing an entity.
 
-    It must stand within ``context_words`` of the entity in at least ``min_texts`` different texts, since one text,
-    however often it is copied, shows no association. From ``generalise_at`` on it is replaced by its class, such as
-    ``[NAME]``, and from ``remove_at`` on not even that is left.
+    It must stand within ``context_words`` of the entity in at least ``min_texts`` different texts. One is enough by
+    default, since a rare name that the corpus has only beside one address leads straight to it. From a disclosure of
+    ``generalise_at`` on, a term is replaced by its class, such as ``[NAME]``, and from ``remove_at`` on removed.
     """
 
     context_words: int = 10
-    min_texts: int = 2
+    min_texts: int = 1
     generalise_at: float = 0.8
     remove_at: float = 0.95
 

@@ -2,11 +2,12 @@
 
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from giftpanel.llm.identifiers import MAY_HOLD_IDENTIFIER, find_identifiers
-from giftpanel.llm.sanitisation import sanitise
+from giftpanel.llm.sanitisation import DisclosurePolicy, sanitise
 from tests.llm.corpus import odd_texts, prose, texts_frame
 from tests.support import assert_same_rows, rows_of
 
@@ -46,7 +47,10 @@ def test_very_long_runs_are_scanned_in_linear_time():
     assert find_identifiers(f"{'a' * 300_000}@ {'1' * 300_000}.1.1 x {'9' * 9000}.1.1.1 x +1{'(' * 300_000}") == []
 
 
-def test_identifiers_and_the_terms_that_reveal_them_are_masked(spark):
+@pytest.mark.parametrize(
+    ("min_texts", "copied_text"), [(1, "[REMOVED] [IP] [REMOVED] [CARD]"), (2, "Onceling [IP] pays [CARD]")]
+)
+def test_identifiers_and_the_terms_that_reveal_them_are_masked(spark, min_texts, copied_text):
     clean = [(100 + n, f"write to or call {prose(20, n)}") for n in range(200)] + odd_texts()
     clean += [(50, "Quillfeather is a village"), (51, "version 1.2.3.400, order 4111 1111 1111 1112")]
     far = " or" * 12
@@ -56,11 +60,11 @@ def test_identifiers_and_the_terms_that_reveal_them_are_masked(spark):
             f"𝒜 [EMAIL] or [NAME], [REMOVED]{far} [REMOVED]"
         ),
         (3, "call Quillfeather +1 (555) 555-0100"): "call Quillfeather [PHONE]",
-        (4, "Onceling 192.0.2.7 pays 4111-1111-1111-1111"): "Onceling [IP] pays [CARD]",
-        (None, "Onceling 192.0.2.7 pays 4111-1111-1111-1111"): "Onceling [IP] pays [CARD]",
+        (4, "Onceling 192.0.2.7 pays 4111-1111-1111-1111"): copied_text,
+        (None, "Onceling 192.0.2.7 pays 4111-1111-1111-1111"): copied_text,
         (5, "to 192.0.2.9@mail.example"): "to [EMAIL]",
     }
-    found = rows_of(sanitise(texts_frame(spark, [*clean, *masked])))
+    found = rows_of(sanitise(texts_frame(spark, [*clean, *masked]), DisclosurePolicy(min_texts=min_texts)))
     assert_same_rows([row[:2] for row in found], clean + [(row[0], text) for row, text in masked.items()])
     spans = {doc_id: [tuple(span.values()) for span in listed] for doc_id, _, listed in found if listed}
     assert set(spans) == {doc_id for doc_id, _ in masked}

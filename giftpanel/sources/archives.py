@@ -25,7 +25,7 @@ from giftpanel.runtime.session import ship_with_tasks
 from giftpanel.runtime.task_files import open_seekable
 from giftpanel.schemas import LONG, TEXT, TIMESTAMP, schema_of
 from giftpanel.sources.csv_blocks import BLOCK_BYTES, cut_into_blocks
-from giftpanel.sources.csv_files import BLOCK, missing_headers, parse_blocks
+from giftpanel.sources.csv_files import BLOCK, block_values, missing_headers
 from giftpanel.sources.listing import list_files
 
 # The bytes of an archive, or where they lie.
@@ -119,11 +119,7 @@ def read_members(
             yield from ((archive_id, file_name, name, *block) for block in cut_into_blocks(stream, block_bytes))
 
     blocks = flat_map(archives.select("archive_id", "file_name", packed_column(archives)), expand, _MEMBER_BLOCKS)
-    return (
-        parse_blocks(blocks, headers)
-        .where((F.size("missing_headers") == 0) & F.col("record").isNotNull())
-        .select("archive_id", "file_name", "member_name", *headers)
-    )
+    return block_values(blocks, headers)
 
 
 def find_damage(packed: Packed) -> str | None:

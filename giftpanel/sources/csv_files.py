@@ -2,12 +2,17 @@
 
 Spark's CSV reader binds columns by position, from one file's header, and does not tell how many fields
 a record had. Here each file is cut into blocks (:mod:`giftpanel.sources.csv_blocks`), and built-in
-expressions split the blocks into records and bind their fields by the file's own header.
+expressions split the blocks into records and bind their fields by the file's own header. Where only
+the values are wanted, Arrow's reader takes the blocks instead, which is several times faster.
 """
 
 import io
+import re
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import suppress
 
+import pyarrow as pa
+from pyarrow import csv
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,6 +26,7 @@ from giftpanel.sources.csv_blocks import BLOCK_BYTES, QUOTED_FIELD, RECORD, cut_
 BLOCK = schema_of(block_no=LONG, header=TEXT, block=TEXT)
 
 _FIELD_AND_COMMA = rf"((?:{QUOTED_FIELD})?[^,]*+),"
+_LONE_CARRIAGE_RETURN = re.compile(rb"\r(?!\n)")
 
 
 def read_csv(spark: SparkSession, location: str, headers: Mapping[str, str]) -> DataFrame:
@@ -31,7 +37,7 @@ def read_csv(spark: SparkSession, location: str, headers: Mapping[str, str]) ->
     lacking = missing_headers(F.col("header"), headers.values())
     complaint = F.concat("path", F.lit(" lacks the headers "), F.array_join(lacking, ", "))
     checked = folder_blocks(spark, location).where(F.assert_true(F.size(lacking) == 0, complaint).isNull())
-    return parse_blocks(checked, headers).where(F.col("record").isNotNull()).select(*headers)
+    return block_values(checked.withColumn("path", F.xxhash64("path")), headers).drop("path")
 
 
 def folder_blocks(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -85,6 +91,47 @@ def parse_blocks(blocks: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     )
 
 
+def block_values(blocks: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """Like :func:`parse_blocks`, but only the origin and values of the records whose file has all ``headers``."""
+    origin = [field for field in blocks.schema if field.name not in BLOCK.names]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, header in enumerate(batch["header"].to_pylist()):
+                names = _fields_of(header or "")
+                if set(names) >= set(headers.values()):
+                    positions = [names.index(name) for name in headers.values()]
+                    values = _columns(batch["block"][at].as_buffer().to_pybytes(), len(names), positions)
+                    repeated = [pa.repeat(batch[field.name][at], len(values[0])) for field in origin]
+                    yield from pa.table([*repeated, *values], schema.names).to_batches()
+
+    schema = StructType([*origin, *schema_of(**dict.fromkeys(headers, TEXT))])
+    return blocks.hint("rebalance", *(field.name for field in origin), "block_no").mapInArrow(read, schema)
+
+
+def _columns(block: bytes, n_columns: int, positions: list[int]) -> list[pa.Array]:
+    """Arrow reads well-formed blocks. The patterns take those with ragged records, a stray quote or a lone CR."""
+    if block.count(b'"') % 2 == 0 and not _LONE_CARRIAGE_RETURN.search(block):
+        names = list(map(str, range(n_columns)))
+        wanted = {names[position]: pa.string() for position in positions}
+        reading = csv.ReadOptions(column_names=names, use_threads=False, block_size=len(block) + 2)
+        as_text = csv.ConvertOptions(
+            column_types=wanted, include_columns=list(wanted), null_values=[""], strings_can_be_null=True
+        )
+        with suppress(pa.ArrowInvalid):
+            # After a line break, a leading U+FEFF is text and no byte-order mark.
+            source = pa.BufferReader(b"\n" + block)
+            table = csv.read_csv(source, reading, csv.ParseOptions(newlines_in_values=True), as_text)
+            return [table[names[position]] for position in positions]
+    records = [_fields_of(record) + [None] * n_columns for record in re.findall(RECORD, block.decode())]
+    return [pa.array([record[position] for record in records], pa.string()) for position in positions]
+
+
+def _fields_of(record: str) -> list[str | None]:
+    fields = re.findall(_FIELD_AND_COMMA, f"{record},")
+    return [(f[1:-1].replace('""', '"') if len(f) > 1 and f[0] == f[-1] == '"' else f) or None for f in fields]
+
+
 def missing_headers(header: Column, needed: Iterable[str]) -> Column:
     """Those of the ``needed`` names that a header record does not have."""
     return _lacking(_header_names(header), needed)
@@ -99,17 +146,7 @@ def _header_names(header: Column) -> Column:
 
 
 def _split_fields(record: Column) -> Column:
-    """Most records quote no field or every field, and a plain split is much quicker for them than the pattern."""
-    n_bytes = F.octet_length(record)
-    inside = F.substring(record.cast("binary"), 2, n_bytes - 2).cast("string")
-    # A record with only plain fields in quotes has no line break, so one can stand in for each separator.
-    lined = F.replace(inside, F.lit('","'), F.lit("\n"))
-    all_quoted = record.startswith('"') & record.endswith('"') & (n_bytes > 1) & ~record.contains("\n")
-    return (
-        F.when(~record.contains('"'), F.split(record, ","))
-        .when(all_quoted & ~lined.contains('"'), F.split(lined, "\n"))
-        .otherwise(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1))
-    )
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
 
 
 def _unquote(field: Column) -> Column:

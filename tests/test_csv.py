@@ -15,7 +15,7 @@ from giftpanel.schemas import LONG, TEXT, schema_of
 from giftpanel.sinks.tables import Table
 from giftpanel.sources import csv_blocks
 from giftpanel.sources.csv_blocks import cut_into_blocks
-from giftpanel.sources.csv_files import parse_blocks, text_blocks
+from giftpanel.sources.csv_files import block_values, parse_blocks, text_blocks
 from tests.brute_force import bound, csv_records
 from tests.support import HEADER, assert_same_rows, csv_text, extract, frame, read_input, rows_of, write_input
 
@@ -91,6 +91,14 @@ def test_fields_bind_by_header_however_a_file_is_cut(spark, files):
         for record in records
     ]
     assert_same_rows(parsed.select("file_id", *CONTRIBUTION_HEADERS, "n_fields"), expected)
+    assert_same_rows(block_values(blocks, CONTRIBUTION_HEADERS), [row[:-1] for row in expected])
+
+
+def test_both_readers_agree_on_a_stray_quote_and_on_unusual_characters(spark):
+    fields, headers = ["", '5" nail', '"open', "a\rb", "\ufeffx", "NULL", "\x00"], {"a": "a", "b": "b"}
+    texts = [form.format(field) for field in fields for form in ("a,b\n{},x\ny,z\n", "a,b\nx,{}\ny,z")]
+    blocks = text_blocks(frame(spark, FILES, [(n, "", text) for n, text in enumerate(texts)]), "file_id", "csv_text")
+    assert_same_rows(block_values(blocks, headers), rows_of(parse_blocks(blocks, headers).select("file_id", "a", "b")))
 
 
 def test_validation_describes_every_file(spark, files, data_dir):

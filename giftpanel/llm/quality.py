@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from giftpanel.llm.frames import bind, keyed, whole_row
+from giftpanel.llm.frames import DOCUMENT_KEY, bind, keyed, whole_row
 from giftpanel.operators.joins import look_up
 from giftpanel.runtime.workspace import materialise, materialise_measured
 
@@ -40,14 +40,16 @@ def judge_quality(docs: DataFrame, host: Column | str = "source", rules: Quality
     A null or empty text has no words and fails. A document without a host is judged by its text alone. Ids play
     no part, and copies of a text count once towards their host's rate. An empty table gives an empty result.
     """
-    return _judged(docs, host, rules)
+    return _judged(docs, host, rules).drop("text_hash")
 
 
 def keep_good_documents(
     docs: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, repeated ones as often as they came."""
-    return _judged(docs, host, rules, whole_row()).where("kept").select("row.*")
+    key = [*DOCUMENT_KEY, "host"]
+    rejected = materialise(_judged(docs, host, rules).where(~F.col("kept")).select(key).distinct())
+    return look_up(keyed(docs, _named_host(host), whole_row()), rejected, key, "left_anti").select("row.*")
 
 
 def text_measures(text: Column) -> Column:
@@ -103,10 +105,12 @@ def _beta_prior(n_hosts: int, rates: float, squares: float, noise: float) -> tup
     return mean, 1 / min(max(correlation, 1 / 1001), 1 / 3) - 1
 
 
-def _judged(docs: DataFrame, host: Column | str, rules: QualityRules, *carried: Column) -> DataFrame:
-    host = F.col(host) if isinstance(host, str) else host
-    measures = F.inline(F.array(text_measures(F.col("text"))))
-    measured = materialise(keyed(docs, measures, host.alias("host"), *carried))
+def _named_host(host: Column | str) -> Column:
+    return (F.col(host) if isinstance(host, str) else host).alias("host")
+
+
+def _judged(docs: DataFrame, host: Column | str, rules: QualityRules) -> DataFrame:
+    measured = materialise(keyed(docs, F.inline(F.array(text_measures(F.col("text")))), _named_host(host)))
 
     n_words = F.col("n_words")
     shortest, longest = rules.mean_word_length
@@ -121,7 +125,7 @@ def _judged(docs: DataFrame, host: Column | str, rules: QualityRules, *carried:
     rates = host_failure_rates(ruled.where(F.col("host").isNotNull()).select("host", "text_hash", "failed").distinct())
     least_rate = F.col("host_failure_rate") - rules.deviations_above * F.col("host_rate_deviation")
     return (
-        look_up(ruled.drop("text_hash"), rates, ["host"], "left")
+        look_up(ruled, rates, ["host"], "left")
         .withColumn("host_rejected", F.coalesce(least_rate > rules.max_host_failure_rate, F.lit(False)))
         .withColumn("kept", ~F.col("failed") & ~F.col("host_rejected"))
     )

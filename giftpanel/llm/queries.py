@@ -100,17 +100,17 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenize all documents, and tell where each piece lies in the packed training sequences."""
-    return plan_packing(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return place_pieces(tokenized_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids"))
 
 
-def plan_packing(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The placed pieces of documents, with a checksum in place of their ids.
+def tokenized_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of documents, with their token ``ids`` and a checksum of these.
 
     ``tokenizer_dir`` holds :data:`TOKENIZER_FILE`, and defaults to the environment variable ``TOKENIZER_DIR``.
     """
     encoder = WordEncoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     pieces = cut_pieces(docs, encoder, END_ID)
-    return place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,3 +142,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     reasons = ("failed", "host", "host_failure_rate", "host_rejected")
     judged = judge_quality(read_table(spark, data_dir, "documents"))
     return judged.select("doc_id", *measures, "base_failed", "kept", *reasons)
+
+
+QUERIES = (
+    document_languages,
+    url_verdicts,
+    benchmark_contamination,
+    repeated_passages,
+    balanced_shards,
+    near_duplicate_groups,
+    packing_plan,
+    personal_data,
+    main_texts,
+    quality_verdicts,
+)

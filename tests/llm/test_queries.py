@@ -1,9 +1,12 @@
 """The corpus queries and the pipeline, from a data folder to their results. The personal data is made up."""
 
+import zlib
+
 import duckdb
 import pytest
 
 import corpus_pipeline
+from giftpanel.llm import __main__ as command_line
 from giftpanel.llm import crosscheck, queries
 from tests.llm.corpus import BENCHMARK, DOCUMENTS, PAGES, odd_texts, prose, with_clashes
 from tests.support import assert_same_rows, frame, rows_of, write_input
@@ -84,3 +87,12 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert ids[2] == ids[3] == [0, 1, 5, 6, 9006, 9007, 9007] and set(ids[4]) == set(ids[3])
     masked = f"{prose(50, 5)} [EMAIL]"
     assert rows_of(before.where("doc_id = 6").select("text", "n_chars")) == [(masked, len(masked))]
+    pieces = rows_of(docs.select("length", "ids_crc32", "ids"))
+    assert all((4 * length, checksum) == (len(ids), zlib.crc32(ids)) for length, checksum, ids in pieces)
+
+
+def test_the_command_line_writes_a_querys_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    write_input(tmp_path, "pages", PAGES, [(1, "u", "<p>Some 𝒜")])
+    command_line.main(["main_texts", "--data-dir", str(tmp_path), "--output", str(tmp_path / "out")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(1, "u", "Some 𝒜", 6)]

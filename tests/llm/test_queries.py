@@ -46,6 +46,13 @@ def test_empty_tables_give_an_empty_result_with_its_columns(spark, tmp_path, que
     assert rows_of(result) == []
 
 
+@pytest.mark.parametrize("query", queries.QUERIES)
+def test_tables_of_nothing_but_nulls_keep_their_rows(spark, tmp_path, query):
+    for name, schema in (("documents", DOCUMENTS), ("pages", PAGES), ("benchmark", BENCHMARK)):
+        write_input(tmp_path, name, schema, [{}, {}])
+    assert [row[0] for row in rows_of(query(spark, str(tmp_path)))] == [None, None]
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftpanel.llm.decontamination import drop_contaminated
-from giftpanel.llm.packing import place_pieces
 from giftpanel.llm.quality import keep_good_documents
-from giftpanel.llm.queries import read_table, tokenized_pieces
+from giftpanel.llm.queries import packed_pieces, read_table
 from giftpanel.llm.sanitisation import sanitise_documents
 from giftpanel.llm.simhash import drop_near_duplicates
 from giftpanel.runtime.workspace import scratch_folder, scratch_scope
@@ -39,8 +38,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, a null text as an empty one, and return each piece's ids with its place in a sequence."""
-    placed = place_pieces(tokenized_pieces(docs))
-    return placed.select(*placed.drop("ids").columns, "ids")
+    return packed_pieces(docs)
 
 
 STAGES = [

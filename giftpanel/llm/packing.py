@@ -1,10 +1,11 @@
-"""Pack tokenized documents into training sequences, cutting a document only where it is longer than a sequence.
+"""Pack tokenized documents into training sequences with little padding and few cuts.
 
 Only the histogram of the pieces' lengths leaves the cluster. A cutting-stock plan for it says which lengths share a
 sequence and how often, and the pieces of each length take its places in the order of their rank.
 """
 
 from collections import Counter
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +20,52 @@ from giftpanel.operators.ordered import number_rows
 from giftpanel.runtime.workspace import materialise
 
 SEQUENCE_TOKENS = 2048
+# For planning, lengths are rounded up to this many equal steps, which bounds the linear program.
 LENGTH_CLASSES = 512
+MAX_WASTE = 0.02
 
 _ID_BYTES = 4
 _SLICE_BYTES = 4 << 20
 
 
-def cut_pieces(docs: DataFrame, encoder: TextEncoder, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Tokenize each row, append ``end_id`` and cut after every ``capacity`` ids.
+def pack_documents(
+    docs: DataFrame,
+    encoder: TextEncoder,
+    end_id: int,
+    capacity: int = SEQUENCE_TOKENS,
+    max_waste: float = MAX_WASTE,
+    shape: Callable[[DataFrame], DataFrame] = lambda pieces: pieces,
+) -> DataFrame:
+    """The pieces of :func:`cut_pieces`, each with its ``sequence_id`` and its ``offset`` there, both gapless from 0.
+
+    A document is cut only where it is longer than a sequence, unless the lengths fit together so badly that the best
+    plan wastes over ``max_waste``. Last pieces are then cut once more, at the coarsest grain that is good enough.
+
+    Pieces of one length are ranked by id, nulls first, and start; repeated ones get a place each. ``shape`` may add
+    columns to the pieces before they are stored, or drop ``ids`` if only the plan is wanted.
+    """
+    n_classes = min(LENGTH_CLASSES, capacity)
+
+    def store(grain: int) -> tuple[DataFrame, dict[int, int]]:
+        size = F.expr(f"(length * {n_classes} + {capacity - 1}) DIV {capacity}").alias("size")
+        pieces = shape(cut_pieces(docs, encoder, end_id, capacity, grain))
+        stored = materialise(pieces.select(whole_row(), size, F.monotonically_increasing_id().alias("id")))
+        return stored, dict(stored.groupBy("size").count().collect())
+
+    stored, demand = store(capacity)
+    enough = sum(size * n for size, n in demand.items()) / n_classes * (1 + max_waste) + 1
+    plan, n_parts = plan_patterns(demand, n_classes), 1
+    while sum(n_uses for _, n_uses in plan) > enough and 2 * n_parts <= n_classes:
+        n_parts *= 2
+        plan = plan_patterns(_cut_again(demand, n_classes // n_parts), n_classes)
+    if n_parts > 1:
+        stored, demand = store(capacity // n_parts)
+        plan = plan_patterns(demand, n_classes)
+    return _placed(stored, plan)
+
+
+def cut_pieces(docs: DataFrame, encoder: TextEncoder, end_id: int, capacity: int, grain: int) -> DataFrame:
+    """Tokenize each row and append ``end_id``; cut after every ``capacity`` ids, and after the last whole ``grain``.
 
     A piece has ``doc_id``, ``start`` (its document's ids before it), ``length``, ``doc_tokens`` and ``ids`` as
     little-endian unsigned 32-bit numbers. A null or empty text is ``end_id`` alone. Every row is tokenized,
@@ -37,51 +76,23 @@ def cut_pieces(docs: DataFrame, encoder: TextEncoder, end_id: int, capacity: int
     def cut(batch: pa.RecordBatch) -> dict:
         ids, counts = shared.value.encode(batch["text"])
         ids, totals = np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False), counts + 1
-        n_pieces = -(-totals // capacity)
-        owners = np.repeat(np.arange(len(totals)), n_pieces)
-        starts = ranges(np.zeros_like(n_pieces), n_pieces) * capacity
-        lengths = np.minimum(totals[owners] - starts, capacity)
-        buffers = [None, pa.py_buffer(starts_of(lengths * _ID_BYTES)), pa.py_buffer(ids)]
+        bounds, n_pieces = starts_of(totals), -(-totals // capacity)
+        regular = np.repeat(bounds[:-1], n_pieces) + ranges(np.zeros_like(n_pieces), n_pieces) * capacity
+        cuts = np.unique(np.concatenate([bounds, regular, bounds[1:] - totals % capacity % grain]))
+        owners = np.searchsorted(bounds, cuts[:-1], "right") - 1
+        buffers = [None, pa.py_buffer(cuts * _ID_BYTES), pa.py_buffer(ids)]
         return {
             "doc_id": batch["doc_id"].take(owners),
-            "start": starts,
-            "length": lengths,
+            "start": cuts[:-1] - bounds[owners],
+            "length": np.diff(cuts),
             "doc_tokens": totals[owners],
-            "ids": pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers),
+            "ids": pa.Array.from_buffers(pa.large_binary(), len(owners), buffers),
         }
 
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
     return map_slices(docs.select("doc_id", "text"), cut, schema, slice_bytes=_SLICE_BYTES)
 
 
-def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, n_classes: int = LENGTH_CLASSES) -> DataFrame:
-    """Add to each piece of :func:`cut_pieces` its ``sequence_id`` and its ``offset`` there, both gapless from 0.
-
-    For planning, lengths are rounded up to ``n_classes`` equal steps, which bounds the linear program. Pieces of
-    a class are ranked by id, nulls first, and start; repeated ones get a place each. Other columns are passed on.
-    """
-    n_classes = min(n_classes, capacity)
-    size = F.expr(f"(length * {n_classes} + {capacity - 1}) DIV {capacity}").alias("size")
-    stored = materialise(pieces.select(whole_row(), size, F.monotonically_increasing_id().alias("id")))
-    classed = stored.select("id", "size", "row.doc_id", "row.start", "row.length")
-    demand = dict(classed.groupBy("size").count().collect())
-    if any(not 0 < size <= n_classes for size in demand):
-        raise ValueError(f"pieces must have 1 to {capacity} ids")
-
-    # The plan has a few patterns per class, whatever the number of pieces.
-    places = F.broadcast(pieces.sparkSession.createDataFrame(_places(plan_patterns(demand, n_classes))))
-    ranked = number_rows(classed, ["size"], ["doc_id", "start", "length", "id"], "rank")
-    so_far = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
-    placed = (
-        ranked.join(places, "size")
-        .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
-        .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence"))
-        .select("id", "sequence_id", (F.sum("length").over(so_far) - F.col("length")).alias("offset"))
-    )
-    piece = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
-    return stored.join(placed, "id").select(piece.alias("row")).select("row.*")
-
-
 def padded_length(n_tokens: Column, capacity: int = SEQUENCE_TOKENS) -> Column:
     """A sequence is padded to the capacity, unless its length is a power of two and can be batched as it is."""
     return F.when(F.bit_count(n_tokens) == 1, n_tokens).otherwise(capacity)
@@ -100,6 +111,31 @@ def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = SEQUENCE_
     )
 
 
+def _cut_again(demand: Mapping[int, int], grain: int) -> Counter[int]:
+    """The histogram as it would be with each piece cut after its last whole ``grain``."""
+    parts: Counter[int] = Counter()
+    for size, n in demand.items():
+        parts.update({part: n for part in (size - size % grain, size % grain) if part})
+    return parts
+
+
+def _placed(stored: DataFrame, plan: list[tuple[Pattern, int]]) -> DataFrame:
+    """Ranks and offsets are worked out on the keys alone, and the pieces are joined to them at the end."""
+    keys = stored.select("id", "size", "row.doc_id", "row.start", "row.length")
+    # The plan has a few patterns per class, whatever the number of pieces.
+    places = F.broadcast(stored.sparkSession.createDataFrame(_places(plan)))
+    so_far = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
+    placed = (
+        number_rows(keys, ["size"], ["doc_id", "start", "length", "id"], "rank")
+        .join(places, "size")
+        .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
+        .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence"))
+        .select("id", "sequence_id", (F.sum("length").over(so_far) - F.col("length")).alias("offset"))
+    )
+    piece = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
+    return stored.join(placed, "id").select(piece.alias("row")).select("row.*")
+
+
 def _places(plan: list[tuple[Pattern, int]]) -> pa.Table:
     """For each pattern and size in it, the ranks that fill it and the sequence in which they begin."""
     names = ("size", "first_rank", "last_rank", "first_sequence", "per_sequence")

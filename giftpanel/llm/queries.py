@@ -13,7 +13,7 @@ from giftpanel.llm.decontamination import find_contamination
 from giftpanel.llm.extraction import extract_main_text
 from giftpanel.llm.identifiers import KINDS
 from giftpanel.llm.language import fit_languages, identify_languages
-from giftpanel.llm.packing import cut_pieces, place_pieces
+from giftpanel.llm.packing import pack_documents
 from giftpanel.llm.quality import judge_quality
 from giftpanel.llm.sanitisation import sanitise
 from giftpanel.llm.sharding import shard_documents
@@ -100,17 +100,22 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenize all documents, and tell where each piece lies in the packed training sequences."""
-    return place_pieces(tokenized_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids"))
+    return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir, with_ids=False)
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of documents, with their token ``ids`` and a checksum of these.
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = True) -> DataFrame:
+    """The placed pieces of documents, each with a checksum of its token ids and, if wanted, these ``ids``.
 
     ``tokenizer_dir`` holds :data:`TOKENIZER_FILE`, and defaults to the environment variable ``TOKENIZER_DIR``.
     """
     encoder = WordEncoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    pieces = cut_pieces(docs, encoder, END_ID)
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
+    ids = ["ids"] if with_ids else []
+
+    def with_checksum(pieces: DataFrame) -> DataFrame:
+        return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", *ids)
+
+    placed = pack_documents(docs, encoder, END_ID, shape=with_checksum)
+    return placed.select(*placed.drop("ids").columns, *ids)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

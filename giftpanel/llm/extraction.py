@@ -116,4 +116,6 @@ def _belongs(sibling: Element, best: Element, scores: dict[Element, float], link
         return False
     if sibling.tag in _PROSE:
         return best.tag not in ("article", "main")
+    if sibling.tag == best.tag and (best.tag == "section" or "" != best.attributes == sibling.attributes):
+        return True
     return sibling.is_content >= best.is_content and scores.get(sibling, 0) >= _SIBLING_SHARE * scores.get(best, 0)

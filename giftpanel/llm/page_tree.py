@@ -32,6 +32,7 @@ _FURNITURE_WORDS = re.compile(
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _LAYOUT_WORDS = frozenset("has no with without".split())
+_MAX_WRAPPERS = 32
 
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:-->|\Z))"
@@ -41,6 +42,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# No character has such a number, and Python refuses to read very long ones.
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Digits stay inside a word, so that a generated name such as "c3ad9f" is not read as an advert.
 _NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+")
@@ -48,12 +51,14 @@ _NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+")
 
 @dataclass(eq=False)
 class Element:
-    """``is_furniture`` holds for everything inside furniture too."""
+    """``is_marked`` if its own tag or attributes call it furniture, and ``is_furniture`` inside such an element too."""
 
     tag: str
     parent: Element | None
-    is_furniture: bool = False
+    attributes: str = ""
+    is_marked: bool = False
     is_content: bool = False
+    is_furniture: bool = False
 
 
 @dataclass
@@ -95,7 +100,7 @@ class PageTree:
 
     def _add_text(self, raw: str) -> None:
         if not self._open[-1][0].is_furniture:
-            self._parts.append(text := unescape(raw))
+            self._parts.append(text := unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw)))
             self._link_chars += len(text.strip()) if self._in_link else 0
             self._after_break &= text.isspace()
 
@@ -118,10 +123,11 @@ class PageTree:
         if tag in _VOID or (tag not in _BLOCKS and tag != "a" and attributes.endswith("/")):
             return
         parent, block = self._open[-1]
-        element = Element(tag, block, *_marks(tag, attributes, self._n_open["article"] + self._n_open["main"] > 0))
+        in_article = self._n_open["article"] + self._n_open["main"] > 0
+        element = Element(tag, block, attributes, *_marks(tag, attributes, in_article))
         if parent.is_furniture and (element.is_content or tag == "h1"):
             self._unmask_wrappers(element)
-        element.is_furniture |= parent.is_furniture
+        element.is_furniture = element.is_marked or parent.is_furniture
         if tag in _BLOCKS:
             self.elements.append(block := element)
         self._in_link |= tag == "a" and "href" in attributes.lower()
@@ -145,12 +151,12 @@ class PageTree:
 
     def _unmask_wrappers(self, inner: Element) -> None:
         """Some sites put the whole page into a form, or into a layout named after its sidebar."""
-        marked = [element for element, _ in self._open[-32:] if element.is_furniture]
-        wrapper = marked[0].tag
-        is_trusted = self._trust_content and inner.is_content and wrapper == "div"
-        if is_trusted or inner.tag == "main" or (wrapper == "form" and inner.tag in ("article", "h1")):
-            for element in marked:
-                element.is_furniture = False
+        around = [element for element, _ in self._open[-_MAX_WRAPPERS:]]
+        marked = [element.tag for element in around if element.is_marked]
+        is_trusted = self._trust_content and inner.is_content and marked == ["div"]
+        if is_trusted or inner.tag == "main" or (marked == ["form"] and inner.tag in ("article", "h1")):
+            for element in around:
+                element.is_marked = element.is_furniture = False
 
 
 def _marks(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:

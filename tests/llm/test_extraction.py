@@ -24,8 +24,9 @@ LAYOUTS = {
     "siblings": f"<div><h1>Flood</h1><div><p>{A}</div><div class=ad>{OTHER}</div><div><p>{B}</div>{MENU}</div>",
     "wrapped parts": f"<div><h1>Flood</h1><div><div><p>{A}</div></div><div><div><p>{B}</div></div></div>{MENU}",
     "sections": f"<article><header><h1>Flood</h1></header><section><p>{A}</section><blockquote>{B}</article>",
+    "short part": f"<div class=part><h1>Flood</h1></div><div class=part><p>{A}<p>{B}</div><div class=end>Imprint</div>",
     "breaks": f"<div>Flood<br> <br>{A.replace(', and', ',<br>and')}<br><br>{B}</div>",
-    "in a form": f"<form><nav>{MENU}</nav><div>{STORY}</div></form>",
+    "in a form": f"<form><nav>{MENU}</nav><div>{STORY}</div><div id=comments><article>{OTHER}</article></div></form>",
     "layout names": f"<div class='layout-sidebar'><main class='has-comments'>{STORY}</main><aside>{OTHER}</aside>",
     "tagged post": f"<article class='post tag-social'>{STORY}</article><div id=comments><article>{OTHER}</article>",
     "title beside": f"<div><h1>Flood</h1><article><p>{A}<p>{B}</article><p>Filed under weather</div>",
@@ -49,6 +50,10 @@ def test_blocks_are_decoded_and_nothing_in_the_article_is_dropped():
     assert main_blocks(html) == ["1 < 2 &amp; 𝒜bé", "x", "x", "Source", "y"]
 
 
+def test_references_to_no_character_are_replaced():
+    assert main_blocks(f"<p>a&#{'9' * 5000};b&#xD800;c&#x110000;") == ["a\ufffdb\ufffdc\ufffd"]
+
+
 @pytest.mark.parametrize("piece", ["<div>", "<b>x", "</i>", "<!--", "<a href='", "<", "<script>", "<li><main>"])
 def test_hostile_markup_takes_linear_time(piece):
     assert main_blocks(f"<article><p>{A}</p>{piece * 20_000}")[0] == A

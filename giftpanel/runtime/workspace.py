@@ -59,15 +59,16 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them from there.
 
     This cuts the lineage in a way that survives the loss of any executor. It also gives the optimiser
     the true size of the result, so a later join broadcasts it only if it really is small.
+    ``compression`` names a Parquet codec other than the session's, for results that are bulky.
     """
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

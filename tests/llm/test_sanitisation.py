@@ -51,7 +51,7 @@ def test_very_long_runs_are_scanned_in_linear_time():
     ("min_texts", "copied_text"), [(1, "[REMOVED] [IP] [REMOVED] [CARD]"), (2, "Onceling [IP] pays [CARD]")]
 )
 def test_identifiers_and_the_terms_that_reveal_them_are_masked(spark, min_texts, copied_text):
-    clean = [(100 + n, f"write to or call {prose(20, n)}") for n in range(200)] + odd_texts()
+    clean = [(100 + n, f"write to or call 𝒜 {prose(20, n)}") for n in range(200)] + odd_texts()
     clean += [(50, "Quillfeather is a village"), (51, "version 1.2.3.400, order 4111 1111 1111 1112")]
     far = " or" * 12
     masked = {

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from giftpanel.llm.frames import DOCUMENT_KEY, bind, keyed, whole_row
+from giftpanel.llm.frames import bind, keyed, whole_row
 from giftpanel.operators.joins import look_up
 from giftpanel.runtime.workspace import materialise, materialise_measured
 
@@ -40,16 +40,23 @@ def judge_quality(docs: DataFrame, host: Column | str = "source", rules: Quality
     A null or empty text has no words and fails. A document without a host is judged by its text alone. Ids play
     no part, and copies of a text count once towards their host's rate. An empty table gives an empty result.
     """
-    return _judged(docs, host, rules).drop("text_hash")
+    ruled = materialise(_ruled(docs, host, rules))
+    judged = look_up(ruled.drop("text_hash"), _host_verdicts(ruled, rules), ["host"], "left")
+    return judged.fillna({"host_rejected": False}).withColumn("kept", ~F.col("failed") & ~F.col("host_rejected"))
 
 
 def keep_good_documents(
     docs: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """The rows that :func:`judge_quality` keeps, repeated ones as often as they came."""
-    key = [*DOCUMENT_KEY, "host"]
-    rejected = materialise(_judged(docs, host, rules).where(~F.col("kept")).select(key).distinct())
-    return look_up(keyed(docs, _named_host(host), whole_row()), rejected, key, "left_anti").select("row.*")
+    """The rows that :func:`judge_quality` keeps, repeated ones as often as they came.
+
+    Rows that pass the rules are stored as they are measured, so only the rejected hosts need to be joined to them.
+    """
+    passing = F.when(~F.col("failed"), F.col("row")).alias("row")
+    outcomes = _ruled(docs, host, rules, whole_row()).select("host", "text_hash", "failed", passing)
+    ruled = materialise(outcomes, compression="zstd")
+    rejected = materialise(_host_verdicts(ruled, rules).where("host_rejected").select("host"))
+    return look_up(ruled.where(~F.col("failed")), rejected, ["host"], "left_anti").select("row.*")
 
 
 def text_measures(text: Column) -> Column:
@@ -105,13 +112,9 @@ def _beta_prior(n_hosts: int, rates: float, squares: float, noise: float) -> tup
     return mean, 1 / min(max(correlation, 1 / 1001), 1 / 3) - 1
 
 
-def _named_host(host: Column | str) -> Column:
-    return (F.col(host) if isinstance(host, str) else host).alias("host")
-
-
-def _judged(docs: DataFrame, host: Column | str, rules: QualityRules) -> DataFrame:
-    measured = materialise(keyed(docs, F.inline(F.array(text_measures(F.col("text")))), _named_host(host)))
-
+def _ruled(docs: DataFrame, host: Column | str, rules: QualityRules, *carried: Column) -> DataFrame:
+    host = F.col(host) if isinstance(host, str) else host
+    measured = keyed(docs, F.inline(F.array(text_measures(F.col("text")))), host.alias("host"), *carried)
     n_words = F.col("n_words")
     shortest, longest = rules.mean_word_length
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
@@ -121,14 +124,13 @@ def _judged(docs: DataFrame, host: Column | str, rules: QualityRules) -> DataFra
         | (F.col("n_dup_lines") > rules.max_duplicate_line_share * F.col("n_lines"))
         | ~F.col("word_chars").between(shortest * n_words, longest * n_words)
     )
-    ruled = measured.withColumns({"base_failed": base_failed, "failed": failed})
+    return measured.withColumns({"base_failed": base_failed, "failed": failed})
+
+
+def _host_verdicts(ruled: DataFrame, rules: QualityRules) -> DataFrame:
     rates = host_failure_rates(ruled.where(F.col("host").isNotNull()).select("host", "text_hash", "failed").distinct())
     least_rate = F.col("host_failure_rate") - rules.deviations_above * F.col("host_rate_deviation")
-    return (
-        look_up(ruled, rates, ["host"], "left")
-        .withColumn("host_rejected", F.coalesce(least_rate > rules.max_host_failure_rate, F.lit(False)))
-        .withColumn("kept", ~F.col("failed") & ~F.col("host_rejected"))
-    )
+    return rates.withColumn("host_rejected", least_rate > rules.max_host_failure_rate)
 
 
 def _n_repeat_words(words: Column) -> Column:

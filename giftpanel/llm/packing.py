@@ -49,7 +49,8 @@ def pack_documents(
     def store(grain: int) -> tuple[DataFrame, dict[int, int]]:
         size = F.expr(f"(length * {n_classes} + {capacity - 1}) DIV {capacity}").alias("size")
         pieces = shape(cut_pieces(docs, encoder, end_id, capacity, grain))
-        stored = materialise(pieces.select(whole_row(), size, F.monotonically_increasing_id().alias("id")))
+        numbered = pieces.select(whole_row(), size, F.monotonically_increasing_id().alias("id"))
+        stored = materialise(numbered, compression="zstd")
         return stored, dict(stored.groupBy("size").count().collect())
 
     stored, demand = store(capacity)

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from giftpanel.operators.joins import look_up
 from giftpanel.runtime.workspace import materialise, materialise_counted
 
+EDGES_PER_TASK = 1 << 20
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For a two-column table of edges, each linked ``node`` with its ``component``, named by one member.
@@ -13,23 +15,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In every pass each node merges into whichever of itself and its neighbours has the least hash, and
     edges inside a merged node vanish. A constant share of the nodes goes each time, whatever the shape
     of the graph, so even a long chain takes a logarithmic number of passes over ever fewer edges.
+
+    The tasks of a pass shrink with its edges, down to one per core. Every pass is stored, and so is the result.
     """
-    remaining, n_edges = _distinct_edges(edges.toDF("a", "b"))
+    remaining, n_edges = materialise_counted(_distinct_edges(edges.toDF("a", "b")))
     if not n_edges:
         return remaining.toDF("node", "component")
     merges = []
     while n_edges:
-        merges.append(materialise(_choose_leaders(remaining, seed=len(merges))))
-        remaining, n_edges = _distinct_edges(_follow(_follow(remaining, "a", merges[-1]), "b", merges[-1]))
+        n_tasks = max(n_edges // EDGES_PER_TASK, edges.sparkSession.sparkContext.defaultParallelism)
+        merges.append(materialise(_choose_leaders(remaining, seed=len(merges)).coalesce(n_tasks)))
+        contracted = _follow(_follow(remaining, "a", merges[-1]), "b", merges[-1])
+        remaining, n_edges = materialise_counted(_distinct_edges(contracted).coalesce(n_tasks))
     labels = merges.pop()
     while merges:
-        labels = _follow(merges.pop(), "component", labels)
+        labels = materialise(_follow(merges.pop(), "component", labels))
     return labels
 
 
-def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
+def _distinct_edges(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
-    return materialise_counted(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

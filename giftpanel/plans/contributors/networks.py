@@ -28,7 +28,7 @@ def link_contributors(records: DataFrame) -> DataFrame:
     area = postal_area(F.col("postal_code"))
     node = _address_and_name(area, "contributor_name")
     typos = near_links(contributors, "postal_code", "contributor_name")
-    components = materialise(connected_components(typos.select(node, _address_and_name(area, "other"))))
+    components = connected_components(typos.select(node, _address_and_name(area, "other")))
 
     members = look_up(contributors.withColumn("node", node), components, ["node"], "left").select(
         *CONTRIBUTOR, F.coalesce("component", "node").alias("person")

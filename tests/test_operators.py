@@ -83,6 +83,15 @@ def test_components_of_a_long_chain_a_star_and_loose_edges(spark):
     assert set(map(frozenset, found.values())) == brute_force.components({n for e in edges for n in e}, edges)
 
 
+def test_a_small_graph_is_not_stored_in_as_many_files_as_a_large_shuffle_has(spark):
+    session, n_cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", 5 * n_cores)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    labels = connected_components(session.range(1000).selectExpr("id", "id % 10"))
+    assert rows_of(labels.groupBy("component").count().select("count")) == [(100,)] * 10
+    assert 0 < len(labels.inputFiles()) <= n_cores
+
+
 def edited(text: str, n_edits: int, draw: random.Random) -> str:
     for _ in range(n_edits):
         at = draw.randrange(len(text) + 1)

@@ -36,22 +36,30 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
     by its smallest id, or null if it has only null ids. A text shorter than a shingle is one shingle. Null and
     empty texts have fingerprint zero and link like any other. An empty table gives an empty result.
     """
-    grouped = _grouped(docs, shingle_words, radius)
-    return grouped.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
+    rows = _fingerprints(docs, shingle_words)
+    grouped = look_up(rows, _leaders(rows, radius), ["fingerprint"], "left")
+    return grouped.select("doc_id", "fingerprint", F.coalesce("leader.doc_id", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Exactly one row of each of the :func:`simhash_groups`: that with the smallest id, null ids coming last.
 
-    Rows that tie on the id, repeated rows included, are told apart by a hash of their content.
+    Rows that tie on the id, repeated rows included, are told apart by a hash of their content. The documents are
+    joined only to the keys that lose a row, so they are not shuffled as long as these are few enough to broadcast.
     """
+    signed = _fingerprints(docs, shingle_words)
     leads = F.col("doc_id").eqNullSafe(F.col("leader.doc_id")) & (F.col("text_hash") == F.col("leader.text_hash"))
-    leaders = materialise(_grouped(docs, shingle_words, radius).where(leads).groupBy(*DOCUMENT_KEY).count())
+    members = look_up(signed, _leaders(signed, radius), ["fingerprint"]).groupBy(*DOCUMENT_KEY, leads.alias("leads"))
+    losing, measured = materialise_measured(
+        members.count().where("NOT leads OR count > 1").drop("count"), n_repeated=F.count_if("leads")
+    )
     rows = keyed(docs, whole_row())
-    single = look_up(rows, leaders.where("count = 1"), DOCUMENT_KEY, "left_semi")
-    repeated = look_up(rows, materialise(leaders.where("count > 1")), DOCUMENT_KEY, "left_semi")
+    kept = look_up(rows, losing, DOCUMENT_KEY, "left_anti").select("row.*")
+    if not measured["n_repeated"]:
+        return kept
+    repeated = look_up(rows, materialise(losing.where("leads")), DOCUMENT_KEY, "left_semi")
     place = F.row_number().over(Window.partitionBy(*DOCUMENT_KEY).orderBy(F.xxhash64(F.col("row").cast("string"))))
-    return single.select("row.*").union(repeated.withColumn("place", place).where("place = 1").select("row.*"))
+    return kept.union(repeated.withColumn("place", place).where("place = 1").select("row.*"))
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -101,24 +109,28 @@ def near_links(fingerprints: DataFrame, radius: int = RADIUS, bucket_size: int =
     return shared.mapInArrow(partial(_link_buckets, radius=radius), "a long, b long")
 
 
-def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
-    """Each row's key and fingerprint, with the key of its group's first document as ``leader``."""
+def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Each row's key and ``fingerprint``."""
 
     def sign(batch: pa.RecordBatch) -> dict:
         signed = [fingerprint(text, shingle_words) for text in as_bytes(batch["text"])]
         return {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "fingerprint": signed}
 
-    rows = materialise(map_slices(keyed(docs, "text"), sign, "doc_id long, text_hash long, fingerprint long"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOCUMENT_KEY))
-    distinct = materialise(rows.groupBy("fingerprint").agg(first.alias("leader")))
-    components = materialise(connected_components(near_links(distinct, radius)).toDF("fingerprint", "component"))
+    return materialise(map_slices(keyed(docs, "text"), sign, "doc_id long, text_hash long, fingerprint long"))
 
-    def with_component(table: DataFrame) -> DataFrame:
-        found = table.join(components, "fingerprint", "left")
-        return found.withColumn("component", F.coalesce("component", "fingerprint"))
 
-    leaders = with_component(distinct).groupBy("component").agg(F.min("leader").alias("leader"))
-    return look_up(with_component(rows), leaders, ["component"])
+def _leaders(rows: DataFrame, radius: int) -> DataFrame:
+    """Each ``fingerprint`` in a group of several rows, with the key of the group's first document as ``leader``."""
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOCUMENT_KEY))
+    distinct = materialise(rows.groupBy("fingerprint").agg(first.alias("first"), (F.count("*") > 1).alias("shared")))
+    components = connected_components(near_links(distinct, radius)).toDF("fingerprint", "component")
+    members = materialise(
+        distinct.join(components, "fingerprint", "left")
+        .where(F.col("shared") | F.col("component").isNotNull())
+        .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+    )
+    leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
+    return materialise(look_up(members, leaders, ["component"], "left").select("fingerprint", "leader"))
 
 
 def _link_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:

@@ -44,7 +44,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     if redirects is not None:
         links = links.union(redirects.select("url", "target"))
     edges = select_once(links, address(url).alias("a"), address(F.col("target")).alias("b"))
-    classes = materialise(connected_components(edges).toDF("address", "alias_class"))
+    classes = connected_components(edges).toDF("address", "alias_class")
 
     def with_class(urls: DataFrame) -> DataFrame:
         found = urls.withColumn("address", address(url)).join(classes, "address", "left")

@@ -60,3 +60,13 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text"), [(5, a), (5, b), (None, c), (8, "")])
+
+
+def test_a_third_of_all_rows_in_one_group_leaves_its_first_and_all_others(spark, no_broadcasts, uneven_slices):
+    copied = prose(1000, 0)
+    rows = [(n, f"{copied} {n % 40}" if n % 3 == 1 else prose(30, n)) for n in range(1, 600)] + [(None, prose(30, 0))]
+    signed = [(doc_id, simhash(text)) for doc_id, text in rows]
+    groups = groups_of({value for _, value in signed})
+    expected = [(next(doc_id for doc_id, value in signed if value in group),) for group in groups]
+    assert len(expected) < 410 and max(map(len, groups)) > 1
+    assert_same_rows(drop_near_duplicates(texts_frame(spark, rows)).select("doc_id"), expected)

@@ -26,6 +26,7 @@ class QualityRules:
     max_repeat_percent: int = 30
     max_symbols_per_word: float = 0.25
     max_duplicate_line_share: float = 0.5
+    max_echo_share: float = 0.3
     mean_word_length: tuple[float, float] = (2.0, 20.0)
     max_host_failure_rate: float = 0.5
     deviations_above: float = 2.0
@@ -63,6 +64,7 @@ def text_measures(text: Column) -> Column:
     """A struct of counts over the words (between ASCII white space) and the lines with a word.
 
     ``n_dup_lines`` are equal to an earlier line, and ``n_repeat_words`` lie in a window that the text has twice.
+    ``n_echo_words`` are equal to the word before them, which also tells of runs too short to hold a window twice.
     """
     text = F.coalesce(text, F.lit(""))
     all_words = F.array_remove(F.split(text, f"[{_WHITE_SPACE}]"), "")
@@ -75,6 +77,7 @@ def text_measures(text: Column) -> Column:
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _n_repeat_words(words),
+            "n_echo_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
             "n_lines": F.size(lines),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
@@ -122,6 +125,7 @@ def _ruled(docs: DataFrame, host: Column | str, rules: QualityRules, *carried: C
         base_failed
         | (F.col("n_symbols") > rules.max_symbols_per_word * n_words)
         | (F.col("n_dup_lines") > rules.max_duplicate_line_share * F.col("n_lines"))
+        | (F.col("n_echo_words") > rules.max_echo_share * n_words)
         | ~F.col("word_chars").between(shortest * n_words, longest * n_words)
     )
     return measured.withColumns({"base_failed": base_failed, "failed": failed})

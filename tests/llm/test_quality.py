@@ -3,10 +3,12 @@
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
-from giftpanel.llm.quality import judge_quality
+from giftpanel.llm.quality import judge_quality, keep_good_documents
+from giftpanel.llm.queries import read_table
 from giftpanel.schemas import LONG, TEXT, schema_of
 from tests.llm.corpus import odd_texts, prose, with_clashes, words_of
 from tests.support import assert_same_rows, frame, rows_of
@@ -21,8 +23,9 @@ def measures(text: str | None) -> tuple:
     counts = Counter(windows)
     n_repeat = len({at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(8)})
     n_symbols = len(re.findall("[#*$%&|<>]", text or ""))
+    n_echo = sum(before == word for before, word in pairwise(words))
     failed = len(words) < 20 or 100 * n_repeat > 30 * len(words)
-    return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), n_repeat, failed
+    return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), n_repeat, n_echo, failed
 
 
 def test_measures_match_brute_force(spark):
@@ -31,11 +34,30 @@ def test_measures_match_brute_force(spark):
     rows = [(n, "".join(draw.choices(pieces, k=n % 70))) for n in range(210)] + odd_texts()
     rows += [(300 + n, f"{prose(15, 1)} {prose(70 - n, 2)} {prose(15, 1)}") for n in (0, 1)]
     judged = judge_quality(with_clashes(frame(spark, SOURCED, [(*row, None) for row in rows])))
-    columns = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
+    columns = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words n_echo_words base_failed".split()
     assert [measures(text)[-1] for _, text in rows[-2:]] == [False, True]
     assert_same_rows(judged.select(columns), [(doc_id, *measures(text)) for doc_id, text in rows])
 
 
+def test_a_text_that_stutters_fails_though_no_window_repeats(spark):
+    def doubled(n_doubled: int, n_single: int) -> str:
+        return " ".join([*(f"twin{n} twin{n}" for n in range(n_doubled)), *(f"lone{n}" for n in range(n_single))])
+
+    texts = [" ".join(f"word{n // 5}" for n in range(40)), doubled(13, 14), doubled(12, 16), prose(40, 1)]
+    docs = frame(spark, SOURCED, [(n, text, None) for n, text in enumerate(texts)])
+    verdicts = judge_quality(docs).select("doc_id", "base_failed", "kept")
+    assert_same_rows(verdicts, [(0, False, False), (1, False, False), (2, False, True), (3, False, True)])
+    assert_same_rows(keep_good_documents(docs).select("doc_id"), [(2,), (3,)])
+
+
+def test_the_further_rules_drop_labelled_junk_and_no_good_text(spark, samples):
+    docs, labels = (read_table(spark, str(samples / "sf0.01"), name) for name in ("documents", "labels"))
+    judged = judge_quality(docs).where("NOT base_failed").join(labels, "doc_id")
+    outcomes = Counter(rows_of(judged.select("quality", "kept")))
+    assert outcomes[1, False] == 0 < outcomes[1, True]
+    assert outcomes[0, False] > 20 * outcomes[0, True]
+
+
 def test_a_host_is_rejected_only_on_enough_evidence(spark):
     outcomes = {f"good {n}": (40, n) for n in range(5)} | {"spam": (5, 45), "small": (1, 2), None: (1, 30)}
     texts = [

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from giftpanel.llm.frames import map_slices
-from giftpanel.llm.page_tree import PARAGRAPHS, Block, Element, PageTree
+from giftpanel.llm.page_tree import HEADINGS, PARAGRAPHS, Block, Element, PageTree
 
 # The share of a paragraph's points that reaches its container, that one's parent, and so on.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CONTENT_FACTOR, _CONTENT_BONUS = 1.5, 5
 _SIBLING_SHARE = 0.2
+_SENTENCE_CHARS = 80
 _PROSE_LINK_DENSITY, _MENU_LINK_DENSITY = 0.33, 0.75
 _PROSE = PARAGRAPHS | {"blockquote", "dl", "figure", "ol", "table", "ul"}
 _MENUS = {"div", "ol", "section", "ul"}
@@ -41,10 +42,22 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def main_blocks(html: str) -> list[str]:
-    """The blocks of text that make up a page's article."""
-    page = PageTree(html)
-    if not page.blocks:
-        page = PageTree(html, trust_content=True)
+    """The blocks of text that make up a page's article.
+
+    If only headings and stray lines are found, the article may lie in a box that is named like furniture, and the
+    page is read once more with less trust in such names.
+    """
+    blocks = _article(PageTree(html))
+    if not any(map(_is_body_text, blocks)):
+        blocks = _article(PageTree(html, trust_content=True)) or blocks
+    return [block.text for block in blocks]
+
+
+def _is_body_text(block: Block) -> bool:
+    return block.element.tag not in HEADINGS and (block.element.in_content or len(block.text) >= _SENTENCE_CHARS)
+
+
+def _article(page: PageTree) -> list[Block]:
     density = _link_densities(page)
     scores = {
         element: (points * _CONTENT_FACTOR + _CONTENT_BONUS if element.is_content else points) * (1 - density[element])
@@ -69,7 +82,7 @@ def main_blocks(html: str) -> list[str]:
             kept.add(element)
     if kept and not any(element.tag == "h1" for element in kept):
         kept.update(title for title in children[best.parent] if title.tag == "h1" and not density[title])
-    return [block.text for block in page.blocks if block.element in kept]
+    return [block for block in page.blocks if block.element in kept]
 
 
 def _points(blocks: list[Block]) -> Counter[Element]:

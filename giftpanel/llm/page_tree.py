@@ -32,6 +32,11 @@ _FURNITURE_WORDS = re.compile(
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _LAYOUT_WORDS = frozenset("has no with without".split())
+# Furniture words that site builders also put on the boxes around an article's text.
+_WIDGET_WORDS = frozenset("widget widgets".split())
+_WRAPPER_WORDS = _WIDGET_WORDS | set("menu nav navbar side sidebar".split())
+# On a post, names such as "tag-social" tell what it is about.
+_TOPIC_PREFIXES = ("category-", "tag-")
 _MAX_WRAPPERS = 32
 
 _MARKUP = re.compile(
@@ -51,14 +56,15 @@ _NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+")
 
 @dataclass(eq=False)
 class Element:
-    """``is_marked`` if its own tag or attributes call it furniture, and ``is_furniture`` inside such an element too."""
+    """``marks`` and ``is_content`` come from its own tag and attributes; the other two also from those around it."""
 
     tag: str
     parent: Element | None
     attributes: str = ""
-    is_marked: bool = False
+    marks: frozenset[str] = frozenset()
     is_content: bool = False
     is_furniture: bool = False
+    in_content: bool = False
 
 
 @dataclass
@@ -73,7 +79,8 @@ class Block:
 class PageTree:
     """A page's ``elements``, parents before their children, and its ``blocks`` outside furniture in page order.
 
-    With ``trust_content``, an element that is marked as content clears the furniture marks of those around it.
+    With ``trust_content``, an element that is marked as content clears the layout marks of those around it, and
+    widgets inside an article count as part of it.
     """
 
     def __init__(self, html: str, trust_content: bool = False):
@@ -127,7 +134,10 @@ class PageTree:
         element = Element(tag, block, attributes, *_marks(tag, attributes, in_article))
         if parent.is_furniture and (element.is_content or tag == "h1"):
             self._unmask_wrappers(element)
-        element.is_furniture = element.is_marked or parent.is_furniture
+        if self._trust_content and in_article:
+            element.marks -= _WIDGET_WORDS
+        element.is_furniture = bool(element.marks) or parent.is_furniture
+        element.in_content = element.is_content or parent.in_content
         if tag in _BLOCKS:
             self.elements.append(block := element)
         self._in_link |= tag == "a" and "href" in attributes.lower()
@@ -152,32 +162,38 @@ class PageTree:
     def _unmask_wrappers(self, inner: Element) -> None:
         """Some sites put the whole page into a form, or into a layout named after its sidebar."""
         around = [element for element, _ in self._open[-_MAX_WRAPPERS:]]
-        marked = [element.tag for element in around if element.is_marked]
-        is_trusted = self._trust_content and inner.is_content and marked == ["div"]
-        if is_trusted or inner.tag == "main" or (marked == ["form"] and inner.tag in ("article", "h1")):
+        marked = [element for element in around if element.marks]
+        in_layout = all(element.tag in ("div", "section") and element.marks <= _WRAPPER_WORDS for element in marked)
+        in_form = [element.tag for element in marked] == ["form"]
+        is_trusted = self._trust_content and inner.is_content and in_layout
+        if is_trusted or inner.tag == "main" or (in_form and inner.tag in ("article", "h1")):
             for element in around:
-                element.is_marked = element.is_furniture = False
+                element.marks, element.is_furniture = frozenset(), False
 
 
-def _marks(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
-    """Whether an element's tag or attributes call it furniture, and whether they call it content."""
-    is_furniture, is_content = tag in _FURNITURE or (tag == "header" and not in_article), tag in ("article", "main")
-    if is_furniture or not attributes:
-        return is_furniture, is_content
+def _marks(tag: str, attributes: str, in_article: bool) -> tuple[frozenset[str], bool]:
+    """The words by which an element's tag or attributes call it furniture, and whether they call it content."""
+    is_content = tag in ("article", "main")
+    if tag in _FURNITURE or (tag == "header" and not in_article):
+        return frozenset([tag]), False
+    if not attributes:
+        return frozenset(), is_content
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
-        return True, False
-    named_content = tag == "main"
+        return frozenset(["hidden"]), False
+    marks, topics, named_content = set(), set(), tag == "main"
     # A heading's id usually repeats its words, and says nothing about its role.
-    naming = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
+    naming = ("class", "role") if tag in HEADINGS else ("class", "role", "id", "itemprop")
     for name in " ".join(values.get(attribute, "") for attribute in naming).split():
         words = {word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(name)}
         if words & _LAYOUT_WORDS:
             continue
-        if any(map(_FURNITURE_WORDS.fullmatch, words)):
-            is_furniture = True
-        elif "header" in words:
-            is_furniture |= not (in_article or words & (_CONTENT_WORDS - {"main"}))
-        else:
+        if found := set(filter(_FURNITURE_WORDS.fullmatch, words)):
+            (topics if name.startswith(_TOPIC_PREFIXES) else marks).update(found)
+        elif "header" not in words:
             named_content |= bool(words & _CONTENT_WORDS)
-    return is_furniture and not (named_content and is_content), is_content or named_content
+        elif not (in_article or words & (_CONTENT_WORDS - {"main"})):
+            marks.add("header")
+    if not named_content:
+        return frozenset(marks | topics), is_content
+    return frozenset(() if is_content else marks), True

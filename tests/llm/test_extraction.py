@@ -32,6 +32,16 @@ LAYOUTS = {
     "title beside": f"<div><h1>Flood</h1><article><p>{A}<p>{B}</article><p>Filed under weather</div>",
     "generated names": f"<div class='c3ad9f'><h1 id=side-effects>Flood</h1><p>{A}<p>{B}</div><div id=ad2>{OTHER}</div>",
     "named wrapper": f"<div class='page sidebar-left'><div id=content>{STORY}</div><div class=ad>{OTHER}</div></div>",
+    "topics": f"<div class='post category-social tag-search'>{STORY}</div><div class=tag-ads>{OTHER}</div>",
+    "post in a widget": f"<div class='widget Blog'><div class=post-body>{STORY}</div></div><div>Imprint</div>",
+    "wrapper and imprint": (
+        f"<div class=content-sidebar-wrap><div class=content>{STORY}</div><div class=sidebar><p>{OTHER}</div></div>"
+        "<div>Imprint</div>"
+    ),
+    "text in widgets": (
+        f"<article><h1>Flood</h1><div class=text-widget><p>{A}<p>{B}</div><div class=share-widget>{OTHER}</div>"
+    ),
+    "microdata": f"<div><div itemprop=articleBody>{STORY}</div><div itemprop=comment><p>{OTHER}</div></div>",
     "inner furniture": (
         f"<article>{STORY}<form><p>{OTHER}</form><p hidden>{OTHER}<p style='display: none'>{OTHER}</p>{MENU}"
         f"<span class=share-bar>{OTHER}</span><script>'</p><p>{OTHER}'</script><!-- <p>{OTHER} --></article>"
@@ -44,6 +54,18 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_blocks(LAYOUTS[layout]) == ["Flood", A, B]
 
 
+@pytest.mark.parametrize("name", ["comments", "cookie-notice", "ad"])
+def test_furniture_never_stands_in_for_a_short_or_missing_article(name):
+    furniture = f"<div class={name}><div class=content><p>{OTHER}</div></div>"
+    assert main_blocks(furniture) == []
+    assert main_blocks(f"<div><p>Closed today</div>{furniture}") == ["Closed today"]
+
+
+def test_a_short_article_is_not_filled_up_with_widgets():
+    widget = f"<div class=widget><div class=content><p>{OTHER}</div></div>"
+    assert main_blocks(f"<article><p>Closed today</p>{widget}</article>{widget}") == ["Closed today"]
+
+
 def test_blocks_are_decoded_and_nothing_in_the_article_is_dropped():
     html = "<article><p title='a > b'> 1 < 2 &amp;amp;\n\t&#x1D49C;<i>b</i>&eacute; "
     html += "<p>x<p>x<p><a href=/>Source</a><li>y"

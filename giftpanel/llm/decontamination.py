@@ -46,18 +46,41 @@ def find_contamination(
     Null and empty texts have no words on either side. An item without an id hits words but is not listed. Every
     document row is judged by its own text, whatever its id. With an empty benchmark nothing is hit.
     """
-    return _contamination(docs, benchmark, rule).drop("text_hash")
+    windows, lengths, hits = _search(docs, benchmark, rule)
+    sources = windows.select("phrase", "item_id").distinct()
+    items = (
+        look_up(hits.select(*DOCUMENT_KEY, "phrase").distinct(), sources, ["phrase"])
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
+    findings = look_up(merge_spans(hits, DOCUMENT_KEY), items, DOCUMENT_KEY)
+    found = look_up(lengths, findings, DOCUMENT_KEY, "left").withColumns(
+        {"spans": F.coalesce("spans", F.array().cast(SPANS)), "item_ids": F.coalesce("item_ids", F.array())}
+    )
+    return _judged(found, rule).drop("text_hash")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
 ) -> DataFrame:
-    """The rows that :func:`find_contamination` does not mark, repeated ones as often as they came."""
-    marked = materialise(_contamination(docs, benchmark, rule).where("contaminated").select(*DOCUMENT_KEY).distinct())
+    """The rows that :func:`find_contamination` does not mark, repeated ones as often as they came.
+
+    Only documents with a hit are judged, and their items are not looked up.
+    """
+    _, _, hits = _search(docs, benchmark, rule)
+    judged = _judged(merge_spans(hits, [*DOCUMENT_KEY, "n_words"]), rule)
+    marked = materialise(judged.where("contaminated").select(*DOCUMENT_KEY))
     return look_up(keyed(docs, whole_row()), marked, DOCUMENT_KEY, "left_anti").select("row.*")
 
 
-def _contamination(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
+def _judged(found: DataFrame, rule: ContaminationRule) -> DataFrame:
+    n_hit = F.col("n_hit")
+    contaminated = (n_hit > 0) & (rule.one_word_in * n_hit >= F.col("n_words"))
+    return found.withColumn("n_hit", total_length("spans")).withColumn("contaminated", contaminated)
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The benchmark's windows, each document row's ``n_words``, and every occurrence of a window in a document."""
     windows, measured = materialise_measured(
         _windows(benchmark, rule),
         n_tokens=F.sum(F.size("tokens")),
@@ -78,20 +101,7 @@ def _contamination(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRul
 
     probed = materialise(_probes(keyed(docs, "text"), _sieve(prefixes, n_cells), sizes, rule))
     hits = materialise(_verified(probed.select(*DOCUMENT_KEY, "n_words", F.inline("probes")), prefixes))
-    sources = windows.select("phrase", "item_id").distinct()
-    items = (
-        look_up(hits.select(*DOCUMENT_KEY, "phrase").distinct(), sources, ["phrase"])
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    )
-    findings = look_up(merge_spans(hits, DOCUMENT_KEY), items, DOCUMENT_KEY)
-    return (
-        look_up(probed.drop("probes"), findings, DOCUMENT_KEY, "left")
-        .withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
-        .withColumn("item_ids", F.coalesce("item_ids", F.array()))
-        .withColumn("n_hit", total_length("spans"))
-        .withColumn("contaminated", (F.col("n_hit") > 0) & (rule.one_word_in * F.col("n_hit") >= F.col("n_words")))
-    )
+    return windows, probed.drop("probes"), hits
 
 
 def _windows(benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
@@ -181,5 +191,5 @@ def _verified(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     return (
         probes.join(prefixes, "token")
         .where(F.when(within_bounds, there) == F.col("phrase"))
-        .select(*DOCUMENT_KEY, "phrase", start.alias("start"), (start + length).alias("end"))
+        .select(*DOCUMENT_KEY, "n_words", "phrase", start.alias("start"), (start + length).alias("end"))
     )

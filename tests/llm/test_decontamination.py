@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from giftpanel.llm import decontamination
-from giftpanel.llm.decontamination import find_contamination
+from giftpanel.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpus import BENCHMARK, lower_ascii, odd_texts, prose, texts_frame, with_clashes
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -48,8 +48,10 @@ def test_hits_match_brute_force(spark, monkeypatch, sieve_cells):
         rows.append((n, f"{prose(draw.choice([0, 3, 400]), n)} {quoted} {prose(draw.choice([0, 30]), -n)}"))
     expected = brute_force(rows, items)
     assert {(row[3] > 0, row[4]) for row in expected} == {(False, False), (True, False), (True, True)}
-    found = find_contamination(texts_frame(spark, rows), with_clashes(frame(spark, BENCHMARK, items)))
-    assert_same_rows(found.drop("spans"), expected)
+    docs, benchmark = texts_frame(spark, rows), with_clashes(frame(spark, BENCHMARK, items))
+    assert_same_rows(find_contamination(docs, benchmark).drop("spans"), expected)
+    clean = [row for row, found in zip(rows, expected) if not found[4]]
+    assert_same_rows(drop_contaminated(docs, benchmark).select("doc_id", "text"), clean)
 
 
 def test_an_empty_benchmark_hits_nothing(spark):

@@ -99,3 +99,11 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_root(cluster)
+
+
+def test_a_local_session_without_a_shared_folder_works_below_its_warehouse():
+    settings = {"spark.sql.warehouse.dir": "file:/home/analyst/warehouse/"}
+    local = Mock(**{"conf.get": settings.get, "sparkContext.getCheckpointDir.return_value": None})
+    local.sparkContext.master = "local[2]"
+    assert workspace.shared_root(local) == "file:/home/analyst/warehouse/giftpanel"
+    local.sparkContext.setCheckpointDir.assert_not_called()

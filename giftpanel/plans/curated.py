@@ -8,8 +8,9 @@ from giftpanel.functions.money import total
 from giftpanel.functions.parsing import read_integer
 from giftpanel.functions.periods import is_quarter, period_month, period_year, quarter_number
 from giftpanel.operators.joins import look_up, recode
+from giftpanel.operators.projection import select_once
 from giftpanel.operators.ranking import greatest_row, latest_rows
-from giftpanel.plans.cleaning import clean
+from giftpanel.plans.cleaning import field
 from giftpanel.register import CONTRIBUTION_HEADERS, ESTIMATE_HEADERS, NATIONAL_TOTAL
 from giftpanel.schemas import CONTRIBUTIONS, PANEL_KEYS, POPULATION, require_columns
 from giftpanel.sinks.tables import Table
@@ -25,7 +26,7 @@ def totals_by(records: DataFrame, *keys: str) -> DataFrame:
     Nulls form groups, and a group without a readable amount sums to null. Each task reduces its records
     to one row per group before the shuffle, so a dominant party or district costs nothing extra.
     """
-    gifts = clean(records, *keys, "amount")
+    gifts = select_once(records, *map(field, [*keys, "amount"]))
     return gifts.groupBy(*keys).agg(F.count("*").alias("n_records"), total("amount").alias("amount"))
 
 
@@ -78,6 +79,19 @@ def build_population(estimates: DataFrame, province_codes: DataFrame) -> DataFra
     return latest_rows(coded, ["year", "province_code"], "month").select(*POPULATION.names)
 
 
+def population_totals(estimates: DataFrame, province_codes: DataFrame) -> DataFrame:
+    """Per year and code, the sum (``people``) and number (``n_estimates``) of the rows of :func:`build_population`.
+
+    Every month is summed before the last one is chosen, so the series is read once. These sums are decimals, so
+    that absurd figures in a month that is not chosen cannot overflow.
+    """
+    place = ["year", "province_code"]
+    months = code_estimates(estimates, province_codes, "province").groupBy(*place, "month")
+    sums = months.agg(F.sum(F.col("population").cast("decimal(20)")).alias("people"), F.count("*").alias("n_estimates"))
+    latest = greatest_row(sums, place, ["month", "people", "n_estimates"])
+    return latest.select(*place, F.col("people").cast("long"), "n_estimates")
+
+
 def residents(estimates: DataFrame, codes: DataFrame, level: str) -> DataFrame:
     """Exactly one ``month`` and ``population`` per year and place: the greatest figure of the last month.
 

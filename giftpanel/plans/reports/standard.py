@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from giftpanel.functions.money import per_thousand_rounded, total, whole_units
 from giftpanel.plans.cleaning import field, possibly_of_year
-from giftpanel.plans.curated import build_panel, build_population, curated_tables
+from giftpanel.plans.curated import build_panel, population_totals
 from giftpanel.register import AS_OF
 from giftpanel.sources.inputs import Inputs
 
@@ -59,15 +59,17 @@ def paired_totals(contributions: DataFrame, population: DataFrame) -> DataFrame:
     of its districts and parties, so its rates are far too low; it is kept so that figures published
     that way can be reproduced. The sums are multiplied out, so the pairs are never formed.
     """
-    money = contributions.groupBy("year", "contributor_province_code").agg(
-        total("monetary_amount").alias("money"), F.count("*").alias("n_cells")
-    )
-    people = population.groupBy("year", F.col("province_code").alias("contributor_province_code")).agg(
+    people = population.groupBy("year", "province_code").agg(
         F.sum("population").alias("people"), F.count("*").alias("n_estimates")
     )
-    return money.join(people, ["year", "contributor_province_code"]).select(
-        "year",
-        "contributor_province_code",
+    return _multiplied_out(contributions, people)
+
+
+def _multiplied_out(contributions: DataFrame, people: DataFrame) -> DataFrame:
+    place = ["year", "contributor_province_code"]
+    money = contributions.groupBy(*place).agg(total("monetary_amount").alias("money"), F.count("*").alias("n_cells"))
+    return money.join(people.withColumnRenamed("province_code", "contributor_province_code"), place).select(
+        *place,
         (F.col("money") * F.col("n_estimates")).alias("monetary_amount"),
         (F.col("people") * F.col("n_cells")).alias("population"),
     )
@@ -116,10 +118,12 @@ def per_capita_by_province(spark: SparkSession, data_dir: str, year: int = 2016)
     """Rank provinces by money per 1,000 people in one year, as a plain join of the two tables gives it."""
     inputs = Inputs(spark, data_dir)
     panel = build_panel(possibly_of_year(inputs.records(), year))
-    population = build_population(inputs.population_estimates(), inputs.province_codes())
-    return rates_by_province(paired_totals(panel, population), year)
+    people = population_totals(inputs.population_estimates(), inputs.province_codes())
+    return rates_by_province(_multiplied_out(panel, people), year)
 
 
 def per_capita_trend(spark: SparkSession, data_dir: str, as_of: date = AS_OF, years: int = TREND_YEARS) -> DataFrame:
     """Follow money per 1,000 people over recent years, as a plain join of the two tables gives it."""
-    return rates_by_year(paired_totals(**curated_tables(Inputs(spark, data_dir))), as_of.year - years + 1)
+    inputs = Inputs(spark, data_dir)
+    people = population_totals(inputs.population_estimates(), inputs.province_codes())
+    return rates_by_year(_multiplied_out(build_panel(inputs.records()), people), as_of.year - years + 1)

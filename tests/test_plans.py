@@ -54,6 +54,13 @@ def test_a_report_filters_four_columns_in_one_scan_and_sums_before_it_shuffles(a
     assert plan.count("Exchange") == 1 and "partial_sum" in plan and "TakeOrderedAndProject" in plan
 
 
+@pytest.mark.parametrize("name", ["per_capita_trend", "per_capita_by_province"])
+def test_a_rate_report_scans_each_input_once_and_parses_no_date_for_its_filter(at_scale, samples, name):
+    plan = plan_of(getattr(jobs, name)(at_scale, str(samples / "sf0.001")))
+    assert plan.count("FileScan") == 3
+    assert "coalesce(received_date" in plan and not re.search(r"Filter .*coalesce\(received_date", plan)
+
+
 @pytest.mark.parametrize("name", ["top_contributors", "district_leaders", "audit_sample"])
 def test_only_contenders_for_the_first_places_are_shuffled(at_scale, samples, name):
     plan = plan_of(getattr(jobs, name)(at_scale, str(samples / "sf0.001")))

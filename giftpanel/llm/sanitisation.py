@@ -3,12 +3,11 @@
 Masking an address is of little use if the name beside it stays. The protected entities of a document are the
 identifiers in it. Knowing an entity ``e`` is worth ``-log p(e)``, and seeing a term ``t`` reveals
 ``log p(e, t) / (p(e) p(t))`` of that. Their ratio is the term's *disclosure*: 0 for a term that says nothing about
-the entity, 1 for one that occurs only next to it. All probabilities are shares of the whole corpus's documents.
+the entity, 1 for one that occurs only in its documents. All probabilities are shares of the whole corpus's documents,
+and a document's terms are all its words outside the identifiers, however far from them.
 """
 
 import re
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -36,12 +35,12 @@ _COUNTING_SLICE_BYTES = 4 << 20
 class DisclosurePolicy:
     """When a term counts as revealing an entity.
 
-    It must stand within ``context_words`` of the entity in at least ``min_texts`` different texts. One is enough by
-    default, since a rare name that the corpus has only beside one address leads straight to it. From a disclosure of
+    It must occur together with the entity in at least ``min_texts`` different texts. One is enough by default, since
+    a rare name that the corpus has only with one address leads straight to it. One text cannot tell such a name from
+    a word that is rare by chance, so both are masked; a higher value spares both. From a disclosure of
     ``generalise_at`` on, a term is replaced by its class, such as ``[NAME]``, and from ``remove_at`` on removed.
     """
 
-    context_words: int = 10
     min_texts: int = 1
     generalise_at: float = 0.8
     remove_at: float = 0.95
@@ -68,21 +67,28 @@ def sanitise_documents(docs: DataFrame, policy: DisclosurePolicy = DisclosurePol
 def revealing_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
     """Per ``text_hash``, each ``term`` that reveals one of the text's entities, and its greatest ``disclosure``."""
     texts = docs.select("text")
-    mentions = materialise(_mentions(texts.where(_is_suspect(F.col("text"))), policy.context_words))
-    nearby = mentions.select("text_hash", "entity", F.explode("terms").alias("term"))
-    pairs = (
-        nearby.groupBy("entity", "term")
-        .agg(F.count("*").alias("n_both"), F.count_distinct("text_hash").alias("n_texts"))
-        .where(F.col("n_texts") >= policy.min_texts)
-    )
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    counted = look_up(look_up(pairs, entities, ["entity"]), _document_frequencies(texts), ["term"])
+    is_suspect = _is_suspect(F.col("text"))
+    suspects = materialise(_entities_and_terms(texts.where(is_suspect)))
+    terms = suspects.select("text_hash", "copies", F.explode("terms").alias("term"))
+    counts = _term_counts(texts.where(~is_suspect)).union(terms.select("term", "copies"))
+    counted = look_up(terms, counts.groupBy("term").agg(F.sum("n").alias("n_term")), ["term"])
 
     # One document is added, so that an entity that is in all of them still carries some information.
     information = F.log((texts.count() + 1) / F.col("n_entity"))
-    disclosure = (information + F.log(F.col("n_both") / F.greatest("n_term", "n_both"))) / information
-    revealing = counted.withColumn("disclosure", disclosure).where(F.col("disclosure") >= policy.generalise_at)
-    found = look_up(nearby, revealing.select("entity", "term", "disclosure"), ["entity", "term"])
+
+    def disclosure(n_both: Column) -> Column:
+        return (information + F.log(n_both / F.col("n_term"))) / information
+
+    # A pair shares at most the documents of its rarer side, so a term that is too frequent need not be counted.
+    can_reveal = disclosure(F.least("n_entity", "n_term")) >= policy.generalise_at
+    candidates = materialise(look_up(counted, _entity_groups(suspects), ["text_hash"]).where(can_reveal))
+    revealing = (
+        candidates.groupBy("group", "term", "n_entity", "n_term")
+        .agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
+        .withColumn("disclosure", disclosure(F.col("n_both")))
+        .where((F.col("n_texts") >= policy.min_texts) & (F.col("disclosure") >= policy.generalise_at))
+    )
+    found = look_up(candidates, revealing.select("group", "term", "disclosure"), ["group", "term"])
     return found.groupBy("text_hash", "term").agg(F.max("disclosure").alias("disclosure"))
 
 
@@ -113,7 +119,9 @@ def _is_suspect(text: Column) -> Column:
     return F.coalesce(text, F.lit("")).rlike(MAY_HOLD_IDENTIFIER)
 
 
-def _document_frequencies(texts: DataFrame) -> DataFrame:
+def _term_counts(texts: DataFrame) -> DataFrame:
+    """Per slice of texts without identifiers, each ``term`` and the number ``n`` of texts that hold it."""
+
     def count(batch: pa.RecordBatch) -> dict:
         words = Words(batch["text"], LOWER_ALPHANUMERIC)
         numbers, distinct = words.numbered()
@@ -121,30 +129,33 @@ def _document_frequencies(texts: DataFrame) -> DataFrame:
         once_per_text = pairs[np.diff(pairs, prepend=-1) != 0] & 0xFFFFFFFF
         return {"term": pc.ascii_rtrim(distinct, " "), "n": np.bincount(once_per_text)}
 
-    counts = map_slices(texts, count, "term string, n long", slice_bytes=_COUNTING_SLICE_BYTES)
-    return counts.groupBy("term").agg(F.sum("n").alias("n_term"))
+    return map_slices(texts, count, "term string, n long", slice_bytes=_COUNTING_SLICE_BYTES)
 
 
-def _mentions(texts: DataFrame, context_words: int) -> DataFrame:
-    """Per document and entity in it, the terms near its mentions. Entities are stored only as hashes."""
+def _entities_and_terms(texts: DataFrame) -> DataFrame:
+    """Per different text, its ``copies`` and distinct ``entities`` and ``terms``. Entities are kept only as hashes."""
 
     def find(batch: pa.RecordBatch) -> dict:
-        found = {"text_hash": [], "entity": [], "terms": []}
-        for text_hash, text in zip(batch["text_hash"].to_pylist(), batch["text"].to_pylist()):
+        entities, terms = [], []
+        for text in batch["text"].to_pylist():
             identifiers = find_identifiers(text)
-            words = _words_between(text, identifiers) if identifiers else []
-            contexts = defaultdict(set)
-            for span in identifiers:
-                at = bisect_left(words, span.start, key=re.Match.start)
-                near = words[max(at - context_words, 0) : at + context_words]
-                contexts[_entity(text, span)].update(map(_term, near))
-            found["text_hash"] += [text_hash] * len(contexts)
-            found["entity"] += contexts
-            found["terms"] += map(sorted, contexts.values())
-        return found
-
-    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
-    return map_slices(hashed, find, "text_hash long, entity binary, terms array<string>")
+            entities.append(sorted({_entity(text, span) for span in identifiers}))
+            terms.append(sorted(set(map(_term, _words_between(text, identifiers)))))
+        return {"text_hash": batch["text_hash"], "copies": batch["copies"], "entities": entities, "terms": terms}
+
+    hashed = texts.groupBy("text").agg(F.count("*").alias("copies")).withColumn("text_hash", F.xxhash64("text"))
+    return map_slices(hashed, find, "text_hash long, copies long, entities array<binary>, terms array<string>")
+
+
+def _entity_groups(suspects: DataFrame) -> DataFrame:
+    """Per ``text_hash``, each ``group`` of its entities, and the number ``n_entity`` of documents that hold these.
+
+    Entities that occur in the very same texts share all their counts, so they form one group. The terms of a long
+    address list are thus not paired with each of the addresses that only this list has.
+    """
+    mentions = suspects.select("text_hash", "copies", F.explode("entities").alias("entity"))
+    entities = mentions.groupBy("entity").agg(F.bit_xor("text_hash").alias("group"), F.sum("copies").alias("n_entity"))
+    return look_up(mentions, entities, ["entity"]).select("text_hash", "group", "n_entity").distinct()
 
 
 def _entity(text: str, span: Span) -> bytes:

@@ -1,13 +1,16 @@
 """Identifiers and the terms that reveal them. Every name, address and number here is made up."""
 
+import math
+import random
 import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from giftpanel.llm.identifiers import MAY_HOLD_IDENTIFIER, find_identifiers
-from giftpanel.llm.sanitisation import DisclosurePolicy, sanitise
+from giftpanel.llm.sanitisation import DisclosurePolicy, revealing_terms, sanitise
 from tests.llm.corpus import odd_texts, prose, texts_frame
 from tests.support import assert_same_rows, rows_of
 
@@ -69,3 +72,54 @@ def test_identifiers_and_the_terms_that_reveal_them_are_masked(spark, min_texts,
     spans = {doc_id: [tuple(span.values()) for span in listed] for doc_id, _, listed in found if listed}
     assert set(spans) == {doc_id for doc_id, _ in masked}
     assert spans[2][:2] == [("email", 2, 17), ("term", 21, 33)] and spans[5] == [("email", 3, 25), ("ip", 3, 12)]
+
+
+def test_a_term_reveals_an_entity_from_anywhere_in_its_texts(spark):
+    far = " or" * 500
+    clean = [(100 + n, "to or from") for n in range(200)]
+    masked = {
+        (1, f"Zorbina{far} zq@mail.example"): f"[REMOVED]{far} [EMAIL]",
+        (2, "Onceling onceling@mail.example"): "[REMOVED] [EMAIL]",
+        (3, "from 无名氏wms@mail.example"): "from [REMOVED][EMAIL]",
+        **{(10 + n, f"Onceling{far * n} onceling@mail.example"): f"[REMOVED]{far * n} [EMAIL]" for n in range(1, 10)},
+        **{(20 + n, "to onceling@mail.example"): "to [EMAIL]" for n in range(20)},
+    }
+    found = sanitise(texts_frame(spark, [*clean, *masked])).select("doc_id", "text")
+    assert_same_rows(found, clean + [(row[0], text) for row, text in masked.items()])
+
+
+@pytest.mark.parametrize(("min_texts", "threshold"), [(1, 0.8), (2, 0.8), (1, 0.4)])
+def test_disclosures_are_those_of_counting_every_pair(spark, no_broadcasts, min_texts, threshold):
+    draw = random.Random(0)
+    texts = []
+    for _ in range(300):
+        people = [int(draw.paretovariate(0.5)) for _ in range(draw.choice([0, 0, 1, 2]))]
+        words = [f"w{int(draw.paretovariate(0.6))}x" for _ in range(40)]
+        words += [f"name{n}x" for n in people if draw.random() < 0.7] + [f"name{draw.randrange(40)}x"]
+        texts.append(" ".join([*words, *(f"p{n}@{host}.example" for n in people for host in ("home", "work"))]))
+    texts += draw.choices(texts, k=60)
+    holding = {}
+    for number, text in enumerate(texts):
+        for word in text.split():
+            holding.setdefault(word, set()).add(number)
+
+    expected = {}
+    for entity, term in ((e, t) for e in holding if "@" in e for t in holding if "@" not in t):
+        both = [texts[number] for number in holding[entity] & holding[term]]
+        if len(set(both)) >= min_texts:
+            prior = len(holding[entity]) / (len(texts) + 1)
+            disclosure = math.log(len(both) / len(holding[term]) / prior) / -math.log(prior)
+            for text in both if disclosure >= threshold else ():
+                expected[text, term] = max(disclosure, expected.get((text, term), 0))
+
+    docs = texts_frame(spark, list(enumerate(texts)))
+    text_of = dict(rows_of(docs.select(F.xxhash64("text"), "text")))
+    found = rows_of(revealing_terms(docs, DisclosurePolicy(min_texts=min_texts, generalise_at=threshold)))
+    assert expected and {(text_of[key], term): value for key, term, value in found} == pytest.approx(expected)
+
+
+def test_a_long_address_list_is_masked_whole(spark):
+    listing = " ".join(f"Name{n}x p{n}@mail.example" for n in range(20_000))
+    found = sanitise(texts_frame(spark, [(1, listing), (2, f"{listing} ."), (3, "other")])).select("doc_id", "text")
+    masked = " ".join(["[REMOVED] [EMAIL]"] * 20_000)
+    assert_same_rows(found, [(1, masked), (2, f"{masked} ."), (3, "other")])

@@ -30,7 +30,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     ``alias_rule``.
 
     ``pages`` has ``page_id``, ``url`` and ``html``, and ``rules`` is as for :func:`match_rules`. Edges come from the
-    pages' heads and from ``redirects``, a crawler's log of ``url`` and ``target``. Their ends need not be pages.
+    pages' HTML and from ``redirects``, a crawler's log of ``url`` and ``target``. Their ends need not be pages.
 
     A page's own ``rule`` always decides. A page without one follows the ``alias_rule`` of its class, where an
     explicit allow takes precedence over any block, and is allowed if the class has no rule either.

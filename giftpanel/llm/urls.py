@@ -10,7 +10,12 @@ from giftpanel.llm.frames import bind
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 # Query parameters that tell where a visitor came from and do not change the page.
 _TRACKING = r"^(utm_[a-z]+|fbclid|gclid|msclkid)(=|$)"
-_NOT_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<(script|style|title|noscript)\b.*?(?:</\1\s*>|\z)"
+_INERT = "script|style|title|noscript|textarea|template|iframe|xmp|noembed|noframes"
+_NOT_MARKUP = rf"(?is)<!--.*?(?:-->|\z)|<({_INERT})(?=[\s/>]).*?(?:</\1\s*>|\z)"
+_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+# Group 2 holds the tags of interest. The others are consumed too, so that their attribute values are not read as tags.
+_TAGS = rf"{_NOT_MARKUP}|(<(?:meta|link|body|/head)(?=[\s/>]){_TAG_REST})|<[a-z]{_TAG_REST}"
+_REFRESH_TARGET = r"""(?is)^[\d.\s]*+[;,]\s*+(?:url\s*=\s*)?+["']?([^"']*)"""
 _ATTRIBUTE = r"""(?is)\s{}\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"""
 
 
@@ -38,16 +43,20 @@ def address(url: Column) -> Column:
 
 
 def declared_aliases(url: Column, html: Column) -> Column:
-    """The absolute URLs in a page's first canonical link and first refresh redirect, ahead of its body."""
+    """The absolute URLs in the first canonical link ahead of a page's body, and its first refresh redirect anywhere."""
 
-    def targets(head: Column) -> Column:
-        canonical = _attribute(_first_tag(head, "link", "rel", "canonical"), "href")
-        refresh = _attribute(_first_tag(head, "meta", "http-equiv", "refresh"), "content")
-        redirect = F.regexp_extract(refresh, r"""(?is)^[\d.\s]*+[;,]\s*+(?:url\s*=\s*)?+["']?([^"']*)""", 1)
-        return F.array_remove(F.array(canonical, redirect), "")
+    def redirect(tag: Column) -> Column:
+        return F.regexp_extract(_attribute(tag, "content"), _REFRESH_TARGET, 1)
 
-    head = F.regexp_replace(F.coalesce(html, F.lit("")), _NOT_MARKUP + r"|<(?:body|/head)\b.*", "")
-    return F.array_compact(F.transform(bind(head, targets), lambda link: resolve(url, link)))
+    def targets(tags: Column) -> Column:
+        ends_head = F.transform(tags, lambda tag: tag.rlike("(?i)^<(?:body|/head)"))
+        head = F.slice(tags, 1, F.array_position(F.array_append(ends_head, True), True).cast("int") - 1)
+        canonical = _attribute(F.get(_tags_with(head, "link", "rel", "canonical"), 0), "href")
+        redirects = F.array_remove(F.transform(_tags_with(tags, "meta", "http-equiv", "refresh"), redirect), "")
+        return F.filter(F.array(canonical, F.get(redirects, 0)), lambda link: link != "")
+
+    tags = F.array_remove(F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(_TAGS), 2), "")
+    return F.array_compact(F.transform(bind(tags, targets), lambda link: resolve(url, link)))
 
 
 def resolve(base: Column, link: Column) -> Column:
@@ -81,10 +90,9 @@ def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, group)
 
 
-def _first_tag(head: Column, name: str, attribute: str, word: str) -> Column:
-    tags = F.regexp_extract_all(head, F.lit(rf"(?i)<{name}\s[^>]*"), 0)
-    matching = F.filter(tags, lambda tag: _attribute(tag, attribute).rlike(rf"(?i)(^|\s){word}(\s|$)"))
-    return F.coalesce(F.get(matching, 0), F.lit(""))
+def _tags_with(tags: Column, name: str, attribute: str, word: str) -> Column:
+    named = F.filter(tags, lambda tag: tag.rlike(rf"(?i)^<{name}\s"))
+    return F.filter(named, lambda tag: _attribute(tag, attribute).rlike(rf"(?i)(^|\s){word}(\s|$)"))
 
 
 def _attribute(tag: Column, name: str) -> Column:

@@ -62,6 +62,27 @@ def test_blocks_reach_all_aliases_unless_an_allow_precedes(spark):
     assert_same_rows(judged.select("page_id", "verdict"), [(n, page[2]) for n, page in enumerate(pages)])
 
 
+def test_a_refresh_counts_anywhere_in_the_markup_and_a_canonical_link_only_in_the_head(spark):
+    blocked = "http://spam.net/offer"
+    refresh = f'<meta http-equiv="refresh" content="0; url={blocked}">'
+    inert = ("script", "style", "noscript", "textarea", "template", "iframe", "xmp")
+    expected = {
+        f"<head></head>{refresh}<body>": "block",
+        f"<head></head><body>{'<p class=a>text' * 50_000}{refresh}</body>": "block",
+        f"<body></body></html>{refresh}": "block",
+        f"<body><!-- a --><script>b</script><title-bar><img alt='<!--'>{refresh}": "block",
+        f"<meta http-equiv=refresh content=600><body>{refresh}": "block",
+        f"{canonical(blocked)}<body>": "block",
+        f"<head></head>{canonical(blocked)}": "allow",
+        f"<body><!-- {refresh} -->": "allow",
+        f"<body><input value='{refresh}'>": "allow",
+        **{f"<body><{name}>{refresh}</{name}>": "allow" for name in inert},
+    }
+    pages = frame(spark, PAGES, [(n, f"http://mirror.test/{n}", html) for n, html in enumerate(expected)])
+    judged = judge_urls(pages, rule_table(spark, URL_RULES))
+    assert_same_rows(judged.select("page_id", "verdict"), list(enumerate(expected.values())))
+
+
 def test_links_resolve_as_in_a_browser(spark):
     links = ["g", "./g", "g/", "/g", "//g/h", "?y", "../g?y/../x", "../../../g", "..", "g/./h/../i", "https://x/.a"]
     pairs = [(base, link) for base in ("http://a/b/c/d?q", "https://a") for link in links]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from giftpanel.errors import EmptyTableError
 from giftpanel.operators.joins import look_up
+from giftpanel.operators.sieve import repeated, sift
 from giftpanel.plans.amendments.merge import deciding_amendments, is_withdrawal
 from giftpanel.plans.cleaning import CONTRIBUTOR, clean, field
 from giftpanel.plans.curated import build_panel, published_table, totals_by
@@ -27,16 +28,22 @@ Split = tuple[DataFrame, DataFrame]
 
 def drop_redeliveries(records: DataFrame) -> Split:
     """Of rows that differ at most in ``filed_at``, the earliest stays."""
-    first = materialise(records.groupBy("record_id", *RECORD_FIELDS).agg(F.min("filed_at").alias("filed_at")))
-    return first, records.select(first.columns).exceptAll(first)
+    record_id = F.col("record_id")
+    single, candidates = sift(records.select(RECORDS.names), record_id, repeated(records, record_id))
+    candidates = materialise(candidates)
+    first = materialise(candidates.groupBy("record_id", *RECORD_FIELDS).agg(F.min("filed_at").alias("filed_at")))
+    return single.unionByName(first), candidates.select(first.columns).exceptAll(first)
 
 
 def apply_reviews(records: DataFrame, amendments: DataFrame) -> Split:
     """A record's last amendment takes the place of all its rows, or withdraws them."""
     decided = materialise(deciding_amendments(amendments, list(RECORD_FIELDS)))
     rewritten = decided.where(~is_withdrawal(F.col("change_kind"))).withColumnRenamed("amended_at", "filed_at")
-    by_id = partial(look_up, records, decided.select("record_id"), ["record_id"])
-    return by_id("left_anti").union(rewritten.select(records.columns)), by_id("left_semi")
+    amended = decided.select("record_id")
+    untouched, candidates = sift(records, F.col("record_id"), amended)
+    judged = materialise(look_up(candidates, amended.withColumn("is_amended", F.lit(True)), ["record_id"], "left"))
+    kept = (untouched, judged.where(F.col("is_amended").isNull()), rewritten)
+    return reduce(DataFrame.union, (rows.select(records.columns) for rows in kept)), judged.where("is_amended")
 
 
 def drop_faulty(records: DataFrame, province_codes: DataFrame, as_of: date) -> Split:
@@ -48,11 +55,14 @@ def drop_faulty(records: DataFrame, province_codes: DataFrame, as_of: date) -> S
 def drop_double_entries(records: DataFrame) -> Split:
     """A gift that is on file under several record ids stays under the least."""
     gift = [*CONTRIBUTOR, "recipient_id", "received_on", "amount"]
-    doubles = materialise(find_double_entries(records).select(F.struct(*gift).alias("gift"), "first_record_id"))
-    marked = look_up(records.withColumn("gift", F.struct(*map(field, gift))), doubles, ["gift"], "left")
+    gift_hash = F.xxhash64(*map(field, gift))
+    single, candidates = sift(records, gift_hash, repeated(records, gift_hash))
+    candidates = materialise(candidates)
+    doubles = materialise(find_double_entries(candidates).select(F.struct(*gift).alias("gift"), "first_record_id"))
+    marked = look_up(candidates.withColumn("gift", F.struct(*map(field, gift))), doubles, ["gift"], "left")
     is_later = (F.col("record_id") > F.col("first_record_id")).eqNullSafe(True)
     judged = materialise(marked.select(*records.columns, is_later.alias("is_later")))
-    return judged.where(~F.col("is_later")), judged.where("is_later")
+    return single.union(judged.where(~F.col("is_later")).drop("is_later")), judged.where("is_later")
 
 
 def register_curation(

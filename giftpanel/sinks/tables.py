@@ -36,6 +36,7 @@ class Table:
     """
 
     MAX_FOLDERS = 64
+    ROWS_PER_RANGE = 500_000
 
     def __init__(
         self,
@@ -81,9 +82,12 @@ class Table:
         if not self.has_applied(position):
             self._commit((self._commits.latest()[0], {}), data=[], position=position)
 
-    def stage(self, rows: DataFrame) -> str:
-        """Write rows where no reader looks yet, and return the name under which to publish them."""
-        return self._write(conform(rows, self.schema), self._partition_by)
+    def stage(self, rows: DataFrame, expected_rows: int = 0) -> str:
+        """Write rows where no reader looks yet, and return the name under which to publish them.
+
+        Given ``expected_rows``, a sorted table takes enough ranges for each to be sorted in memory.
+        """
+        return self._write(conform(rows, self.schema), self._partition_by, expected_rows)
 
     def read_staged(self, *names: str) -> DataFrame:
         """The rows that were staged under these names, whether published since or not."""
@@ -98,10 +102,10 @@ class Table:
         self.publish(self.stage(rows))
         return self.read()
 
-    def append(self, rows: DataFrame, position: Position | None = None) -> None:
+    def append(self, rows: DataFrame, position: Position | None = None, expected_rows: int = 0) -> None:
         """Add rows to a table that is not partitioned."""
         if not self.has_applied(position):
-            self.append_staged([self.stage(rows)], position)
+            self.append_staged([self.stage(rows, expected_rows)], position)
 
     def append_staged(self, names: Sequence[str], position: Position | None = None) -> None:
         """Like :meth:`append`, for rows that are staged already."""
@@ -127,11 +131,13 @@ class Table:
     def _size(self, *names: str) -> int:
         return sum(SharedPath(self.spark, self._folder(name)).size() for name in names)
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = (), expected_rows: int = 0) -> str:
         name = uuid4().hex
         if self._sort_by:
             # The hash lets the rows of one hot key go on into further ranges.
-            rows = rows.repartitionByRange(*self._sort_by, F.xxhash64(*rows.columns))
+            order, n_ranges = [*self._sort_by, F.xxhash64(*rows.columns)], expected_rows // self.ROWS_PER_RANGE + 1
+            needs_more = n_ranges > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            rows = rows.repartitionByRange(n_ranges, *order) if needs_more else rows.repartitionByRange(*order)
             rows = rows.sortWithinPartitions(*self._sort_by)
         rows.write.partitionBy(*partition_by).parquet(self._folder(name))
         return name

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from giftpanel.operators.joins import look_up
+from giftpanel.operators.sieve import repeated, sift
 from giftpanel.plans.amendments.incremental import AmendedTotals
 from giftpanel.plans.amendments.merge import DECISION
 from giftpanel.plans.cleaning import DATE_AND_AMOUNT
@@ -25,7 +26,7 @@ from giftpanel.plans.ingest.downloads import (
     problems_in,
 )
 from giftpanel.register import CONTRIBUTION_HEADERS
-from giftpanel.runtime.workspace import materialise, project_folder
+from giftpanel.runtime.workspace import materialise, materialise_counted, project_folder
 from giftpanel.schemas import AMENDMENTS, ARCHIVES, LONG, RECORDS, TEXT, columns_of, no_rows, schema_of
 from giftpanel.sinks.tables import KeyedTable, Table
 from giftpanel.sources.inputs import Inputs
@@ -36,19 +37,27 @@ CURRENT_DOWNLOADS = schema_of(file_name=TEXT, archive_id=LONG)
 
 
 def live_distinct_records(records: DataFrame, folder: str) -> LiveTable:
-    """Each record once. Rows that differ only in ``filed_at`` are deliveries of the same record."""
+    """Each record once. Rows that differ only in ``filed_at`` are deliveries of the same record.
+
+    Ids are compared first, and whole rows only where an id comes twice in a batch or is stored already.
+    """
     table = Table(records.sparkSession, folder, DISTINCT_RECORDS, sort_by=["record_id"])
 
     def append_unseen(batch: DataFrame, number: int) -> None:
-        same_ids = look_up(table.read_near(batch), batch.select("record_id").distinct(), ["record_id"], "left_semi")
+        record_id = F.col("record_id")
+        ids, n_rows = materialise_counted(batch.select(record_id))
+        near = table.read_near(ids)
+        stored_ids = materialise(look_up(near.select(record_id), ids.distinct(), ["record_id"], "left_semi"))
+        _, same_ids = sift(near, record_id, stored_ids)
+        new, candidates = sift(batch, record_id, stored_ids.union(repeated(ids, record_id)))
         unseen = (
-            batch.withColumn("stored", F.lit(False))
+            candidates.withColumn("stored", F.lit(False))
             .unionByName(same_ids.withColumn("stored", F.lit(True)))
             .groupBy(*DISTINCT_RECORDS.names)
             .agg(F.bool_or("stored").alias("stored"))
             .where(~F.col("stored"))
         )
-        table.append(unseen, position=number)
+        table.append(new.unionByName(unseen.drop("stored")), position=number, expected_rows=n_rows)
 
     return LiveTable(each_batch(records.select(*DISTINCT_RECORDS.names), folder, append_unseen), table.read)
 

@@ -22,6 +22,7 @@ from giftpanel.operators.ranking import latest_rows
 from giftpanel.runtime.journal import Journal
 from giftpanel.runtime.paths import SharedPath
 from giftpanel.schemas import LONG, conform, no_rows
+from giftpanel.sinks.parts import write_parts
 
 Position = int | str
 
@@ -233,8 +234,9 @@ def replace_split(rows: DataFrame, is_rejected: Column, accepted: Table, rejecte
     """Replace two tables from one pass over ``rows``, which must have the columns of both."""
     for table in (accepted, rejected):
         conform(rows, table.schema)
-    name = accepted._write(rows.withColumn("rejected", is_rejected.eqNullSafe(True)), ["rejected"])
+    name = uuid4().hex
     written = SharedPath(accepted.spark, accepted._folder(name))
+    write_parts(rows.withColumn("rejected", is_rejected.eqNullSafe(True)), "rejected", 2, str(written))
     for part in ("rejected=true", "rejected=false"):
         (written / part).make_folder()
     # An object store moves by copying, so the bulk of the rows stays where it was written.

@@ -14,6 +14,7 @@ from giftpanel.runtime.journal import Journal
 from giftpanel.runtime.paths import SharedPath
 from giftpanel.runtime.workspace import scratch_scope
 from giftpanel.schemas import conform
+from giftpanel.sinks.parts import write_parts
 from giftpanel.sinks.tables import KeyedTable
 from giftpanel.sources.listing import fingerprint
 
@@ -127,5 +128,5 @@ def _copy_new_rows(rows: DataFrame, schema: StructType, copied: dict, folder: st
     # Each portion is enough files to keep all cores busy during its batch.
     per_file = max(n_new // (PORTIONS * rows.sparkSession.sparkContext.defaultParallelism) + 1, _MIN_ROWS_PER_FILE)
     portions = conform(rows, schema).withColumn("portion", F.floor((position - n_copied) * PORTIONS / n_new))
-    portions.where("portion >= 0").write.option("maxRecordsPerFile", per_file).partitionBy("portion").parquet(folder)
+    write_parts(portions.where("portion >= 0"), "portion", PORTIONS, folder, maxRecordsPerFile=per_file)
     return {"n_rows": n_rows, "checksum": checksum}

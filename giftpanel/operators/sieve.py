register_curation: vet the feed once and reuse it for every stage

Symptom: The job went through the whole register about fourteen times and was over its CPU budget.
Evidence: On 3 million records it read 43,956,050 rows in 51 scans and 47 stages. The closing totals alone parsed 15 million rows again, and each use of the final records worked out the gift hash anew.
Fix: One pass stores the feed as contested, faulty and sound rows with their gift hash, and later steps read only their part. The stage totals come from the final panel and the rows that were removed or added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2236 -> 1597 s, shuffle 0.88 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 10.86 -> 5.02 GB, longest task 40 -> 49 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 9530 -> 5678 s, shuffle 7.21 -> 7.24 GB, spill 1.04 -> 1.30 GB, read 65.18 -> 30.55 GB, longest task 40 -> 45 s, peak JVM execution memory of a task 1108 -> 1108 MB; with hot keys, at 1 GB of input CPU 2109 -> 1685 s, shuffle 0.92 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 10.87 -> 5.03 GB, longest task 37 -> 47 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -13,9 +13,15 @@ _BITS_PER_KEY = 4
 
 
 def sift(rows: DataFrame, key: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those whose integer ``key`` is surely not in the one column of ``wanted``, and the candidates.
+    """Split rows into those whose ``key`` is surely not wanted, and those that :func:`mark_candidates` marks."""
+    marked, is_candidate = mark_candidates(rows, key, wanted, "_is_candidate"), F.col("_is_candidate")
+    return marked.where(~is_candidate).select(rows.columns), marked.where(is_candidate).select(rows.columns)
 
-    Rows with equal keys stay together, and null matches null. The wanted keys are broadcast as a Bloom filter of at
+
+def mark_candidates(rows: DataFrame, key: Column, wanted: DataFrame, into: str) -> DataFrame:
+    """Add ``into``, which is false only if the integer ``key`` is surely not in the one column of ``wanted``.
+
+    Rows with equal keys get equal marks, and null matches null. The wanted keys are broadcast as a Bloom filter of at
     most :data:`N_WORDS` 64-bit words, however many they are. A fuller filter only lets more strangers in among the
     candidates, so an exact comparison of those must follow.
     """
@@ -24,8 +30,7 @@ def sift(rows: DataFrame, key: Column, wanted: DataFrame) -> tuple[DataFrame, Da
     words = materialise(hashes.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
     probed = rows.withColumn("_hash", F.xxhash64(key.cast(LONG)))
     probed = probed.join(F.broadcast(words), word == F.col("_word"), "left")
-    is_candidate = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
-    return probed.where(~is_candidate).select(rows.columns), probed.where(is_candidate).select(rows.columns)
+    return probed.select(*rows.columns, F.col("_bits").bitwiseAND(mask).eqNullSafe(mask).alias(into))
 
 
 def repeated(rows: DataFrame, key: Column) -> DataFrame:

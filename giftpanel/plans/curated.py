@@ -30,10 +30,14 @@ def totals_by(records: DataFrame, *keys: str) -> DataFrame:
     return gifts.groupBy(*keys).agg(F.count("*").alias("n_records"), total("amount").alias("amount"))
 
 
-def build_panel(records: DataFrame) -> DataFrame:
-    """The ``contributions`` table: money per year, contributor's province, district and party."""
+def build_panel(records: DataFrame, with_counts: bool = False) -> DataFrame:
+    """The ``contributions`` table: money per year, contributor's province, district and party.
+
+    ``with_counts`` adds each cell's ``n_records``, which the published table does not have.
+    """
     require_columns(records, CONTRIBUTION_HEADERS, "the contribution input")
-    return totals_by(records, *PANEL_KEYS).select(*PANEL_KEYS, F.col("amount").alias("monetary_amount"))
+    counts = ["n_records"] if with_counts else []
+    return totals_by(records, *PANEL_KEYS).select(*PANEL_KEYS, F.col("amount").alias("monetary_amount"), *counts)
 
 
 def code_estimates(estimates: DataFrame, codes: DataFrame, level: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import threading
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from giftpanel.runtime.workspace import scratch_folder
 
 _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 # The setting belongs to the session, so writes from several threads take turns at changing and restoring it.
@@ -24,3 +26,18 @@ def write_parts(rows: DataFrame, column: str, n_values: int, folder: str, **opti
             rows.write.options(**options).partitionBy(column).parquet(folder)
         finally:
             settings.set(_OPEN_FILES, before)
+
+
+class ScratchParts:
+    """Intermediate rows on shared storage, laid out so that a filter on ``column`` reads only those that meet it."""
+
+    def __init__(self, spark: SparkSession, column: str):
+        self._folder = f"{scratch_folder(spark)}/rows"
+        self._column = column
+        self._n_additions = 0
+
+    def add(self, rows: DataFrame, n_values: int) -> DataFrame:
+        """Compute and store ``rows``, and return their columns for all the rows that were added so far."""
+        self._n_additions += 1
+        write_parts(rows, self._column, n_values, f"{self._folder}/addition={self._n_additions}")
+        return rows.sparkSession.read.schema(rows.schema).parquet(self._folder).select(rows.columns)

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from giftpanel import jobs
+from giftpanel.errors import EmptyTableError
 from giftpanel.operators import sieve
 from giftpanel.schemas import AMENDMENTS, INT, LONG, RECORDS, TEXT, schema_of
 from giftpanel.sinks.tables import Table
-from tests.support import amendment, assert_same_rows, frame, write_input
+from tests.support import amendment, assert_same_rows, frame, gift, write_input
 from tests.workload import BULK, bulky_gift, measured
 
 N_GIFTS = 2000
@@ -34,6 +35,38 @@ def test_records_that_no_stage_affects_are_not_shuffled(spark, tmp_path):
     assert 0 < workload.shuffled_bytes < N_GIFTS * BULK / 10
 
 
+def test_the_register_is_not_read_again_for_each_stage_and_total(spark, tmp_path):
+    with measured(spark, tmp_path) as workload:
+        curate_and_compare(spark, tmp_path)
+    assert N_GIFTS < workload.rows_read < 6.5 * N_GIFTS
+
+
+def test_totals_stay_exact_where_amendments_bring_a_year_or_its_only_amount(spark, tmp_path):
+    day, blank = datetime(2019, 1, 1), {"record_id": None}
+    records = [gift(1), gift(1), gift(1, recipient_party=None), blank, blank]
+    records += [gift(2, received_date="2015", monetary_amount=None), gift(3, received_date="2013", monetary_amount="0")]
+    amendments = [amendment(1, 8, "add", day, received_date="2015"), amendment(2, 3, None, day, received_date="2014")]
+    write_input(tmp_path, "contribution_records", RECORDS, records)
+    write_input(tmp_path, "contribution_amendments", AMENDMENTS, amendments * 2)
+    expected = [("filed", 2016, 3, 300), ("filed", None, 2, None), ("reviewed", 2015, 2, 100)]
+    for stages, rows in {
+        ("filed", "distinct"): [(2015, 1, None), (2013, 1, 0)],
+        ("distinct", "reviewed"): [(2016, 2, 200), (None, 1, None)],
+        ("reviewed", "usable", "final"): [(2014, 1, 100)],
+        ("usable", "final"): [(2015, 1, 100), (2016, 1, 100)],
+    }.items():
+        expected += [(stage, *row) for stage in stages for row in rows]
+    assert_same_rows(jobs.register_curation(spark, str(tmp_path), str(tmp_path)), expected)
+
+
+def test_an_empty_feed_publishes_nothing(spark, tmp_path):
+    write_input(tmp_path, "contribution_records", RECORDS, [])
+    write_input(tmp_path, "contribution_amendments", AMENDMENTS, [])
+    with pytest.raises(EmptyTableError):
+        jobs.register_curation(spark, str(tmp_path), str(tmp_path))
+    assert not (tmp_path / "vetted_register").exists()
+
+
 def test_a_full_sieve_changes_no_result(spark, tmp_path, monkeypatch, no_broadcasts):
     monkeypatch.setattr(sieve, "N_WORDS", 1)
     monkeypatch.setattr(sieve, "_BITS_PER_KEY", 1)

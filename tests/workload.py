@@ -1,4 +1,4 @@
-"""Find out how much a job shuffles and what it sorts."""
+"""Find out how much a job reads and shuffles, and what it sorts."""
 
 import json
 import random
@@ -22,6 +22,7 @@ def bulky_gift(record_id: int, **fields: object) -> dict:
 
 @dataclass
 class Workload:
+    rows_read: int = 0
     shuffled_bytes: int = 0
     steps: set[str] = field(default_factory=set)
 
@@ -45,6 +46,7 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Workload]:
         log.stop()
     for event in map(json.loads, (folder / "events").read_text().splitlines()):
         if metrics := event.get("Task Metrics"):
+            workload.rows_read += metrics["Input Metrics"]["Records Read"]
             workload.shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
         waiting = [event["sparkPlanInfo"]] if "sparkPlanInfo" in event else []
         while waiting:

panel_incremental_refresh: stop rereading the history for each increment

Symptom: Every increment scanned all records twice and all amendments three times, however few rows it held.
Evidence: On 3 million records the job read 25,704,761 rows in 103 stages; 12,500,000 of them went into finding the 73,484 records of the two increments. A filter on a zoneless time skips nothing in Parquet.
Fix: Once the starting panel is stored, one pass over each feed sets aside the needed columns of the later rows, and the increments read those.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 884 -> 845 s, shuffle 1.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 2.34 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2366 -> 2538 s, shuffle 8.76 -> 8.10 GB, spill 0.00 -> 0.00 GB, read 23.22 -> 14.09 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 896 -> 798 s, shuffle 1.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 2.34 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -14,6 +14,7 @@ from giftpanel.functions.periods import within
 from giftpanel.operators.joins import look_up
 from giftpanel.plans.amendments.merge import DECISION, deciding_amendments, is_withdrawal
 from giftpanel.plans.cleaning import clean
+from giftpanel.register import CONTRIBUTION_HEADERS
 from giftpanel.runtime.journal import Journal
 from giftpanel.runtime.paths import SharedPath
 from giftpanel.runtime.workspace import materialise, project_folder, scratch_scope
@@ -150,6 +151,7 @@ class FollowedTotals:
         self._finish_run()
         return self._totals.read()
 
+    @scratch_scope()
     def _finish_run(self) -> None:
         """Carry out the last recorded run. Its increments have fixed positions, so none of them counts twice."""
         number, run = self._runs.latest()
@@ -161,6 +163,10 @@ class FollowedTotals:
             self._totals.clear(f"run {number:010d}")
         apply = self._totals.apply_unseen if run["method"] == "compare" else self._totals.apply
         for step, span in enumerate(pairwise([None, *map(date.fromisoformat, run.get("cuts", [])), None])):
+            if step == 1:
+                # Parquet scans cannot skip rows by a zoneless time, so every increment would read the whole history.
+                records = _set_aside(_during(records, "filed_at", span[0], None), "filed_at")
+                amendments = _set_aside(_during(amendments, "amended_at", span[0], None), *DECISION.names)
             position = f"run {number:010d} step {step:05d}"
             apply(_during(amendments, "amended_at", *span), position, _during(records, "filed_at", *span))
         self._runs.add(run | {"finished": True}, after=number)
@@ -175,6 +181,11 @@ def _during(rows: DataFrame, moment: str, start: date | None, end: date | None)
     return rows.where(within(F.col(moment), start, end) | (F.col(moment).isNull() & F.lit(end is None)))
 
 
+def _set_aside(rows: DataFrame, *kept: str) -> DataFrame:
+    """Store the raw columns that the totals are built from, and the ``kept`` ones."""
+    return materialise(rows.select("record_id", *CONTRIBUTION_HEADERS, *kept))
+
+
 def panel_incremental_refresh(
     spark: SparkSession, data_dir: str, project_dir: str | None = None, cuts: Sequence[date] = INCREMENT_CUTS
 ) -> DataFrame:

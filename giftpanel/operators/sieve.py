@@ -35,7 +35,16 @@ def mark_candidates(rows: DataFrame, key: Column, wanted: DataFrame, into: str)
 
 def repeated(rows: DataFrame, key: Column) -> DataFrame:
     """The values of ``key`` that more than one row has. Only the key is shuffled."""
-    return rows.groupBy(key.alias("key")).count().where(F.col("count") > 1).select("key")
+    return _key_counts(rows, key).where(F.col("count") > 1).select("key")
+
+
+def unrepeated(rows: DataFrame, key: Column) -> DataFrame:
+    """The values of ``key`` that only one row has. In one query with :func:`repeated`, the keys are counted once."""
+    return _key_counts(rows, key).where(F.col("count") == 1).select("key")
+
+
+def _key_counts(rows: DataFrame, key: Column) -> DataFrame:
+    return rows.groupBy(key.alias("key")).count()
 
 
 def _place(hashed: Column) -> tuple[Column, Column]:

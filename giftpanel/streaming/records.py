@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from giftpanel.operators.joins import look_up
-from giftpanel.operators.sieve import repeated, sift
+from giftpanel.operators.sieve import repeated, sift, unrepeated
 from giftpanel.plans.amendments.incremental import AmendedTotals
 from giftpanel.plans.amendments.merge import DECISION
 from giftpanel.plans.cleaning import DATE_AND_AMOUNT
@@ -47,17 +47,15 @@ def live_distinct_records(records: DataFrame, folder: str) -> LiveTable:
         record_id = F.col("record_id")
         ids, n_rows = materialise_counted(batch.select(record_id))
         near = table.read_near(ids)
-        stored_ids = materialise(look_up(near.select(record_id), ids.distinct(), ["record_id"], "left_semi"))
-        _, same_ids = sift(near, record_id, stored_ids)
-        new, candidates = sift(batch, record_id, stored_ids.union(repeated(ids, record_id)))
-        unseen = (
-            candidates.withColumn("stored", F.lit(False))
-            .unionByName(same_ids.withColumn("stored", F.lit(True)))
-            .groupBy(*DISTINCT_RECORDS.names)
-            .agg(F.bool_or("stored").alias("stored"))
-            .where(~F.col("stored"))
-        )
-        table.append(new.unionByName(unseen.drop("stored")), position=number, expected_rows=n_rows)
+        # A repeated id makes candidates whether it is stored or not, so only the others are looked up.
+        stored_ids = look_up(near.select(record_id.alias("key")), unrepeated(ids, record_id), ["key"], "left_semi")
+        # The few matches are gathered first, or the join and the count would share one stage's tasks and enlarge them.
+        stored_ids = stored_ids.hint("rebalance", batch.sparkSession.sparkContext.defaultParallelism)
+        contested_ids = materialise(stored_ids.union(repeated(ids, record_id)))
+        rows = batch.withColumn("stored", F.lit(False)).unionByName(near.withColumn("stored", F.lit(True)))
+        single, candidates = sift(rows, record_id, contested_ids)
+        compared = candidates.groupBy(*DISTINCT_RECORDS.names).agg(F.bool_or("stored").alias("stored"))
+        table.append(single.unionByName(compared).where(~F.col("stored")), position=number, expected_rows=n_rows)
 
     return LiveTable(each_batch(records.select(*DISTINCT_RECORDS.names), folder, append_unseen), table.read)
 

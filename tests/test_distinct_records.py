@@ -21,6 +21,28 @@ def test_a_record_is_shuffled_once_even_if_ids_arrive_in_no_order(spark, tmp_pat
     assert 0 < workload.shuffled_bytes < 1.25 * len(records) * BULK
 
 
+def test_the_ids_of_a_batch_are_counted_once(spark, tmp_path, no_broadcasts):
+    n_new = 2000
+    write_input(tmp_path, "contribution_records", RECORDS, map(gift, range(10)), part="a")
+    jobs.stream_dedup(spark, str(tmp_path), str(tmp_path))
+    write_input(tmp_path, "contribution_records", RECORDS, map(gift, [3, 50, *range(n_new)]), part="b")
+    with measured(spark, tmp_path) as workload:
+        distinct = jobs.stream_dedup(spark, str(tmp_path), str(tmp_path))
+    assert_same_rows(distinct.select("record_id"), [(n,) for n in range(n_new)])
+    assert n_new < workload.rows_read < 6.5 * n_new
+
+
+def test_repeated_and_null_ids_are_compared_with_the_stored_rows(spark, tmp_path):
+    blank = {"record_id": None}
+    first = [gift(1), gift(2), gift(2, postal_code=None), gift(3), blank]
+    second = [gift(1), gift(1), gift(1, postal_code=""), gift(3, postal_code=None), gift(4), gift(4), blank]
+    for part, records in {"a": first, "b": [], "c": second, "d": [blank, gift(None)]}.items():
+        write_input(tmp_path, "contribution_records", RECORDS, records, part=part)
+        jobs.stream_dedup(spark, str(tmp_path), str(tmp_path))
+    stored = Table(spark, f"{tmp_path}/live_distinct_records", DISTINCT_RECORDS).read()
+    assert_same_rows(stored, {tuple(map(row.get, DISTINCT_RECORDS.names)) for row in [*first, *second, gift(None)]})
+
+
 def test_a_large_batch_is_sorted_in_more_ranges(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(Table, "ROWS_PER_RANGE", 10)
     write_input(tmp_path, "contribution_records", RECORDS, map(gift, range(195)), part="a")
